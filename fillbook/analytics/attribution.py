@@ -5,47 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.functions.numbers import total
 from fillbook.operators.marks import MarkIndex
 from fillbook.operators.timeline import Timeline
-from fillbook.operators.trades import TRADE, at_open, fully_priced, mark_to_market, summarize_trades
+from fillbook.operators.trades import (
+    TRADE,
+    at_open,
+    counted,
+    cut_trades,
+    fully_priced,
+    highest,
+    lowest,
+    mark_to_market,
+    summed,
+)
 from fillbook.rules import DEFAULT_RULES, Rules
 
 
-def pnl_after_fees(numbered: Timeline, marks: DataFrame) -> DataFrame:
+def pnl_after_fees(anchored: Timeline, marks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each trade's profit less its fees, which are converted like the prices of their fills."""
     fee_usd = F.col("fee") * F.col("rate")
-    trades = summarize_trades(
-        numbered, fees_usd=total(fee_usd), unknown_fees=F.count_if(fee_usd.isNull())
+    trades = cut_trades(
+        anchored, rules, fees_usd=summed(fee_usd), unknown_fees=counted(fee_usd.isNull())
     )
     net_pnl = (F.col("pnl") - F.col("fees_usd")).alias("net_pnl")
     return mark_to_market(trades, marks).select(*TRADE, "pnl", "fees_usd", "unknown_fees", net_pnl)
 
 
-def cross_rate_pnl_split(numbered: Timeline, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cross_rate_pnl_split(anchored: Timeline, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Split the profit of trades made through one mediary into two effects.
 
     ``coin_effect`` is what the trade would have earned had the mediary stayed at its entry rate.
     ``rate_effect`` is the rest.
     """
-    trades = summarize_trades(
-        numbered,
-        quote=F.when(F.min("quote") == F.max("quote"), F.min("quote")),
-        pnl_in_quote=total(-F.col("quantity") * F.col("price")),
+    trades = cut_trades(
+        anchored,
+        rules,
+        quote=lowest("quote"),
+        other_quote=highest("quote"),
+        pnl_in_quote=summed(-F.col("quantity") * F.col("price")),
         entry_rate=at_open("rate"),
     )
     coin_effect = F.col("pnl_in_quote") * F.col("entry_rate")
     return (
         fully_priced(trades)
-        .where(~rules.is_stable())
+        .where((F.col("quote") == F.col("other_quote")) & ~rules.is_stable())
         .select(*TRADE, "quote", "pnl", "pnl_in_quote", "entry_rate")
         .withColumns({"coin_effect": coin_effect, "rate_effect": F.col("pnl") - coin_effect})
     )
 
 
-def price_excursions(numbered: Timeline, marks: MarkIndex) -> DataFrame:
+def price_excursions(
+    anchored: Timeline, marks: MarkIndex, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The highest and lowest mark while each trade was open, relative to its entry price."""
-    trades = summarize_trades(numbered, entry_usd=at_open("price_usd"))
+    trades = cut_trades(anchored, rules, entry_usd=at_open("price_usd"))
     ranges = marks.with_range(trades, F.col("open_time"), F.col("close_time"))
     entry = F.when(F.col("entry_usd") > 0, F.col("entry_usd"))
     return (

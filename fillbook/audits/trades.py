@@ -15,6 +15,7 @@ from fillbook.operators.positions import POSITION, balance_offsets
 from fillbook.operators.relational import lookup
 from fillbook.operators.timeline import Timeline, following, previous
 from fillbook.operators.trades import closed_trades, leaves_dust
+from fillbook.sources.fills import clean_fills
 from fillbook.storage.scratch import materialize
 
 # Amounts that move by no more than a cent aren't worth telling an owner about.
@@ -49,12 +50,12 @@ def audit_sheets(sheet_trades: DataFrame, trades: DataFrame, fills: DataFrame) -
 
 
 def as_known_at(
-    fills: DataFrame, balances: DataFrame, moment: datetime
+    feed: DataFrame, balances: DataFrame, moment: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """The fills that had landed before ``moment``, and the balances with all others undone."""
+    """The feed as it had landed before ``moment``, and the balances with all later fills undone."""
     known = F.col("landed_at") < instant(moment)
-    undone = balance_offsets(fills.where(~known), balances)
-    return fills.where(known), undone.select(*POSITION, F.col("unexplained").alias("balance"))
+    undone = balance_offsets(clean_fills(feed.where(~known)), balances)
+    return feed.where(known), undone.select(*POSITION, F.col("unexplained").alias("balance"))
 
 
 def restatements(reported: DataFrame, current: DataFrame) -> DataFrame:

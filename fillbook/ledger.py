@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fillbook.operators.currencies import quote_currencies
 from fillbook.operators.refresh import ledger_changes
-from fillbook.operators.trades import assign_trades, is_open, mark_to_market, summarize_trades
+from fillbook.operators.trades import cut_trades, is_open, mark_to_market, price_and_anchor
 from fillbook.rules import DEFAULT_RULES, Rules
-from fillbook.sources.fills import FILL_SCHEMA, fill_timeline
+from fillbook.sources.fills import FILL_SCHEMA, clean_fills, fill_timeline
 from fillbook.storage.fill_table import FillTable
 from fillbook.storage.scratch import scratch_scope
 from fillbook.storage.table import Table, as_struct
@@ -23,18 +23,14 @@ LEDGER_SCHEMA = (
 LEDGER_KEY = ("account_id", "open_fill_id")
 
 
-def build_trades(
-    fills: DataFrame,
-    balances: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    measure_on: DataFrame | None = None,
-) -> DataFrame:
-    """Every account's trades in its reported coins, from clean fills and current balances.
+def build_trades(fills: DataFrame, balances: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every account's trades in its reported coins, from described fills and current balances.
 
+    ``fills`` is read more than once, so it should be a scan rather than a costly plan.
     Pass the result to :func:`fillbook.operators.trades.mark_to_market` to value the open ones.
     """
-    timeline = fill_timeline(fills, measure_on=measure_on)
-    return summarize_trades(assign_trades(timeline, balances, quote_currencies(fills), rules))
+    timeline = fill_timeline(fills, measure_on=fills)
+    return cut_trades(price_and_anchor(timeline, balances, quote_currencies(fills), rules), rules)
 
 
 class Ledger:
@@ -50,14 +46,14 @@ class Ledger:
         self.rules = rules
 
     def refresh(
-        self, fills: DataFrame, balances: DataFrame, marks: DataFrame, version: int | None = None
+        self, feed: DataFrame, balances: DataFrame, marks: DataFrame, version: int | None = None
     ) -> None:
-        """Take in the clean ``fills`` that are new, and the current balances and marks."""
+        """Take in the executions of ``feed`` that are new, and the current balances and marks."""
         version = self.trades.next_version() if version is None else version
         with scratch_scope():
-            landed = self.fills.add_unseen(fills, version)
+            landed = self.fills.add_unseen(clean_fills(feed), version)
             if version == 0:
-                trades = mark_to_market(build_trades(landed, balances, self.rules, landed), marks)
+                trades = mark_to_market(build_trades(landed, balances, self.rules), marks)
                 self.trades.replace(trades.select(as_struct(LEDGER_SCHEMA).fieldNames()), version)
                 return
             stored, history = self.trades.read(before=version), self.fills.read(before=version)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fillbook.models.stored import load_fields, save_fields
 from fillbook.operators.relational import lookup
 from fillbook.operators.timeline import Timeline
-from fillbook.operators.trades import at_open, summarize_trades
+from fillbook.operators.trades import at_open, cut_trades
 from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.storage.scratch import materialize
 from fillbook.storage.table import Table
@@ -31,16 +31,15 @@ _FOLDS = 5
 _RECORD_SCHEMA = "account_id BIGINT, past_trades BIGINT, past_total DOUBLE"
 
 
-def trades_with_openings(numbered: Timeline, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def trades_with_openings(anchored: Timeline, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The trades with what was known of them at their first fill.
 
     The ledger converts a sale at a later rate. A forecast must not, so both sides use the last one.
     """
     known_rate = F.when(rules.is_stable(), 1.0).otherwise(F.col("prev_rate"))
     value = F.abs(F.col("quantity") * F.col("price") * known_rate)
-    return summarize_trades(
-        numbered, opens_long=at_open("is_buy"), opens_with_dust=at_open(value < rules.dust_usd)
-    )
+    opening = {"opens_long": at_open("is_buy"), "opens_with_dust": at_open(value < rules.dust_usd)}
+    return cut_trades(anchored, rules, **opening)
 
 
 @dataclass(frozen=True)

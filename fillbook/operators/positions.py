@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fillbook.functions.numbers import total
 from fillbook.operators.timeline import Timeline, following, later_sum, running_sum
 from fillbook.sources.fills import TRADING_COLUMNS
+from fillbook.storage.scratch import materialize
 
 POSITION = ("account_id", "coin")
 
@@ -42,24 +43,19 @@ def anchor_positions(fills: Timeline, balances: DataFrame) -> Timeline:
     )
 
 
-def interleave_polls(fills: DataFrame, polled: DataFrame, measure_on: DataFrame) -> Timeline:
-    """One timeline of fills and polled balances, told apart by ``is_poll``.
+def interleave_polls(fills: DataFrame, polled: DataFrame) -> Timeline:
+    """One timeline of described fills and polled balances, told apart by ``is_poll``.
 
     A poll comes after the fills of its own instant, since it already reflects them.
-    ``measure_on`` is a cheap scan with the accounts, times and ids of the fills.
     """
-    poll_rows = polled.withColumns({"created_at": F.col("polled_at"), "is_poll": F.lit(True)})
-
-    def with_polls(rows: DataFrame) -> DataFrame:
-        marked = rows.withColumn("is_poll", F.lit(False))
-        return marked.unionByName(poll_rows, allowMissingColumns=True)
-
-    return Timeline.of(
-        with_polls(fills.select(*TRADING_COLUMNS)),
-        ["account_id"],
-        ["created_at", "is_poll", "fill_id"],
-        measure_on=with_polls(measure_on.select("account_id", "created_at", "fill_id")),
+    polls = materialize(polled, "polled").withColumn("created_at", F.col("polled_at"))
+    events = (
+        fills.select(*TRADING_COLUMNS)
+        .unionByName(polls, allowMissingColumns=True)
+        .withColumn("is_poll", F.col("polled_at").isNotNull())
     )
+    order = ["created_at", "is_poll", "fill_id"]
+    return Timeline.of(events, ["account_id"], order, measure_on=events, copy_id="fill_id")
 
 
 def anchor_at_polls(events: Timeline, balances: DataFrame) -> Timeline:

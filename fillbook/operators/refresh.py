@@ -24,7 +24,7 @@ from fillbook.operators.currencies import quote_currencies
 from fillbook.operators.positions import POSITION, anchor_positions
 from fillbook.operators.pricing import price_fills
 from fillbook.operators.relational import lookup
-from fillbook.operators.trades import mark_to_market, number_trades, open_trades, summarize_trades
+from fillbook.operators.trades import cut_trades, highest, mark_to_market, open_trades
 from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.sources.fills import FILL_ORDER, fill_timeline
 from fillbook.storage.scratch import materialize
@@ -123,8 +123,8 @@ def recut_trades(fills: DataFrame, resume: DataFrame, balances: DataFrame, rules
         F.when(is_quote, rules.gives_rate()).otherwise(resumed)
     )
     priced = price_fills(fill_timeline(needed, "is_quote", "settled_trades"), rules)
-    numbered = number_trades(anchor_positions(priced.where(~is_quote), balances), rules)
-    trades = summarize_trades(numbered, settled_trades=F.max("settled_trades"))
+    anchored = anchor_positions(priced.where(~is_quote), balances)
+    trades = cut_trades(anchored, rules, settled_trades=highest("settled_trades"))
     return trades.withColumn("trade_no", F.col("trade_no") + F.col("settled_trades"))
 
 

@@ -14,7 +14,7 @@ from fillbook.operators.positions import anchor_positions
 from fillbook.operators.pricing import price_fills
 from fillbook.operators.relational import lookup
 from fillbook.operators.timeline import Timeline, position
-from fillbook.operators.trades import is_open, number_trades, summarize_trades
+from fillbook.operators.trades import cut_trades, highest, is_open
 from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.sources import sheets
 
@@ -68,9 +68,9 @@ def fresh_trades(
     recent = price_fills(fills.join(starts, how="inner"), rules).where(
         (created >= F.col("start_at")) & (created < instant(as_of))
     )
-    numbered = number_trades(anchor_positions(drop_quote_coins(recent, quotes), balances), rules)
+    anchored = anchor_positions(drop_quote_coins(recent, quotes), balances)
     already_listed = F.coalesce(F.col("close_time") <= F.col("last_close"), F.lit(False))
-    trades = summarize_trades(numbered, last_close=F.max("last_close"))
+    trades = cut_trades(anchored, rules, last_close=highest("last_close"))
     return trades.where(~already_listed).drop("last_close")
 
 

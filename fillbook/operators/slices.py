@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from fillbook.storage.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.fillbook.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 125_000
+
+# Cutting a group costs extra passes over it, which a group of fewer slices doesn't repay.
+MIN_SLICES_PER_GROUP = 3
 
 # Slices grow rather than exceed this number. That bounds the sample to about two million rows and
 # the table of cuts, which is broadcast, to a few megabytes, whatever the size of the input.
@@ -25,12 +28,14 @@ MAX_SLICES = 1 << 17
 SAMPLES_PER_SLICE = 16
 
 SLICE = "_slice"
-# The slice number of all rows whose group is short enough to stay in one piece.
-UNCUT = -1
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """The number of rows from which on a group is cut."""
+def longest_uncut(spark: SparkSession) -> int:
+    """About the most rows that a group can have and stay in one piece."""
+    return MIN_SLICES_PER_GROUP * _slice_rows(spark)
+
+
+def _slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
@@ -46,10 +51,10 @@ class Slices:
     @classmethod
     def measure(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slices | None:
         """Choose cuts for ``rows``, or return None if no group needs any."""
-        row_count = rows.count()
-        target = max(slice_rows(rows.sparkSession), math.ceil(row_count / MAX_SLICES))
-        if row_count <= target:
+        spark, row_count = rows.sparkSession, rows.count()
+        if row_count <= longest_uncut(spark):
             return None
+        target = max(_slice_rows(spark), math.ceil(row_count / MAX_SLICES))
         spacing = min(SAMPLES_PER_SLICE, target)
         cuts = materialize(
             rows.select(*group, F.struct(*order).alias("_at"))
@@ -57,36 +62,29 @@ class Slices:
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy("_at")))
             .where(F.col("_rank") % spacing == 0)
             .groupBy(*group)
-            .agg(F.sort_array(F.collect_set("_at")).alias("_cuts")),
+            .agg(F.sort_array(F.collect_set("_at")).alias("_cuts"), F.count("*").alias("_slices"))
+            .where(F.col("_slices") >= MIN_SLICES_PER_GROUP)
+            .drop("_slices"),
             "cuts",
         )
-        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        return cls(tuple(group), tuple(order), cuts, most_cuts) if most_cuts else None
+        most_cuts = cuts.coalesce(1).agg(F.max(F.size("_cuts"))).first()[0]
+        return cls(tuple(group), tuple(order), F.broadcast(cuts), most_cuts) if most_cuts else None
+
+    def uncut(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that stay in one piece."""
+        return rows.join(self.cuts, list(self.group), "left_anti")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number.
-
-        The rows of oversized groups are stored, since each running calculation reads them once
-        more. A filter on ``SLICE != UNCUT`` reads that table and nothing else.
-        """
-        group, cuts = list(self.group), F.broadcast(self.cuts)
-        uncut = rows.join(cuts, group, "left_anti").withColumn(SLICE, F.lit(UNCUT))
-        # Unlike the inner join, the semi join is pushed down to the scan.
-        cut = rows.join(cuts, group, "left_semi").join(cuts, group).withColumn(SLICE, F.lit(0))
+        """The rows of the oversized groups, each with its slice number."""
+        rows = rows.join(self.cuts, list(self.group)).withColumn(SLICE, F.lit(0))
         # Binary search for the number of cuts at or before the row, one bit per step.
         for bit in reversed(range(self.most_cuts.bit_length())):
             step = 1 << bit
             passed = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.struct(*self.order)
-            cut = cut.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
-        return uncut.unionByName(materialize(cut.drop("_cuts"), "sliced"))
+            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
+        return rows.drop("_cuts")
 
     def spread(self, side: DataFrame) -> DataFrame:
-        """Repeat each row of a per-group table for every slice of its group."""
-        numbers = F.when(F.col("_cuts").isNull(), F.array(F.lit(UNCUT))).otherwise(
-            F.sequence(F.lit(0), F.size("_cuts"))
-        )
-        return (
-            side.join(F.broadcast(self.cuts), list(self.group), "left")
-            .withColumn(SLICE, F.explode(numbers))
-            .drop("_cuts")
-        )
+        """The rows that a per-group table has for oversized groups, repeated for every slice."""
+        numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts")))
+        return side.join(self.cuts, list(self.group)).withColumn(SLICE, numbers).drop("_cuts")

@@ -9,8 +9,8 @@ same answers in bounded pieces:
    slice what it inherits from the slices before or after it.
 3. An ordinary window runs within each slice and is combined with the inherited value.
 
-Groups of ordinary length skip steps 1 and 2, and without any oversized group the plan consists of
-plain windows. Either way the rows are shuffled once, and successive calculations only re-sort them.
+Groups of ordinary length take plain windows in a branch of their own, where they are shuffled once
+and successive calculations only re-sort them. Without an oversized group that is the whole plan.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillbook.operators.slices import SLICE, UNCUT, Slices, slice_rows
+from fillbook.operators.slices import SLICE, Slices, longest_uncut
 from fillbook.storage.scratch import materialize
 
 
@@ -115,11 +115,13 @@ def following(value: Column | str) -> Measure:
 class Timeline:
     """Rows in groups, each group in a total order. Start one with :meth:`of`."""
 
-    _rows: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
+    _uncut: DataFrame
+    _cut: DataFrame | None = None
     _slices: Slices | None = None
-    _shuffled: bool = False
+    _is_shuffled: bool = False
+    _copy_id: str | None = None
 
     @classmethod
     def of(
@@ -130,8 +132,9 @@ class Timeline:
         *,
         measure_on: DataFrame | None = None,
         longest: int | None = None,
+        copy_id: str | None = None,
     ) -> Timeline:
-        """Find the oversized groups of ``rows``. This runs Spark jobs.
+        """Find the oversized groups of ``rows`` and store them in slices. This runs Spark jobs.
 
         Args:
             group: Columns that identify a group; never null.
@@ -139,78 +142,85 @@ class Timeline:
             measure_on: A cheap table with about the same group and order values, such as the
                 scan that ``rows`` derives from. Without it, ``rows`` is stored and measured.
             longest: A known upper bound on the rows of a group. A low one saves measuring.
+            copy_id: A column whose value only exact copies of a row share. They are dropped in
+                the first sort, where they lie next to each other, which saves a shuffle.
         """
-        if longest is not None and longest <= slice_rows(rows.sparkSession):
-            return cls(rows, tuple(group), tuple(order))
-        if measure_on is None:
-            rows = measure_on = materialize(rows, "timeline")
-        slices = Slices.measure(measure_on, group, order)
-        return cls(slices.assign(rows) if slices else rows, tuple(group), tuple(order), slices)
+        group, order, slices = tuple(group), tuple(order), None
+        if longest is None or longest > longest_uncut(rows.sparkSession):
+            if measure_on is None:
+                rows = measure_on = materialize(rows, "timeline")
+            slices = Slices.measure(measure_on, group, order)
+        if slices is None:
+            return cls(group, order, rows, _copy_id=copy_id)
+        # No cut separates copies, so in oversized groups they are thinned out before the shuffle.
+        cut = slices.assign(rows).distinct() if copy_id else slices.assign(rows)
+        return cls(group, order, slices.uncut(rows), materialize(cut, "cut"), slices, False, copy_id)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with everything calculated so far."""
-        return self._rows.drop(SLICE) if self._slices else self._rows
+        uncut = self._uncut.distinct() if self._copy_id else self._uncut
+        return uncut if self._cut is None else uncut.unionByName(self._cut.drop(SLICE))
+
+    def split(self) -> tuple[Timeline, Timeline | None]:
+        """The groups that are in one piece, and the slices of the others as groups of their own.
+
+        For a caller that can put results per slice together itself, which spares the passes that
+        work out what each slice inherits.
+        """
+        slices = None if self._cut is None else Timeline((*self.group, SLICE), self.order, self._cut, _is_shuffled=True)
+        return replace(self, _cut=None, _slices=None), slices
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns other than the group and order columns."""
-        return replace(self, _rows=self._rows.withColumns(columns))
+        return self._each(lambda rows: rows.withColumns(columns))
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows; later calculations no longer see the others."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._each(lambda rows: rows.where(condition))
 
     def drop(self, *columns: str) -> Timeline:
         """Remove helper columns."""
-        return replace(self, _rows=self._rows.drop(*columns))
+        return self._each(lambda rows: rows.drop(*columns))
 
     def join(self, side: DataFrame, *keys: str, how: str = "left") -> Timeline:
         """Join a table with a few rows per group on the group and ``keys``, slice by slice."""
-        side = self._slices.spread(side) if self._slices else side
-        return replace(self, _rows=self._rows.join(side, [*self._piece, *keys], how))
+        joined = replace(self, _uncut=self._uncut.join(side, [*self.group, *keys], how))
+        if self._cut is None:
+            return joined
+        per_slice = materialize(self._slices.spread(side), "spread")
+        return replace(joined, _cut=self._cut.join(per_slice, [*self.group, SLICE, *keys], how))
 
     def scan(self, *keys: str, **measures: Measure) -> Timeline:
         """Add one column per measure, calculated separately for each value of ``keys`` in a group.
 
         Rows with a null key inherit nothing from other slices.
         """
-        inputs = {name: f"_{name}_input" for name in measures}
-        values = {inputs[name]: _column(measure.value) for name, measure in measures.items()}
-        rows = self._rows.withColumns(values)
-        partition = [*self._piece, *keys]
-        carries = self._carries(rows, keys, measures, inputs) if self._slices else None
-        if not self._shuffled:
-            rows = rows.repartition(*self._piece)
-        if carries is not None:
-            rows = rows.join(carries, partition, "left")
-        results = {
-            name: measure.combine(
-                measure.over(inputs[name], partition, self.order, own=True),
-                F.lit(None) if carries is None else F.col(_carry(name)),
-            )
-            for name, measure in measures.items()
-        }
-        rows = rows.withColumns(results).drop(*inputs.values(), *map(_carry, measures))
-        return replace(self, _rows=rows, _shuffled=True)
-
-    @property
-    def _piece(self) -> tuple[str, ...]:
-        """The columns that identify the rows one task sorts together."""
-        return (*self.group, SLICE) if self._slices else self.group
-
-    def _carries(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        measures: dict[str, Measure],
-        inputs: dict[str, str],
-    ) -> DataFrame:
-        """What each slice inherits from the other slices of its group, if anything."""
         series = [*self.group, *keys]
+        uncut = self._uncut if self._is_shuffled else self._uncut.repartition(*self.group)
+        if self._copy_id:
+            before = F.lag(self._copy_id).over(Window.partitionBy(*series).orderBy(*self.order))
+            flagged = uncut.withColumn("_is_copy", F.col(self._copy_id) == before)
+            uncut = flagged.where("_is_copy IS NOT TRUE").drop("_is_copy")
+        uncut = _windows(uncut, series, self.order, measures, lambda name: F.lit(None))
+        scanned = replace(self, _uncut=uncut, _is_shuffled=True, _copy_id=None)
+        if self._cut is None:
+            return scanned
+        piece = [*self.group, SLICE, *keys]
+        heirs = self._cut.join(self._carries(series, measures), piece, "left")
+        cut = _windows(heirs, piece, self.order, measures, lambda name: F.col(_carry(name)))
+        return replace(scanned, _cut=cut.drop(*map(_carry, measures)))
+
+    def _each(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
+        cut = None if self._cut is None else change(self._cut)
+        return replace(self, _uncut=change(self._uncut), _cut=cut)
+
+    def _carries(self, series: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+        """What each slice inherits from the other slices of its series, if anything."""
         summaries = (
-            rows.where(F.col(SLICE) != UNCUT)
+            _with_inputs(self._cut, measures)
             .groupBy(*series, SLICE)
-            .agg(*(m.of_slice(inputs[name], self.order).alias(name) for name, m in measures.items()))
+            .agg(*(m.of_slice(_input(name), self.order).alias(name) for name, m in measures.items()))
         )
         inherited = {
             _carry(name): measure.over(name, series, [SLICE], own=False)
@@ -220,8 +230,27 @@ class Timeline:
         return materialize(carries.dropna(how="all", subset=list(inherited)), "carries")
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _windows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: dict[str, Measure],
+    inherited: Callable[[str], Column],
+) -> DataFrame:
+    results = {
+        name: measure.combine(measure.over(_input(name), keys, order, own=True), inherited(name))
+        for name, measure in measures.items()
+    }
+    return _with_inputs(rows, measures).withColumns(results).drop(*map(_input, measures))
+
+
+def _with_inputs(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    values = {_input(name): measure.value for name, measure in measures.items()}
+    return rows.withColumns({n: F.col(v) if isinstance(v, str) else v for n, v in values.items()})
+
+
+def _input(name: str) -> str:
+    return f"_{name}_input"
 
 
 def _carry(name: str) -> str:

@@ -6,7 +6,10 @@ worth less than the dust threshold, and the coin's next fill opens another.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.functions.numbers import total
@@ -14,6 +17,7 @@ from fillbook.functions.times import seconds_between
 from fillbook.operators.currencies import drop_quote_coins
 from fillbook.operators.positions import POSITION, anchor_positions, where_known
 from fillbook.operators.pricing import price_fills
+from fillbook.operators.slices import SLICE
 from fillbook.operators.timeline import (
     Timeline,
     earlier_sum,
@@ -23,6 +27,7 @@ from fillbook.operators.timeline import (
     running_sum,
 )
 from fillbook.rules import DEFAULT_RULES, MIN_INVESTMENT_USD, Rules
+from fillbook.storage.scratch import materialize
 
 TRADE = (*POSITION, "trade_no")
 TRADE_COLUMNS = (
@@ -72,45 +77,121 @@ def with_trade_progress(fills: Timeline) -> Timeline:
     )
 
 
-def assign_trades(
+def price_and_anchor(
     fills: Timeline, balances: DataFrame, quotes: DataFrame | None, rules: Rules = DEFAULT_RULES
 ) -> Timeline:
-    """Price and anchor the fills and tell which trade each belongs to.
+    """Add all that cutting trades needs: each fill's USD price and cash, and the holding after it.
 
     Coins listed in ``quotes`` are dropped once they have supplied their rates. Pass None to keep
     all coins.
     """
     priced = price_fills(fills, rules)
-    reported = priced if quotes is None else drop_quote_coins(priced, quotes)
-    return number_trades(anchor_positions(reported, balances), rules)
+    return anchor_positions(priced if quotes is None else drop_quote_coins(priced, quotes), balances)
+
+
+class Figure(NamedTuple):
+    """Something to know about a trade: its aggregate over fills, and over parts of the trade."""
+
+    of_fills: Column
+    of_parts: Callable[[str], Column]
+
+
+def summed(amount: Column | str) -> Figure:
+    """The sum of the known amounts, 0 if there is none."""
+    return Figure(total(amount), F.sum)
+
+
+def counted(condition: Column | str) -> Figure:
+    """The number of fills that meet a condition."""
+    return Figure(F.count_if(condition), F.sum)
+
+
+def lowest(value: Column | str) -> Figure:
+    """The smallest value among the trade's fills."""
+    return Figure(F.min(value), F.min)
+
 
+def highest(value: Column | str) -> Figure:
+    """The largest value among the trade's fills."""
+    return Figure(F.max(value), F.max)
 
-def at_open(value: Column | str) -> Column:
-    """Aggregate for :func:`summarize_trades`: the value on the trade's first fill."""
-    return F.max(F.when(F.col("opens_trade"), F.col(value) if isinstance(value, str) else value))
 
+def at_open(value: Column | str) -> Figure:
+    """The value on the trade's first fill."""
+    first = F.max(F.when(F.col("opens_trade"), F.col(value) if isinstance(value, str) else value))
+    return Figure(first, lambda name: F.min_by(name, SLICE))
 
-def summarize_trades(fills: Timeline, **extra: Column) -> DataFrame:
-    """One row per trade of numbered fills, with any ``extra`` aggregates over its fills.
+
+def cut_trades(anchored: Timeline, rules: Rules = DEFAULT_RULES, **extra: Figure) -> DataFrame:
+    """One row per trade of priced and anchored fills, with any ``extra`` figures.
 
     ``investment`` is the cash tied up in the trade, averaged over time. An unpriced fill adds its
     time to that mean but no cash. ``net_cash`` is the profit of a closed trade; an open one also
     needs its ``balance`` valued, see :func:`mark_to_market`.
     """
-    held = F.col("held_seconds")
-    return (
-        with_trade_progress(fills)
-        .rows.groupBy(*TRADE)
-        .agg(
-            at_open("fill_id").alias("open_fill_id"),
-            F.min("created_at").alias("open_time"),
-            F.max(F.when(F.col("closes_trade"), F.col("created_at"))).alias("close_time"),
-            (total(-F.col("trade_cash") * held) / F.sum(held)).alias("investment"),
-            total("cash_usd").alias("net_cash"),
-            F.count_if(F.col("cash_usd").isNull()).alias("unpriced_fills"),
-            F.max("balance").alias("balance"),
-            *(aggregate.alias(name) for name, aggregate in extra.items()),
+    held, is_priced = F.col("held_seconds"), F.col("cash_usd").isNotNull()
+    figures = {
+        "open_fill_id": at_open("fill_id"),
+        "open_time": lowest("created_at"),
+        "close_time": highest(F.when(F.col("closes_trade"), F.col("created_at"))),
+        "seconds": summed(held),
+        "dollar_seconds": summed(-F.col("trade_cash") * held),
+        "net_cash": summed("cash_usd"),
+        "unpriced_fills": counted(~is_priced),
+        "balance": highest("balance"),
+        **extra,
+    }
+
+    def summarize(fills: Timeline, *more: Column) -> DataFrame:
+        by_trade = with_trade_progress(number_trades(fills, rules)).rows.groupBy(*fills.group, "coin", "trade_no")
+        return by_trade.agg(*(f.of_fills.alias(name) for name, f in figures.items()), *more)
+
+    accounts, slices = anchored.split()
+    trades = summarize(accounts)
+    if slices is not None:
+        parts = summarize(
+            slices,
+            total(held, is_priced).alias("_priced_seconds"),
+            F.max("created_at").alias("_ends_at"),
+            F.bool_or(is_priced & F.col("next_fill_at").isNull()).alias("_ends_priced"),
         )
+        trades = trades.unionByName(_join_parts(materialize(parts, "trade-parts"), figures))
+    investment = F.col("dollar_seconds") / F.col("seconds")
+    return trades.withColumn("investment", investment).drop("dollar_seconds", "seconds")
+
+
+def _join_parts(parts: DataFrame, figures: dict[str, Figure]) -> DataFrame:
+    """Put together the trades of accounts whose slices were cut as if each were a whole history.
+
+    Trade numbers continue from the closes in earlier slices. Where a trade runs on into another
+    slice, its last fill before the cut is held until the next one, and the cash from before the cut
+    stays tied up after it.
+    """
+    per_slice = [*POSITION, SLICE]
+
+    def earlier(name: str, keys: Sequence[str]) -> Column:
+        slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(name).over(slices), F.lit(0))
+
+    offsets = (
+        parts.groupBy(*per_slice)
+        .agg(F.count("close_time").alias("closes"))
+        .select(*per_slice, earlier("closes", POSITION).alias("_closed_before"))
+    )
+    continues_at = F.lead("open_time").over(Window.partitionBy(*TRADE).orderBy(SLICE))
+    gap = F.greatest(seconds_between("_ends_at", continues_at) - MIN_HELD_SECONDS, F.lit(0.0))
+    priced_gap = F.when(F.col("_ends_priced"), F.col("_gap")).otherwise(0.0)
+    missed = F.col("net_cash") * priced_gap + F.col("_cash_before") * (
+        F.col("_priced_seconds") + priced_gap
+    )
+    return (
+        parts.join(offsets, per_slice)
+        .withColumn("trade_no", F.col("trade_no") + F.col("_closed_before"))
+        .withColumns({"_gap": gap, "_cash_before": earlier("net_cash", TRADE)})
+        .withColumn("seconds", F.col("seconds") + F.col("_gap"))
+        .withColumn("dollar_seconds", F.col("dollar_seconds") - missed)
+        .groupBy(*TRADE)
+        .agg(*(figure.of_parts(name).alias(name) for name, figure in figures.items()))
     )
 
 

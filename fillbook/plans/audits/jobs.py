@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.audits import feed, holdings, prices, trades
 from fillbook.ledger import build_trades
-from fillbook.operators.currencies import drop_quote_coins
 from fillbook.operators.positions import anchor_positions, interleave_polls
 from fillbook.plans.inputs import LAST_REPORTED, Inputs
+from fillbook.sources.fills import describe_fills
 from fillbook.sources.pages import downloaded_fills, read_replies
 from fillbook.sources.sheets import sheet_trades
 from fillbook.sources.wallets import polled_balances
-from fillbook.storage.scratch import materialize
 
 
 def fill_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +48,7 @@ def cross_rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date deposits and withdrawals from the balance changes that fills don't explain."""
     inputs = Inputs(spark, data_dir)
-    polled = materialize(polled_balances(inputs.table("wallet_polls")), "polled")
-    events = interleave_polls(inputs.fills, polled, measure_on=inputs.feed)
+    events = interleave_polls(inputs.delivered, polled_balances(inputs.table("wallet_polls")))
     return holdings.infer_transfers(events, inputs.quotes)
 
 
@@ -72,8 +70,8 @@ def restated_trades(
 ) -> DataFrame:
     """List the trades that were closed at ``reported_at`` and that later fills have changed."""
     inputs = Inputs(spark, data_dir)
-    fills, balances = trades.as_known_at(inputs.fills, inputs.balances, reported_at)
-    reported = build_trades(fills, balances, measure_on=inputs.feed)
+    known, balances = trades.as_known_at(inputs.feed, inputs.balances, reported_at)
+    reported = build_trades(describe_fills(known), balances)
     return trades.restatements(reported, inputs.trades())
 
 
@@ -81,6 +79,4 @@ def dust_threshold_sweep(
     spark: SparkSession, data_dir: str, thresholds_cents: Sequence[int] = (1, 10, 100, 1000)
 ) -> DataFrame:
     """Show how the closing threshold shapes the ledger by trying several."""
-    inputs = Inputs(spark, data_dir)
-    reported = drop_quote_coins(inputs.priced_fills(), inputs.quotes)
-    return trades.dust_threshold_sweep(anchor_positions(reported, inputs.balances), thresholds_cents)
+    return trades.dust_threshold_sweep(Inputs(spark, data_dir).reported_fills(), thresholds_cents)

@@ -22,7 +22,7 @@ def load_fills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     outputs.publish("fills_set_aside", fills.unnamed_fills(inputs.feed))
-    numbered = fills.number_fills(inputs.fills, measure_on=inputs.feed)
+    numbered = fills.number_fills(inputs.delivered, measure_on=inputs.feed)
     columns = ["fill_id", "account_id", "seq", *fills.FILL_COLUMNS[2:]]
     return _publish_fills(outputs, "fills", numbered.select(columns))
 

@@ -6,16 +6,16 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.operators.currencies import quote_currencies
 from fillbook.operators.history import history_start
 from fillbook.operators.marks import MarkIndex
 from fillbook.operators.pricing import price_fills
 from fillbook.operators.timeline import Timeline
-from fillbook.operators.trades import assign_trades, mark_to_market, summarize_trades
+from fillbook.operators.trades import cut_trades, mark_to_market, number_trades, price_and_anchor
 from fillbook.rules import DEFAULT_RULES, Rules
-from fillbook.sources.fills import clean_fills, fill_timeline
+from fillbook.sources.fills import clean_fills, describe_fills, fill_timeline
 from fillbook.sources.prices import current_marks, mark_history
 from fillbook.sources.tables import read_input
 from fillbook.sources.wallets import coin_balances
@@ -47,6 +47,11 @@ class Inputs:
         """The fills as delivered."""
         return self.table("fills")
 
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """The fills with their coin, quote and quantity, for steps that deal with copies anyway."""
+        return describe_fills(self.feed)
+
     @cached_property
     def fills(self) -> DataFrame:
         """Each execution once, with its coin, quote and quantity."""
@@ -55,7 +60,7 @@ class Inputs:
     @cached_property
     def quotes(self) -> DataFrame:
         """The currencies that each account has paid with."""
-        return quote_currencies(self.fills)
+        return quote_currencies(self.delivered)
 
     @cached_property
     def balances(self) -> DataFrame:
@@ -78,19 +83,23 @@ class Inputs:
 
     def timeline(self, *extra: str) -> Timeline:
         """Each account's fills in order, with the trading columns and any ``extra`` ones."""
-        return fill_timeline(self.fills, *extra, measure_on=self.feed)
+        return fill_timeline(self.delivered, *extra, measure_on=self.feed)
 
     def priced_fills(self, *extra: str) -> Timeline:
         """All fills with their rates, USD price and cash."""
         return price_fills(self.timeline(*extra), self.rules)
 
     def reported_fills(self, *extra: str) -> Timeline:
-        """The fills of reported coins, each with its holding and trade number."""
-        return assign_trades(self.timeline(*extra), self.balances, self.quotes, self.rules)
+        """The fills of reported coins, each with its USD price and cash and the holding after it."""
+        return price_and_anchor(self.timeline(*extra), self.balances, self.quotes, self.rules)
+
+    def numbered_fills(self) -> Timeline:
+        """The fills of reported coins, each with the trade that it belongs to."""
+        return number_trades(self.reported_fills(), self.rules)
 
-    def trades(self, **extra: Column) -> DataFrame:
+    def trades(self) -> DataFrame:
         """The trades in reported coins, before the open ones are valued."""
-        return summarize_trades(self.reported_fills(), **extra)
+        return cut_trades(self.reported_fills(), self.rules)
 
     def valued_trades(self) -> DataFrame:
         """The trades in reported coins with their profit at the current marks."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fillbook.ledger import Ledger
 from fillbook.operators import currencies, history, positions, pricing
@@ -13,12 +12,14 @@ from fillbook.operators.timeline import Timeline
 from fillbook.operators.trades import (
     TRADE,
     TRADE_COLUMNS,
-    assign_trades,
+    counted,
+    cut_trades,
+    highest,
     mark_to_market,
     number_trades,
     oldest_first,
     open_trades,
-    summarize_trades,
+    price_and_anchor,
     with_trade_progress,
 )
 from fillbook.plans.ingest.jobs import screened_page_fills
@@ -56,8 +57,8 @@ def first_ledger_run(
     timeline = Timeline.of(
         fills.select(*TRADING_COLUMNS, "seq"), ["account_id"], ["seq"], measure_on=downloaded
     )
-    numbered = assign_trades(timeline, inputs.balances, currencies.quote_currencies(fills))
-    trades = mark_to_market(summarize_trades(numbered), inputs.marks).select(*TRADE_COLUMNS)
+    anchored = price_and_anchor(timeline, inputs.balances, currencies.quote_currencies(fills))
+    trades = mark_to_market(cut_trades(anchored), inputs.marks).select(*TRADE_COLUMNS)
     ordered = oldest_first(trades).select("account_id", "row_no", *TRADE_COLUMNS[1:])
     return outputs.publish("first_ledger", ordered)
 
@@ -87,7 +88,7 @@ def anchor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which trade every fill belongs to, and that trade's state after the fill."""
     inputs = Inputs(spark, data_dir)
-    numbered = assign_trades(inputs.timeline(), inputs.balances, quotes=None)
+    numbered = number_trades(price_and_anchor(inputs.timeline(), inputs.balances, quotes=None))
     return with_trade_progress(numbered).rows.select(
         "fill_id", *TRADE, "opens_trade", "closes_trade", "trade_cash", "trade_quantity",
         "held_seconds",
@@ -116,28 +117,28 @@ def quote_coin_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trades that the ledger hides because the account also paid with their coin."""
     inputs = Inputs(spark, data_dir)
     hidden = inputs.priced_fills().join(currencies.quote_counts(inputs.fills), "coin", how="inner")
-    numbered = number_trades(positions.anchor_positions(hidden, inputs.balances))
-    trades = summarize_trades(numbered, quote_fills=F.max("quote_fills"))
+    anchored = positions.anchor_positions(hidden, inputs.balances)
+    trades = cut_trades(anchored, quote_fills=highest("quote_fills"))
     return mark_to_market(trades, inputs.marks).select(*TRADE_COLUMNS, "quote_fills")
 
 
 def trades_with_market_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the trades with market marks standing in where an account has no rate of its own."""
     inputs = Inputs(spark, data_dir)
-    fills = inputs.past_marks.as_of(inputs.fills, "quote", "created_at", market_rate="mark_usd")
+    fills = inputs.past_marks.as_of(inputs.delivered, "quote", "created_at", market_rate="mark_usd")
     timeline = fill_timeline(fills, "market_rate", measure_on=inputs.feed)
     reported = currencies.drop_quote_coins(pricing.price_with_fallback(timeline), inputs.quotes)
-    numbered = number_trades(positions.anchor_positions(reported, inputs.balances))
-    trades = summarize_trades(numbered, fallback_fills=F.count_if("is_fallback"))
+    anchored = positions.anchor_positions(reported, inputs.balances)
+    trades = cut_trades(anchored, fallback_fills=counted("is_fallback"))
     return mark_to_market(trades, inputs.marks).select(*TRADE_COLUMNS, "fallback_fills")
 
 
 def trades_with_polled_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the trades anchored at the next wallet poll, so transfers shift little history."""
     inputs = Inputs(spark, data_dir)
-    polled = materialize(polled_balances(inputs.table("wallet_polls")), "polled")
-    events = positions.interleave_polls(inputs.fills, polled, measure_on=inputs.feed)
+    polled = polled_balances(inputs.table("wallet_polls"))
+    events = positions.interleave_polls(inputs.delivered, polled)
     reported = currencies.drop_quote_coins(pricing.price_fills(events), inputs.quotes)
-    numbered = number_trades(positions.anchor_at_polls(reported, inputs.balances))
-    trades = summarize_trades(numbered, anchored_fills=F.count_if("is_anchored"))
+    anchored = positions.anchor_at_polls(reported, inputs.balances)
+    trades = cut_trades(anchored, anchored_fills=counted("is_anchored"))
     return mark_to_market(trades, inputs.marks).select(*TRADE_COLUMNS, "anchored_fills")

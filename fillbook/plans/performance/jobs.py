@@ -69,7 +69,7 @@ def trade_price_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def money_weighted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve for each closed trade's internal rate of return per day."""
-    return internal_rate.money_weighted_returns(Inputs(spark, data_dir).reported_fills().rows)
+    return internal_rate.money_weighted_returns(Inputs(spark, data_dir).numbered_fills().rows)
 
 
 def fifo_gains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,13 @@ def month_end_open_trades(
 ) -> DataFrame:
     """Restate the open trades at each past month end, valued at the prices of that time."""
     inputs = Inputs(spark, data_dir)
-    numbered = inputs.reported_fills().rows
+    numbered = inputs.numbered_fills().rows
     return holdings.month_end_open_trades(numbered, inputs.past_marks, start, end)
 
 
 def peak_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most capital, and the most trades, that each account ever had open at once."""
-    return holdings.peak_capital(Inputs(spark, data_dir).reported_fills())
+    return holdings.peak_capital(Inputs(spark, data_dir).numbered_fills())
 
 
 def coin_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,9 @@ def is_buy() -> Column:
 
 def split_pair(fills: DataFrame) -> DataFrame:
     """Add ``coin`` and ``quote``, the first two pieces of a symbol such as 'XRP-BTC'."""
-    pieces = F.split("symbol", "-")
-    return fills.withColumns({"coin": F.get(pieces, 0), "quote": F.get(pieces, 1)})
+    second = F.substring_index(F.substring_index("symbol", "-", 2), "-", -1)
+    quote = F.when(F.col("symbol").contains("-"), second)
+    return fills.withColumns({"coin": F.substring_index("symbol", "-", 1), "quote": quote})
 
 
 def signed_quantity(fills: DataFrame) -> DataFrame:
@@ -40,28 +41,25 @@ def signed_quantity(fills: DataFrame) -> DataFrame:
     return fills.withColumn("quantity", F.when(F.col("is_buy"), size).otherwise(-size))
 
 
-def describe_fills(executions: DataFrame) -> DataFrame:
-    """Interpret executions that are already unique. Those without a symbol are left out."""
-    named = executions.where(F.col("symbol").isNotNull()).withColumn("is_buy", is_buy())
+def describe_fills(rows: DataFrame) -> DataFrame:
+    """Interpret delivered or downloaded rows one by one, leaving any copies in.
+
+    Rows without a symbol are left out, and numbers that aren't finite become null.
+    """
+    numbers = {name: finite(name) for name in ("price", "size", "funds", "fee") if name in rows.columns}
+    named = rows.where(F.col("symbol").isNotNull()).withColumns({**numbers, "is_buy": is_buy()})
     return named.transform(split_pair).transform(signed_quantity)
 
 
 def clean_fills(feed: DataFrame) -> DataFrame:
-    """One row per execution in the feed that has a symbol, with non-finite numbers as null.
+    """One described row per execution in the feed.
 
     Rows with the same ``fill_id`` are exact copies, so the other key columns change nothing in the
     result. They let filters on them reach the scan, and keep the removal of copies a hash
     aggregate that already runs before the shuffle.
     """
-    return (
-        feed.where(F.col("symbol").isNotNull())
-        .withColumn("is_buy", is_buy())
-        .dropDuplicates(["fill_id", "account_id", "created_at", "symbol"])
-        .withColumns({name: finite(name) for name in ("price", "size", "funds", "fee")})
-        .transform(split_pair)
-        .transform(signed_quantity)
-        .select(*FILL_COLUMNS)
-    )
+    once = feed.dropDuplicates(["fill_id", "account_id", "created_at", "symbol", "side"])
+    return describe_fills(once).select(*FILL_COLUMNS)
 
 
 def unnamed_fills(feed: DataFrame) -> DataFrame:
@@ -70,15 +68,17 @@ def unnamed_fills(feed: DataFrame) -> DataFrame:
 
 
 def fill_timeline(fills: DataFrame, *extra: str, measure_on: DataFrame | None = None) -> Timeline:
-    """Each account's fills in time order, with the trading columns and any ``extra`` ones."""
-    columns = dict.fromkeys((*TRADING_COLUMNS, *extra))
-    return Timeline.of(fills.select(*columns), ["account_id"], FILL_ORDER, measure_on=measure_on)
+    """Each account's executions in time order, with the trading columns and any ``extra`` ones.
+
+    ``fills`` are described rows. Copies among them count once.
+    """
+    rows = fills.select(*dict.fromkeys((*TRADING_COLUMNS, *extra)))
+    return Timeline.of(rows, ["account_id"], FILL_ORDER, measure_on=measure_on, copy_id="fill_id")
 
 
 def number_fills(fills: DataFrame, measure_on: DataFrame | None = None) -> DataFrame:
-    """Add ``seq``, which numbers each account's fills from 1 in time order."""
-    timeline = Timeline.of(fills, ["account_id"], FILL_ORDER, measure_on=measure_on)
-    return timeline.scan(seq=position()).rows
+    """Each execution once, with ``seq``, which numbers an account's fills from 1 in time order."""
+    return fill_timeline(fills, *fills.columns, measure_on=measure_on).scan(seq=position()).rows
 
 
 def merge_fill_batches(feed_fills: DataFrame, page_fills: DataFrame) -> DataFrame:

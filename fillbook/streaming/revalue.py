@@ -10,8 +10,8 @@ from fillbook.functions.times import shift_micros
 from fillbook.operators.marks import MarkIndex
 from fillbook.operators.positions import POSITION
 from fillbook.operators.timeline import Timeline
-from fillbook.operators.trades import open_trades, summarize_trades
-from fillbook.rules import MIN_INVESTMENT_USD
+from fillbook.operators.trades import cut_trades, highest, open_trades
+from fillbook.rules import DEFAULT_RULES, MIN_INVESTMENT_USD, Rules
 from fillbook.sources.prices import mark_history
 from fillbook.storage.scratch import materialize
 from fillbook.storage.table import Table, as_struct
@@ -38,9 +38,9 @@ def alert_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
 
-def trades_to_watch(numbered: Timeline) -> DataFrame:
-    """The open trades of numbered fills, in the form that :func:`revalue_trades` takes."""
-    trades = summarize_trades(numbered, last_fill_at=F.max("created_at"))
+def trades_to_watch(anchored: Timeline, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The open trades of anchored fills, in the form that :func:`revalue_trades` takes."""
+    trades = cut_trades(anchored, rules, last_fill_at=highest("created_at"))
     return open_trades(trades).select(as_struct(_WATCHED_SCHEMA).fieldNames())
 
 

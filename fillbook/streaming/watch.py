@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fillbook.ledger import Ledger
 from fillbook.rules import DEFAULT_RULES, Rules
-from fillbook.sources.fills import clean_fills
 from fillbook.sources.prices import current_marks, newest_readable_poll
 from fillbook.sources.tables import SCHEMAS
 from fillbook.sources.wallets import coin_balances
@@ -50,6 +49,6 @@ def watch_ledger(
         candidates = new_polls.unionByName(prices.read(before=batch_id))
         marks = current_marks(prices.replace(newest_readable_poll(candidates), batch_id))
         ledger = Ledger(spark, folder, rules)
-        ledger.refresh(clean_fills(fills), coin_balances(read_wallets()), marks, batch_id)
+        ledger.refresh(fills, coin_balances(read_wallets()), marks, batch_id)
 
     return run_batches(arrivals, refresh, folder, interval)
