@@ -1,0 +1,210 @@
+"""Flattening the nested formulas of a template row into steps of one operation each.
+
+A step is like a hidden helper column: it takes its inputs from earlier steps. This runs once per
+distinct template and never sees a trade; :mod:`fillbook.operators.recalculate` does the arithmetic.
+"""
+
+from __future__ import annotations
+
+import ast
+import re
+from functools import reduce
+
+_TOKEN = re.compile(
+    r'"(?P<text>(?:[^"]|"")*)"|(?P<number>(?:\d+\.?\d*|\.\d+)(?:E[+-]?\d+)?)(?P<percent>%?)'
+    r"|(?P<call>\w*)\(|(?P<name>[$\w:]+)|(?P<sign><>|<=|>=|\S)",
+    re.IGNORECASE,
+)
+_ADDRESS = re.compile(r"\$?([A-Z]{1,2})(\$?\d+)?(?::\$?([A-Z]{1,2})(\$?\d+)?)?")
+_SIGNS = {"=": "==", "<>": "!=", "^": "**", **{sign: sign for sign in (*"+-*/&<>,)", "<=", ">=")}}
+_CRITERION = re.compile(r"(<>|<=|>=|<|>|=|)(.*)", re.DOTALL)
+_COMPARISONS = {"": "Eq", "=": "Eq", "<>": "NotEq", "<": "Lt", "<=": "LtE", ">": "Gt", ">=": "GtE"}
+
+# The functions of single values, with the least and the most arguments that each takes.
+_ARITY = {
+    "IF": (2, 3), "IFERROR": (1, 2), "ROUND": (1, 2), "MOD": (2, 2),
+    **dict.fromkeys(("ABS", "INT", "SQRT", "LN", "EXP", "NOT", "ISBLANK", "ISNUMBER"), (1, 1)),
+    **dict.fromkeys(("LEN", "UPPER", "LOWER", "TRIM"), (1, 1)),
+}
+_OWN_ROW, _NEXT_ROW = "2", "3"
+
+
+class FormulaError(Exception):
+    """A formula that can't be calculated for any row; the argument is its error code."""
+
+
+def flatten_template(template: list[str | None], trade_columns: list[int]) -> dict:
+    """The ``steps`` of a template row, and the ``outputs`` that say which step each formula shows.
+
+    A formula in one of the owner's columns that refers to its own row is copied down to every
+    trade. Any other formula is a total and has one value.
+    """
+    sheet, outputs = _Template(template, trade_columns), []
+    for column in range(1, len(template) + 1):
+        if formula := sheet.formula(column):
+            copied = sheet.is_copied(column)
+            step = sheet.cell(column, copied)
+            outputs.append(dict(column_no=column, formula=formula, is_total=not copied, step=step))
+    passes = max((step["passes"] for step in sheet.steps), default=0)
+    return {"steps": sheet.steps, "outputs": outputs, "passes": passes}
+
+
+def _as_python(token: re.Match) -> str:
+    """A formula's token spelt so that Python's grammar reads it. The result is never executed."""
+    if token["text"] is not None:
+        return repr(token["text"].replace('""', '"'))
+    if token["number"]:
+        return repr(float(token["number"]) / (100 if token["percent"] else 1))
+    if token["call"] is not None:
+        return f"{token['call'].upper() or 'GROUP'}("
+    if name := (token["name"] or "").upper():
+        return name.title() if name in ("TRUE", "FALSE") else f"[{name!r}]"
+    return _SIGNS.get(token["sign"], "?")
+
+
+class _Template:
+    def __init__(self, cells: list[str | None], trade_columns: list[int]) -> None:
+        self.cells = dict(enumerate(cells, 1))
+        self.trade_columns = trade_columns
+        self.steps: list[dict] = []
+        self.known: dict[tuple[int, bool], int | None] = {}
+
+    def formula(self, column: int) -> str | None:
+        content = self.cells.get(column) or ""
+        return content if content.startswith("=") else None
+
+    def is_copied(self, column: int) -> bool:
+        names = (token["name"] or "" for token in _TOKEN.finditer(self.formula(column) or ""))
+        addresses = filter(None, (_ADDRESS.fullmatch(name.upper()) for name in names))
+        return column not in self.trade_columns and any(a[2] == _OWN_ROW for a in addresses)
+
+    def add(self, operation: str, *inputs: int, number: float | None = None, text=None) -> int:
+        """Append a step. ``passes`` counts the totals that have to be known one after another."""
+        passes = max((self.steps[i]["passes"] for i in inputs), default=0)
+        passes += operation.startswith("rows ")
+        step = dict(operation=operation, inputs=list(inputs), number=number, text=text)
+        self.steps.append({**step, "passes": passes})
+        return len(self.steps) - 1
+
+    def constant(self, value: str | float | None) -> int:
+        """A value as typed into a cell, where text that spells a number is that number."""
+        try:
+            return self.add("value", number=float(value))
+        except (TypeError, ValueError):
+            return self.add("value", text=value or None)
+
+    def cell(self, column: int, own_row: bool) -> int:
+        """The step for a column in the trade's own row, or else in the template row."""
+        if own_row and not self.is_copied(column):
+            return self.add("cell", number=float(column))
+        if not (formula := self.formula(column)):
+            return self.constant(self.cells.get(column))
+        key = column, own_row
+        if key not in self.known:
+            self.known[key] = None
+            try:
+                source = " ".join(map(_as_python, _TOKEN.finditer(formula[1:])))
+                self.known[key] = self.visit(ast.parse(source, mode="eval").body, own_row)
+            except FormulaError as error:
+                self.known[key] = self.add("error", text=error.args[0])
+            except (SyntaxError, ValueError, RecursionError, MemoryError):
+                self.known[key] = self.add("error", text="#ERROR!")
+        if self.known[key] is None:
+            raise FormulaError("#REF!")
+        return self.known[key]
+
+    def visit(self, node: ast.expr, copied: bool) -> int:
+        match node:
+            case ast.Constant(bool(truth)):
+                return self.add("value", number=float(truth), text=str(truth).upper())
+            case ast.Constant(float(number)):
+                return self.add("value", number=number)
+            case ast.Constant(str(text)):
+                return self.add("value", text=text)
+            case ast.List():
+                match self.area(node, copied):
+                    case [step], None:
+                        return step
+                raise FormulaError("#VALUE!")
+            case ast.Call(ast.Name("GROUP"), [inner]) | ast.UnaryOp(ast.UAdd(), inner):
+                return self.visit(inner, copied)
+            # In a sheet, a minus sign binds tighter than a power.
+            case ast.UnaryOp(sign, ast.BinOp(base, ast.Pow() as power, exponent)):
+                return self.visit(ast.BinOp(ast.UnaryOp(sign, base), power, exponent), copied)
+            case ast.UnaryOp(ast.USub(), inner):
+                return self.add("USub", self.visit(inner, copied))
+            case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]):
+                inputs = self.visit(left, copied), self.visit(right, copied)
+                return self.add(type(sign).__name__, *inputs)
+            case ast.Call(ast.Name(name), arguments):
+                return self.call(name, arguments, copied)
+        raise FormulaError("#ERROR!")
+
+    def call(self, name: str, arguments: list[ast.expr], copied: bool) -> int:
+        match name, arguments:
+            case _ if name in _ARITY and _ARITY[name][0] <= len(arguments) <= _ARITY[name][1]:
+                return self.add(name, *(self.visit(argument, copied) for argument in arguments))
+            case "AND" | "OR", [_, *_]:
+                parts = [self.visit(argument, copied) for argument in arguments]
+                return reduce(lambda a, b: self.add(name, a, b), parts, parts[0])
+            case "AVERAGE", [_, *_]:
+                return self.add("Div", *(self.call(n, arguments, copied) for n in ("SUM", "COUNT")))
+            case "SUM" | "MIN" | "MAX" | "COUNT" | "COUNTA", [_, *_]:
+                each = {"COUNT": "ISNUMBER", "COUNTA": "filled"}.get(name, "numeric")
+                areas = (self.area(argument, copied) for argument in arguments)
+                parts = [(self.add(each, step), rows) for steps, rows in areas for step in steps]
+                return self.combine(name if name in ("MIN", "MAX") else "SUM", parts)
+            case "SUMIF" | "COUNTIF", [tested, ast.Constant(criterion), *summed]:
+                sign, bound = _CRITERION.fullmatch(str(criterion)).groups()
+                steps, rows = self.area(tested, copied)
+                amounts = self.area(summed[0], copied)[0] if summed else steps
+                limit, parts = self.constant(bound), []
+                for step, amount in zip(steps, amounts, strict=True):
+                    meets = self.add(_COMPARISONS[sign], step, limit)
+                    if sign in ("<", "<=", ">", ">="):
+                        meets = self.add("AND", meets, self.add("ISNUMBER", step))
+                    counts = self.add("numeric", amount) if name == "SUMIF" else self.constant(1)
+                    parts.append((self.add("IF", meets, counts), rows))
+                return self.combine("SUM", parts)
+        raise FormulaError("#NAME?")
+
+    def area(self, node: ast.expr, copied: bool) -> tuple[list[int], str | tuple | None]:
+        """The steps of an argument's columns, and the rows it spans if that is more than one.
+
+        Rows are a fixed pair of bounds, or the row from which an open range moves with the trade.
+        """
+        if not isinstance(node, ast.List):
+            return [self.visit(node, copied)], None
+        address = _ADDRESS.fullmatch(node.elts[0].value)
+        if not address or not (address[2] or address[3]):
+            raise FormulaError("#NAME?")
+        top, bottom = address[2] or "$1", address[4] if address[3] else address[2]
+        left, right = sorted(map(_column_number, (address[1], address[3] or address[1])))
+        columns = range(left, right + 1)
+        if top == bottom and top.lstrip("$") == _OWN_ROW:
+            return [self.cell(c, copied and top == _OWN_ROW) for c in columns], None
+        if not copied or all(row.startswith("$") for row in (top, bottom or "$")):
+            rows = float(top.lstrip("$")), float((bottom or "inf").lstrip("$"))
+        elif bottom is None and top in (_OWN_ROW, _NEXT_ROW):
+            rows = top
+        else:
+            raise FormulaError("#N/A")
+        return [self.cell(c, True) for c in columns], rows
+
+    def combine(self, name: str, parts: list[tuple[int, str | tuple | None]]) -> int:
+        """SUM, MIN or MAX of steps, each taken over its rows."""
+        results = []
+        for step, rows in parts:
+            if isinstance(rows, tuple):
+                inside = self.add("within", step, *map(self.constant, rows))
+                results.append(self.add(f"rows {name}", inside))
+            elif rows and name != "SUM":
+                raise FormulaError("#N/A")
+            else:
+                results += [step] * (rows != _NEXT_ROW)
+                results += [self.add("rows below", step)] if rows else []
+        return reduce(lambda a, b: self.add(name, a, b), results, self.constant(None))
+
+
+def _column_number(letters: str) -> int:
+    return reduce(lambda number, letter: 26 * number + ord(letter) - ord("A") + 1, letters, 0)

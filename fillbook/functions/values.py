@@ -1,0 +1,140 @@
+"""The values of spreadsheet cells and the operations on them, as column expressions.
+
+A value has a ``number``, a ``text`` or an ``error``, or none of them if it is blank. True and false
+have both a number and a text. Spreadsheet habits apply: text compares without regard to case and
+sorts after all numbers, and errors spread until IFERROR stops them. The exception is that
+arithmetic on a blank stays blank, so that an open trade has no duration instead of a negative one.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fillbook.functions.numbers import finite
+
+VALUE_TYPE = "struct<number: double, text: string, error: string>"
+
+
+def value(number: object = None, text: object = None, error: object = None) -> Column:
+    """A value from columns or literals."""
+    return F.struct(F.lit(number), F.lit(text), F.lit(error)).cast(VALUE_TYPE)
+
+
+def operate(operation: Column, a: Column, b: Column, c: Column) -> Column:
+    """Apply the operation that a column names to up to three values; those not given are null."""
+    checks, conditions = _checks(a, b, c), _conditions(a, b)
+    texts, range_parts = _texts(a, b), _range_parts(a, b)
+    inherited = F.coalesce(a["error"], b["error"])
+    return (
+        F.when(operation.isin(*checks), _choose(operation, checks))
+        .when(inherited.isNotNull(), value(error=inherited))
+        .when(operation.isin(*conditions), _truth(_choose(operation, conditions)))
+        .when(operation.isin(*texts), value(text=_choose(operation, texts)))
+        .when(operation.isin(*range_parts), value(_choose(operation, range_parts)))
+        .when(_is_text(a) | _is_text(b), value(error="#VALUE!"))
+        .when(operation.isin("Div", "MOD") & (b["number"] == 0), value(error="#DIV/0!"))
+        .otherwise(F.transform(F.array(_choose(operation, _arithmetic(a, b))), _in_range)[0])
+    )
+
+
+def _checks(a: Column, b: Column, c: Column) -> dict[str, Column]:
+    """The operations that can look at an error without becoming one."""
+    failed, is_blank = a["error"].isNotNull(), a == value()
+    return {
+        "IF": F.when(failed, a).when(_level(a) != 0, b).otherwise(F.coalesce(c, value(0, "FALSE"))),
+        "IFERROR": F.when(failed, b).otherwise(a),
+        "ISBLANK": _truth(is_blank),
+        "ISNUMBER": _truth(a["number"].isNotNull()),
+        "filled": _truth(~is_blank),
+    }
+
+
+def _conditions(a: Column, b: Column) -> dict[str, Column]:
+    # Next to text, a blank is the empty text; next to a number, it is zero.
+    has_text = _is_text(a) | _is_text(b)
+    left, right = (
+        F.struct(has_text & v["number"].isNull(), _level(v), F.when(has_text, F.lower(_spelt(v))))
+        for v in (a, b)
+    )
+    return {
+        "Eq": left == right,
+        "NotEq": left != right,
+        "Lt": left < right,
+        "LtE": left <= right,
+        "Gt": left > right,
+        "GtE": left >= right,
+        "AND": (_level(a) != 0) & (_level(b) != 0),
+        "OR": (_level(a) != 0) | (_level(b) != 0),
+        "NOT": _level(a) == 0,
+    }
+
+
+def _texts(a: Column, b: Column) -> dict[str, Column]:
+    text = _spelt(a)
+    return {
+        "BitAnd": F.concat(text, _spelt(b)),
+        "UPPER": F.upper(text),
+        "LOWER": F.lower(text),
+        "TRIM": F.regexp_replace(F.trim(text), " +", " "),
+    }
+
+
+def _range_parts(a: Column, b: Column) -> dict[str, Column]:
+    """The operations that give a number and pass over text, as totals of a range do."""
+    return {
+        "SUM": _level(a) + _level(b),
+        "MIN": F.least(a["number"], b["number"]),
+        "MAX": F.greatest(a["number"], b["number"]),
+        "LEN": F.length(_spelt(a)),
+        "numeric": a["number"],
+    }
+
+
+def _arithmetic(a: Column, b: Column) -> dict[str, Column]:
+    x, y, scale = a["number"], b["number"], F.pow(F.lit(10.0), _level(b))
+    return {
+        "Add": x + y,
+        "Sub": x - y,
+        "Mult": x * y,
+        "Div": F.try_divide(x, y),
+        "Pow": F.pow(x, y),
+        "USub": -x,
+        "MOD": F.try_mod(F.try_mod(x, y) + y, y),
+        "ABS": F.abs(x),
+        "INT": x - F.pmod(x, F.lit(1.0)),
+        "ROUND": F.try_divide(F.round(x * scale), scale),
+        "SQRT": F.sqrt(x),
+        "LN": F.when(x <= 0, math.nan).otherwise(F.log(x)),
+        "EXP": F.exp(x),
+    }
+
+
+def _choose(key: Column, options: dict[str, Column]) -> Column:
+    (name, first), *others = options.items()
+    return reduce(lambda case, o: case.when(key == o[0], o[1]), others, F.when(key == name, first))
+
+
+def _is_text(cell: Column) -> Column:
+    return cell["number"].isNull() & cell["text"].isNotNull()
+
+
+def _level(cell: Column) -> Column:
+    return F.coalesce(cell["number"], F.lit(0.0))
+
+
+def _spelt(cell: Column) -> Column:
+    digits = F.regexp_replace(cell["number"].cast("string"), r"\.0$", "")
+    return F.coalesce(cell["text"], digits, F.lit(""))
+
+
+def _truth(condition: Column) -> Column:
+    return F.when(condition, value(1, "TRUE")).otherwise(value(0, "FALSE"))
+
+
+def _in_range(number: Column) -> Column:
+    overflowed = number.isNotNull() & finite(number).isNull()
+    return F.when(overflowed, value(error="#NUM!")).otherwise(value(number))

@@ -1,0 +1,161 @@
+"""Recalculating all formulas of the template row: functions, conditions, ranges and totals.
+
+Each distinct template is flattened once into simple steps and joined to its sheets' trades. A row
+works through the steps with column expressions. A step that spans rows, such as SUM(C3:C), is an
+aggregate per sheet or a running sum, whose results are joined back for the next pass. Most sheets
+need one such pass; a total of shares of a total needs two.
+"""
+
+from __future__ import annotations
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fillbook.functions import formulas
+from fillbook.functions.cells import HEADINGS
+from fillbook.functions.numbers import parse_money, total
+from fillbook.functions.times import SECONDS_PER_DAY
+from fillbook.functions.values import VALUE_TYPE, operate, value
+from fillbook.operators.relational import lookup
+from fillbook.operators.timeline import Timeline, following, later_sum
+from fillbook.sources.sheets import TEMPLATE_ROW, column_of, sheet_templates, sheet_trades
+from fillbook.storage.scratch import materialize
+
+# The helper travels with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(formulas)
+
+# The number that spreadsheets give to 1 January 1970.
+_EPOCH_DAY = 25569
+
+_FLATTENED = (
+    "struct<steps: array<struct<operation: string, inputs: array<int>, number: double,"
+    " text: string, passes: int>>, outputs: array<struct<column_no: int, formula: string,"
+    " is_total: boolean, step: int>>, passes: int>"
+)
+
+
+def recalculate(sheet_rows: DataFrame) -> DataFrame:
+    """One row per calculated cell: row 2 for a total, and every trade's row for a copied formula.
+
+    A cell has a ``number_value``, a ``text_value`` or an ``error``, or none if it is blank. True
+    and false have both values. The errors are '#DIV/0!', '#VALUE!' for text in arithmetic, '#NUM!',
+    '#NAME?' for an unknown function, '#REF!' for a circle, '#ERROR!' for bad syntax, and '#N/A' for
+    a reference to particular other trades, whose rows change with every update.
+    """
+    sheets = materialize(_flattened_sheets(sheet_rows), "formulas")
+    passes, runs_down = sheets.agg(
+        F.max("passes"), F.bool_or(F.array_contains("steps.operation", "rows below"))
+    ).first()
+    trades = sheet_trades(sheet_rows).select(
+        "account_id", "row_no", F.transform("cells", _cell_value).alias("cells")
+    )
+    totals_rows = sheets.select("account_id", F.lit(TEMPLATE_ROW).alias("row_no"))
+    rows = trades.unionByName(totals_rows, allowMissingColumns=True)
+    rows = lookup(rows, sheets, ["account_id"], "inner")
+
+    values, unknown = _work_through(), F.lit(None).cast(f"map<int, {VALUE_TYPE}>")
+    valued = rows.withColumns({"totals": unknown, "below": unknown}).withColumn("values", values)
+    for _ in range(passes or 0):
+        terms = _range_terms(valued)
+        joined = lookup(rows, materialize(_sheet_totals(terms), "totals"), ["account_id"])
+        if runs_down:
+            joined = joined.join(_sums_below(terms), ["account_id", "row_no"], "left")
+        else:
+            joined = joined.withColumn("below", unknown)
+        valued = joined.withColumn("values", values)
+
+    shown = F.get("values", F.col("step"))
+    return (
+        valued.select("account_id", "row_no", "header", "values", F.inline("outputs"))
+        .where(F.col("is_total") == (F.col("row_no") == TEMPLATE_ROW))
+        .select(
+            "account_id",
+            "row_no",
+            "column_no",
+            F.try_element_at("header", F.col("column_no")).alias("heading"),
+            "formula",
+            shown["number"].alias("number_value"),
+            shown["text"].alias("text_value"),
+            shown["error"].alias("error"),
+        )
+    )
+
+
+def _flattened_sheets(sheet_rows: DataFrame) -> DataFrame:
+    """The valid sheets that have formulas, with their header, steps and outputs."""
+    shape = ["template", "trade_columns"]
+    sheets = sheet_templates(sheet_rows).select(
+        "account_id", "header", "template", F.array(*map(column_of, HEADINGS)).alias(shape[1])
+    )
+    flatten = F.udf(formulas.flatten_template, _FLATTENED, useArrow=True)
+    shapes = sheets.select(*shape).distinct().withColumn("flat", flatten(*shape))
+    flattened = lookup(sheets, shapes, shape).select("account_id", "header", "flat.*")
+    return flattened.where(F.size("outputs") > 0)
+
+
+def _range_terms(valued: DataFrame) -> DataFrame:
+    """What each trade contributes to each step that spans rows."""
+    step = F.col("step")
+    return (
+        valued.where((F.col("row_no") > TEMPLATE_ROW) & (F.col("passes") > 0))
+        .select("account_id", "row_no", "values", F.posexplode("steps").alias("step_no", "step"))
+        .where(step["operation"].startswith("rows "))
+        .withColumn("term", F.get("values", step["inputs"][0]))
+        .select("account_id", "row_no", "step_no", "step.operation", "term.number", "term.error")
+    )
+
+
+def _sheet_totals(terms: DataFrame) -> DataFrame:
+    kind = F.col("operation")
+    number = F.when(kind == "rows MIN", F.min("number")).when(kind == "rows MAX", F.max("number"))
+    per_step = (
+        terms.where(kind != "rows below")
+        .groupBy("account_id", "step_no", "operation")
+        .agg(number.otherwise(total("number")).alias("result"), F.min("error").alias("fault"))
+    )
+    return per_step.groupBy("account_id").agg(_results_by_step().alias("totals"))
+
+
+def _sums_below(terms: DataFrame) -> DataFrame:
+    running = terms.where(F.col("operation") == "rows below")
+    summed = Timeline.of(running, ["account_id", "step_no"], ["row_no"]).scan(
+        result=later_sum("number"), fault=following("error")
+    )
+    return summed.rows.groupBy("account_id", "row_no").agg(_results_by_step().alias("below"))
+
+
+def _results_by_step() -> Column:
+    """Aggregate: a map with at most one entry for each step of one template."""
+    result = value(F.when(F.col("fault").isNull(), F.col("result")), error=F.col("fault"))
+    return F.map_from_entries(F.collect_list(F.struct("step_no", result)))
+
+
+def _work_through() -> Column:
+    """The values of all steps in a row, given the ``totals`` and sums ``below`` known so far."""
+
+    def apply(step: Column, inputs: Column) -> Column:
+        operation, (a, b, c) = step["operation"], (inputs[i] for i in range(3))
+        return (
+            F.when(operation == "value", value(step["number"], step["text"]))
+            .when(operation == "error", value(error=step["text"]))
+            .when(operation == "cell", F.try_element_at("cells", step["number"].cast("int")))
+            .when(operation == "within", F.when(F.col("row_no").between(b["number"], c["number"]), a))
+            .otherwise(operate(operation, a, b, c))
+        )
+
+    def extend(values: Column, step: Column) -> Column:
+        known = (F.try_element_at(name, F.size(values)) for name in ("totals", "below"))
+        inputs = F.array(*(F.get(values, F.get(step["inputs"], i)) for i in range(3)))
+        result = F.transform(F.array(inputs), lambda given: apply(step, given))[0]
+        return F.array_append(values, F.coalesce(*known, result, value()))
+
+    return F.aggregate("steps", F.array().cast(f"array<{VALUE_TYPE}>"), extend)
+
+
+def _cell_value(cell: Column, index: Column) -> Column:
+    """A trade's cell as a value. Its two times count in days."""
+    opened = F.when(index + 1 == column_of("open_time"), F.col("open_time"))
+    time = opened.when(index + 1 == column_of("close_time"), F.col("close_time"))
+    number = F.coalesce(F.unix_micros(time) / 1e6 / SECONDS_PER_DAY + _EPOCH_DAY, parse_money(cell))
+    return value(number, F.when(number.isNull() & (cell != ""), cell))

@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillbook.plans.ingest.screening import screened_page_fills
 from fillbook.plans.inputs import Inputs, Outputs
 from fillbook.sources import fills, pages, prices, wallets
 from fillbook.storage.fill_table import FillTable
-from fillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -78,21 +78,5 @@ def mark_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return outputs.publish("mark_history", prices.mark_history(polls)).drop("mark_no")
 
 
-def screened_page_fills(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """The downloaded fills in order, after storing and logging what had to be quarantined."""
-    replies = materialize(pages.read_replies(inputs.table("fill_pages")), "replies")
-    items = materialize(pages.page_items(pages.newest_replies(replies)), "items")
-    faults = outputs.publish("page_quarantine", pages.quarantine(replies, items))
-    fault_count, rejected = faults.agg(F.count("*"), F.count("item_no")).first()
-    if fault_count:
-        log.warning(
-            "History may be partial: %d unreadable fetches and %d rejected items are in %s",
-            fault_count - rejected,
-            rejected,
-            outputs.path("page_quarantine"),
-        )
-    return pages.sequence_fills(items)
-
-
 def _publish_fills(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
     return FillTable(outputs.spark, outputs.path(name), rows.schema).replace(rows)

@@ -17,7 +17,7 @@ from fillbook.operators.trades import cut_trades, mark_to_market, number_trades,
 from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.sources.fills import clean_fills, describe_fills, fill_timeline
 from fillbook.sources.prices import current_marks, mark_history
-from fillbook.sources.tables import read_input
+from fillbook.sources.tables import read_input, stream_input
 from fillbook.sources.wallets import coin_balances
 from fillbook.storage.scratch import scratch_folder
 from fillbook.storage.table import Table
@@ -42,6 +42,10 @@ class Inputs:
         """One raw input with its declared schema."""
         return read_input(self.spark, name, f"{self.data_dir}/{name}.parquet")
 
+    def stream(self, name: str) -> DataFrame:
+        """One raw input as a stream of the files that land in the folder ``<name>``."""
+        return stream_input(self.spark, name, f"{self.data_dir}/{name}")
+
     @cached_property
     def feed(self) -> DataFrame:
         """The fills as delivered."""

@@ -22,7 +22,7 @@ from fillbook.operators.trades import (
     price_and_anchor,
     with_trade_progress,
 )
-from fillbook.plans.ingest.jobs import screened_page_fills
+from fillbook.plans.ingest.screening import screened_page_fills
 from fillbook.plans.inputs import AS_OF, Inputs, Outputs
 from fillbook.sources.fills import TRADING_COLUMNS, describe_fills, fill_timeline
 from fillbook.sources.wallets import polled_balances
@@ -38,7 +38,7 @@ def rebuild_trades(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def refresh_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored ledger up to date, cutting only what has changed. Keeps ``ledger``."""
     inputs, ledger = Inputs(spark, data_dir), Ledger(spark, Outputs(spark, out_dir).path("ledger"))
-    ledger.refresh(inputs.fills, inputs.balances, inputs.marks)
+    ledger.refresh(inputs.feed, inputs.balances, inputs.marks)
     return ledger.since_last_refresh()
 
 

@@ -1,7 +1,7 @@
--- uses: import_sheets, resume_points, rebuild_trades with priced_fills := priced_since_resume
+-- uses: import_sheets, resume_points, trades_since_resume
 WITH new_rows AS (
     SELECT t.*, true AS is_fresh
-    FROM rebuild_trades t JOIN resume_points USING (account_id)
+    FROM trades_since_resume t JOIN resume_points USING (account_id)
     WHERE (close_time <= last_close) IS NOT TRUE
     UNION ALL BY NAME
     SELECT * EXCLUDE (row_no), row_no AS old_row_no, false AS is_fresh

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fillbook.storage.scratch import scratch_scope
@@ -12,7 +12,7 @@ from fillbook.storage.scratch import scratch_scope
 
 def run_batches(
     stream: DataFrame,
-    process: Callable[[DataFrame, int], None],
+    process: Callable[[DataFrame, int], object],
     folder: str,
     interval: str | None,
     output_mode: str = "append",
@@ -35,3 +35,16 @@ def run_batches(
         .foreachBatch(process_in_scope)
         .start()
     )
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row per trigger, which makes a batch run whether or not data has landed."""
+    source = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return source.load().selectExpr("value AS tick")
+
+
+def repeat(
+    spark: SparkSession, action: Callable[[], object], folder: str, interval: str | None
+) -> StreamingQuery:
+    """Run a batch job, such as the update of the sheets, now and after every ``interval``."""
+    return run_batches(ticks(spark), lambda *_: action(), folder, interval)

@@ -14,7 +14,7 @@ from fillbook.sources.prices import current_marks, newest_readable_poll
 from fillbook.sources.tables import SCHEMAS
 from fillbook.sources.wallets import coin_balances
 from fillbook.storage.table import Table
-from fillbook.streaming.batches import run_batches
+from fillbook.streaming.batches import run_batches, ticks
 
 
 def watch_ledger(
@@ -31,11 +31,8 @@ def watch_ledger(
     Trades depend on later fills and on today's balance, so no append-only stream operator could
     maintain them; each batch is an incremental refresh instead, and no fill is too late for it.
     """
-    # A file stream is silent while nothing lands. One tick per trigger makes a refresh happen
-    # anyway, so that a changed wallet snapshot is noticed.
-    ticks = feed.sparkSession.readStream.format("rate-micro-batch")
-    ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load()
-    arrivals = ticks.select(F.col("value").alias("tick"))
+    # A file stream is silent while nothing lands, but the wallet snapshot may still have changed.
+    arrivals = ticks(feed.sparkSession)
     for name, stream in (("fill", feed), ("poll", polls)):
         tagged = stream.select(F.struct("*").alias(name))
         arrivals = arrivals.unionByName(tagged, allowMissingColumns=True)

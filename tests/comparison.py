@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.sources.tables import SCHEMAS
+from fillbook.storage.table import Table
 
 RELATIVE_TOLERANCE = 1e-9
 # For sums that cancel to almost nothing.
@@ -49,11 +52,12 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows as the statement returns."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """The same column names, types and rows as the statement gives. Returns the row count."""
     found, wanted = actual.toArrow(), run_sql(sql, data_dir)
     assert _columns(found) == _columns(wanted), f"\n{_columns(found)}\n{_columns(wanted)}"
     assert_rows(tuples(found), tuples(wanted))
+    return found.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -64,3 +68,15 @@ def _same_cell(one: object, other: object) -> bool:
     if one is not None and other is not None and float in (type(one), type(other)):
         return math.isclose(one, other, rel_tol=RELATIVE_TOLERANCE, abs_tol=ABSOLUTE_TOLERANCE)
     return one == other
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if the rows have been collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def newest_version(spark: SparkSession, table: Path) -> DataFrame:
+    """The rows of a Parquet table that a job has published."""
+    return spark.read.parquet(*Table(spark, str(table), "").folders())
