@@ -100,15 +100,17 @@ def reconcile(fills: DataFrame, downloaded: DataFrame) -> DataFrame:
 
     Covers accounts that have both. The ``finding`` is 'feed_only', 'pages_only' or 'differs', and
     ``differing`` names the columns. Downloads from before the feed began are no finding.
+    ``fills`` are described rows and may include copies.
     """
     key = ["account_id", "fill_id"]
     exact, numeric = ["created_at", "symbol", "is_buy"], ["price", "size"]
     downloaded = materialize(downloaded.withColumn("is_buy", is_buy()), "downloaded")
-    accounts = materialize(feed_starts(fills).join(downloaded.select("account_id").distinct(), "account_id"), "accounts")
+    with_pages = downloaded.select("account_id").distinct()
+    accounts = materialize(feed_starts(fills).join(with_pages, "account_id"), "accounts")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         values = F.struct(*exact, *numeric, "feed_start").alias(name)
-        return lookup(rows, accounts, ["account_id"], "inner").select(*key, values)
+        return lookup(rows, accounts, ["account_id"], "inner").select(*key, values).distinct()
 
     feed, pages = F.col("feed"), F.col("pages")
     differences = [F.when(~feed[name].eqNullSafe(pages[name]), name) for name in exact]

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fillbook.functions.columns import column
+
 # Digits with at most one decimal point.
 DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 
@@ -16,8 +18,7 @@ _NUMBER_TEXT = rf"\A *+[+-]?{DECIMAL}(?:[eE][+-]?[0-9]++)? *+\z"
 
 def finite(number: Column | str) -> Column:
     """The number, or null if it is NaN or infinite."""
-    number = F.col(number) if isinstance(number, str) else number
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when(F.abs(number) < math.inf, column(number))
 
 
 def parse_number(text: Column) -> Column:
@@ -32,5 +33,5 @@ def parse_money(text: Column) -> Column:
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the known amounts that meet ``where``, and 0 if there are none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0.0))
+    counted = amount if where is None else F.when(where, column(amount))
+    return F.coalesce(F.sum(counted), F.lit(0.0))

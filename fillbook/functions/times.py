@@ -13,9 +13,10 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # The two ways a sheet spells a time: '1/2/2024 3:04:05' and '2024-01-02T03:04:05Z'.
-_MINUTES_AND_SECONDS = r":[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-_MONTH_FIRST = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}) ([0-9]{{1,2}}{_MINUTES_AND_SECONDS})\z"
-_YEAR_FIRST = rf"\A([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[ T]([0-9]{{2}}{_MINUTES_AND_SECONDS})Z?\z"
+_YEAR = r"(?!0000)\d{4}"
+_MINUTES_AND_SECONDS = r":[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_MONTH_FIRST = rf"\A(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?{_MINUTES_AND_SECONDS})\z"
+_YEAR_FIRST = rf"\A({_YEAR}-\d\d-\d\d)[ T](\d\d{_MINUTES_AND_SECONDS})Z?\z"
 
 
 def micros(span: timedelta) -> int:

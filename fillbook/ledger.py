@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillbook.operators import refresh as steps
 from fillbook.operators.currencies import quote_currencies
-from fillbook.operators.refresh import ledger_changes
+from fillbook.operators.refresh import ACTIVITY_KEY, ACTIVITY_SCHEMA
 from fillbook.operators.trades import cut_trades, is_open, mark_to_market, price_and_anchor
 from fillbook.rules import DEFAULT_RULES, Rules
-from fillbook.sources.fills import FILL_SCHEMA, clean_fills, fill_timeline
+from fillbook.sources.fills import TRADING_SCHEMA, clean_fills, fill_timeline
 from fillbook.storage.fill_table import FillTable
-from fillbook.storage.scratch import scratch_scope
-from fillbook.storage.table import Table, as_struct
+from fillbook.storage.scratch import materialize, scratch_scope
+from fillbook.storage.table import Table
 
 # ``net_cash`` and ``balance`` let a refresh value an open trade anew and notice transfers.
 LEDGER_SCHEMA = (
@@ -34,15 +35,16 @@ def build_trades(fills: DataFrame, balances: DataFrame, rules: Rules = DEFAULT_R
 
 
 class Ledger:
-    """The ledger kept in ``folder``, as the tables ``trades`` and ``fills``.
+    """The ledger kept in ``folder``, as the tables ``trades``, ``fills`` and ``activity``.
 
-    A refresh writes the same version of both, the fills first. Until the trades are published the
+    A refresh writes the same version of all three, the trades last. Until those are published the
     refresh has not happened, and the next one takes its number and starts over.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.trades = Table(spark, f"{folder}/trades", LEDGER_SCHEMA, LEDGER_KEY)
-        self.fills = FillTable(spark, f"{folder}/fills", FILL_SCHEMA)
+        self.fills = FillTable(spark, f"{folder}/fills", TRADING_SCHEMA)
+        self.activity = Table(spark, f"{folder}/activity", ACTIVITY_SCHEMA, ACTIVITY_KEY)
         self.rules = rules
 
     def refresh(
@@ -52,13 +54,12 @@ class Ledger:
         version = self.trades.next_version() if version is None else version
         with scratch_scope():
             landed = self.fills.add_unseen(clean_fills(feed), version)
+            self.activity.merge(steps.fill_activity(landed, self.rules), steps.combine_activity, version)
             if version == 0:
                 trades = mark_to_market(build_trades(landed, balances, self.rules), marks)
-                self.trades.replace(trades.select(as_struct(LEDGER_SCHEMA).fieldNames()), version)
-                return
-            stored, history = self.trades.read(before=version), self.fills.read(before=version)
-            changes = ledger_changes(stored, history, landed, balances, marks, self.rules)
-            self.trades.upsert(changes.current, deleted=changes.stale, version=version)
+                self.trades.replace(trades, version)
+            else:
+                self._upsert(landed, balances, marks, version)
 
     def since_last_refresh(self) -> DataFrame:
         """The trades with their ``prior_state`` one version back: 'open', 'closed' or 'absent'."""
@@ -68,3 +69,18 @@ class Ledger:
         return trades.join(prior, list(LEDGER_KEY), "left").select(
             *trades.columns, F.coalesce("prior_state", F.lit("absent")).alias("prior_state")
         )
+
+    def _upsert(self, landed: DataFrame, balances: DataFrame, marks: DataFrame, version: int) -> None:
+        stored, rules = self.trades.read(before=version), self.rules
+        before, after = (self.activity.read(before=number) for number in (version, version + 1))
+        disturbed = steps.disturbed_coins(stored, before, landed, balances, rules)
+        resume = materialize(steps.resume_points(stored, materialize(disturbed, "disturbed")), "resume")
+        stretches = materialize(steps.stretches_to_read(resume, after, rules), "stretches")
+
+        current = steps.revalued_trades(stored, resume, marks).select(stored.columns)
+        earliest = stretches.agg(F.min(F.unix_micros("resume_from.created_at"))).first()[0]
+        if earliest is not None:
+            fills = self.fills.since(F.timestamp_micros(F.lit(earliest)), before=version + 1)
+            recut = mark_to_market(steps.recut_trades(fills, stretches, balances, rules), marks)
+            current = current.union(recut.select(stored.columns))
+        self.trades.upsert(current, steps.unsettled_trades(stored, resume), version)

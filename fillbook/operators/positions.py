@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillbook.functions.columns import column
 from fillbook.functions.numbers import total
 from fillbook.operators.timeline import Timeline, following, later_sum, running_sum
 from fillbook.sources.fills import TRADING_COLUMNS
@@ -19,7 +20,7 @@ POSITION = ("account_id", "coin")
 
 def where_known(own: str, running: Column | str) -> Column:
     """A running figure, blanked on the rows whose ``own`` contribution to it is unknown."""
-    return F.when(F.col(own).isNotNull(), F.col(running) if isinstance(running, str) else running)
+    return F.when(F.col(own).isNotNull(), column(running))
 
 
 def with_running_quantity(fills: Timeline) -> Timeline:

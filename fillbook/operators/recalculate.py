@@ -52,7 +52,8 @@ def recalculate(sheet_rows: DataFrame) -> DataFrame:
     )
     totals_rows = sheets.select("account_id", F.lit(TEMPLATE_ROW).alias("row_no"))
     rows = trades.unionByName(totals_rows, allowMissingColumns=True)
-    rows = lookup(rows, sheets, ["account_id"], "inner")
+    # The steps repeat from sheet to sheet, so their size on disk is no guide to a broadcast's.
+    rows = lookup(rows, sheets.hint("merge"), ["account_id"], "inner")
 
     values, unknown = _work_through(), F.lit(None).cast(f"map<int, {VALUE_TYPE}>")
     valued = rows.withColumns({"totals": unknown, "below": unknown}).withColumn("values", values)

@@ -8,83 +8,79 @@ rate. So new input can reach back into closed trades in four ways:
 * The balance moved by more than the new fills explain, which shifts every holding of the coin.
 * The coin is used as a quote for the first time, which hides it.
 
-Each account resumes every coin at the first trade that one of these touches. The trades before it
-are settled and stay as stored; the rest are cut again. The result equals a full rebuild.
+Each account resumes every coin at the first trade that one of these may touch. The trades before
+it are settled and stay as stored; the rest are cut again. The result equals a full rebuild.
+
+The resume points follow from the ledger and from a summary of when each account traded each pair.
+Stored fills are only read afterwards, from those points on.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.numbers import total
+from fillbook.functions.times import utc_month
 from fillbook.operators.currencies import quote_currencies
 from fillbook.operators.positions import POSITION, anchor_positions
 from fillbook.operators.pricing import price_fills
 from fillbook.operators.relational import lookup
 from fillbook.operators.trades import cut_trades, highest, mark_to_market, open_trades
-from fillbook.rules import DEFAULT_RULES, Rules
-from fillbook.sources.fills import FILL_ORDER, fill_timeline
-from fillbook.storage.scratch import materialize
+from fillbook.rules import Rules
+from fillbook.sources.fills import fill_timeline
 
-# A balance within this share of what the fills predict has moved by rounding only.
-_ROUNDING = 1e-14
+ACTIVITY_KEY = (*POSITION, "quote", "month")
+ACTIVITY_SCHEMA = (
+    "account_id BIGINT, coin STRING, quote STRING, month DATE, first_at TIMESTAMP,"
+    " last_buy_at TIMESTAMP, last_sell_at TIMESTAMP, last_rate_at TIMESTAMP"
+)
 
+_QUOTE = ["account_id", "quote"]
 
-class LedgerChanges(NamedTuple):
-    """What to do to a ledger: delete the ``stale`` rows, then upsert the ``current`` ones."""
+# A balance within this share of what the fills predict has moved by rounding only.
+_ROUNDING = 1e-14
 
-    current: DataFrame
-    stale: DataFrame
 
+def fill_activity(fills: DataFrame, rules: Rules) -> DataFrame:
+    """Each fill as a row of the activity summary, to be folded by :func:`combine_activity`."""
+    created, is_buy = F.col("created_at"), F.col("is_buy")
+    return fills.where(F.col("quote").isNotNull()).select(
+        *POSITION,
+        "quote",
+        utc_month(created).alias("month"),
+        created.alias("first_at"),
+        F.when(is_buy, created).alias("last_buy_at"),
+        F.when(~is_buy, created).alias("last_sell_at"),
+        F.when(rules.gives_rate(), created).alias("last_rate_at"),
+    )
 
-def repriced_fills(history: DataFrame, landed: DataFrame, rules: Rules) -> DataFrame:
-    """The stored fills whose conversion rate a landed fill may replace or supply.
 
-    A new rate can serve the purchases after it and the sales since the stored rate before it.
-    """
-    key, created = ["account_id", "quote"], F.col("created_at")
-
-    def rates(fills: DataFrame) -> DataFrame:
-        given = fills.where(rules.gives_rate())
-        return given.select("account_id", F.col("coin").alias("quote"), "created_at")
-
-    new_rates = rates(landed).groupBy(*key).agg(F.min(created).alias("new_rate_at"))
-    old_rates = (
-        lookup(rates(history), new_rates, key, "inner")
-        .where(created < F.col("new_rate_at"))
-        .groupBy(*key)
-        .agg(F.max(created).alias("old_rate_at"))
-    )
-    since = F.when(F.col("is_buy"), F.col("new_rate_at")).otherwise(F.col("old_rate_at"))
-    converted = history.where(~rules.is_stable())
-    return lookup(converted, new_rates.join(old_rates, key, "left"), key, "inner").where(
-        since.isNull() | (created >= since)
-    )
+def combine_activity(activity: DataFrame) -> DataFrame:
+    """One row per account, pair and month: its first fill, and its last purchase, sale and rate."""
+    latest = (F.max(name).alias(name) for name in ("last_buy_at", "last_sell_at", "last_rate_at"))
+    return activity.groupBy(*ACTIVITY_KEY).agg(F.min("first_at").alias("first_at"), *latest)
 
 
 def disturbed_coins(
-    ledger: DataFrame, history: DataFrame, landed: DataFrame, balances: DataFrame, rules: Rules
+    ledger: DataFrame, activity: DataFrame, landed: DataFrame, balances: DataFrame, rules: Rules
 ) -> DataFrame:
     """One row per account and coin whose trades may have changed.
 
-    ``first_change`` is the time and id of its first new or repriced fill. ``start_over`` says that
-    none of its stored trades can be trusted.
+    ``activity`` covers the fills before ``landed``. ``first_change`` lies at or before the coin's
+    first new or repriced fill. ``start_over`` says that none of its trades can be trusted.
     """
-    place = F.struct(*FILL_ORDER).alias("place")
-    evidence = landed.select(*POSITION, place, "quantity")
+    evidence = landed.select(*POSITION, _place("created_at", "fill_id").alias("place"), "quantity")
     for more in (
-        repriced_fills(history, landed, rules).select(*POSITION, place),
-        quote_currencies(landed).withColumn("is_quote", F.lit(True)),
+        _repriced(activity, landed, rules),
+        landed.select("account_id", F.col("quote").alias("coin"), F.lit(True).alias("is_quote")),
         ledger.select(*POSITION, "trade_no", F.col("balance").alias("stored_balance")),
         balances,
     ):
         evidence = evidence.unionByName(more, allowMissingColumns=True)
     # A coin's last trade is rewritten whenever its balance moves, so it holds the latest one.
-    stored, traded, now = F.max_by("stored_balance", "trade_no"), total("quantity"), total("balance")
-    shifted = F.abs(stored + traded - now) > _ROUNDING * (F.abs(stored) + F.abs(now))
+    stored, now = F.max_by("stored_balance", "trade_no"), total("balance")
+    shifted = F.abs(stored + total("quantity") - now) > _ROUNDING * (F.abs(stored) + F.abs(now))
     start_over = stored.isNotNull() & (shifted | (F.count("is_quote") > 0))
     return (
         evidence.groupBy(*POSITION)
@@ -93,15 +89,15 @@ def disturbed_coins(
     )
 
 
-def ledger_resume_points(ledger: DataFrame, disturbed: DataFrame) -> DataFrame:
-    """For each disturbed coin, how many trades are settled and the fill to ``resume_from``."""
+def resume_points(ledger: DataFrame, disturbed: DataFrame) -> DataFrame:
+    """For each disturbed coin, its number of ``settled_trades`` and the fill to ``resume_from``."""
     closed_in_time = F.col("close_time") < F.col("first_change.created_at")
     settled = F.coalesce(closed_in_time & ~F.col("start_over"), F.lit(False))
-    opening = F.struct(F.col("open_time").alias("created_at"), F.col("open_fill_id").alias("fill_id"))
+    reopen = F.min(F.when(~settled, _place("open_time", "open_fill_id")))
     stored = (
         lookup(ledger, disturbed, POSITION, "inner")
         .groupBy(*POSITION)
-        .agg(F.count_if(settled).alias("settled"), F.min(F.when(~settled, opening)).alias("reopen"))
+        .agg(F.count_if(settled).alias("settled"), reopen.alias("reopen"))
     )
     return disturbed.join(stored, list(POSITION), "left").select(
         *POSITION,
@@ -110,46 +106,92 @@ def ledger_resume_points(ledger: DataFrame, disturbed: DataFrame) -> DataFrame:
     )
 
 
-def recut_trades(fills: DataFrame, resume: DataFrame, balances: DataFrame, rules: Rules) -> DataFrame:
-    """The trades from each resume point on, numbered after the settled ones.
+def stretches_to_read(resume: DataFrame, activity: DataFrame, rules: Rules) -> DataFrame:
+    """The resume points of reported coins, and how far back each mediary's rates are needed.
 
-    Only the fills past a resume point are sorted and cut, with the rates of their accounts.
+    ``activity`` covers all fills. The rows of mediaries have no ``settled_trades``.
     """
-    quotes = quote_currencies(fills).join(resume, "account_id", "left_semi")
-    wanted = resume.join(quotes.withColumn("is_quote", F.lit(True)), list(POSITION), "full")
-    is_quote = F.col("is_quote").isNotNull()
-    resumed = F.struct(*FILL_ORDER) >= F.col("resume_from")
-    needed = lookup(fills, wanted, POSITION, "inner").where(
-        F.when(is_quote, rules.gives_rate()).otherwise(resumed)
+    reported = resume.join(quote_currencies(activity), list(POSITION), "left_anti")
+    resume_at = F.col("resume_from.created_at")
+    needed = (
+        activity.where(~rules.is_stable())
+        .join(reported, list(POSITION))
+        .where(F.greatest("last_buy_at", "last_sell_at") >= resume_at)
+        .groupBy(*_QUOTE)
+        .agg(F.min(resume_at).alias("since"))
     )
-    priced = price_fills(fill_timeline(needed, "is_quote", "settled_trades"), rules)
-    anchored = anchor_positions(priced.where(~is_quote), balances)
-    trades = cut_trades(anchored, rules, settled_trades=highest("settled_trades"))
-    return trades.withColumn("trade_no", F.col("trade_no") + F.col("settled_trades"))
-
-
-def ledger_changes(
-    ledger: DataFrame,
-    history: DataFrame,
-    landed: DataFrame,
-    balances: DataFrame,
-    marks: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-) -> LedgerChanges:
-    """The changes that bring ``ledger``, built from ``history``, up to date.
-
-    ``landed`` are the fills that ``history`` lacks. Open trades that nothing disturbs are valued
-    anew from their stored cash, without reading their fills.
-    """
-    disturbed = materialize(disturbed_coins(ledger, history, landed, balances, rules), "disturbed")
-    resume = materialize(ledger_resume_points(ledger, disturbed), "resume")
-    recut = recut_trades(history.unionByName(landed), resume, balances, rules)
+    rates = _with_earlier_rate(needed, activity).where(F.col("first_rate_at").isNotNull())
+    rates_from = _place(F.coalesce("earlier_rate_at", "first_rate_at")).alias("resume_from")
+    mediaries = rates.select("account_id", F.col("quote").alias("coin"), rates_from)
+    return reported.unionByName(mediaries, allowMissingColumns=True)
+
+
+def recut_trades(
+    fills: DataFrame, stretches: DataFrame, balances: DataFrame, rules: Rules
+) -> DataFrame:
+    """The trades from each resume point on, numbered after the settled ones."""
+    settled = F.col("settled_trades")
+    wanted = _place("created_at", "fill_id") >= F.col("resume_from")
+    needed = lookup(fills, stretches, POSITION, "inner").where(wanted)
+    reported = price_fills(fill_timeline(needed, "settled_trades"), rules).where(settled.isNotNull())
+    trades = cut_trades(anchor_positions(reported, balances), rules, settled_trades=highest(settled))
+    return trades.withColumn("trade_no", F.col("trade_no") + settled)
+
+
+def unsettled_trades(ledger: DataFrame, resume: DataFrame) -> DataFrame:
+    """The stored trades from each resume point on, which have to make way."""
+    resumed = lookup(ledger, resume, POSITION, "inner")
+    return resumed.where(F.col("trade_no") > F.col("settled_trades"))
+
+
+def revalued_trades(ledger: DataFrame, resume: DataFrame, marks: DataFrame) -> DataFrame:
+    """The undisturbed open trades whose profit a new mark changes. Their fills aren't read."""
     undisturbed = open_trades(ledger).join(resume, list(POSITION), "left_anti")
-    revalued = mark_to_market(undisturbed.withColumnRenamed("pnl", "stored_pnl"), marks).where(
-        ~F.col("pnl").eqNullSafe(F.col("stored_pnl"))
+    valued = mark_to_market(undisturbed.withColumnRenamed("pnl", "stored_pnl"), marks)
+    return valued.where(~F.col("pnl").eqNullSafe(F.col("stored_pnl")))
+
+
+def _repriced(activity: DataFrame, landed: DataFrame, rules: Rules) -> DataFrame:
+    """From which ``place`` on a landed rate may reprice a coin's stored fills.
+
+    A new rate can serve the purchases after it and the sales since the stored rate before it.
+    """
+    new_rates = (
+        landed.where(rules.gives_rate())
+        .groupBy("account_id", F.col("coin").alias("quote"))
+        .agg(F.min("created_at").alias("since"))
     )
-    unsettled = F.col("trade_no") > F.col("settled_trades")
-    return LedgerChanges(
-        current=mark_to_market(recut, marks).select(ledger.columns).union(revalued.select(ledger.columns)),
-        stale=lookup(ledger, resume, POSITION, "inner").where(unsettled).select(ledger.columns),
+    buys_from, sells_from = (F.greatest("first_at", name) for name in ("since", "earlier_rate_at"))
+    first = F.least(
+        F.when(F.col("last_buy_at") >= buys_from, buys_from),
+        F.when(F.col("last_sell_at") >= sells_from, sells_from),
+    )
+    return (
+        activity.where(~rules.is_stable())
+        .join(_with_earlier_rate(new_rates, activity), _QUOTE)
+        .where(first.isNotNull())
+        .select(*POSITION, _place(first).alias("place"))
     )
+
+
+def _with_earlier_rate(quotes: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add when each quote's rates begin, and the last one before ``since`` that is on record.
+
+    That may be older than the nearest rate. It then costs some work, but never a result.
+    """
+    rate_at = F.col("last_rate_at")
+    rates = activity.where(rate_at.isNotNull()).withColumn("quote", F.col("coin"))
+    return (
+        quotes.join(rates, _QUOTE, "left")
+        .groupBy(*_QUOTE, "since")
+        .agg(
+            F.max(F.when(rate_at < F.col("since"), rate_at)).alias("earlier_rate_at"),
+            F.min("first_at").alias("first_rate_at"),
+        )
+    )
+
+
+def _place(time: Column | str, fill_id: str | None = None) -> Column:
+    """A point in fill order. Without an id, it lies before all fills of its time."""
+    place = F.struct(time, fill_id or F.lit(None))
+    return place.cast("struct<created_at: timestamp, fill_id: bigint>")

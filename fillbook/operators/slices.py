@@ -19,8 +19,9 @@ from fillbook.storage.scratch import materialize
 SLICE_ROWS_SETTING = "spark.fillbook.sliceRows"
 DEFAULT_SLICE_ROWS = 125_000
 
-# Cutting a group costs extra passes over it, which a group of fewer slices doesn't repay.
-MIN_SLICES_PER_GROUP = 3
+# Cutting costs extra passes, so it starts with groups that outgrow an average shuffle partition.
+# Counted in slices, that point is kept between these bounds.
+EARLIEST_CUT, LATEST_CUT = 3, 16
 
 # Slices grow rather than exceed this number. That bounds the sample to about two million rows and
 # the table of cuts, which is broadcast, to a few megabytes, whatever the size of the input.
@@ -31,8 +32,8 @@ SLICE = "_slice"
 
 
 def longest_uncut(spark: SparkSession) -> int:
-    """About the most rows that a group can have and stay in one piece."""
-    return MIN_SLICES_PER_GROUP * _slice_rows(spark)
+    """The number of rows up to which a group is never worth cutting."""
+    return EARLIEST_CUT * _slice_rows(spark)
 
 
 def _slice_rows(spark: SparkSession) -> int:
@@ -55,6 +56,8 @@ class Slices:
         if row_count <= longest_uncut(spark):
             return None
         target = max(_slice_rows(spark), math.ceil(row_count / MAX_SLICES))
+        average_task = row_count / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        oversized = min(max(math.ceil(average_task / target), EARLIEST_CUT), LATEST_CUT)
         spacing = min(SAMPLES_PER_SLICE, target)
         cuts = materialize(
             rows.select(*group, F.struct(*order).alias("_at"))
@@ -63,7 +66,7 @@ class Slices:
             .where(F.col("_rank") % spacing == 0)
             .groupBy(*group)
             .agg(F.sort_array(F.collect_set("_at")).alias("_cuts"), F.count("*").alias("_slices"))
-            .where(F.col("_slices") >= MIN_SLICES_PER_GROUP)
+            .where(F.col("_slices") >= oversized)
             .drop("_slices"),
             "cuts",
         )

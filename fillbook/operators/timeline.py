@@ -21,6 +21,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillbook.functions.columns import column
 from fillbook.operators.slices import SLICE, Slices, longest_uncut
 from fillbook.storage.scratch import materialize
 
@@ -245,8 +246,7 @@ def _windows(
 
 
 def _with_inputs(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-    values = {_input(name): measure.value for name, measure in measures.items()}
-    return rows.withColumns({n: F.col(v) if isinstance(v, str) else v for n, v in values.items()})
+    return rows.withColumns({_input(name): column(m.value) for name, m in measures.items()})
 
 
 def _input(name: str) -> str:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillbook.functions.columns import column
 from fillbook.functions.numbers import total
 from fillbook.functions.times import seconds_between
 from fillbook.operators.currencies import drop_quote_coins
@@ -118,7 +119,7 @@ def highest(value: Column | str) -> Figure:
 
 def at_open(value: Column | str) -> Figure:
     """The value on the trade's first fill."""
-    first = F.max(F.when(F.col("opens_trade"), F.col(value) if isinstance(value, str) else value))
+    first = F.max(F.when(F.col("opens_trade"), column(value)))
     return Figure(first, lambda name: F.min_by(name, SLICE))
 
 

@@ -30,7 +30,7 @@ def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_feed_with_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fills that the feed or the downloaded history lacks, or on which they differ."""
     inputs = Inputs(spark, data_dir)
-    return feed.reconcile(inputs.fills, downloaded_fills(inputs.table("fill_pages")))
+    return feed.reconcile(inputs.delivered, downloaded_fills(inputs.table("fill_pages")))
 
 
 def off_market_fills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def audit_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the closed trades in the owners' sheets against a rebuild from fills."""
     inputs = Inputs(spark, data_dir)
     listed = sheet_trades(inputs.table("sheet_rows"))
-    return trades.audit_sheets(listed, inputs.trades(), inputs.fills)
+    return trades.audit_sheets(listed, inputs.trades(), inputs.delivered)
 
 
 def restated_trades(

@@ -11,6 +11,7 @@ from fillbook.plans.ingest.screening import screened_page_fills
 from fillbook.plans.inputs import Inputs, Outputs
 from fillbook.sources import fills, pages, prices, wallets
 from fillbook.storage.fill_table import FillTable
+from fillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +43,19 @@ def merge_pages_into_fills(
 ) -> DataFrame:
     """Backfill the feed with downloaded history, without counting an execution twice.
 
-    Writes ``merged_fills`` and logs how many fills were added.
+    Writes ``merged_fills`` and logs how many fills that adds to its last version, or to the feed.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    downloaded = fills.describe_fills(pages.downloaded_fills(inputs.table("fill_pages")))
-    merged = fills.number_fills(fills.merge_fill_batches(inputs.fills, downloaded))
-    stored = _publish_fills(outputs, "merged_fills", merged)
-    log.info("Backfill added %d fills", stored.where(F.col("origin") == "pages").count())
+    downloaded = materialize(pages.downloaded_fills(inputs.table("fill_pages")), "downloaded")
+    merged = fills.number_fills(
+        fills.merge_fill_batches(inputs.feed, downloaded),
+        measure_on=inputs.feed.unionByName(downloaded, allowMissingColumns=True),
+    )
+    table = FillTable(spark, outputs.path("merged_fills"), merged.schema)
+    earlier, stored = table.read(), table.replace(merged)
+    backfilled = stored.where(F.col("origin") == "pages")
+    added = backfilled.join(earlier, ["account_id", "fill_id"], "left_anti")
+    log.info("Backfill added %d fills", added.count())
     return stored.select(
         "account_id", "fill_id", "seq", "created_at", "symbol", "is_buy", "price", "size", "funds",
         "landed_at", "origin",

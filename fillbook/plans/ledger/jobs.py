@@ -116,7 +116,8 @@ def holding_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_coin_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trades that the ledger hides because the account also paid with their coin."""
     inputs = Inputs(spark, data_dir)
-    hidden = inputs.priced_fills().join(currencies.quote_counts(inputs.fills), "coin", how="inner")
+    quotes = materialize(currencies.quote_counts(inputs.fills), "quotes")
+    hidden = inputs.priced_fills().join(quotes, "coin", how="inner")
     anchored = positions.anchor_positions(hidden, inputs.balances)
     trades = cut_trades(anchored, quote_fills=highest("quote_fills"))
     return mark_to_market(trades, inputs.marks).select(*TRADE_COLUMNS, "quote_fills")

@@ -44,9 +44,8 @@ def fills_since_resume(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """Select the fills that the next update of each sheet covers."""
     inputs = Inputs(spark, data_dir)
     starts = _start_points(inputs, inputs.table("sheet_rows"), as_of)
-    return fills_in_range(inputs.fills, starts, as_of).select(
-        "fill_id", "account_id", "start_at", "created_at", "symbol", "quantity", "price"
-    )
+    columns = ["fill_id", "account_id", "start_at", "created_at", "symbol", "quantity", "price"]
+    return fills_in_range(inputs.delivered, starts, as_of).select(columns).distinct()
 
 
 def update_sheets(

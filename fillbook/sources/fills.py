@@ -10,17 +10,17 @@ from fillbook.operators.timeline import Timeline, position
 
 FILL_ORDER = ("created_at", "fill_id")
 
-FILL_SCHEMA = (
-    "fill_id BIGINT, account_id BIGINT, created_at TIMESTAMP, symbol STRING, coin STRING,"
-    " quote STRING, is_buy BOOLEAN, quantity DOUBLE, price DOUBLE, size DOUBLE, funds DOUBLE,"
-    " fee DOUBLE, order_id BIGINT, liquidity STRING, landed_at TIMESTAMP"
+FILL_COLUMNS = (
+    "fill_id", "account_id", "created_at", "symbol", "coin", "quote", "is_buy", "quantity", "price",
+    "size", "funds", "fee", "order_id", "liquidity", "landed_at",
 )
-FILL_COLUMNS = tuple(field.split()[0] for field in FILL_SCHEMA.split(","))
 
 # What pricing and cutting trades need to know about a fill.
-TRADING_COLUMNS = (
-    "account_id", "fill_id", "created_at", "coin", "quote", "is_buy", "quantity", "price",
+TRADING_SCHEMA = (
+    "account_id BIGINT, fill_id BIGINT, created_at TIMESTAMP, coin STRING, quote STRING,"
+    " is_buy BOOLEAN, quantity DOUBLE, price DOUBLE"
 )
+TRADING_COLUMNS = tuple(field.split()[0] for field in TRADING_SCHEMA.split(","))
 
 
 def is_buy() -> Column:
@@ -81,23 +81,21 @@ def number_fills(fills: DataFrame, measure_on: DataFrame | None = None) -> DataF
     return fill_timeline(fills, *fills.columns, measure_on=measure_on).scan(seq=position()).rows
 
 
-def merge_fill_batches(feed_fills: DataFrame, page_fills: DataFrame) -> DataFrame:
-    """Add downloaded fills to those of the feed, matching columns by name.
+def merge_fill_batches(feed: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """Each described execution of the feed or of downloaded history once, with its ``origin``.
 
-    An execution that both have stays as the feed delivered it. ``origin`` tells where each was
-    seen: 'feed', 'pages' or 'both'.
+    That is 'feed', 'pages' or 'both'. Columns are matched by name, and an execution that both have
+    stays as the feed delivered it. Rows without a symbol are left out on either side.
     """
-    key = ["account_id", "fill_id"]
-    shared = [name for name in feed_fills.columns if name in page_fills.columns and name not in key]
-    downloaded = page_fills.select(*key, F.struct(*shared).alias("downloaded"))
-    in_feed, in_pages = F.col("in_feed").isNotNull(), F.col("downloaded").isNotNull()
-    values = {
-        name: F.when(in_feed, F.col(name)).otherwise(F.col("downloaded")[name]) for name in shared
-    }
-    origin = F.when(in_feed & in_pages, "both").when(in_feed, "feed").otherwise("pages")
-    return (
-        feed_fills.withColumn("in_feed", F.lit(True))
-        .join(downloaded, key, "full")
-        .withColumns({**values, "origin": origin})
-        .drop("in_feed", "downloaded")
+    key, in_feed = ["account_id", "fill_id"], F.col("in_feed")
+    both = feed.withColumn("in_feed", F.lit(True)).unionByName(
+        downloaded.withColumn("in_feed", F.lit(False)), allowMissingColumns=True
     )
+    values = F.struct(*(name for name in feed.columns if name not in key))
+    origin = F.when(F.every(in_feed), "feed").when(F.bool_or(in_feed), "both").otherwise("pages")
+    merged = (
+        both.where(F.col("symbol").isNotNull())
+        .groupBy(*key)
+        .agg(F.max_by(values, in_feed).alias("values"), origin.alias("origin"))
+    )
+    return describe_fills(merged.select(*key, "values.*", "origin")).select(*FILL_COLUMNS, "origin")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from fillbook.functions.cells import HEADINGS, CellCounter, WriteStats, read_cell, write_cell
+from fillbook.functions.columns import quoted
 from fillbook.functions.times import format_time
 from fillbook.storage.table import Table
 
@@ -64,7 +65,7 @@ def render_report(trades: DataFrame, template: Template = DEFAULT_TEMPLATE) -> D
     fields = {heading: field for field, heading in HEADINGS.items()}
 
     def cell(heading: str) -> Column:
-        value = _column(heading)
+        value = quoted(heading)
         if heading in fields and template[heading] is None:
             return write_cell(fields[heading], value)
         is_time = isinstance(report.schema[heading].dataType, TimestampType)
@@ -106,9 +107,5 @@ def parse_report(cells: DataFrame) -> DataFrame:
     """The typed trades that the cells of :func:`read_report` spell."""
     return cells.select(
         F.col("account_id").try_cast("long").alias("account_id"),
-        *(read_cell(field, _column(heading)).alias(field) for field, heading in HEADINGS.items()),
+        *(read_cell(field, quoted(heading)).alias(field) for field, heading in HEADINGS.items()),
     )
-
-
-def _column(heading: str) -> Column:
-    return F.col("`{}`".format(heading.replace("`", "``")))

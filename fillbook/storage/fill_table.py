@@ -30,10 +30,15 @@ class FillTable:
         """All fills of the newest version, or of the newest one below ``before``."""
         return self.table.read(before).select(self._columns)
 
+    def since(self, start: Column, before: int | None = None) -> DataFrame:
+        """The fills from the time ``start`` on."""
+        recent = _from_day(self.table.read(before), utc_date(start))
+        return recent.where(F.col("created_at") >= start).select(self._columns)
+
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The fills from ``start`` up to, but not including, ``end``."""
         first, limit, created = instant(start), instant(end), F.col("created_at")
-        days = _on_days(self.table.read(), utc_date(first), utc_date(limit))
+        days = _to_day(_from_day(self.table.read(), utc_date(first)), utc_date(limit))
         return days.where((created >= first) & (created < limit)).select(self._columns)
 
     def replace(self, fills: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ class FillTable:
             day = utc_date("created_at")
             span = fills.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
             first, last = (F.date_from_unix_date(F.lit(bound).cast("int")) for bound in span)
-            stored = _on_days(self.table.read(before=version), first, last)
+            stored = _to_day(_from_day(self.table.read(before=version), first), last)
             # Narrowing the stored side first lets a small batch be broadcast against it.
             seen = stored.join(fills.select("fill_id").distinct(), "fill_id", "left_semi")
             fills = fills.join(seen, "fill_id", "left_anti")
@@ -66,6 +71,9 @@ class FillTable:
         )
 
 
-def _on_days(stored: DataFrame, first: Column, last: Column) -> DataFrame:
-    in_months = F.col(_MONTH).between(F.trunc(first, "month"), last)
-    return stored.where(in_months & F.col(_DAY).between(first, last))
+def _from_day(stored: DataFrame, day: Column) -> DataFrame:
+    return stored.where((F.col(_MONTH) >= F.trunc(day, "month")) & (F.col(_DAY) >= day))
+
+
+def _to_day(stored: DataFrame, day: Column) -> DataFrame:
+    return stored.where((F.col(_MONTH) <= day) & (F.col(_DAY) <= day))

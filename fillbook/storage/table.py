@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fillbook.functions.columns import quoted
 from fillbook.operators.relational import first_per
 from fillbook.storage.folders import find
 
@@ -45,7 +46,7 @@ class Table:
     """A versioned table at ``path``.
 
     Attributes:
-        schema: The columns.
+        schema: The columns. A write leaves out any others that its rows have.
         key: The columns that identify a row. Needed to write or read a table that takes upserts.
         partition_by: Columns by which each version is split into folders.
         file_format: Any file format that Spark reads and writes, with its ``options``.
@@ -151,8 +152,10 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
         version = self.next_version() if version is None else version
         folder = f"{self.path}/version={version}/write={kind}-{time.time_ns()}-{uuid4().hex[:8]}"
+        columns = [*as_struct(self.schema).fieldNames(), *{_DELETED}.intersection(rows.columns)]
         (
-            rows.write.format(self.file_format)
+            rows.select(*map(quoted, columns))
+            .write.format(self.file_format)
             .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .save(folder, partitionBy=list(self.partition_by) or None)

@@ -19,7 +19,7 @@ from fillbook.operators.trades import leaves_dust
 from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.sources.fills import TRADING_COLUMNS, clean_fills
 from fillbook.storage.scratch import materialize
-from fillbook.storage.table import Table, as_struct
+from fillbook.storage.table import Table
 from fillbook.streaming.batches import run_batches
 from fillbook.streaming.totals import first_deliveries
 
@@ -56,8 +56,7 @@ def announce_trades(
 
         trips = materialize(_trips(fills, carried, rules), "trips")
         finished = trips.where(F.col("close_fill_id").isNotNull())
-        notices = finished.select(as_struct(_NOTICE_SCHEMA).fieldNames())
-        notice_table(spark, folder).append(notices, batch_id)
+        notice_table(spark, folder).append(finished, batch_id)
         state.upsert(_carry_on(trips), version=batch_id)
 
     return run_batches(feed, announce, folder, interval)

@@ -14,7 +14,7 @@ from fillbook.operators.trades import cut_trades, highest, open_trades
 from fillbook.rules import DEFAULT_RULES, MIN_INVESTMENT_USD, Rules
 from fillbook.sources.prices import mark_history
 from fillbook.storage.scratch import materialize
-from fillbook.storage.table import Table, as_struct
+from fillbook.storage.table import Table
 from fillbook.streaming.batches import run_batches
 
 _WATCHED_SCHEMA = (
@@ -40,8 +40,7 @@ def alert_table(spark: SparkSession, folder: str) -> Table:
 
 def trades_to_watch(anchored: Timeline, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The open trades of anchored fills, in the form that :func:`revalue_trades` takes."""
-    trades = cut_trades(anchored, rules, last_fill_at=highest("created_at"))
-    return open_trades(trades).select(as_struct(_WATCHED_SCHEMA).fieldNames())
+    return open_trades(cut_trades(anchored, rules, last_fill_at=highest("created_at")))
 
 
 def revalue_trades(
@@ -66,12 +65,10 @@ def revalue_trades(
         so_far = watched.read().join(valuations.read(before=batch_id), list(POSITION), "left")
         valued = materialize(_apply_marks(so_far, marks), "valued")
         alerts = alert_table(spark, folder).append(_new_alerts(valued, marks, alert_loss), batch_id)
-        updated = (
-            valued.join(alerts.withColumnRenamed("alert_at", "raised_at"), list(POSITION), "left")
-            .withColumn("alert_at", F.coalesce("alert_at", "raised_at"))
-            .select(as_struct(_VALUATION_SCHEMA).fieldNames())
-        )
-        valuations.replace(updated, batch_id)
+        raised = alerts.withColumnRenamed("alert_at", "raised_at")
+        updated = valued.join(raised, list(POSITION), "left")
+        alert_at = F.coalesce("alert_at", "raised_at")
+        valuations.replace(updated.withColumn("alert_at", alert_at), batch_id)
 
     return run_batches(polls, revalue, folder, interval)
 

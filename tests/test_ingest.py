@@ -52,12 +52,12 @@ def test_pages_are_read_oldest_first_and_faults_are_quarantined(spark, tmp_path,
 def test_a_backfill_never_alters_a_stored_fill(spark, tmp_path, caplog):
     stored = fill(0, "ADA-USDT", "buy", None, 1)
     page = fetch([item(stored["fill_id"], 0), item(-1, 1)])
-    with caplog.at_level(logging.INFO, "fillbook"):
-        merged = jobs.merge_pages_into_fills(
-            spark, write_inputs(tmp_path, fills=[stored], fill_pages=[page])
-        )
-    assert_rows(merged.select("seq", "price", "origin"), [(1, None, "both"), (2, 2.0, "pages")])
-    assert "added 1 fills" in caplog.text
+    data = write_inputs(tmp_path, fills=[stored], fill_pages=[page])
+    caplog.set_level(logging.INFO, "fillbook")
+    for _ in range(2):
+        merged = jobs.merge_pages_into_fills(spark, data, str(tmp_path))
+        assert_rows(merged.select("seq", "price", "origin"), [(1, None, "both"), (2, 2.0, "pages")])
+    assert caplog.messages == ["Backfill added 1 fills", "Backfill added 0 fills"]
 
 
 def test_unreadable_price_polls_are_quarantined(spark, tmp_path):
