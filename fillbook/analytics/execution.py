@@ -33,7 +33,9 @@ def order_executions(priced: DataFrame) -> DataFrame:
     )
 
 
-def slippage(priced: DataFrame, marks: MarkIndex, max_age: timedelta = timedelta(hours=4)) -> DataFrame:
+def slippage(
+    priced: DataFrame, marks: MarkIndex, max_age: timedelta = timedelta(hours=4)
+) -> DataFrame:
     """What buying above and selling below the mark cost, per coin and for makers and takers.
 
     Fills far from the market are data faults rather than bad executions and are left out.

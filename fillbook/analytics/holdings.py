@@ -71,10 +71,10 @@ def daily_portfolio_value(
         .agg(total("quantity").alias("traded"))
         .join(quotes, list(POSITION), "left_anti")
         .join(balances, list(POSITION), "left")
-        .withColumns({"holding": holding, "last_day": F.date_sub(next_change, 1)})
-        .where(F.col("day") < F.lit(end))
-        .withColumn("value_date", F.explode(F.sequence(F.unix_date("day"), F.unix_date("last_day"))))
-        .withColumn("value_date", F.date_from_unix_date("value_date"))
+        .withColumns({"holding": holding, "days_held": F.date_diff(next_change, "day")})
+        .where(F.col("days_held") > 0)
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("days_held") - 1)))
+        .withColumn("value_date", F.date_add("day", F.col("days_on")))
     )
     is_held = F.abs("holding") > NEGLIGIBLE
     return (
@@ -88,7 +88,9 @@ def daily_portfolio_value(
     )
 
 
-def month_end_open_trades(numbered: DataFrame, marks: MarkIndex, start: date, end: date) -> DataFrame:
+def month_end_open_trades(
+    numbered: DataFrame, marks: MarkIndex, start: date, end: date
+) -> DataFrame:
     """The trades open at each turn of the month after ``start`` up to ``end``, valued as of then.
 
     ``numbered`` are fills with their trade. Each fill is booked to the first statement after it, so

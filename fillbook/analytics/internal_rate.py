@@ -41,14 +41,14 @@ def money_weighted_returns(numbered: DataFrame, max_packed: int = MAX_PACKED_FLO
     ``numbered`` are fills with their trade and cash. ``max_packed`` only chooses how a trade is
     solved, not whether.
     """
-    flows = materialize(
-        numbered.select(*TRADE, F.unix_micros("created_at").alias("at"), "cash_usd", "closes_trade"),
-        "flows",
-    )
-    trades = materialize(_solvable_trades(flows), "solvable")
-    flows = flows.where(F.col("cash_usd") != 0).select(*TRADE, F.struct("at", "cash_usd").alias("flow"))
+    at = F.unix_micros("created_at").alias("at")
+    fills = materialize(numbered.select(*TRADE, at, "cash_usd", "closes_trade"), "flows")
+    trades = materialize(_solvable_trades(fills), "solvable")
+    flow = F.struct("at", "cash_usd").alias("flow")
+    flows = fills.where(F.col("cash_usd") != 0).select(*TRADE, flow)
     is_short = F.col("fill_count") <= max_packed
-    solved = [_solve_packed(trades.where(is_short), flows), *_solve_spread(trades.where(~is_short), flows)]
+    solved = [_solve_packed(trades.where(is_short), flows)]
+    solved += _solve_spread(trades.where(~is_short), flows)
     return reduce(DataFrame.unionByName, solved).select(
         *TRADE, "paid_usd", "received_usd", F.col("search.rate").alias("daily_rate")
     )

@@ -1,4 +1,4 @@
-"""What is at stake in the open trades: concentration per coin, and likely daily loss per account."""
+"""What is at stake in the open trades: concentration per coin and daily loss per account."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.numbers import total
-from fillbook.functions.times import SECONDS_PER_DAY
+from fillbook.functions.times import SECONDS_PER_DAY, utc_midnight
 from fillbook.operators.marks import MarkIndex
 from fillbook.operators.relational import lookup, top_per
 from fillbook.operators.trades import open_trades
@@ -46,10 +46,10 @@ def coin_exposure(valued: DataFrame) -> DataFrame:
 
 def daily_moves(coins: DataFrame, marks: MarkIndex, days: range) -> DataFrame:
     """Each coin's relative price ``move`` over each ``day`` since 1970; 0 if a mark is missing."""
-    midnight = F.col("day").cast("long") * SECONDS_PER_DAY
+    date = F.date_from_unix_date("day")
     grid = coins.select("coin", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))).alias("day"))
-    grid = marks.as_of(grid, "coin", F.timestamp_seconds(midnight), opening="mark_usd")
-    grid = marks.as_of(grid, "coin", F.timestamp_seconds(midnight + SECONDS_PER_DAY), closing="mark_usd")
+    grid = marks.as_of(grid, "coin", utc_midnight(date), opening="mark_usd")
+    grid = marks.as_of(grid, "coin", utc_midnight(F.date_add(date, 1)), closing="mark_usd")
     move = F.coalesce(F.col("closing") / F.col("opening") - 1, F.lit(0.0))
     return grid.select("coin", "day", move.alias("move"))
 
@@ -66,7 +66,7 @@ def value_at_risk(valued: DataFrame, current_marks: DataFrame, past_marks: MarkI
     )
     days = range(first, last + 1)
     moves = materialize(daily_moves(current_marks, past_marks, days), "moves")
-    holdings = valued.where(F.col("value_usd").isNotNull()).select("account_id", "coin", "value_usd")
+    holdings = valued.select("account_id", "coin", "value_usd").dropna(subset="value_usd")
     scenarios = (
         lookup(holdings.repartition("account_id"), moves, ["coin"], "inner")
         .groupBy("account_id", "day")

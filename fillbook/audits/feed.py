@@ -54,7 +54,9 @@ def page_completeness(replies: DataFrame) -> DataFrame:
     """
     week = ["account_id", "window_start_ms"]
     fetches = materialize(
-        replies.select(*FETCH, "total_items", "total_pages", "reason", F.size("items").alias("items")),
+        replies.select(
+            *FETCH, "total_items", "total_pages", "reason", F.size("items").alias("items")
+        ),
         "fetches",
     )
     announced_pages = F.when(F.col("total_pages") < 1, 1).otherwise(F.col("total_pages"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.times import micros, micros_between, seconds_between
 from fillbook.operators.marks import MarkIndex
+from fillbook.operators.trades import open_trades
 from fillbook.rules import DEFAULT_RULES, Rules
 
 # A USD price that is more than this many times the mark, or less than its inverse, is a fault.
@@ -16,7 +17,7 @@ OFF_MARKET_FACTOR = 2.0
 
 
 def with_recent_mark(fills: DataFrame, marks: MarkIndex, max_age: timedelta) -> DataFrame:
-    """The fills whose coin had a mark of at most ``max_age``, with ``marked_at`` and ``mark_usd``."""
+    """The fills whose coin had a mark of at most ``max_age``, with that mark and its time."""
     marked = marks.as_of(fills, "coin", "created_at", marked_at="marked_at", mark_usd="mark_usd")
     return marked.where(micros_between("marked_at", "created_at") <= micros(max_age))
 
@@ -43,9 +44,10 @@ def cross_rate_quality(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per mediary and side: how often own rates are missing, how far away, and how far off."""
-    converted = marks.as_of(priced.where(~rules.is_stable()), "quote", "created_at", mark="mark_usd")
+    converted = priced.where(~rules.is_stable())
+    marked = marks.as_of(converted, "quote", "created_at", mark="mark_usd")
     distance = F.abs(seconds_between("created_at", "rate_at"))
-    return converted.groupBy("quote", "is_buy").agg(
+    return marked.groupBy("quote", "is_buy").agg(
         F.count("*").alias("fill_count"),
         F.count_if(F.col("rate").isNull()).alias("unrated"),
         F.count_if(distance > distant_after.total_seconds()).alias("distant"),
@@ -53,3 +55,21 @@ def cross_rate_quality(
         F.max(distance).alias("max_distance_seconds"),
         F.avg(F.abs(F.col("rate") / F.col("mark") - 1)).alias("mean_deviation"),
     )
+
+
+def open_coin_marks(trades: DataFrame, current: DataFrame, history: DataFrame) -> DataFrame:
+    """The coins that need a price because someone has an open trade in them, with what is known.
+
+    Open trades in a coin without a current ``mark_usd`` show no profit. ``last_marked_at`` and
+    ``last_mark_usd`` tell when the price service last covered it, if ever.
+    """
+    last = history.where(F.col("valid_to").isNull()).select(
+        "coin", F.col("marked_at").alias("last_marked_at"), F.col("mark_usd").alias("last_mark_usd")
+    )
+    return (
+        open_trades(trades)
+        .groupBy("coin")
+        .agg(F.count("*").alias("open_trades"))
+        .join(current.select("coin", "mark_usd"), "coin", "left")
+        .join(last, "coin", "left")
+    )

@@ -54,7 +54,8 @@ class Ledger:
         version = self.trades.next_version() if version is None else version
         with scratch_scope():
             landed = self.fills.add_unseen(clean_fills(feed), version)
-            self.activity.merge(steps.fill_activity(landed, self.rules), steps.combine_activity, version)
+            activity = steps.fill_activity(landed, self.rules)
+            self.activity.merge(activity, steps.combine_activity, version)
             if version == 0:
                 trades = mark_to_market(build_trades(landed, balances, self.rules), marks)
                 self.trades.replace(trades, version)
@@ -70,11 +71,14 @@ class Ledger:
             *trades.columns, F.coalesce("prior_state", F.lit("absent")).alias("prior_state")
         )
 
-    def _upsert(self, landed: DataFrame, balances: DataFrame, marks: DataFrame, version: int) -> None:
+    def _upsert(
+        self, landed: DataFrame, balances: DataFrame, marks: DataFrame, version: int
+    ) -> None:
         stored, rules = self.trades.read(before=version), self.rules
         before, after = (self.activity.read(before=number) for number in (version, version + 1))
         disturbed = steps.disturbed_coins(stored, before, landed, balances, rules)
-        resume = materialize(steps.resume_points(stored, materialize(disturbed, "disturbed")), "resume")
+        disturbed = materialize(disturbed, "disturbed")
+        resume = materialize(steps.resume_points(stored, disturbed), "resume")
         stretches = materialize(steps.stretches_to_read(resume, after, rules), "stretches")
 
         current = steps.revalued_trades(stored, resume, marks).select(stored.columns)

@@ -28,6 +28,7 @@ from fillbook.storage.table import Table
 MIN_TRAINING_TRADES = 50
 
 _FOLDS = 5
+_RECORD = ["past_trades", "past_total"]
 _RECORD_SCHEMA = "account_id BIGINT, past_trades BIGINT, past_total DOUBLE"
 
 
@@ -125,7 +126,7 @@ class TradeModel:
         other_folds = (
             training.groupBy("account_id", "fold")
             .agg(*past)
-            .withColumns({n: F.sum(n).over(account) - F.col(n) for n in ("past_trades", "past_total")})
+            .withColumns({name: F.sum(name).over(account) - F.col(name) for name in _RECORD})
         )
         examples = lookup(training, other_folds, ["account_id", "fold"], "inner").select(
             "label", F.array(*weights.features()).alias("features")
@@ -135,21 +136,21 @@ class TradeModel:
             if target.is_chance
             else LinearRegression(loss="huber", maxIter=50, tol=1e-5)
         )
-        vectors = materialize(examples, "examples").withColumn("features", array_to_vector("features"))
-        fitted = estimator.fit(vectors)
+        examples = materialize(examples, "examples")
+        fitted = estimator.fit(examples.withColumn("features", array_to_vector("features")))
         coefficients = fitted.coefficients.toArray().tolist()
         return cls(replace(weights, intercept=fitted.intercept, coefficients=coefficients), records)
 
     def predict(self, trades: DataFrame) -> DataFrame:
         """Add the ``forecast``, and as ``baseline`` the account's plain mean in training."""
-        known = lookup(trades, self.records, ["account_id"]).fillna(0, ["past_trades", "past_total"])
+        known = lookup(trades, self.records, ["account_id"]).fillna(0, _RECORD)
         plain_mean = F.try_divide("past_total", "past_trades")
         return known.withColumns(
             {
                 "forecast": self.weights.forecast(),
                 "baseline": F.coalesce(plain_mean, F.lit(self.weights.overall_mean)),
             }
-        ).drop("past_trades", "past_total")
+        ).drop(*_RECORD)
 
     def save(self, folder: str) -> None:
         """Store the model as the tables ``records`` and ``weights`` in ``folder``."""
@@ -178,13 +179,10 @@ def score(predicted: DataFrame, target: Target) -> Score:
     """The area under the ROC curve for a chance, or the mean absolute error for an amount."""
     label, columns = F.col("label"), ("forecast", "baseline")
     known = predicted.withColumn("label", F.col(target.label).cast("double")).dropna(subset="label")
-    count, varies, *errors = known.agg(
-        F.count("*"), F.min(label) < F.max(label), *(F.avg(F.abs(label - F.col(c))) for c in columns)
-    ).first()
+    misses = (F.avg(F.abs(label - F.col(name))) for name in columns)
+    count, varies, *errors = known.agg(F.count("*"), F.min(label) < F.max(label), *misses).first()
     if not target.is_chance:
         return Score("mean absolute error", count, *errors)
-    areas = [
-        BinaryClassificationEvaluator(rawPredictionCol=c, numBins=0).evaluate(known) if varies else None
-        for c in columns
-    ]
+    curves = (BinaryClassificationEvaluator(rawPredictionCol=name, numBins=0) for name in columns)
+    areas = (curve.evaluate(known) if varies else None for curve in curves)
     return Score("area under the ROC curve", count, *areas)

@@ -59,7 +59,8 @@ class Segments:
         wanted = min(count, distinct_styles)
         # An unlucky start can leave a centre without accounts.
         for seed in range(_MAX_STARTS):
-            model = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=50, tol=0.005).fit(points)
+            k_means = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=50, tol=0.005)
+            model = k_means.fit(points)
             if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
                 break
         return cls(means, factors, sorted(centre.tolist() for centre in model.clusterCenters()))

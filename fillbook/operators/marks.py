@@ -74,7 +74,7 @@ class MarkIndex:
         """Locate the marks of each row's ``coin`` from ``start`` to ``end``, both included.
 
         A null ``end`` sets no bound. Adds ``marks_before`` and ``mark_count``, which
-        :meth:`extremes` and :meth:`first_mark` go by, and ``last`` as :meth:`as_of` does at ``end``.
+        :meth:`extremes` and :meth:`first_mark` go by, and the fields ``last`` as of ``end``.
         """
         rows = self.as_of(rows, "coin", shift_micros(start, -1), marks_before="mark_no")
         rows = self.as_of(rows, "coin", F.coalesce(end, self._last_time), _until="mark_no", **last)

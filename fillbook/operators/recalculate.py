@@ -137,11 +137,12 @@ def _work_through() -> Column:
 
     def apply(step: Column, inputs: Column) -> Column:
         operation, (a, b, c) = step["operation"], (inputs[i] for i in range(3))
+        in_rows = F.col("row_no").between(b["number"], c["number"])
         return (
             F.when(operation == "value", value(step["number"], step["text"]))
             .when(operation == "error", value(error=step["text"]))
             .when(operation == "cell", F.try_element_at("cells", step["number"].cast("int")))
-            .when(operation == "within", F.when(F.col("row_no").between(b["number"], c["number"]), a))
+            .when(operation == "within", F.when(in_rows, a))
             .otherwise(operate(operation, a, b, c))
         )
 

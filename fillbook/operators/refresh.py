@@ -133,8 +133,9 @@ def recut_trades(
     settled = F.col("settled_trades")
     wanted = _place("created_at", "fill_id") >= F.col("resume_from")
     needed = lookup(fills, stretches, POSITION, "inner").where(wanted)
-    reported = price_fills(fill_timeline(needed, "settled_trades"), rules).where(settled.isNotNull())
-    trades = cut_trades(anchor_positions(reported, balances), rules, settled_trades=highest(settled))
+    priced = price_fills(fill_timeline(needed, "settled_trades"), rules)
+    anchored = anchor_positions(priced.where(settled.isNotNull()), balances)
+    trades = cut_trades(anchored, rules, settled_trades=highest(settled))
     return trades.withColumn("trade_no", F.col("trade_no") + settled)
 
 

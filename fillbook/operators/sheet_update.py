@@ -79,7 +79,9 @@ def arrange_rows(sheet_rows: DataFrame, fresh: DataFrame) -> DataFrame:
 
     Kept rows bring their ``cells`` and their ``old_row_no``.
     """
-    recency = F.struct(is_open().alias("is_open"), "close_time", "open_time", "coin", "open_fill_id")
+    recency = F.struct(
+        is_open().alias("is_open"), "close_time", "open_time", "coin", "open_fill_id"
+    )
     added = fresh.select("account_id", *HEADINGS, recency.alias("recency"))
     kept = (
         sheets.sheet_trades(sheet_rows)

@@ -155,7 +155,8 @@ class Timeline:
             return cls(group, order, rows, _copy_id=copy_id)
         # No cut separates copies, so in oversized groups they are thinned out before the shuffle.
         cut = slices.assign(rows).distinct() if copy_id else slices.assign(rows)
-        return cls(group, order, slices.uncut(rows), materialize(cut, "cut"), slices, False, copy_id)
+        stored = materialize(cut, "cut")
+        return cls(group, order, slices.uncut(rows), stored, slices, _copy_id=copy_id)
 
     @property
     def rows(self) -> DataFrame:
@@ -169,7 +170,9 @@ class Timeline:
         For a caller that can put results per slice together itself, which spares the passes that
         work out what each slice inherits.
         """
-        slices = None if self._cut is None else Timeline((*self.group, SLICE), self.order, self._cut, _is_shuffled=True)
+        if self._cut is None:
+            return self, None
+        slices = Timeline((*self.group, SLICE), self.order, self._cut, _is_shuffled=True)
         return replace(self, _cut=None, _slices=None), slices
 
     def with_columns(self, **columns: Column) -> Timeline:
@@ -218,11 +221,8 @@ class Timeline:
 
     def _carries(self, series: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
         """What each slice inherits from the other slices of its series, if anything."""
-        summaries = (
-            _with_inputs(self._cut, measures)
-            .groupBy(*series, SLICE)
-            .agg(*(m.of_slice(_input(name), self.order).alias(name) for name, m in measures.items()))
-        )
+        values = (m.of_slice(_input(name), self.order).alias(name) for name, m in measures.items())
+        summaries = _with_inputs(self._cut, measures).groupBy(*series, SLICE).agg(*values)
         inherited = {
             _carry(name): measure.over(name, series, [SLICE], own=False)
             for name, measure in measures.items()

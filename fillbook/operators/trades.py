@@ -87,7 +87,8 @@ def price_and_anchor(
     all coins.
     """
     priced = price_fills(fills, rules)
-    return anchor_positions(priced if quotes is None else drop_quote_coins(priced, quotes), balances)
+    reported = priced if quotes is None else drop_quote_coins(priced, quotes)
+    return anchor_positions(reported, balances)
 
 
 class Figure(NamedTuple):
@@ -144,7 +145,8 @@ def cut_trades(anchored: Timeline, rules: Rules = DEFAULT_RULES, **extra: Figure
     }
 
     def summarize(fills: Timeline, *more: Column) -> DataFrame:
-        by_trade = with_trade_progress(number_trades(fills, rules)).rows.groupBy(*fills.group, "coin", "trade_no")
+        measured = with_trade_progress(number_trades(fills, rules))
+        by_trade = measured.rows.groupBy(*fills.group, "coin", "trade_no")
         return by_trade.agg(*(f.of_fills.alias(name) for name, f in figures.items()), *more)
 
     accounts, slices = anchored.split()

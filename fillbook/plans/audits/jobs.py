@@ -7,12 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillbook.audits import feed, holdings, prices, trades
+from fillbook.audits import feed, holdings, prices, sheets, trades
 from fillbook.ledger import build_trades
 from fillbook.operators.positions import anchor_positions, interleave_polls
 from fillbook.plans.inputs import LAST_REPORTED, Inputs
 from fillbook.sources.fills import describe_fills
 from fillbook.sources.pages import downloaded_fills, read_replies
+from fillbook.sources.prices import mark_history
 from fillbook.sources.sheets import sheet_trades
 from fillbook.sources.wallets import polled_balances
 
@@ -45,6 +46,13 @@ def cross_rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.cross_rate_quality(inputs.priced_fills().rows, inputs.past_marks)
 
 
+def open_coin_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the coins that open trades need a price for, and whether the price service has one."""
+    inputs = Inputs(spark, data_dir)
+    history = mark_history(inputs.table("price_polls"))
+    return prices.open_coin_marks(inputs.trades(), inputs.marks, history)
+
+
 def infer_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date deposits and withdrawals from the balance changes that fills don't explain."""
     inputs = Inputs(spark, data_dir)
@@ -58,6 +66,11 @@ def short_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.short_spells(anchor_positions(inputs.timeline(), inputs.balances))
 
 
+def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the amounts and times in the sheets that an import can't read."""
+    return sheets.unreadable_cells(Inputs(spark, data_dir).table("sheet_rows"))
+
+
 def audit_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the closed trades in the owners' sheets against a rebuild from fills."""
     inputs = Inputs(spark, data_dir)

@@ -83,7 +83,8 @@ class Inputs:
 
     def history_starts(self, as_of: datetime) -> DataFrame:
         """Where each account's history begins. Fills without a symbol count as activity too."""
-        return history_start(self.feed.select("account_id", "created_at", "fill_id").distinct(), as_of)
+        executions = self.feed.select("account_id", "created_at", "fill_id").distinct()
+        return history_start(executions, as_of)
 
     def timeline(self, *extra: str) -> Timeline:
         """Each account's fills in order, with the trading columns and any ``extra`` ones."""
@@ -94,7 +95,7 @@ class Inputs:
         return price_fills(self.timeline(*extra), self.rules)
 
     def reported_fills(self, *extra: str) -> Timeline:
-        """The fills of reported coins, each with its USD price and cash and the holding after it."""
+        """The fills of reported coins, each with its USD value and the holding after it."""
         return price_and_anchor(self.timeline(*extra), self.balances, self.quotes, self.rules)
 
     def numbered_fills(self) -> Timeline:

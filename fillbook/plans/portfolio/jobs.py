@@ -13,7 +13,9 @@ from fillbook.plans.inputs import PERIOD_END, PERIOD_START, Inputs
 def holdings_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each account's wealth into cash, mediaries, open trades, dust and untracked coins."""
     inputs = Inputs(spark, data_dir)
-    return holdings.holdings_breakdown(inputs.balances, inputs.quotes, inputs.trades(), inputs.marks)
+    return holdings.holdings_breakdown(
+        inputs.balances, inputs.quotes, inputs.trades(), inputs.marks
+    )
 
 
 def daily_portfolio_value(

@@ -62,7 +62,9 @@ def update_sheets(
     sheet_rows = inputs.table("sheet_rows") if table.version() is None else table.read()
 
     starts = _start_points(inputs, sheet_rows, as_of)
-    fresh = sheet_update.fresh_trades(inputs.timeline(), starts, inputs.balances, inputs.quotes, as_of)
+    fresh = sheet_update.fresh_trades(
+        inputs.timeline(), starts, inputs.balances, inputs.quotes, as_of
+    )
     arranged = sheet_update.arrange_rows(sheet_rows, mark_to_market(fresh, inputs.marks))
 
     outputs.publish("invalid_sheets", sheets.invalid_sheets(sheet_rows))
@@ -93,7 +95,10 @@ def publish_report(
     Writes ``report``. Returns what each row's cells say under the default template's headings,
     null for a heading that ``template`` lacks.
     """
-    report = _write_report(Inputs(spark, data_dir), Outputs(spark, out_dir), template)
+    trades = newest_first(Inputs(spark, data_dir).valued_trades().select(*TRADE_COLUMNS))
+    report = materialize(reports.render_report(trades, template), "report")
+    stats = reports.write_report(report, Outputs(spark, out_dir).path("report"))
+    log.info("Report written: %d rows, %d columns, %d cells", *stats)
     cell = {
         heading: F.col("cells")[heading] if heading in template else F.lit(None).cast("string")
         for heading in reports.DEFAULT_TEMPLATE
@@ -111,12 +116,9 @@ def publish_report(
     )
 
 
-def _write_report(inputs: Inputs, outputs: Outputs, template: reports.Template) -> DataFrame:
-    ordered = materialize(newest_first(inputs.valued_trades().select(*TRADE_COLUMNS)), "report")
-    report = reports.render_report(ordered, template)
-    stats = reports.write_report(report, outputs.path("report"))
-    log.info("Report written: %d rows, %d columns, %d cells", *stats)
-    return report
+def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the CSV files of a report, published here or edited by hand, back into typed trades."""
+    return reports.parse_report(reports.read_report(spark, data_dir))
 
 
 def _start_points(inputs: Inputs, sheet_rows: DataFrame, as_of: datetime) -> DataFrame:

@@ -22,6 +22,8 @@ TRADING_SCHEMA = (
 )
 TRADING_COLUMNS = tuple(field.split()[0] for field in TRADING_SCHEMA.split(","))
 
+_AMOUNTS = ("price", "size", "funds", "fee")
+
 
 def is_buy() -> Column:
     """Only the exact side 'buy' is a purchase; anything else, null included, is a sale."""
@@ -46,7 +48,7 @@ def describe_fills(rows: DataFrame) -> DataFrame:
 
     Rows without a symbol are left out, and numbers that aren't finite become null.
     """
-    numbers = {name: finite(name) for name in ("price", "size", "funds", "fee") if name in rows.columns}
+    numbers = {name: finite(name) for name in _AMOUNTS if name in rows.columns}
     named = rows.where(F.col("symbol").isNotNull()).withColumns({**numbers, "is_buy": is_buy()})
     return named.transform(split_pair).transform(signed_quantity)
 

@@ -105,8 +105,8 @@ def moved_cells() -> Column:
     """
 
     def cell(content: Column, index: Column) -> Column:
-        copied = is_formula(content) & (content == _template_formula(index + 1, F.col("old_row_no")))
-        return F.when(copied, _template_formula(index + 1, F.col("row_no"))).otherwise(content)
+        was, now = (_template_formula(index + 1, F.col(row)) for row in ("old_row_no", "row_no"))
+        return F.when(is_formula(content) & (content == was), now).otherwise(content)
 
     return F.transform("cells", cell)
 

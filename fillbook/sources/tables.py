@@ -33,7 +33,9 @@ SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
+def read_input(
+    spark: SparkSession, name: str, path: str, file_format: str = "parquet"
+) -> DataFrame:
     """Read the input called ``name`` from Parquet, ORC or JSON-lines files.
 
     A file that breaks the schema fails the job instead of passing as missing history.

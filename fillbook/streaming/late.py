@@ -37,10 +37,12 @@ def flag_late_fills(feed: DataFrame, folder: str, interval: str | None = None) -
         reach = Table(spark, f"{folder}/reach", _REACH_SCHEMA, ("account_id", "place"))
         accounts = batch.select("account_id").distinct()
         remembered = reach.read(before=batch_id).join(accounts, "account_id", "left_semi")
-        fills = batch.select("fill_id", "account_id", "symbol", "created_at", "landed_at").distinct()
-        rows = fills.unionByName(remembered.drop("place"), allowMissingColumns=True)
+        fills = batch.select("fill_id", "account_id", "symbol", "created_at", "landed_at")
+        rows = fills.distinct().unionByName(remembered.drop("place"), allowMissingColumns=True)
         late_fill_table(spark, folder).add_unseen(_late_fills(rows, batch), batch_id)
-        deliveries = rows.groupBy("account_id", "landed_at").agg(F.max("created_at").alias("created_at"))
+        deliveries = rows.groupBy("account_id", "landed_at").agg(
+            F.max("created_at").alias("created_at")
+        )
         furthest = top_per(deliveries, ["account_id"], 2, F.desc("created_at"), "landed_at")
         reach.upsert(furthest, version=batch_id)
 

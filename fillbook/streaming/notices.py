@@ -1,8 +1,8 @@
 """Announcing each round trip as soon as its closing fill arrives.
 
 The ledger looks ahead: it anchors at today's balance and prices sales at later rates. A notice is
-never revised, so it may only look back. Holdings start at zero, fills count in order of arrival, and
-both sides convert at the last rate that has arrived.
+never revised, so it may only look back. Holdings start at zero, fills count in order of arrival,
+and both sides convert at the last rate that has arrived.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def _trips(fills: DataFrame, carried: DataFrame, rules: Rules) -> DataFrame:
     known_rate = F.when(rules.is_stable(), 1.0).otherwise(F.col("prev_rate"))
 
     is_fill, closes = F.col("landed_at").isNotNull(), F.col("closes")
-    arrival = F.struct(*_ARRIVAL_ORDER)
+    arrival, has_id = F.struct(*_ARRIVAL_ORDER), F.col("fill_id").isNotNull()
     unpriced = F.col("price_usd").isNull().cast("int")
     return (
         with_cash(rated.with_columns(rate=known_rate))
@@ -85,7 +85,7 @@ def _trips(fills: DataFrame, carried: DataFrame, rules: Rules) -> DataFrame:
         .scan("coin", trip=earlier_sum(closes.cast("int")))
         .rows.groupBy(*POSITION, "trip")
         .agg(
-            F.min_by("fill_id", F.when(F.col("fill_id").isNotNull(), arrival)).alias("open_fill_id"),
+            F.min_by("fill_id", F.when(has_id, arrival)).alias("open_fill_id"),
             F.max(F.when(closes, F.col("fill_id"))).alias("close_fill_id"),
             F.max(F.when(closes, F.col("created_at"))).alias("close_time"),
             F.sum(F.coalesce("fill_count", F.lit(1))).alias("fill_count"),

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillbook.operators.relational import first_per
-from fillbook.sources.pages import ITEM_VALUES, QUARANTINE_SCHEMA, page_items, quarantine, read_replies
+from fillbook.sources.pages import (
+    ITEM_VALUES,
+    QUARANTINE_SCHEMA,
+    page_items,
+    quarantine,
+    read_replies,
+)
 from fillbook.storage.scratch import materialize
 from fillbook.storage.table import Table
 from fillbook.streaming.batches import run_batches

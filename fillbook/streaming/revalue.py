@@ -1,4 +1,4 @@
-"""Valuing a fixed set of open trades with every price reply, and raising an alert on deep losses."""
+"""Valuing a fixed set of open trades with every price reply, and alerting on deep losses."""
 
 from __future__ import annotations
 
@@ -104,4 +104,5 @@ def _new_alerts(valued: DataFrame, marks: MarkIndex, alert_loss: float) -> DataF
     sinking = valued.where(F.col("alert_at").isNull() & under_water).select(
         *POSITION, "net_cash", "balance", "investment", "marks_before", "mark_count"
     )
-    return marks.first_mark(sinking, POSITION, under_water).withColumnRenamed("reached_at", "alert_at")
+    crossings = marks.first_mark(sinking, POSITION, under_water)
+    return crossings.withColumnRenamed("reached_at", "alert_at")

@@ -40,13 +40,14 @@ def position_table(spark: SparkSession, folder: str) -> Table:
 
 
 def candle_table(spark: SparkSession, folder: str) -> Table:
-    """One bar per pair and hour. ``first_fill`` and ``last_fill`` let a late fill find its place."""
+    """One bar per pair and hour. Its first and last fill tell where a late one falls."""
     return Table(spark, f"{folder}/candles", _CANDLE_SCHEMA, _BAR)
 
 
 def first_deliveries(fills: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """Those of a batch's clean fills that no earlier batch had, recorded in ``folder``."""
-    return FillTable(fills.sparkSession, f"{folder}/fills", fills.schema).add_unseen(fills, batch_id)
+    seen = FillTable(fills.sparkSession, f"{folder}/fills", fills.schema)
+    return seen.add_unseen(fills, batch_id)
 
 
 def track_positions(
@@ -75,7 +76,8 @@ def track_candles(feed: DataFrame, folder: str, interval: str | None = None) ->
 
     def update(batch: DataFrame, batch_id: int) -> None:
         usable = F.col("quote").isNotNull() & (F.col("price") > 0) & (F.col("size") > 0)
-        fills = clean_fills(batch).where(usable).select("coin", "quote", *FILL_ORDER, "price", "size")
+        columns = ["coin", "quote", *FILL_ORDER, "price", "size"]
+        fills = clean_fills(batch).where(usable).select(columns)
         prices = ("open_price", "high_price", "low_price", "close_price", "mean_price")
         parts = first_deliveries(fills, folder, batch_id).select(
             "coin",

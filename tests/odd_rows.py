@@ -24,8 +24,8 @@ _ODD_PAIRS = [
 _COINS = ["ADA", "XRP", "BTC", "ETH", "DOT", "Ž界", "USDT", ""]
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -2.0, 0.0625, 4096.0]
 _ODD_NUMBER_TEXT = [
-    None, "", "NaN", "Infinity", "7d", "1,250.5", "0x10", "1e999", "2\n", " 4 ", "+.5", "2.", "25E-2",
-    "0", "-1",
+    None, "", "NaN", "Infinity", "7d", "1,250.5", "0x10", "1e999", "2\n", " 4 ", "+.5", "2.",
+    "25E-2", "0", "-1",
 ]
 _EDGE_DAYS = [-3, 0, 31, 69, 121, 152, 168, 175, 182, 184]
 _HEADER = ["Coin", "Investment", "PNL", "Open Time", "Close Time"]
@@ -69,6 +69,7 @@ def _fills(random: Random, instants: list[float]) -> list[dict]:
         seconds = random.choice(instants)
         price = _mostly(random, [1.0, 2.0, 2.5, 3.0, 8.0], _ODD_NUMBERS, 0.08)
         size = _mostly(random, [1.0, 1.0, 1.0, 2.0], _ODD_NUMBERS[:-1], 0.08)
+        delay = _mostly(random, [0, 900], [-1, 901, 9 * DAY, 31 * DAY], 0.3)
         rows.append(
             fill(
                 seconds,
@@ -81,7 +82,7 @@ def _fills(random: Random, instants: list[float]) -> list[dict]:
                 fee=_mostly(random, [0.125], _ODD_NUMBERS),
                 order_id=_mostly(random, [1, 2, 3], [None]),
                 liquidity=_mostly(random, ["maker", "taker"], [None, "Maker"]),
-                landed_at=at(seconds + _mostly(random, [0, 900], [-1, 901, 9 * DAY, 31 * DAY], 0.3)),
+                landed_at=at(seconds + delay),
             )
         )
     return rows
@@ -148,7 +149,9 @@ def _pages(random: Random, fills: list[dict], instants: list[float]) -> list[dic
             symbol = _mostly(random, [row["symbol"]], _ODD_PAIRS, 0.05)
             entry = item(fill_id, seconds, symbol=symbol, side=row["side"], **numbers)
             account = _mostly(random, [row["account_id"]], [30], 0.03)
-            weeks[account, seconds // (7 * DAY)].append(_mostly(random, [entry], [None, 5, {}], 0.03))
+            weeks[account, seconds // (7 * DAY)].append(
+                _mostly(random, [entry], [None, 5, {}], 0.03)
+            )
     rows = []
     for (account, week), items in weeks.items():
         totals = {"totalNum": len(items), "totalPage": math.ceil(len(items) / 4)}

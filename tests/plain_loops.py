@@ -27,10 +27,12 @@ def average_cost(data_dir: str) -> Iterator[tuple]:
             continue
         units, cost, gain, uncovered = books[key]
         if fill["is_buy"]:
-            books[key] = units + size, (units * cost + size * price) / (units + size), gain, uncovered
+            cost = (units * cost + size * price) / (units + size)
+            books[key] = units + size, cost, gain, uncovered
         else:
             sold = min(size, units)
-            books[key] = units - sold, cost, gain + size * price - sold * cost, uncovered + size - sold
+            gain += size * price - sold * cost
+            books[key] = units - sold, cost, gain, uncovered + size - sold
     for key, (units, cost, gain, uncovered) in books.items():
         yield *key, units, cost if units > 1e-6 else None, gain, uncovered
 

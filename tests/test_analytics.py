@@ -58,7 +58,9 @@ def test_extreme_returns_in_short_and_long_trades(spark, tmp_path, max_packed):
         for place, (seconds, price) in enumerate(flows)
     ]
     data = write_inputs(tmp_path, fills=fills)
-    assert_rates(money_weighted_returns(Inputs(spark, data).numbered_fills().rows, max_packed), data)
+    assert_rates(
+        money_weighted_returns(Inputs(spark, data).numbered_fills().rows, max_packed), data
+    )
 
 
 def test_rates_through_chains_of_pairs(spark, data_dir):

@@ -14,7 +14,9 @@ from fillbook.plans.sql import statement
 from tests.builders import sheet, write_inputs
 from tests.comparison import assert_rows, run_sql, tuples
 
-HEADER = ["Coin", "Investment", "PNL", "Open Time", "Close Time", "Return", "Tried", "Rate", "Later"]
+HEADER = [
+    "Coin", "Investment", "PNL", "Open Time", "Close Time", "Return", "Tried", "Rate", "Later"
+]
 TRADES = [
     ["ADA", "$100", "25", "1/1/2024 0:00:00", "1/2/2024 12:00:00", "stale"],
     ["xrp", "0", "-5", "1/3/2024 0:00:00", ""],
@@ -62,7 +64,9 @@ GENERAL = {
 
 @pytest.fixture(scope="module")
 def formula_dir(tmp_path_factory):
-    simple = ["=B2-C2", "= 1 . 5 * F2", "=D2-E2", "=D2+E2", "=D2-1", "=A2*2", "=H2*2", "=1/0", "=Z2+1"]
+    simple = [
+        "=B2-C2", "= 1 . 5 * F2", "=D2-E2", "=D2+E2", "=D2-1", "=A2*2", "=H2*2", "=1/0", "=Z2+1"
+    ]
     rows = []
     for account, formula in enumerate([*GENERAL, *simple]):
         rows += sheet(HEADER[: 5 + account], template(formula), *TRADES, [], account=account)

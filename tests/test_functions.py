@@ -20,7 +20,9 @@ def results(spark, function, texts) -> dict:
 
 def test_number_text(spark):
     good = {"1": 1, " -2.50 ": -2.5, "+.5": 0.5, "5.": 5, "1E3": 1000, "25e-2": 0.25, "1e-999": 0}
-    bad = [None, "", ".", "x", "NaN", "Infinity", "1d", "0x10", "1,250.5", "1e999", "1\n", "\t1", "١"]
+    bad = [
+        None, "", ".", "x", "NaN", "Infinity", "1d", "0x10", "1,250.5", "1e999", "1\n", "\t1", "١"
+    ]
     assert results(spark, parse_number, [*good, *bad]) == {**good, **dict.fromkeys(bad)}
 
 
@@ -46,7 +48,9 @@ def test_sheet_times(spark):
 
 
 def test_written_times_read_back_even_in_a_local_clock_change(spark):
-    texts = ["01/01/2024 00:00:00.123000", "03/10/2024 02:30:00.000000", "12/31/1969 23:59:59.999999"]
+    texts = [
+        "01/01/2024 00:00:00.123000", "03/10/2024 02:30:00.000000", "12/31/1969 23:59:59.999999"
+    ]
     spelt = results(spark, lambda text: times.format_time(times.parse_time(text)), texts)
     assert spelt == {text: text for text in texts}
 
@@ -63,7 +67,9 @@ def test_only_one_whole_json_object_is_readable(spark):
     good = ["{}", ' {"a": 1}\n', '{"a": "1", "a": [2]}']
     bad = [None, "", "null", "5", "[{}]", "{}{}", "{},{}", "{} x", "{}]", '{"a": 1', "{'a': 1}"]
     bad += ['{"a": NaN}', '{"a": 1,}']
-    readable = results(spark, lambda x: parse_object(x, "map<string,string>").isNotNull(), good + bad)
+    readable = results(
+        spark, lambda x: parse_object(x, "map<string,string>").isNotNull(), good + bad
+    )
     assert readable == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
 
 

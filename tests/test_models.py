@@ -27,7 +27,8 @@ def trades(medium_dir) -> pd.DataFrame:
 
 def held_out(trades: pd.DataFrame, predicted, label: str) -> pd.DataFrame:
     """The later trades with the job's forecast, and the account's earlier mean as ``baseline``."""
-    training, later = trades[trades.close_time < TRAIN_UNTIL], trades[trades.open_time >= TRAIN_UNTIL]
+    training = trades[trades.close_time < TRAIN_UNTIL]
+    later = trades[trades.open_time >= TRAIN_UNTIL]
     scored = later.merge(predicted.toArrow().to_pandas(), on=TRADE, suffixes=("", "_found"))
     assert len(scored) == len(later) == predicted.count() >= 500
     np.testing.assert_allclose(scored[f"{label}_found"].astype(float), scored[label].astype(float))
@@ -44,7 +45,9 @@ def test_outcome_model_beats_the_track_record(spark, medium_dir, trades, tmp_pat
     predicted = jobs.trade_outcome_model(spark, medium_dir, str(tmp_path))
     certain = trades[trades.close_time.notna() & (trades.unpriced_fills == 0)]
     scored = held_out(certain, predicted, "won")
-    model, baseline = (area_under_roc(scored.won, scored[c]) for c in ("win_probability", "baseline"))
+    model, baseline = (
+        area_under_roc(scored.won, scored[c]) for c in ("win_probability", "baseline")
+    )
     assert scored.win_probability.between(0, 1).all()
     assert model > baseline
     reported = load_fields(spark, f"{tmp_path}/outcome_model/score")
@@ -54,7 +57,7 @@ def test_outcome_model_beats_the_track_record(spark, medium_dir, trades, tmp_pat
 def test_holding_time_model_beats_the_track_record(spark, medium_dir, trades, tmp_path):
     scored = held_out(trades, jobs.holding_time_model(spark, medium_dir, str(tmp_path)), "log_hold")
     model, baseline = (
-        (scored[column] - scored.log_hold).abs().mean() for column in ("predicted_log_hold", "baseline")
+        (scored[name] - scored.log_hold).abs().mean() for name in ("predicted_log_hold", "baseline")
     )
     assert scored.predicted_log_hold.between(0, 30).all()
     assert model < baseline

@@ -82,7 +82,9 @@ def test_a_report_is_in_order_and_reads_back_exactly(spark, small_dir, tmp_path)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         shown = jobs.publish_report(spark, small_dir, str(tmp_path))
     files = report_files(spark, tmp_path)
-    lines = [line for file in files for line in csv.DictReader(file.read_text("utf-8").splitlines())]
+    lines = [
+        line for file in files for line in csv.DictReader(file.read_text("utf-8").splitlines())
+    ]
     in_order = shown.orderBy("account_id", "row_no").select("account_id", "coin", "open_text")
     assert len(files) > 1
     assert [(int(x["account_id"]), x["Coin"], x["Open Time"]) for x in lines] == tuples(in_order)

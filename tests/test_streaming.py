@@ -144,11 +144,11 @@ def test_fills_that_land_together_never_flag_each_other(spark, play):
     def landing(created: int, landed: int, account: int = 1) -> dict:
         return fill(created, None, None, None, None, account, landed_at=at(landed))
 
-    behind = landing(10, 200)
+    behind, elsewhere = landing(10, 200), landing(1, 300, account=2)
     folder = play(
         streams.stream_late_fills,
         {"fills": [landing(50, 100), landing(40, 100), landing(90, 200), behind]},
-        {"fills": [behind, landing(60, 200), landing(20, 200), landing(70, 300), landing(1, 300, 2)]},
+        {"fills": [behind, landing(60, 200), landing(20, 200), landing(70, 300), elsewhere]},
     )
     flagged = late.late_fill_table(spark, folder).read()
     assert_rows(

@@ -102,7 +102,9 @@ def test_rates_and_quotes_stay_within_their_account(spark, tmp_path):
         fill(9, "XRP-BTC", "buy", 1, 1, account=2),
     ]
     trades = jobs.rebuild_trades(spark, write_inputs(tmp_path, fills=fills))
-    assert_rows(trades.select("account_id", "coin", "unpriced_fills"), [(1, "BTC", 0), (2, "XRP", 1)])
+    assert_rows(
+        trades.select("account_id", "coin", "unpriced_fills"), [(1, "BTC", 0), (2, "XRP", 1)]
+    )
 
 
 def test_other_stablecoins_and_threshold(spark, tmp_path):
@@ -125,4 +127,6 @@ def test_history_ends_at_the_first_quiet_week(spark, tmp_path):
     days = [(1, 6), (1, 14), (1, 27), (1, 28), (2, 20)]
     fills = [fill(day * DAY, None, None, None, None, account=account) for account, day in days]
     starts = jobs.history_start(spark, write_inputs(tmp_path, fills=fills), as_of=at(28 * DAY))
-    assert_rows(starts, [(1, at(14 * DAY), fills[1]["fill_id"], 2, 2), (2, at(28 * DAY), None, 0, 0)])
+    assert_rows(
+        starts, [(1, at(14 * DAY), fills[1]["fill_id"], 2, 2), (2, at(28 * DAY), None, 0, 0)]
+    )
