@@ -20,7 +20,8 @@ def weekly_pairs(fills: DataFrame) -> DataFrame:
         fills.where(F.col("quote").isNotNull() & (F.col("price") > 0))
         .groupBy(utc_week("created_at").alias("week_start"), "coin", "quote")
         .agg(
-            F.max_by("price", F.struct(*FILL_ORDER)).alias("price"), F.count("*").alias("fill_count")
+            F.max_by("price", F.struct(*FILL_ORDER)).alias("price"),
+            F.count("*").alias("fill_count"),
         )
     )
 

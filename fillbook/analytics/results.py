@@ -196,7 +196,8 @@ def holding_time_survival(trades: DataFrame, as_of: datetime) -> DataFrame:
     return (
         trades.groupBy("coin", age.alias("age_days"))
         .agg(
-            F.count_if(~is_open()).alias("closed_trades"), F.count_if(is_open()).alias("open_trades")
+            F.count_if(~is_open()).alias("closed_trades"),
+            F.count_if(is_open()).alias("open_trades"),
         )
         .withColumn("at_risk", at_risk.over(coin.orderBy(F.desc("age_days"))))
         .select("coin", "age_days", "at_risk", "closed_trades", "open_trades")

@@ -6,9 +6,11 @@ import argparse
 import inspect
 import json
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,8 @@ from fillbook.plans.inputs import Outputs
 from fillbook.session import build_session
 from fillbook.streaming.batches import repeat
 
+log = logging.getLogger(__name__)
+
 # How to read the job parameters that can be given as options.
 _OPTION_TYPES = {
     "as_of": datetime.fromisoformat,
@@ -89,8 +93,21 @@ def _run_stream(
 
 
 def _wait_for(query: StreamingQuery) -> None:
-    """Block until the query ends. An interrupted batch is done again at the next start."""
+    """Block until the query ends, fails, or is stopped by Ctrl-C or SIGTERM.
+
+    A batch that a stop interrupts is done again at the next start.
+    """
+    stop_requested = Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: stop_requested.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
     try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        query.stop()
+        while not query.awaitTermination(1):
+            if stop_requested.is_set():
+                log.info("Stopping")
+                query.stop()
+                break
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

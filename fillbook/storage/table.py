@@ -60,6 +60,14 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """A Parquet table that a job has published whole, with the schema that its files have."""
+        writes = cls(spark, path, StructType())._current_writes(None)
+        if [write.kind for write in writes] != [_SNAPSHOT]:
+            raise ValueError(f"{path} holds no table whose newest version was written whole")
+        return cls(spark, path, spark.read.parquet(writes[0].folder).schema)
+
     def version(self) -> int | None:
         """The newest complete version, or None if nothing has been written."""
         return max((write.version for write in self._writes()), default=None)

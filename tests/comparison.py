@@ -79,4 +79,4 @@ def plan_of(rows: DataFrame) -> str:
 
 def newest_version(spark: SparkSession, table: Path) -> DataFrame:
     """The rows of a Parquet table that a job has published."""
-    return spark.read.parquet(*Table(spark, str(table), "").folders())
+    return Table.open(spark, str(table)).read()
