@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fillbook.plans import catalog, streams
 from fillbook.plans.inputs import Outputs
 from fillbook.session import build_session
-from fillbook.streaming.batches import repeat
+from fillbook.streaming.batches import repeat, stop_after_batch
 
 log = logging.getLogger(__name__)
 
@@ -93,10 +93,7 @@ def _run_stream(
 
 
 def _wait_for(query: StreamingQuery) -> None:
-    """Block until the query ends, fails, or is stopped by Ctrl-C or SIGTERM.
-
-    A batch that a stop interrupts is done again at the next start.
-    """
+    """Block until the query ends, fails, or is stopped by Ctrl-C or SIGTERM."""
     stop_requested = Event()
     handlers = {
         number: signal.signal(number, lambda *_: stop_requested.set())
@@ -105,8 +102,8 @@ def _wait_for(query: StreamingQuery) -> None:
     try:
         while not query.awaitTermination(1):
             if stop_requested.is_set():
-                log.info("Stopping")
-                query.stop()
+                log.info("Stopping after the current batch")
+                stop_after_batch(query)
                 break
     finally:
         for number, handler in handlers.items():

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fillbook.operators import refresh as steps
 from fillbook.operators.currencies import quote_currencies
-from fillbook.operators.refresh import ACTIVITY_KEY, ACTIVITY_SCHEMA
 from fillbook.operators.trades import cut_trades, is_open, mark_to_market, price_and_anchor
 from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.sources.fills import TRADING_SCHEMA, clean_fills, fill_timeline
@@ -44,7 +43,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.trades = Table(spark, f"{folder}/trades", LEDGER_SCHEMA, LEDGER_KEY)
         self.fills = FillTable(spark, f"{folder}/fills", TRADING_SCHEMA)
-        self.activity = Table(spark, f"{folder}/activity", ACTIVITY_SCHEMA, ACTIVITY_KEY)
+        self.activity = Table(spark, f"{folder}/activity", steps.ACTIVITY_SCHEMA)
         self.rules = rules
 
     def refresh(
@@ -54,8 +53,9 @@ class Ledger:
         version = self.trades.next_version() if version is None else version
         with scratch_scope():
             landed = self.fills.add_unseen(clean_fills(feed), version)
-            activity = steps.fill_activity(landed, self.rules)
-            self.activity.merge(activity, steps.combine_activity, version)
+            self.activity.append(steps.pair_activity(landed, self.rules), version)
+            if self.activity.is_fragmented():
+                self.activity.compact(steps.combine_activity)
             if version == 0:
                 trades = mark_to_market(build_trades(landed, balances, self.rules), marks)
                 self.trades.replace(trades, version)

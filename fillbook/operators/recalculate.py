@@ -41,7 +41,7 @@ def recalculate(sheet_rows: DataFrame) -> DataFrame:
     A cell has a ``number_value``, a ``text_value`` or an ``error``, or none if it is blank. True
     and false have both values. The errors are '#DIV/0!', '#VALUE!' for text in arithmetic, '#NUM!',
     '#NAME?' for an unknown function, '#REF!' for a circle, '#ERROR!' for bad syntax, and '#N/A' for
-    a reference to particular other trades, whose rows change with every update.
+    a formula that points at particular other trades, whose rows change with every update.
     """
     sheets = materialize(_flattened_sheets(sheet_rows), "formulas")
     passes, runs_down = sheets.agg(

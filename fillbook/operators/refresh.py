@@ -30,7 +30,6 @@ from fillbook.operators.trades import cut_trades, highest, mark_to_market, open_
 from fillbook.rules import Rules
 from fillbook.sources.fills import fill_timeline
 
-ACTIVITY_KEY = (*POSITION, "quote", "month")
 ACTIVITY_SCHEMA = (
     "account_id BIGINT, coin STRING, quote STRING, month DATE, first_at TIMESTAMP,"
     " last_buy_at TIMESTAMP, last_sell_at TIMESTAMP, last_rate_at TIMESTAMP"
@@ -42,10 +41,13 @@ _QUOTE = ["account_id", "quote"]
 _ROUNDING = 1e-14
 
 
-def fill_activity(fills: DataFrame, rules: Rules) -> DataFrame:
-    """Each fill as a row of the activity summary, to be folded by :func:`combine_activity`."""
+def pair_activity(fills: DataFrame, rules: Rules) -> DataFrame:
+    """Per account, pair and month: its first fill, and its last purchase, sale and rate.
+
+    The summaries of several batches of fills can be used side by side, without being combined.
+    """
     created, is_buy = F.col("created_at"), F.col("is_buy")
-    return fills.where(F.col("quote").isNotNull()).select(
+    per_fill = fills.where(F.col("quote").isNotNull()).select(
         *POSITION,
         "quote",
         utc_month(created).alias("month"),
@@ -54,12 +56,14 @@ def fill_activity(fills: DataFrame, rules: Rules) -> DataFrame:
         F.when(~is_buy, created).alias("last_sell_at"),
         F.when(rules.gives_rate(), created).alias("last_rate_at"),
     )
+    return combine_activity(per_fill)
 
 
 def combine_activity(activity: DataFrame) -> DataFrame:
-    """One row per account, pair and month: its first fill, and its last purchase, sale and rate."""
+    """Fold summaries into one row per account, pair and month."""
+    first = F.min("first_at").alias("first_at")
     latest = (F.max(name).alias(name) for name in ("last_buy_at", "last_sell_at", "last_rate_at"))
-    return activity.groupBy(*ACTIVITY_KEY).agg(F.min("first_at").alias("first_at"), *latest)
+    return activity.groupBy(*POSITION, "quote", "month").agg(first, *latest)
 
 
 def disturbed_coins(

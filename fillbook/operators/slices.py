@@ -70,8 +70,8 @@ class Slices:
             .drop("_slices"),
             "cuts",
         )
-        most_cuts = cuts.coalesce(1).agg(F.max(F.size("_cuts"))).first()[0]
-        return cls(tuple(group), tuple(order), F.broadcast(cuts), most_cuts) if most_cuts else None
+        most = cuts.select(F.size("_cuts").alias("cuts")).orderBy(F.desc("cuts")).first()
+        return cls(tuple(group), tuple(order), F.broadcast(cuts), most["cuts"]) if most else None
 
     def uncut(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that stay in one piece."""

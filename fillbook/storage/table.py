@@ -1,8 +1,8 @@
 """Tables of plain files that change one whole version at a time.
 
-Every write goes to a folder of its own, ``version=<n>/write=<kind>-<id>``, and counts from the
-moment Spark puts its ``_SUCCESS`` marker there. Nothing is overwritten, moved or deleted, so a
-reader never sees half a write and a job that stops midway leaves the table as it was.
+Every write goes to a folder of its own, ``version=<n>/write=<attempt>-<kind>-<id>``, and counts
+from the moment Spark puts its ``_SUCCESS`` marker there. Nothing is overwritten, moved or deleted,
+so a reader never sees half a write and a job that stops midway leaves the table as it was.
 
 A stream uses its batch number as the version and reads the state ``before`` it. A replayed batch
 then starts from the same state and takes the place of its first attempt.
@@ -13,7 +13,6 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -27,16 +26,17 @@ from fillbook.functions.columns import quoted
 from fillbook.operators.relational import first_per
 from fillbook.storage.folders import find
 
-# Upserts are folded into a snapshot once a reader would have to combine this many.
+# Changes are folded into a snapshot once a reader would have to combine this many.
 COMPACT_AFTER = 16
 
 _CHANGE, _SNAPSHOT = "change", "snapshot"
 _DELETED = "_deleted"
-_MARKER = re.compile(rf"(.*/version=(\d+)/write=({_CHANGE}|{_SNAPSHOT})-[^/]*)/_SUCCESS")
+_MARKER = re.compile(rf"(.*/version=(\d+)/write=(\d+)-({_CHANGE}|{_SNAPSHOT})-\w+)/_SUCCESS")
 
 
 class _Write(NamedTuple):
     version: int
+    attempt: int
     kind: str
     folder: str
 
@@ -104,15 +104,14 @@ class Table:
         self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
     ) -> None:
         """Drop the keys in ``deleted``, then insert or replace ``rows``. Writes only the change."""
-        earlier = self._current_writes(version)
-        if not earlier:
+        if not self._current_writes(version):
             self.replace(rows, version)
             return
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
         self._write(rows, _CHANGE, version)
-        if len(earlier) >= COMPACT_AFTER:
+        if self.is_fragmented():
             self.compact()
 
     def merge(
@@ -123,20 +122,24 @@ class Table:
         stored = self.read(before=version).join(touched, list(self.key), "left_semi")
         self.upsert(combine(rows.unionByName(stored)), version=version)
 
-    def compact(self) -> None:
-        """Rewrite the newest version as one snapshot. Its content and number stay the same."""
+    def is_fragmented(self) -> bool:
+        """Whether enough changes have piled up for :meth:`compact` to pay off."""
+        return len(self.folders()) > COMPACT_AFTER
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the newest version as one snapshot, optionally with its rows combined."""
         if (version := self.version()) is not None:
-            self.replace(self.read(before=version + 1), version)
+            self.replace(combine(self.read()), version)
 
     def superseded(self) -> list[str]:
         """Folders that neither the newest version nor a replay of it reads, for a retention job."""
         needed = {*self._current_writes(None), *self._current_writes(self.version())}
         return [write.folder for write in self._writes() if write not in needed]
 
-    def _writes(self) -> list[_Write]:
-        markers = find(self.spark, f"{self.path}/version=*/write=*/_SUCCESS")
+    def _writes(self, version: str = "*") -> list[_Write]:
+        markers = find(self.spark, f"{self.path}/version={version}/write=*/_SUCCESS")
         matches = filter(None, map(_MARKER.fullmatch, markers))
-        return sorted(_Write(int(match[2]), match[3], match[1]) for match in matches)
+        return sorted(_Write(int(m[2]), int(m[3]), kind=m[4], folder=m[1]) for m in matches)
 
     def _current_writes(self, before: int | None) -> list[_Write]:
         """The last snapshot and the changes after it, taking the last write of each version."""
@@ -159,7 +162,8 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
         version = self.next_version() if version is None else version
-        folder = f"{self.path}/version={version}/write={kind}-{time.time_ns()}-{uuid4().hex[:8]}"
+        attempt = 1 + max((w.attempt for w in self._writes(str(version))), default=0)
+        folder = f"{self.path}/version={version}/write={attempt}-{kind}-{uuid4().hex[:12]}"
         columns = [*as_struct(self.schema).fieldNames(), *{_DELETED}.intersection(rows.columns)]
         (
             rows.select(*map(quoted, columns))
@@ -168,7 +172,7 @@ class Table:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .save(folder, partitionBy=list(self.partition_by) or None)
         )
-        return self._scan([_Write(version, kind, folder)])
+        return self._scan([_Write(version, attempt, kind, folder)])
 
 
 def as_struct(schema: StructType | str) -> StructType:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,18 @@ def run_batches(
     )
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Let the batch that is under way finish, then stop the query."""
+
+    def last_batch() -> int | None:
+        return getattr(query.lastProgress, "batchId", None)
+
+    finished = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == finished:
+        time.sleep(0.02)
+    query.stop()
+
+
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream with one row per trigger, which makes a batch run whether or not data has landed."""
     source = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)

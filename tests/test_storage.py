@@ -61,6 +61,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
 def test_a_version_written_again_replaces_its_first_attempt(table, rows):
     table.append(rows("a", 1), version=0)
     table.append(rows("first try", 2), version=1)
+    table.compact()
     table.append(rows("second try", 3), version=1)
     assert_rows(table.read(), [(1, "a"), (3, "second try")])
 

@@ -13,10 +13,11 @@ from fillbook.plans import streams
 from fillbook.plans.inputs import Inputs
 from fillbook.streaming import late, notices, pages, revalue, totals
 from fillbook.streaming import wallets as wallet_stream
+from fillbook.streaming.batches import run_batches, stop_after_batch, ticks
 from fillbook.streaming.watch import watch_ledger
 from tests import plain_loops
 from tests.builders import DAY, at, fetch, fill, item, land, poll, wallets, write_inputs
-from tests.comparison import assert_rows, tuples
+from tests.comparison import assert_rows, plan_of, tuples
 from tests.odd_rows import odd_inputs
 
 
@@ -47,6 +48,16 @@ def play(spark, tmp_path):
     return run
 
 
+def test_batches_keep_the_adaptive_execution_that_splits_hot_keys(spark, tmp_path):
+    plans = []
+
+    def process(batch, _):
+        plans.append(plan_of(batch.groupBy("tick").count()))
+
+    run_batches(ticks(spark), process, str(tmp_path), interval=None).awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_the_ledger_follows_late_fills_and_prices(spark, tmp_path, play):
     write_inputs(tmp_path, wallets=wallets(ADA=5))
     bought, sold = fill(0, "ADA-USDT", "buy", 2, 10), fill(60, "ADA-USDT", "sell", 3, 10)
@@ -79,7 +90,8 @@ def test_the_ledger_is_refreshed_every_interval_even_if_nothing_lands(spark, tmp
     deadline = time.monotonic() + 180
     while len(query.recentProgress) < 2 and time.monotonic() < deadline:
         query.awaitTermination(0.2)
-    query.stop()
+    stop_after_batch(query)
+    assert not query.isActive
     assert_rows(ledger.read(before=1).select("pnl"), [(30.0,)])
     assert_rows(ledger.read().select("pnl"), [(40.0,)])
 
