@@ -57,8 +57,9 @@ def recalculate(sheet_rows: DataFrame) -> DataFrame:
 
     values, unknown = _work_through(), F.lit(None).cast(f"map<int, {VALUE_TYPE}>")
     valued = rows.withColumns({"totals": unknown, "below": unknown}).withColumn("values", values)
-    for _ in range(passes or 0):
-        terms = _range_terms(valued)
+    # A sheet only takes part in as many of the last passes as it needs.
+    for passes_left in range(passes or 0, 0, -1):
+        terms = _range_terms(valued.where(F.col("passes") >= passes_left))
         joined = lookup(rows, materialize(_sheet_totals(terms), "totals"), ["account_id"])
         if runs_down:
             joined = joined.join(_sums_below(terms), ["account_id", "row_no"], "left")
@@ -99,7 +100,7 @@ def _range_terms(valued: DataFrame) -> DataFrame:
     """What each trade contributes to each step that spans rows."""
     step = F.col("step")
     return (
-        valued.where((F.col("row_no") > TEMPLATE_ROW) & (F.col("passes") > 0))
+        valued.where(F.col("row_no") > TEMPLATE_ROW)
         .select("account_id", "row_no", "values", F.posexplode("steps").alias("step_no", "step"))
         .where(step["operation"].startswith("rows "))
         .withColumn("term", F.get("values", step["inputs"][0]))

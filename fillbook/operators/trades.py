@@ -62,17 +62,17 @@ def with_trade_progress(fills: Timeline) -> Timeline:
     """Add the state of its trade after each fill.
 
     ``trade_cash`` and ``trade_quantity`` are running sums that are null where the fill's own value
-    is; ``cash_so_far`` is never null. ``held_seconds`` is how long that state lasted.
+    is. ``held_seconds`` is how long that state lasted.
     """
     until_next = seconds_between("created_at", "next_fill_at")
     return fills.scan(
         "coin",
         "trade_no",
-        cash_so_far=running_sum("cash_usd"),
+        trade_cash=running_sum("cash_usd"),
         trade_quantity=running_sum("quantity"),
         next_fill_at=following("created_at"),
     ).with_columns(
-        trade_cash=where_known("cash_usd", "cash_so_far"),
+        trade_cash=where_known("cash_usd", "trade_cash"),
         trade_quantity=where_known("quantity", "trade_quantity"),
         held_seconds=F.greatest(until_next, F.lit(MIN_HELD_SECONDS)),
     )
