@@ -38,7 +38,7 @@ def flag_late_fills(feed: DataFrame, folder: str, interval: str | None = None) -
         accounts = batch.select("account_id").distinct()
         remembered = reach.read(before=batch_id).join(accounts, "account_id", "left_semi")
         fills = batch.select("fill_id", "account_id", "symbol", "created_at", "landed_at")
-        rows = fills.distinct().unionByName(remembered.drop("place"), allowMissingColumns=True)
+        rows = fills.unionByName(remembered.drop("place"), allowMissingColumns=True)
         late_fill_table(spark, folder).add_unseen(_late_fills(rows, batch), batch_id)
         deliveries = rows.groupBy("account_id", "landed_at").agg(
             F.max("created_at").alias("created_at")
@@ -53,7 +53,7 @@ def _late_fills(rows: DataFrame, measure_on: DataFrame) -> DataFrame:
     """Fills that land together are sorted by time, so only an earlier delivery can be ahead."""
     order = ["landed_at", "created_at", "fill_id"]
     return (
-        Timeline.of(rows, ["account_id"], order, measure_on=measure_on)
+        Timeline.of(rows, ["account_id"], order, measure_on=measure_on, copy_id="fill_id")
         .scan(seen_until=running_max("created_at"))
         .rows.where(F.col("fill_id").isNotNull() & (F.col("created_at") < F.col("seen_until")))
         .withColumn("behind_seconds", seconds_between("created_at", "seen_until"))

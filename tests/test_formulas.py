@@ -1,4 +1,4 @@
-"""The owners' formulas, against values worked out by hand and against a plain loop."""
+"""Made-up formulas, some of them broken, against values worked out by hand or by a plain loop."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""What is written to the owners' sheets and to the report, cell by cell."""
+"""What is written to the owners' sheets and to the report, cell by cell. The sheets are made up."""
 
 from __future__ import annotations
 

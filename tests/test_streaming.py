@@ -1,4 +1,7 @@
-"""Each stream gives the same tables across batches, restarts, copies and a replayed batch."""
+"""Each stream gives the same tables across batches, restarts, copies and a replayed batch.
+
+All deliveries, the broken ones included, are made up.
+"""
 
 from __future__ import annotations
 
