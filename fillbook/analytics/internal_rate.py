@@ -14,11 +14,13 @@ cluster, and each of its steps is a join and a sum.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillbook.functions.columns import let
 from fillbook.functions.numbers import total
 from fillbook.functions.times import SECONDS_PER_DAY
 from fillbook.operators.relational import lookup
@@ -31,6 +33,8 @@ MAX_PACKED_FLOWS = 2_000
 _PRECISION = 1e-13
 # Bisection alone narrows any bracket to the precision in fewer steps than this.
 _MAX_STEPS = 200
+# A solved row skips the steps that are left in runs of this many.
+_RUN_LENGTH = 10
 _MICROS_PER_DAY = SECONDS_PER_DAY * 1e6
 _SUMS = ("received", "received_days", "paid", "paid_days")
 
@@ -79,20 +83,28 @@ def _solvable_trades(flows: DataFrame) -> DataFrame:
 def _solve_packed(trades: DataFrame, flows: DataFrame) -> DataFrame:
     """Solve trades that are known to be short, each within one row."""
 
-    def advance(search: Column, _: Column) -> Column:
+    def step(search: Column) -> Column:
         def add(sums: Column, flow: Column) -> Column:
             terms = _discounted(flow, search["rate"])
             return F.struct(*((sums[name] + terms[name]).alias(name) for name in _SUMS))
 
         zero = F.struct(*(F.lit(0.0).alias(name) for name in _SUMS))
-        stepped = F.aggregate("flows", zero, add, lambda sums: _step(search, sums))
-        return F.when(_is_solved(search), search).otherwise(stepped)
+        return F.aggregate("flows", zero, add, lambda sums: _step(search, sums))
+
+    def until_solved(search: Column, times: int, advance: Callable[[Column], Column]) -> Column:
+        def once(state: Column, _: Column) -> Column:
+            return F.when(_is_solved(state), state).otherwise(advance(state))
+
+        return F.aggregate(F.array_repeat(F.lit(0), times), search, once)
+
+    def run(search: Column) -> Column:
+        return until_solved(search, _RUN_LENGTH, step)
 
     return (
         lookup(flows, trades, TRADE, "inner")
         .groupBy(*trades.columns)
         .agg(F.sort_array(F.collect_list("flow")).alias("flows"))
-        .withColumn("search", F.aggregate(F.array_repeat(F.lit(0), _MAX_STEPS), "search", advance))
+        .withColumn("search", until_solved(F.col("search"), _MAX_STEPS // _RUN_LENGTH, run))
         .drop("flows")
     )
 
@@ -150,9 +162,12 @@ def _step(search: Column, sums: Column) -> Column:
     apart = (_origin("received", rate) - _origin("paid", rate)) / _MICROS_PER_DAY
     imbalance = F.log(sums["received"] / sums["paid"]) - rate * apart
     slope = apart + sums["received_days"] / sums["received"] - sums["paid_days"] / sums["paid"]
-    low = F.when(imbalance > 0, rate).otherwise(search["low"])
-    high = F.when(imbalance < 0, rate).otherwise(search["high"])
-    move = imbalance / slope
-    trusted = (rate + move).between(low, high) & (2 * F.abs(move) <= search["moved"])
-    estimate = F.when(trusted, rate + move).otherwise((low + high) / 2)
-    return _search(estimate, low, high, F.abs(estimate - rate))
+
+    def take(move: Column) -> Column:
+        low = F.when(move > 0, rate).otherwise(search["low"])
+        high = F.when(move < 0, rate).otherwise(search["high"])
+        trusted = (rate + move).between(low, high) & (2 * F.abs(move) <= search["moved"])
+        estimate = F.when(trusted, rate + move).otherwise((low + high) / 2)
+        return _search(estimate, low, high, F.abs(estimate - rate))
+
+    return let(imbalance / slope, take)

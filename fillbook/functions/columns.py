@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,8 @@ def quoted(name: str) -> Column:
     """The column of exactly this name, even if it has dots or backticks, as a heading may."""
     escaped = name.replace("`", "``")
     return F.col(f"`{escaped}`")
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` evaluated once however often ``use`` looks at it."""
+    return F.get(F.transform(F.array(value), use), 0)

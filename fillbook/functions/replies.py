@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fillbook.functions.columns import let
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -20,8 +22,7 @@ def parse_object(text: Column, data_type: str) -> Column:
     def only_element(parsed: Column) -> Column:
         return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
 
-    # Handing the result to a lambda lets it be looked at three times but parsed once.
-    return F.get(F.transform(F.array(elements), only_element), 0)
+    return let(elements, only_element)
 
 
 def parsed_once(parsed: Column) -> Column:

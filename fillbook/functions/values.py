@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fillbook.functions.columns import let
 from fillbook.functions.numbers import finite
 
 VALUE_TYPE = "struct<number: double, text: string, error: string>"
@@ -37,7 +38,7 @@ def operate(operation: Column, a: Column, b: Column, c: Column) -> Column:
         .when(operation.isin(*range_parts), value(_choose(operation, range_parts)))
         .when(_is_text(a) | _is_text(b), value(error="#VALUE!"))
         .when(operation.isin("Div", "MOD") & (b["number"] == 0), value(error="#DIV/0!"))
-        .otherwise(F.transform(F.array(_choose(operation, _arithmetic(a, b))), _in_range)[0])
+        .otherwise(let(_choose(operation, _arithmetic(a, b)), _in_range))
     )
 
 

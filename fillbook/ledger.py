@@ -9,7 +9,7 @@ from fillbook.operators import refresh as steps
 from fillbook.operators.currencies import quote_currencies
 from fillbook.operators.trades import cut_trades, is_open, mark_to_market, price_and_anchor
 from fillbook.rules import DEFAULT_RULES, Rules
-from fillbook.sources.fills import TRADING_SCHEMA, clean_fills, fill_timeline
+from fillbook.sources.fills import TRADING_SCHEMA, describe_fills, fill_timeline
 from fillbook.storage.fill_table import FillTable
 from fillbook.storage.scratch import materialize, scratch_scope
 from fillbook.storage.table import Table
@@ -52,7 +52,7 @@ class Ledger:
         """Take in the executions of ``feed`` that are new, and the current balances and marks."""
         version = self.trades.next_version() if version is None else version
         with scratch_scope():
-            landed = self.fills.add_unseen(clean_fills(feed), version)
+            landed = self.fills.add_unseen(describe_fills(feed), version)
             self.activity.append(steps.pair_activity(landed, self.rules), version)
             if self.activity.is_fragmented():
                 self.activity.compact(steps.combine_activity)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fillbook.functions import formulas
 from fillbook.functions.cells import HEADINGS
+from fillbook.functions.columns import let
 from fillbook.functions.numbers import parse_money, total
 from fillbook.functions.times import SECONDS_PER_DAY
 from fillbook.functions.values import VALUE_TYPE, operate, value
@@ -150,7 +151,7 @@ def _work_through() -> Column:
     def extend(values: Column, step: Column) -> Column:
         known = (F.try_element_at(name, F.size(values)) for name in ("totals", "below"))
         inputs = F.array(*(F.get(values, F.get(step["inputs"], i)) for i in range(3)))
-        result = F.transform(F.array(inputs), lambda given: apply(step, given))[0]
+        result = let(inputs, lambda given: apply(step, given))
         return F.array_append(values, F.coalesce(*known, result, value()))
 
     return F.aggregate("steps", F.array().cast(f"array<{VALUE_TYPE}>"), extend)

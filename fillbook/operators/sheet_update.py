@@ -19,6 +19,16 @@ from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.sources import sheets
 
 
+def sheets_to_update(written: DataFrame, given: DataFrame) -> DataFrame:
+    """The valid sheets that the last update has ``written``, and all others as ``given``.
+
+    That lets in the sheets of new owners, and those whose broken header has been put right.
+    """
+    updated = sheets.sheet_layouts(written).select("account_id")
+    carried_on = lookup(written, updated, ["account_id"], "left_semi")
+    return carried_on.unionByName(lookup(given, updated, ["account_id"], "left_anti"))
+
+
 def resume_points(sheet_rows: DataFrame) -> DataFrame:
     """Where the next update of each valid sheet has to start reading fills.
 

@@ -59,7 +59,9 @@ def update_sheets(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     table = Table(spark, outputs.path("sheets"), SCHEMAS["sheet_rows"])
-    sheet_rows = inputs.table("sheet_rows") if table.version() is None else table.read()
+    sheet_rows = inputs.table("sheet_rows")
+    if table.version() is not None:
+        sheet_rows = materialize(sheet_update.sheets_to_update(table.read(), sheet_rows), "sheets")
 
     starts = _start_points(inputs, sheet_rows, as_of)
     fresh = sheet_update.fresh_trades(

@@ -17,7 +17,7 @@ _DAY, _MONTH = "fill_date", "fill_month"
 class FillTable:
     """A versioned table of rows that have a ``fill_id`` and a ``created_at``.
 
-    It has one folder per month, and inside it each file holds whole days or part of one day.
+    It has one folder per month. Each file is sorted by day, so Parquet's indexes skip other days.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
@@ -26,6 +26,11 @@ class FillTable:
         stored = StructType(list(fields)).add(_DAY, "date").add(_MONTH, "date")
         self.table = Table(spark, path, stored, partition_by=(_MONTH,))
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> FillTable:
+        """The fills that a loading job has published, with the schema that their files have."""
+        return cls(spark, path, Table.open(spark, path).read().drop(_DAY, _MONTH).schema)
+
     def read(self, before: int | None = None) -> DataFrame:
         """All fills of the newest version, or of the newest one below ``before``."""
         return self.table.read(before).select(self._columns)
@@ -46,11 +51,12 @@ class FillTable:
         return self.table.replace(self._laid_out(fills)).select(self._columns)
 
     def add_unseen(self, fills: DataFrame, version: int | None = None) -> DataFrame:
-        """Store those of the distinct ``fills`` that aren't stored yet, and return them.
+        """Store those of ``fills`` that aren't stored yet, each once, and return them.
 
         Copies of a fill share its time, so only the days that the batch spans are searched. That
         recognises a copy however late it comes, which a watermark could not.
         """
+        unseen = fills.select(self._columns).distinct()
         if self.table.version() is not None:
             day = utc_date("created_at")
             span = fills.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
@@ -58,14 +64,12 @@ class FillTable:
             stored = _to_day(_from_day(self.table.read(before=version), first), last)
             # Narrowing the stored side first lets a small batch be broadcast against it.
             seen = stored.join(fills.select("fill_id").distinct(), "fill_id", "left_semi")
-            fills = fills.join(seen, "fill_id", "left_anti")
-        return self.table.append(self._laid_out(fills), version).select(self._columns)
+            unseen = unseen.join(seen, "fill_id", "left_anti")
+        return self.table.append(self._laid_out(unseen), version).select(self._columns)
 
     def _laid_out(self, fills: DataFrame) -> DataFrame:
-        """Gather each day's fills; rebalancing splits a busy day and combines quiet ones."""
         return (
             fills.select(*self._columns, utc_date("created_at").alias(_DAY))
-            .hint("rebalance", _DAY)
             .withColumn(_MONTH, F.trunc(_DAY, "month"))
             .sortWithinPartitions(_MONTH, _DAY)
         )

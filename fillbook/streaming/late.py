@@ -10,6 +10,7 @@ from fillbook.functions.times import seconds_between
 from fillbook.operators.relational import top_per
 from fillbook.operators.timeline import Timeline, running_max
 from fillbook.storage.fill_table import FillTable
+from fillbook.storage.scratch import materialize
 from fillbook.storage.table import Table
 from fillbook.streaming.batches import run_batches
 
@@ -39,7 +40,8 @@ def flag_late_fills(feed: DataFrame, folder: str, interval: str | None = None) -
         remembered = reach.read(before=batch_id).join(accounts, "account_id", "left_semi")
         fills = batch.select("fill_id", "account_id", "symbol", "created_at", "landed_at")
         rows = fills.unionByName(remembered.drop("place"), allowMissingColumns=True)
-        late_fill_table(spark, folder).add_unseen(_late_fills(rows, batch), batch_id)
+        late = materialize(_late_fills(rows, batch), "late")
+        late_fill_table(spark, folder).add_unseen(late, batch_id)
         deliveries = rows.groupBy("account_id", "landed_at").agg(
             F.max("created_at").alias("created_at")
         )

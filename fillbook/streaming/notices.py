@@ -17,7 +17,7 @@ from fillbook.operators.pricing import with_cash, with_rates
 from fillbook.operators.timeline import Timeline, earlier_sum, running_sum
 from fillbook.operators.trades import leaves_dust
 from fillbook.rules import DEFAULT_RULES, Rules
-from fillbook.sources.fills import TRADING_COLUMNS, clean_fills
+from fillbook.sources.fills import TRADING_COLUMNS, describe_fills
 from fillbook.storage.scratch import materialize
 from fillbook.storage.table import Table
 from fillbook.streaming.batches import run_batches
@@ -48,7 +48,7 @@ def announce_trades(
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sized = clean_fills(batch).where(F.col("quantity").isNotNull())
+        sized = describe_fills(batch).where(F.col("quantity").isNotNull())
         fills = first_deliveries(sized.select(*TRADING_COLUMNS, "landed_at"), folder, batch_id)
         state = Table(spark, f"{folder}/carried", _CARRIED_SCHEMA, POSITION)
         accounts = fills.select("account_id").distinct()

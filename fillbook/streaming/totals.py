@@ -15,7 +15,7 @@ from fillbook.functions.numbers import total
 from fillbook.functions.times import utc_hour
 from fillbook.operators.positions import POSITION
 from fillbook.rules import DEFAULT_RULES, Rules
-from fillbook.sources.fills import FILL_ORDER, clean_fills
+from fillbook.sources.fills import FILL_ORDER, describe_fills
 from fillbook.storage.fill_table import FillTable
 from fillbook.storage.table import Table
 from fillbook.streaming.batches import run_batches
@@ -45,7 +45,7 @@ def candle_table(spark: SparkSession, folder: str) -> Table:
 
 
 def first_deliveries(fills: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Those of a batch's clean fills that no earlier batch had, recorded in ``folder``."""
+    """Each of a batch's fills that no earlier batch had, once. They are recorded in ``folder``."""
     seen = FillTable(fills.sparkSession, f"{folder}/fills", fills.schema)
     return seen.add_unseen(fills, batch_id)
 
@@ -57,7 +57,7 @@ def track_positions(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         cash = F.when(rules.is_stable(), -F.col("quantity") * F.col("price"))
-        fills = clean_fills(batch).select(*POSITION, *FILL_ORDER, "quantity", cash.alias("cash"))
+        fills = describe_fills(batch).select(*POSITION, *FILL_ORDER, "quantity", cash.alias("cash"))
         parts = first_deliveries(fills, folder, batch_id).select(
             *POSITION,
             F.lit(1).alias("fill_count"),
@@ -77,7 +77,7 @@ def track_candles(feed: DataFrame, folder: str, interval: str | None = None) ->
     def update(batch: DataFrame, batch_id: int) -> None:
         usable = F.col("quote").isNotNull() & (F.col("price") > 0) & (F.col("size") > 0)
         columns = ["coin", "quote", *FILL_ORDER, "price", "size"]
-        fills = clean_fills(batch).where(usable).select(columns)
+        fills = describe_fills(batch).where(usable).select(columns)
         prices = ("open_price", "high_price", "low_price", "close_price", "mean_price")
         parts = first_deliveries(fills, folder, batch_id).select(
             "coin",

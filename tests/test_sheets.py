@@ -46,6 +46,7 @@ def test_updates_build_on_each_other(spark, tmp_path, caplog):
     assert stored_sheet(spark, out, 1) == [HEADER, TEMPLATE, still_open, OLD_CLOSED]
     assert "7 rows, up to 7 columns, 36 cells" in caplog.text
 
+    sheets += sheet(HEADER, [], OLD_OPEN, OLD_CLOSED, account=3)
     update("second", [BOUGHT, SOLD], held=0)
     # The fills of the closed trade are no longer given: its row can only come from the sheet.
     update("third", [fill(120, "ADA-USDT", "buy", 4, 1)], held=1)
@@ -53,6 +54,7 @@ def test_updates_build_on_each_other(spark, tmp_path, caplog):
     opened = ["1.0", "ADA", None, "4.0", "", minute(2), "=A3/D3"]
     assert stored_sheet(spark, out, 1) == [HEADER, TEMPLATE, opened, closed, OLD_CLOSED]
     assert stored_sheet(spark, out, 2) == broken
+    assert stored_sheet(spark, out, 3) == [HEADER, [], OLD_CLOSED]
     assert_rows(newest_version(spark, out / "invalid_sheets"), [(2, ["PNL", "Close Time"])])
 
 

@@ -9,8 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from fillbook.plans.inputs import Inputs
-from fillbook.sources.fills import TRADING_SCHEMA
+from fillbook.plans.ingest.jobs import load_fills
 from fillbook.storage import table as tables
 from fillbook.storage.fill_table import FillTable
 from fillbook.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
@@ -77,9 +76,8 @@ def test_upserts_are_compacted(table, rows, monkeypatch):
 
 def test_a_time_range_of_fills_skips_other_months(spark, tmp_path):
     fills = [fill(day * DAY, "ADA-USDT", "buy", 1, 1) for day in (0, 40, 41, 42, 100)]
-    stored = FillTable(spark, str(tmp_path / "stored"), TRADING_SCHEMA)
-    stored.replace(Inputs(spark, write_inputs(tmp_path, fills=fills)).fills)
-    chosen = stored.between(at(40 * DAY), at(42 * DAY))
+    load_fills(spark, write_inputs(tmp_path, fills=fills), str(tmp_path))
+    chosen = FillTable.open(spark, str(tmp_path / "fills")).between(at(40 * DAY), at(42 * DAY))
     assert_rows(chosen.select("created_at"), [(at(40 * DAY),), (at(41 * DAY),)])
     assert ">= 2024-02-01" in plan_of(chosen).split("PartitionFilters")[1].splitlines()[0]
 
