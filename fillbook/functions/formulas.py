@@ -63,6 +63,8 @@ def _as_python(token: re.Match) -> str:
 
 
 class _Template:
+    """A template row and the steps made for it so far. Steps are referred to by their index."""
+
     def __init__(self, cells: list[str | None], trade_columns: list[int]) -> None:
         self.cells = dict(enumerate(cells, 1))
         self.trade_columns = trade_columns
@@ -114,6 +116,7 @@ class _Template:
         return self.known[key]
 
     def visit(self, node: ast.expr, copied: bool) -> int:
+        """The step for an expression. Operators keep their ``ast`` names, such as 'Div'."""
         match node:
             case ast.Constant(bool(truth)):
                 return self.add("value", number=float(truth), text=str(truth).upper())
@@ -141,6 +144,7 @@ class _Template:
         raise FormulaError("#ERROR!")
 
     def call(self, name: str, arguments: list[ast.expr], copied: bool) -> int:
+        """The step for a function call."""
         match name, arguments:
             case _ if name in _ARITY and _ARITY[name][0] <= len(arguments) <= _ARITY[name][1]:
                 return self.add(name, *(self.visit(argument, copied) for argument in arguments))
@@ -162,7 +166,7 @@ class _Template:
                 for step, amount in zip(steps, amounts, strict=True):
                     meets = self.add(_COMPARISONS[sign], step, limit)
                     if sign in ("<", "<=", ">", ">="):
-                        meets = self.add("AND", meets, self.add("ISNUMBER", step))
+                        meets = self.add("IF", self.add("ISNUMBER", step), meets)
                     counts = self.add("numeric", amount) if name == "SUMIF" else self.constant(1)
                     parts.append((self.add("IF", meets, counts), rows))
                 return self.combine("SUM", parts)

@@ -1,9 +1,10 @@
 """The values of spreadsheet cells and the operations on them, as column expressions.
 
 A value has a ``number``, a ``text`` or an ``error``, or none of them if it is blank. True and false
-have both a number and a text. Spreadsheet habits apply: text compares without regard to case and
-sorts after all numbers, and errors spread until IFERROR stops them. The exception is that
-arithmetic on a blank stays blank, so that an open trade has no duration instead of a negative one.
+have both a number and a text. Spreadsheet habits apply: text compares without regard to case, and
+errors spread until IFERROR stops them. Two habits would mislead in a ledger and are dropped.
+Arithmetic on a blank stays blank, so that an open trade has no duration instead of a negative one.
+And text is not greater than every number, so that an unreadable loss doesn't pass as a profit.
 """
 
 from __future__ import annotations
@@ -29,14 +30,16 @@ def operate(operation: Column, a: Column, b: Column, c: Column) -> Column:
     """Apply the operation that a column names to up to three values; those not given are null."""
     checks, conditions = _checks(a, b, c), _conditions(a, b)
     texts, range_parts = _texts(a, b), _range_parts(a, b)
-    inherited = F.coalesce(a["error"], b["error"])
+    inherited, has_text = F.coalesce(a["error"], b["error"]), _is_text(a) | _is_text(b)
+    is_mixed = has_text & F.coalesce(a["number"], b["number"]).isNotNull()
     return (
         F.when(operation.isin(*checks), _choose(operation, checks))
         .when(inherited.isNotNull(), value(error=inherited))
+        .when(operation.isin("Lt", "LtE", "Gt", "GtE") & is_mixed, value(error="#VALUE!"))
         .when(operation.isin(*conditions), _truth(_choose(operation, conditions)))
         .when(operation.isin(*texts), value(text=_choose(operation, texts)))
         .when(operation.isin(*range_parts), value(_choose(operation, range_parts)))
-        .when(_is_text(a) | _is_text(b), value(error="#VALUE!"))
+        .when(has_text, value(error="#VALUE!"))
         .when(operation.isin("Div", "MOD") & (b["number"] == 0), value(error="#DIV/0!"))
         .otherwise(let(_choose(operation, _arithmetic(a, b)), _in_range))
     )

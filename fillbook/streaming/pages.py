@@ -31,7 +31,7 @@ def page_fills_table(spark: SparkSession, folder: str) -> Table:
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
-    """The unreadable fetches and rejected items of every batch, with their reasons."""
+    """Each unreadable fetch and rejected item once, with its reason."""
     return Table(spark, f"{folder}/page_quarantine", QUARANTINE_SCHEMA)
 
 
@@ -45,7 +45,9 @@ def ingest_pages(pages: DataFrame, folder: str, interval: str | None = None) ->
         spark = batch.sparkSession
         replies = materialize(read_replies(batch), "replies")
         items = materialize(page_items(replies), "items")
-        quarantine_table(spark, folder).append(quarantine(replies, items), batch_id)
+        faults = quarantine_table(spark, folder)
+        known = faults.read(before=batch_id)
+        faults.append(quarantine(replies, items).join(known, "fetch_id", "left_anti"), batch_id)
         accepted = items.where(F.col("reason").isNull()).select(
             *_KEY, *ITEM_VALUES, "fetch_id", "fetched_at", "item_no"
         )

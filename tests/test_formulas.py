@@ -40,6 +40,7 @@ GENERAL = {
     '=UPPER(A2)&": ""x"" "&ABS(C2)&LEN(A2)': ['ADA: "x" 253', 'XRP: "x" 53', 'ADA: "x" 103'],
     "=SQRT(C2)+MOD(C2,4)+INT(C2/4)": [12, "#NUM!", 10**0.5 + 4],
     "=C2*H$2+IF(ISBLANK(H2),0,H2)": [5, -1, 5],
+    '=IF(B2>0,"in","out")': ["in", "out", "#VALUE!"],
     "=I2+1": [51, -9, 21],
     "=MAX(B2:C2,12)": [100, 12, 12],
     "=C2/C$2": [25 / 30, -5 / 30, 10 / 30],

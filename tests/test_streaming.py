@@ -100,16 +100,18 @@ def test_the_ledger_is_refreshed_every_interval_even_if_nothing_lands(spark, tmp
 
 
 def test_a_later_fetch_corrects_an_earlier_one_in_any_order(spark, play):
-    newest = fetch([item(1, 0, price=None), item(1, 0, price="8")], seconds=9)
+    newest = fetch([item(1, 0, price=None), item(1, 0, price="8"), {"tradeId": 7}], seconds=9)
+    between = fetch([item(1, 0, price="3"), item(2, 0, price="4"), {}], seconds=5)
     folder = play(
         streams.stream_page_ingest,
         {"fill_pages": [fetch([item(1, 0), item(2, 0), item(3, 0)], seconds=1), newest]},
-        {"fill_pages": [fetch([item(1, 0, price="3"), item(2, 0, price="4"), {}], seconds=5)]},
+        {"fill_pages": [between, newest]},
     )
     stored = pages.page_fills_table(spark, folder).read()
     assert_rows(stored.select("fill_id", "price"), [(1, None), (2, 4.0), (3, 2.0)])
     faults = pages.quarantine_table(spark, folder).read()
-    assert_rows(faults.select("reason"), [("tradeId is not an integer",)])
+    reasons = [("tradeId is not an integer",), ("createdAt is not an integer",)]
+    assert_rows(faults.select("reason"), reasons)
 
 
 FIRST, MIDDLE, LAST = (
