@@ -86,7 +86,7 @@ def restatements(reported: DataFrame, current: DataFrame) -> DataFrame:
         )
     ]
     return (
-        old.join(new, key, "left")
+        lookup(old, new, key)
         .select(*key, "coin", restatement.alias("restatement"), *side_by_side)
         .where(F.col("restatement").isNotNull())
     )

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Some tens of megabytes, for rows of a few keys and numbers.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def top_per(
     rows: DataFrame, keys: Sequence[str], limit: int, *order: Column | str, number: str = "place"
@@ -38,3 +41,11 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "le
     packed = F.struct(*keys)
     side = side.withColumn("_key", packed).drop(*keys)
     return rows.withColumn("_key", packed).join(side, "_key", how).drop("_key")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of narrow rows is small enough to send to every executor.
+
+    Rows are counted, because a table that repeats itself is deceptively small on disk.
+    """
+    return stored.count() <= MAX_BROADCAST_ROWS

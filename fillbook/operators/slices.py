@@ -57,7 +57,7 @@ class Slices:
             return None
         target = max(_slice_rows(spark), math.ceil(row_count / MAX_SLICES))
         average_task = row_count / int(spark.conf.get("spark.sql.shuffle.partitions"))
-        oversized = min(max(math.ceil(average_task / target), EARLIEST_CUT), LATEST_CUT)
+        threshold = min(max(math.ceil(average_task / target), EARLIEST_CUT), LATEST_CUT)
         spacing = min(SAMPLES_PER_SLICE, target)
         cuts = materialize(
             rows.select(*group, F.struct(*order).alias("_at"))
@@ -66,7 +66,7 @@ class Slices:
             .where(F.col("_rank") % spacing == 0)
             .groupBy(*group)
             .agg(F.sort_array(F.collect_set("_at")).alias("_cuts"), F.count("*").alias("_slices"))
-            .where(F.col("_slices") >= oversized)
+            .where(F.col("_slices") >= threshold)
             .drop("_slices"),
             "cuts",
         )
@@ -77,6 +77,10 @@ class Slices:
         """The rows of the groups that stay in one piece."""
         return rows.join(self.cuts, list(self.group), "left_anti")
 
+    def oversized(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that are cut."""
+        return rows.join(self.cuts, list(self.group), "left_semi")
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows of the oversized groups, each with its slice number."""
         rows = rows.join(self.cuts, list(self.group)).withColumn(SLICE, F.lit(0))
@@ -86,8 +90,3 @@ class Slices:
             passed = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.struct(*self.order)
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
         return rows.drop("_cuts")
-
-    def spread(self, side: DataFrame) -> DataFrame:
-        """The rows that a per-group table has for oversized groups, repeated for every slice."""
-        numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts")))
-        return side.join(self.cuts, list(self.group)).withColumn(SLICE, numbers).drop("_cuts")

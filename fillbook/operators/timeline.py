@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.functions.columns import column
+from fillbook.operators.relational import fits_broadcast, lookup
 from fillbook.operators.slices import SLICE, Slices, longest_uncut
 from fillbook.storage.scratch import materialize
 
@@ -188,12 +189,16 @@ class Timeline:
         return self._each(lambda rows: rows.drop(*columns))
 
     def join(self, side: DataFrame, *keys: str, how: str = "left") -> Timeline:
-        """Join a table with a few rows per group on the group and ``keys``, slice by slice."""
-        joined = replace(self, _uncut=self._uncut.join(side, [*self.group, *keys], how))
+        """Join a table with a few rows per group on the group and ``keys``."""
+        on = [*self.group, *keys]
+        joined = replace(self, _uncut=self._uncut.join(side, on, how))
         if self._cut is None:
             return joined
-        per_slice = materialize(self._slices.spread(side), "spread")
-        return replace(joined, _cut=self._cut.join(per_slice, [*self.group, SLICE, *keys], how))
+        # Only a few groups can be oversized, so their part of the table is nearly always small.
+        side = materialize(self._slices.oversized(side), "side")
+        if fits_broadcast(side):
+            return replace(joined, _cut=self._cut.join(F.broadcast(side), on, how))
+        return replace(joined, _cut=lookup(self._cut, side.hint("merge"), on, how))
 
     def scan(self, *keys: str, **measures: Measure) -> Timeline:
         """Add one column per measure, calculated separately for each value of ``keys`` in a group.
@@ -228,7 +233,12 @@ class Timeline:
             for name, measure in measures.items()
         }
         carries = summaries.withColumns(inherited).drop(*measures)
-        return materialize(carries.dropna(how="all", subset=list(inherited)), "carries")
+        carries = materialize(carries.dropna(how="all", subset=list(inherited)), "carries")
+        if fits_broadcast(carries):
+            return F.broadcast(carries)
+        # The join then shares the window's shuffle. Told that the keys are unique, Spark also
+        # leaves it out of later passes that don't use these measures.
+        return carries.dropDuplicates([*series, SLICE]).hint("merge")
 
 
 def _windows(

@@ -18,6 +18,7 @@ from fillbook.functions.times import seconds_between
 from fillbook.operators.currencies import drop_quote_coins
 from fillbook.operators.positions import POSITION, anchor_positions, where_known
 from fillbook.operators.pricing import price_fills
+from fillbook.operators.relational import lookup
 from fillbook.operators.slices import SLICE
 from fillbook.operators.timeline import (
     Timeline,
@@ -188,7 +189,7 @@ def _join_parts(parts: DataFrame, figures: dict[str, Figure]) -> DataFrame:
         F.col("_priced_seconds") + priced_gap
     )
     return (
-        parts.join(offsets, per_slice)
+        lookup(parts, offsets, per_slice, "inner")
         .withColumn("trade_no", F.col("trade_no") + F.col("_closed_before"))
         .withColumns({"_gap": gap, "_cash_before": earlier("net_cash", TRADE)})
         .withColumn("seconds", F.col("seconds") + F.col("_gap"))

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fillbook.operators import relational
 from fillbook.operators import timeline as running
 from fillbook.operators.slices import SLICE, SLICE_ROWS_SETTING, Slices
 from fillbook.operators.timeline import Timeline
@@ -15,6 +16,13 @@ from tests.builders import setting
 from tests.comparison import assert_rows
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch) -> None:
+    """Run with the tables for oversized groups broadcast, and as if they were too large for it."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+
+
 def expected_measures(rows):
     ordered = sorted(rows, key=lambda row: row[:4])
     for _, series in groupby(ordered, key=lambda row: row[:2]):
@@ -38,7 +46,7 @@ def expected_measures(rows):
 
 
 @pytest.mark.parametrize("slice_rows", [1, 40, 10_000])
-def test_measures_match_a_plain_loop(spark, slice_rows):
+def test_measures_match_a_plain_loop(spark, either_join, slice_rows):
     random = Random(slice_rows)
     rows = [
         (
@@ -83,7 +91,7 @@ def test_a_burst_within_one_instant_is_cut_evenly(spark):
 
 
 @pytest.mark.parametrize(("how", "expected"), [("left", 300), ("inner", 150), ("left_anti", 150)])
-def test_a_join_reaches_every_slice_once(spark, tiny_slices, how, expected):
+def test_a_join_reaches_every_slice_once(spark, tiny_slices, either_join, how, expected):
     rows = spark.range(300).selectExpr("IF(id < 280, 0, 1) AS owner", "id % 2 AS kind", "id")
     side = spark.range(2).selectExpr("id AS owner", "0 AS kind")
     joined = Timeline.of(rows, ["owner"], ["id"], measure_on=rows).join(side, "kind", how=how).rows
