@@ -42,12 +42,17 @@ def _slice_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the oversized groups are cut: one row per such group, with its sorted ``_cuts``."""
+    """Where the oversized groups are cut: one row per such group, with its sorted ``_cuts``.
+
+    ``has_long_tie`` says that two cuts fell on the same value: more than a slice of equal rows,
+    which no cut can separate.
+    """
 
     group: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame
     most_cuts: int
+    has_long_tie: bool
 
     @classmethod
     def measure(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slices | None:
@@ -66,12 +71,14 @@ class Slices:
             .where(F.col("_rank") % spacing == 0)
             .groupBy(*group)
             .agg(F.sort_array(F.collect_set("_at")).alias("_cuts"), F.count("*").alias("_slices"))
-            .where(F.col("_slices") >= threshold)
-            .drop("_slices"),
+            .where(F.col("_slices") >= threshold),
             "cuts",
         )
-        most = cuts.select(F.size("_cuts").alias("cuts")).orderBy(F.desc("cuts")).first()
-        return cls(tuple(group), tuple(order), F.broadcast(cuts), most["cuts"]) if most else None
+        count = F.size("_cuts")
+        most, tied = cuts.agg(F.max(count), F.some(count < F.col("_slices"))).first()
+        if most is None:
+            return None
+        return cls(tuple(group), tuple(order), F.broadcast(cuts.drop("_slices")), most, tied)
 
     def uncut(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that stay in one piece."""

@@ -154,8 +154,12 @@ class Timeline:
             slices = Slices.measure(measure_on, group, order)
         if slices is None:
             return cls(group, order, rows, _copy_id=copy_id)
-        # No cut separates copies, so in oversized groups they are thinned out before the shuffle.
-        cut = slices.assign(rows).distinct() if copy_id else slices.assign(rows)
+        cut = slices.assign(rows)
+        if copy_id and slices.has_long_tie:
+            # So many copies of one row have to be thinned out before they are shuffled.
+            cut = cut.distinct()
+        elif copy_id:
+            cut = _without_copies(cut, [*group, SLICE], order, copy_id)
         stored = materialize(cut, "cut")
         return cls(group, order, slices.uncut(rows), stored, slices, _copy_id=copy_id)
 
@@ -208,9 +212,7 @@ class Timeline:
         series = [*self.group, *keys]
         uncut = self._uncut if self._is_shuffled else self._uncut.repartition(*self.group)
         if self._copy_id:
-            before = F.lag(self._copy_id).over(Window.partitionBy(*series).orderBy(*self.order))
-            flagged = uncut.withColumn("_is_copy", F.col(self._copy_id) == before)
-            uncut = flagged.where("_is_copy IS NOT TRUE").drop("_is_copy")
+            uncut = _without_copies(uncut, series, self.order, self._copy_id)
         uncut = _windows(uncut, series, self.order, measures, lambda name: F.lit(None))
         scanned = replace(self, _uncut=uncut, _is_shuffled=True, _copy_id=None)
         if self._cut is None:
@@ -255,6 +257,14 @@ def _windows(
     return _with_inputs(rows, measures).withColumns(results).drop(*map(_input, measures))
 
 
+def _without_copies(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], copy_id: str
+) -> DataFrame:
+    before = F.lag(copy_id).over(Window.partitionBy(*keys).orderBy(*order))
+    flagged = rows.withColumn("_is_copy", F.col(copy_id) == before)
+    return flagged.where("_is_copy IS NOT TRUE").drop("_is_copy")
+
+
 def _with_inputs(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
     return rows.withColumns({_input(name): column(m.value) for name, m in measures.items()})
 

@@ -79,6 +79,16 @@ def test_measures_match_a_plain_loop(spark, either_join, slice_rows):
     assert_rows(result.select("id", *measures), expected_measures(rows))
 
 
+@pytest.mark.parametrize("copies", [3, 5000])
+def test_copies_count_once_however_many_there_are(spark, copies):
+    rows = spark.range(2000 + copies).selectExpr("0 AS owner", "IF(id < 2000, id, 7) AS id")
+    with setting(spark, SLICE_ROWS_SETTING, "200"):
+        assert Slices.measure(rows, ["owner"], ["id"]).has_long_tie == (copies > 200)
+        timeline = Timeline.of(rows, ["owner"], ["id"], measure_on=rows, copy_id="id")
+    numbered = timeline.scan(place=running.position()).rows
+    assert_rows(numbered.select("id", "place"), [(number, number + 1) for number in range(2000)])
+
+
 def test_a_burst_within_one_instant_is_cut_evenly(spark):
     owner = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(300_000).withColumns({"owner": owner, "time": F.lit(0)})
