@@ -12,7 +12,6 @@ from fillbook.functions.cells import HEADINGS, CellCounter
 from fillbook.functions.numbers import parse_number
 from fillbook.operators import sheet_update
 from fillbook.operators.history import fills_in_range
-from fillbook.operators.recalculate import recalculate
 from fillbook.operators.template import arithmetic_columns
 from fillbook.operators.trades import TRADE_COLUMNS, mark_to_market, newest_first
 from fillbook.plans.inputs import AS_OF, Inputs, Outputs
@@ -81,11 +80,6 @@ def template_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return arithmetic_columns(Inputs(spark, data_dir).table("sheet_rows"))
 
 
-def free_sheet_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recalculate every formula in the template rows, with functions, conditions and totals."""
-    return recalculate(Inputs(spark, data_dir).table("sheet_rows"))
-
-
 def publish_report(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,6 @@ import re
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from fillbook.plans.sheets import jobs
 from fillbook.plans.sql import statement
@@ -28,86 +27,18 @@ def template(formula: str) -> list[str]:
     return ["Total", "", "=SUM(C3:C)", "", "", "=C2/B2", formula, "0.2", "=C2*2"]
 
 
-# What each formula gives for the three trades, or once if it is a total.
-GENERAL = {
-    "=c2 / $B2": [0.25, "#DIV/0!", "#VALUE!"],
-    "=(B2+C2)*2-1": [249, -11, "#VALUE!"],
-    "=-C2^2+-(C2^2)+10%": [0.1, 0.1, 0.1],
-    "=(E2-D2)*24": [36, None, 6],
-    '=IF(E2="","open",IF(C2>=25,"big","small"))': ["big", "open", "small"],
-    '=IFERROR(ROUND(F2*100/3,1),"n/a")': [8.3, "n/a", "n/a"],
-    '=AND(A2="ada",NOT(C2<20),OR(FALSE,C2<>0))': ["TRUE", "FALSE", "FALSE"],
-    '=UPPER(A2)&": ""x"" "&ABS(C2)&LEN(A2)': ['ADA: "x" 253', 'XRP: "x" 53', 'ADA: "x" 103'],
-    "=SQRT(C2)+MOD(C2,4)+INT(C2/4)": [12, "#NUM!", 10**0.5 + 4],
-    "=C2*H$2+IF(ISBLANK(H2),0,H2)": [5, -1, 5],
-    '=IF(B2>0,"in","out")': ["in", "out", "#VALUE!"],
-    "=I2+1": [51, -9, 21],
-    "=MAX(B2:C2,12)": [100, 12, 12],
-    "=C2/C$2": [25 / 30, -5 / 30, 10 / 30],
-    "=C2-AVERAGE(I$3:I)": [5, -25, -10],
-    "=SUM(C2:C)": [30, 5, 10],
-    "=C2+COUNT(C3:C)": [27, -4, 10],
-    "=SUM(B3:C)": [130],
-    "=MIN(C3:C4)+MAX(C4:C)": [5],
-    "=COUNT(B:B)*10+COUNTA(E3:E)": [22],
-    '=COUNTIF(B3:B,">0")+COUNTIF(A3:A,"XRP")': [2],
-    '=SUMIF(A3:A,"ADA",C3:C)/SUMIF(C3:C,"<0")': [-7],
-    "=SUM(F3:F3)+SUM(F3:F4)": ["#DIV/0!"],
-    "=G2+1": ["#REF!"] * 3,
-    "=C2+G3": ["#N/A"] * 3,
-    "=LOOKUP(C2)": ["#NAME?"] * 3,
-    "=C2+*": ["#ERROR!"] * 3,
-    "=C2.real": ["#ERROR!"] * 3,
-    "=" + "(" * 500 + "1" + ")" * 500: ["#ERROR!"],
-    "=": ["#ERROR!"],
-}
-
-
 @pytest.fixture(scope="module")
 def formula_dir(tmp_path_factory):
     simple = [
         "=B2-C2", "= 1 . 5 * F2", "=D2-E2", "=D2+E2", "=D2-1", "=A2*2", "=H2*2", "=1/0", "=Z2+1"
     ]
+    unsupported = ["=C2*2+1", "=IF(C2>0,1,0)", "=SUM(C3:C)", "=C2.real", "=$C$2*2", "="]
     rows = []
-    for account, formula in enumerate([*GENERAL, *simple]):
+    for account, formula in enumerate([*unsupported, *simple]):
         rows += sheet(HEADER[: 5 + account], template(formula), *TRADES, [], account=account)
     return write_inputs(tmp_path_factory.mktemp("formulas"), sheet_rows=rows)
 
 
-@pytest.fixture(scope="module")
-def recalculated(spark, formula_dir):
-    cells = jobs.free_sheet_formulas(spark, formula_dir).where("column_no = 7").orderBy("row_no")
-    return cells.collect()
-
-
-@pytest.mark.parametrize("formula", GENERAL, ids=lambda formula: formula[:40])
-def test_formula(recalculated, formula):
-    cells = [cell for cell in recalculated if cell.formula == formula]
-    shown = [cell.error or cell.text_value or cell.number_value for cell in cells]
-    assert shown == pytest.approx(GENERAL[formula])
-
-
-def test_a_total_of_shares_of_a_total(spark, tmp_path):
-    rows = sheet(HEADER, ["=SUM(F3:F)", "", "", "", "", "=C2/SUM(C$3:C)"], *TRADES)
-    rows += sheet(HEADER, ["=SUM(C3:C)", "=AVERAGE(C3:C)"], account=2)
-    cells = jobs.free_sheet_formulas(spark, write_inputs(tmp_path, sheet_rows=rows))
-    totals = cells.where("row_no = 2").select("account_id", "number_value", "error")
-    assert_rows(totals, [(1, 1.0, None), (2, 0.0, None), (2, None, "#DIV/0!")])
-
-
-def test_general_formulas_agree_with_simple_arithmetic_and_plain_sums(spark, small_dir):
-    key = ["account_id", "row_no", "column_no"]
-    cells = jobs.free_sheet_formulas(spark, small_dir)
-    simple = jobs.template_columns(spark, small_dir).where("supported")
-    pairs = tuples(simple.join(cells, key, "left").select("number_value", "cell_value"))
-    assert [general for general, _ in pairs] == pytest.approx([value for _, value in pairs])
-
-    sums = jobs.import_sheets(spark, small_dir).groupBy("account_id").agg(F.sum("pnl").alias("pnl"))
-    totals = cells.where("row_no = 2").join(sums, "account_id", "left").fillna({"pnl": 0}).collect()
-    assert pairs and totals
-    assert [row.number_value for row in totals] == pytest.approx([row.pnl for row in totals])
-
-
 OPERAND = r"([A-Z]2|\d+\.?\d*|\.\d+)"
 OPERATORS = {"+": operator.add, "-": operator.sub, "*": operator.mul, "/": operator.truediv}
 
