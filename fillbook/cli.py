@@ -51,9 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     for job in catalog.jobs().values():
         sub = command(job, _run_batch)
-        for name in inspect.signature(job).parameters:
+        for name, parameter in inspect.signature(job).parameters.items():
+            option = f"--{name.replace('_', '-')}"
             if name in _OPTION_TYPES:
-                sub.add_argument(f"--{name.replace('_', '-')}", type=_OPTION_TYPES[name])
+                required = parameter.default is parameter.empty and name not in _now()
+                sub.add_argument(option, type=_OPTION_TYPES[name], required=required)
     for job in streams.STREAMS:
         command(job, _run_stream)
     return parser
@@ -67,6 +69,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(build_session(options.master), options)
 
 
+def _now() -> dict[str, date]:
+    """The parameters that follow the clock unless an option fixes them."""
+    now = datetime.now(UTC)
+    return {"as_of": now, "end": now.date()}
+
+
 def _run_batch(
     job: Callable[..., DataFrame], spark: SparkSession, options: argparse.Namespace
 ) -> None:
@@ -74,8 +82,7 @@ def _run_batch(
     given = {name: value for name, value in vars(options).items() if name in accepted and value}
 
     def run_once() -> None:
-        # A job that is repeated follows the clock, unless its time has been fixed.
-        clock = {"as_of": datetime.now(UTC)} if options.every and "as_of" in accepted else {}
+        clock = {name: value for name, value in _now().items() if name in accepted}
         result = job(spark, **{**clock, **given})
         if "out_dir" not in accepted:
             Outputs(spark, options.out_dir).publish(job.__name__, result)

@@ -1,6 +1,8 @@
 """Whole jobs, from a folder of raw inputs to a result.
 
 Each job is a function of ``(spark, data_dir)``. Those that store tables also take ``out_dir``, and
-use a scratch folder without it. The ``.sql`` file of the same name states the job's result in plain
-DuckDB SQL, written for clarity rather than for scale; the tests compare the two.
+use a scratch folder without it. No job reads the clock: one that needs a date requires it.
+
+The ``.sql`` file of the same name states the job's result in plain DuckDB SQL,
+written for clarity rather than for scale; the tests compare the two.
 """

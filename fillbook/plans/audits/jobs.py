@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fillbook.audits import feed, holdings, prices, sheets, trades
 from fillbook.ledger import build_trades
 from fillbook.operators.positions import anchor_positions, interleave_polls
-from fillbook.plans.inputs import LAST_REPORTED, Inputs
+from fillbook.plans.inputs import Inputs
 from fillbook.sources.fills import describe_fills
 from fillbook.sources.pages import downloaded_fills, read_replies
 from fillbook.sources.prices import mark_history
@@ -78,9 +78,7 @@ def audit_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.audit_sheets(listed, inputs.trades(), inputs.delivered)
 
 
-def restated_trades(
-    spark: SparkSession, data_dir: str, reported_at: datetime = LAST_REPORTED
-) -> DataFrame:
+def restated_trades(spark: SparkSession, data_dir: str, *, reported_at: datetime) -> DataFrame:
     """List the trades that were closed at ``reported_at`` and that later fills have changed."""
     inputs = Inputs(spark, data_dir)
     known, balances = trades.as_known_at(inputs.feed, inputs.balances, reported_at)

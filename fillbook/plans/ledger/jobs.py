@@ -23,7 +23,7 @@ from fillbook.operators.trades import (
     with_trade_progress,
 )
 from fillbook.plans.ingest.screening import screened_page_fills
-from fillbook.plans.inputs import AS_OF, Inputs, Outputs
+from fillbook.plans.inputs import Inputs, Outputs
 from fillbook.sources.fills import TRADING_COLUMNS, describe_fills, fill_timeline
 from fillbook.sources.wallets import polled_balances
 from fillbook.storage.scratch import materialize
@@ -43,7 +43,7 @@ def refresh_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def first_ledger_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime
 ) -> DataFrame:
     """Build the first ledger of newly linked accounts from their downloaded history.
 
@@ -63,7 +63,7 @@ def first_ledger_run(
     return outputs.publish("first_ledger", ordered)
 
 
-def history_start(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def history_start(spark: SparkSession, data_dir: str, *, as_of: datetime) -> DataFrame:
     """Find where each account's unbroken weekly trading history begins."""
     return Inputs(spark, data_dir).history_starts(as_of)
 

@@ -1,9 +1,12 @@
-"""Segmenting accounts, and forecasting the outcome and length of new trades."""
+"""Segmenting accounts, and forecasting the outcome and length of new trades.
+
+The forecasts learn from the trades closed before ``train_until`` and are tried on later ones.
+"""
 
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +21,6 @@ from fillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Models learn from the trades closed before this time and are tried on those opened since.
-TRAIN_UNTIL = datetime(2024, 5, 1, tzinfo=UTC)
-
 
 def trader_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group accounts into five trading styles. Writes ``segment_model`` for new accounts."""
@@ -31,10 +31,7 @@ def trader_segments(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def trade_outcome_model(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    train_until: datetime = TRAIN_UNTIL,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, train_until: datetime
 ) -> DataFrame:
     """Learn how likely a new trade is to end in profit, and score the held-out trades.
 
@@ -47,10 +44,7 @@ def trade_outcome_model(
 
 
 def holding_time_model(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    train_until: datetime = TRAIN_UNTIL,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, train_until: datetime
 ) -> DataFrame:
     """Learn how long a new trade will stay open, and score the held-out trades.
 

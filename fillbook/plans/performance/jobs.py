@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.analytics import attribution, internal_rate, lots, results
-from fillbook.plans.inputs import AS_OF, Inputs
+from fillbook.plans.inputs import Inputs
 
 
 def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.return_quantiles(Inputs(spark, data_dir).trades())
 
 
-def holding_time_survival(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def holding_time_survival(spark: SparkSession, data_dir: str, *, as_of: datetime) -> DataFrame:
     """Estimate how long trades in each coin stay open, counting those not yet closed."""
     return results.holding_time_survival(Inputs(spark, data_dir).trades(), as_of)
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.analytics import holdings, risk
-from fillbook.plans.inputs import PERIOD_END, PERIOD_START, Inputs
+from fillbook.plans.inputs import Inputs
 
 
 def holdings_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def holdings_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_portfolio_value(
-    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, *, start: date, end: date
 ) -> DataFrame:
     """Value every account's traded coins at the end of each day, with or without fills."""
     inputs = Inputs(spark, data_dir)
@@ -29,7 +29,7 @@ def daily_portfolio_value(
 
 
 def month_end_open_trades(
-    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, *, start: date, end: date
 ) -> DataFrame:
     """Restate the open trades at each past month end, valued at the prices of that time."""
     inputs = Inputs(spark, data_dir)

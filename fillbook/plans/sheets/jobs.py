@@ -14,7 +14,7 @@ from fillbook.operators import sheet_update
 from fillbook.operators.history import fills_in_range
 from fillbook.operators.template import arithmetic_columns
 from fillbook.operators.trades import TRADE_COLUMNS, mark_to_market, newest_first
-from fillbook.plans.inputs import AS_OF, Inputs, Outputs
+from fillbook.plans.inputs import Inputs, Outputs
 from fillbook.sources import reports, sheets
 from fillbook.sources.tables import SCHEMAS
 from fillbook.storage.scratch import materialize
@@ -39,7 +39,7 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_update.resume_points(Inputs(spark, data_dir).table("sheet_rows"))
 
 
-def fills_since_resume(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def fills_since_resume(spark: SparkSession, data_dir: str, *, as_of: datetime) -> DataFrame:
     """Select the fills that the next update of each sheet covers."""
     inputs = Inputs(spark, data_dir)
     starts = _start_points(inputs, inputs.table("sheet_rows"), as_of)
@@ -48,7 +48,7 @@ def fills_since_resume(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 
 def update_sheets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime
 ) -> DataFrame:
     """Update every sheet once: keep its closed trades, replace the open ones, add the new ones.
 

@@ -8,7 +8,7 @@ from fillbook.cli import main
 from fillbook.plans.catalog import jobs
 from fillbook.streaming.batches import repeat
 from fillbook.streaming.totals import position_table
-from tests.builders import at, fill, land, write_inputs
+from tests.builders import DAY, at, fill, land, sheet, wallets, write_inputs
 from tests.comparison import assert_rows, newest_version
 
 FILLS = [fill(0, "ADA-USDT", "sell", 3, 10)]
@@ -31,6 +31,25 @@ def test_a_report_is_stored_under_its_name(spark, tmp_path):
     assert_rows(newest_version(spark, tmp_path / "history_start").select("start_at"), [(at(0),)])
 
 
+def test_an_update_reads_up_to_the_present(spark, tmp_path):
+    header = ["Coin", "Investment", "PNL", "Open Time", "Close Time"]
+    data = write_inputs(
+        tmp_path,
+        fills=[fill(200 * DAY, "ADA-USDT", "buy", 2, 10)],
+        wallets=wallets(ADA=10),
+        sheet_rows=sheet(header, [], ["ADA", "20", "0", "7/19/2024 0:00:00"]),
+    )
+    main(["update_sheets", data, str(tmp_path)])
+    trades = newest_version(spark, tmp_path / "sheets").where("row_no > 2").select("cells")
+    assert_rows(trades, [(["ADA", "20.0", None, "07/19/2024 00:00:00.000000", ""],)])
+
+
+def test_a_date_that_the_clock_cannot_supply_is_required(capsys):
+    with pytest.raises(SystemExit):
+        main(["restated_trades", "data", "out"])
+    assert "--reported-at" in capsys.readouterr().err
+
+
 def test_a_stream_without_an_interval_catches_up_and_ends(spark, tmp_path):
     land(tmp_path, "fills", FILLS)
     main(["stream_net_positions", str(tmp_path), str(tmp_path)])

@@ -11,8 +11,9 @@ from fillbook.plans.catalog import jobs
 from fillbook.plans.sql import statement
 from tests.builders import setting
 from tests.comparison import assert_matches_sql
+from tests.dates import dated
 
-JOBS = jobs()
+JOBS = {name: dated(job) for name, job in jobs().items()}
 STATED = sorted(JOBS.keys() & {path.stem for path in Path(plans.__file__).parent.rglob("*.sql")})
 
 # Between them, these use every running calculation and every kind of sort key.

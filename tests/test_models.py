@@ -9,13 +9,15 @@ import pytest
 from fillbook.models.segments import FEATURES, Segments
 from fillbook.models.stored import load_fields
 from fillbook.plans.models import jobs
-from fillbook.plans.models.jobs import TRAIN_UNTIL
 from fillbook.plans.sql import statement
 from tests.builders import DAY, fill, write_inputs
 from tests.comparison import assert_rows, run_sql, tuples
+from tests.dates import DATES, dated
 from tests.odd_rows import odd_inputs
 
 TRADE = ["account_id", "coin", "trade_no"]
+TRAIN_UNTIL = DATES["train_until"]
+outcome_model, holding_time_model = dated(jobs.trade_outcome_model), dated(jobs.holding_time_model)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +44,7 @@ def area_under_roc(won: pd.Series, score: pd.Series) -> float:
 
 
 def test_outcome_model_beats_the_track_record(spark, medium_dir, trades, tmp_path):
-    predicted = jobs.trade_outcome_model(spark, medium_dir, str(tmp_path))
+    predicted = outcome_model(spark, medium_dir, str(tmp_path))
     certain = trades[trades.close_time.notna() & (trades.unpriced_fills == 0)]
     scored = held_out(certain, predicted, "won")
     model, baseline = (
@@ -55,7 +57,7 @@ def test_outcome_model_beats_the_track_record(spark, medium_dir, trades, tmp_pat
 
 
 def test_holding_time_model_beats_the_track_record(spark, medium_dir, trades, tmp_path):
-    scored = held_out(trades, jobs.holding_time_model(spark, medium_dir, str(tmp_path)), "log_hold")
+    scored = held_out(trades, holding_time_model(spark, medium_dir, str(tmp_path)), "log_hold")
     model, baseline = (
         (scored[name] - scored.log_hold).abs().mean() for name in ("predicted_log_hold", "baseline")
     )
@@ -72,15 +74,15 @@ def test_a_forecast_ignores_all_that_follows_the_first_fill(spark, tmp_path):
     forecasts = []
     for number, fills in enumerate([[opening], [opening, later_rate, closing]]):
         data = write_inputs(tmp_path / str(number), **{**tables, "fills": tables["fills"] + fills})
-        first_trade = jobs.holding_time_model(spark, data).where("account_id = 99 AND trade_no = 1")
+        first_trade = holding_time_model(spark, data).where("account_id = 99 AND trade_no = 1")
         forecasts.append(first_trade.first().predicted_log_hold)
     assert forecasts[0] == pytest.approx(forecasts[1], rel=1e-4)
 
 
 def test_forecasts_without_any_training_trade(spark, tmp_path):
     data = write_inputs(tmp_path, fills=[fill(130 * DAY, "ADA-USDT", "sell", 2, 1)])
-    assert_rows(jobs.trade_outcome_model(spark, data).select("win_probability"), [(0.5,)])
-    assert_rows(jobs.holding_time_model(spark, data).select("predicted_log_hold"), [(0.0,)])
+    assert_rows(outcome_model(spark, data).select("win_probability"), [(0.5,)])
+    assert_rows(holding_time_model(spark, data).select("predicted_log_hold"), [(0.0,)])
 
 
 def test_segments_are_tight_and_can_be_assigned_again(spark, medium_dir, trades, tmp_path):

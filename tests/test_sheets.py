@@ -38,7 +38,7 @@ def test_updates_build_on_each_other(spark, tmp_path, caplog):
 
     def update(name: str, fills: list[dict], held: float) -> None:
         tables = dict(fills=fills, wallets=wallets(ADA=held), price_polls=MARKS, sheet_rows=sheets)
-        jobs.update_sheets(spark, write_inputs(tmp_path / name, **tables), str(out), at(DAY))
+        jobs.update_sheets(spark, write_inputs(tmp_path / name, **tables), str(out), as_of=at(DAY))
 
     with caplog.at_level(logging.INFO, "fillbook"):
         update("first", [BOUGHT], held=10)
