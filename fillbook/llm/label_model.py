@@ -15,8 +15,11 @@ import numpy as np
 from fillbook.llm.training import sigmoid
 
 _ITERATIONS = 50
-# Imaginary documents in every cell of every table, so that no probability is zero.
-_SMOOTHING = 0.1
+# Imaginary documents with every pair of votes, so that no probability is zero. They are split like
+# the real ones, or a voter that never fires would count as evidence for the larger class.
+_SMOOTHING = 0.5
+# All unlabelled rows together weigh as much as this many rows, plus this much per labelled one.
+_UNLABELLED_ROWS, _UNLABELLED_PER_LABEL = 400, 0.1
 
 
 @dataclass(frozen=True)
@@ -71,20 +74,36 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     """Fit to rows of votes that were each seen ``counts`` times.
 
     ``labels`` is 0 or 1 where it is known, which anchors the meaning of the classes, and NaN
-    elsewhere. The fit starts from the guess that every vote halves the chance of being negative.
+    elsewhere.
+
+    Unlabelled rows are scaled down so that they never drown out the labelled ones. In their masses
+    they would pull the classes towards whatever split the tree fits best (Nigam et al., 2000).
     """
-    positive = 1 - 0.99 * 0.5 ** votes.sum(axis=1)
+    known = ~np.isnan(labels)
+    allowed = _UNLABELLED_ROWS + _UNLABELLED_PER_LABEL * counts[known].sum()
+    counts = np.where(known, counts, counts * allowed / max(allowed, counts[~known].sum()))
+    positive = _first_guess(votes, counts)
     said = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1])
     for _ in range(_ITERATIONS):
-        positive = np.where(np.isnan(labels), positive, labels)
+        positive = np.where(known, labels, positive)
         seen = np.stack([(said.T * counts * share) @ said for share in (1 - positive, positive)])
         seen = seen.reshape(2, votes.shape[1], 2, votes.shape[1], 2).transpose(0, 1, 3, 2, 4)
-        joint = (seen + _SMOOTHING) / (counts.sum() + 8 * _SMOOTHING)
+        shares = (seen.sum(axis=(3, 4), keepdims=True) + 1) / (counts.sum() + 2)
+        joint = (seen + _SMOOTHING * shares) / (counts.sum() + 4 * _SMOOTHING)
         model = LabelModel(joint, _dependency_tree(joint))
         positive = model.posterior(votes)
     return model
 
 
+def _first_guess(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Rows with more votes than usual are positive. Voters that fire alike count as one."""
+    together = (votes.T * counts) @ votes
+    either = np.add.outer(together.diagonal(), together.diagonal()) - together
+    echoes = ((together / np.maximum(either, 1)) ** 4).sum(axis=1)
+    support = votes @ (1 / np.maximum(echoes, 1))
+    return sigmoid(4 * (support - support @ counts / max(counts.sum(), 1) - 0.5))
+
+
 def _dependency_tree(joint: np.ndarray) -> np.ndarray:
     """The spanning tree with the most mutual information given the label, by Prim's algorithm."""
     apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.batches import Columns, per_text, slices
+from fillbook.llm.columns import with_fields
 from fillbook.llm.words import (
     ASCII_NON_ALPHANUMERIC,
     Words,
@@ -28,18 +29,23 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 
 class TermCounts(NamedTuple):
-    """A sparse matrix: text ``rows[i]`` has the term number ``terms[i]``, ``counts[i]`` times."""
+    """A sparse matrix: text ``rows[i]`` has the term number ``terms[i]``, ``counts[i]`` times.
+
+    ``lengths`` has the number of words of every text.
+    """
 
     rows: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
+    lengths: np.ndarray
 
 
 class Evidence(NamedTuple):
-    """The telling ``terms`` of a sample, where they occur, and each sampled document's label."""
+    """The telling ``terms`` of a sample, where they occur, and each document's id and label."""
 
     terms: list[str]
     found: TermCounts
+    doc_ids: np.ndarray
     labels: np.ndarray
 
 
@@ -49,14 +55,14 @@ def count_terms(texts: pa.Array, terms: Sequence[str]) -> TermCounts:
     numbers = (pc.index_in(form, value_set=wanted) for form in _forms(words))
     keys = np.concatenate([_occurrences(words, number) for number in numbers])
     keys, counts = np.unique(keys, return_counts=True)
-    return TermCounts(keys >> 32, keys % 2**32, counts)
+    return TermCounts(keys >> 32, keys % 2**32, counts, np.diff(words.offsets))
 
 
-def gather_evidence(sample: DataFrame, min_precision: float, max_terms: int) -> Evidence:
+def gather_evidence(sample: DataFrame, max_terms: int) -> Evidence:
     """Pick the terms that go with high labels in a stored sample of bounded size.
 
-    ``sample`` has ``doc_id``, ``text`` and a ``label`` from 0 to 1. A term qualifies if it is in two
-    documents or more and their mean label reaches ``min_precision``. The ``max_terms`` with the most
+    ``sample`` has ``doc_id``, ``text`` and a ``label`` from 0 to 1. A term qualifies if it is in
+    two documents or more and their mean label is at least a half. The ``max_terms`` with the most
     positive documents are returned, with their counts in every sampled document.
     """
     sample = sample.select("doc_id", "text", F.col("label").cast("double").alias("label"))
@@ -64,7 +70,7 @@ def gather_evidence(sample: DataFrame, min_precision: float, max_terms: int) ->
         sample.mapInArrow(_tally, "term string, documents long, positives double")
         .groupBy("term")
         .agg(F.sum("documents").alias("documents"), F.sum("positives").alias("positives"))
-        .where((F.col("documents") > 1) & (F.col("positives") >= min_precision * F.col("documents")))
+        .where("documents > 1 AND 2 * positives >= documents")
         .orderBy(F.round("positives", 6).desc(), "term")
         .limit(max_terms)
     )
@@ -73,14 +79,15 @@ def gather_evidence(sample: DataFrame, min_precision: float, max_terms: int) ->
     def count(texts: pa.Array) -> Columns:
         found = count_terms(texts, terms)
         offsets = offsets_of(found.rows, len(texts))
-        return {name: list_array(offsets, getattr(found, name)) for name in ("terms", "counts")}
+        lists = {name: list_array(offsets, getattr(found, name)) for name in ("terms", "counts")}
+        return {**lists, "length": found.lengths}
 
-    counted = sample.withColumn("found", per_text(count, "terms array<long>, counts array<long>"))
-    table = counted.select("doc_id", "label", "found.*").toArrow().sort_by("doc_id")
+    counted = per_text(count, "terms array<long>, counts array<long>, length long")
+    table = with_fields(sample, counted).drop("text").toArrow().sort_by("doc_id")
     numbers, counts = table["terms"].combine_chunks(), table["counts"].combine_chunks()
-    columns = (numbers.value_parent_indices(), numbers.flatten(), counts.flatten())
+    columns = (numbers.value_parent_indices(), numbers.flatten(), counts.flatten(), table["length"])
     found = TermCounts(*(column.to_numpy() for column in columns))
-    return Evidence(terms, found, table["label"].to_numpy())
+    return Evidence(terms, found, table["doc_id"].to_numpy(), table["label"].to_numpy())
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

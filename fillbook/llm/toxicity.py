@@ -4,8 +4,8 @@
    from the labelled documents.
 2. A generative label model is fitted to the votes of the whole corpus. It estimates how accurate
    each voter is and which voters echo each other.
-3. A linear classifier over words and stems is trained on the label model's posteriors. It also
-   learns the terms that keep company with the voters' own, so it reaches further than they do.
+3. A linear classifier over words and stems is trained on the label model's posteriors. It weighs
+   every term by itself, and scoring needs neither the voters nor the label model.
 """
 
 from __future__ import annotations
@@ -21,25 +21,27 @@ from pyspark.sql import functions as F
 from fillbook.llm.batches import Columns, per_text
 from fillbook.llm.columns import with_fields
 from fillbook.llm.label_model import LabelModel, fit_label_model
-from fillbook.llm.terms import Evidence, count_terms, gather_evidence
-from fillbook.llm.toxicity_voters import Voters, mine_lexicons
+from fillbook.llm.terms import Evidence, TermCounts, count_terms, gather_evidence
+from fillbook.llm.toxicity_voters import Voters
 from fillbook.llm.training import sample_texts, sigmoid
 from fillbook.storage.scratch import materialize
 
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TERMS = 8192
 
-_LEXICON_PRECISION, _FEATURE_PRECISION = 0.9, 0.6
-_STEPS = 1500
+_MINING_FOLDS = 4
+_STEPS = 600
 # Abuse that no term covers is always possible, so no text scores below about one percent.
 _LOWEST_BIAS = -4.5
-# What a unit of weight costs, in the same units as the loss summed over the documents.
-_WEIGHT_PENALTY = 0.05
+# What a weight and half its square cost, in the units of the loss summed over the documents.
+_LINEAR_PENALTY, _SQUARE_PENALTY = 0.7, 0.02
+# In a longer text a stray term is likelier to turn up by chance, and counts for less.
+_SHORT_TEXT_WORDS = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier's weights by term and its bias, with the voters and what was learnt of them."""
+    """The classifier's weights and bias, with the voters and what was learnt about them."""
 
     weights: Mapping[str, float]
     bias: float
@@ -61,14 +63,19 @@ def train_toxicity_model(
     ``labels`` may be empty. If ``documents`` is, the model finds nothing toxic.
     """
     labelled = sample_texts(documents, max_documents, among=labels).join(labels, "doc_id")
-    evidence = gather_evidence(materialize(labelled, "labelled"), _LEXICON_PRECISION, max_terms)
-    voters = Voters({**voters.lexicons, **mine_lexicons(evidence)}, voters.patterns)
-
-    ballots = documents.select("doc_id", voters.ballot().alias("ballot"))
-    tally = ballots.join(labels, "doc_id", "left").groupBy("ballot", "label").count().toArrow()
-    tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
-    votes = voters.unpack(tally["ballot"].to_numpy())
-    label_model = fit_label_model(votes, tally["count"].to_numpy(), tally["label"].to_numpy())
+    labelled = materialize(labelled, "labelled")
+    evidence = gather_evidence(labelled, max_terms)
+    given, voters = voters, voters.with_mined(evidence, np.ones(len(evidence.labels), bool))
+
+    # A lexicon looks perfect on the documents that it was mined from. So those are voted on by
+    # lexicons mined without them, and all other documents by the full ones.
+    others = documents.join(F.broadcast(labelled.select("doc_id")), "doc_id", "left_anti")
+    ballots = others.select(voters.ballot().alias("ballot"), F.lit(None).alias("label"))
+    for fold in range(_MINING_FOLDS):
+        blind = given.with_mined(evidence, evidence.doc_ids % _MINING_FOLDS != fold)
+        unseen = labelled.where(F.pmod("doc_id", F.lit(_MINING_FOLDS)) == fold)
+        ballots = ballots.union(unseen.select(blind.ballot(), "label"))
+    label_model = _fit_to_ballots(ballots, voters)
 
     @F.arrow_udf("double")
     def posterior(ballot: pa.Array) -> pa.Array:
@@ -76,25 +83,39 @@ def train_toxicity_model(
 
     sample = sample_texts(documents, max_documents).join(labels, "doc_id", "left")
     sample = sample.withColumn("label", F.coalesce("label", posterior(voters.ballot())))
-    evidence = gather_evidence(materialize(sample, "posteriors"), _FEATURE_PRECISION, max_terms)
+    evidence = gather_evidence(materialize(sample, "posteriors"), max_terms)
     return ToxicityModel(*_fit_classifier(evidence), voters, label_model)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the whole text and on nothing else.
 
-    A term counts once wherever it stands, so abuse can't be diluted by padding. A null or empty
-    text gets the lowest score there is. Repeated rows all stay, and other columns pass through.
+    Terms count wherever they stand. A null or empty text gets the lowest score there is. Repeated
+    rows all stay, and other columns pass through.
     """
     terms, weights, bias = list(model.weights), np.array([*model.weights.values()]), model.bias
 
     def score(texts: pa.Array) -> Columns:
         found = count_terms(texts, terms)
-        return {"score": sigmoid(bias + np.bincount(found.rows, weights[found.terms], len(texts)))}
+        logits = bias + np.bincount(found.rows, weights[found.terms] * _strength(found), len(texts))
+        return {"score": sigmoid(logits)}
 
     return with_fields(documents, per_text(score, "score double"))
 
 
+def _fit_to_ballots(ballots: DataFrame, voters: Voters) -> LabelModel:
+    """Only the count of each distinct pattern of votes leaves the executors."""
+    tally = ballots.groupBy("ballot", "label").count().toArrow()
+    tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
+    votes = voters.unpack(tally["ballot"].to_numpy())
+    return fit_label_model(votes, tally["count"].to_numpy(), tally["label"].to_numpy())
+
+
+def _strength(found: TermCounts) -> np.ndarray:
+    """The value of each term as a feature: the square root of its rate in the text."""
+    return np.sqrt(found.counts / np.maximum(1, found.lengths[found.rows] / _SHORT_TEXT_WORDS))
+
+
 def _fit_classifier(evidence: Evidence) -> tuple[dict[str, float], float]:
     """Logistic regression on soft labels, with sparse and non-negative weights.
 
@@ -105,15 +126,17 @@ def _fit_classifier(evidence: Evidence) -> tuple[dict[str, float], float]:
     # The last feature is the bias. The last document is an imaginary one, empty and clean.
     rows = np.append(evidence.found.rows, np.arange(documents))
     terms = np.append(evidence.found.terms, np.full(documents, features - 1))
+    values = np.append(_strength(evidence.found), np.ones(documents))
     labels = np.append(evidence.labels, 0)
     is_term = np.arange(features) < features - 1
-    steps = 4 / np.maximum(np.bincount(terms, np.bincount(rows)[rows]), 1)
+    curvature = np.bincount(terms, values * np.bincount(rows, values)[rows]) / 4 + _SQUARE_PENALTY
 
     weights = ahead = np.zeros(features)
     for step in range(_STEPS):
-        errors = sigmoid(np.bincount(rows, ahead[terms])) - labels
-        moved = ahead - steps * (np.bincount(terms, errors[rows]) + _WEIGHT_PENALTY * is_term)
-        moved = np.clip(moved, np.where(is_term, 0, _LOWEST_BIAS), None)
+        errors = sigmoid(np.bincount(rows, values * ahead[terms])) - labels
+        slope = np.bincount(terms, values * errors[rows])
+        slope += is_term * (_LINEAR_PENALTY + _SQUARE_PENALTY * ahead)
+        moved = np.maximum(ahead - slope / curvature, np.where(is_term, 0, _LOWEST_BIAS))
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     used = np.flatnonzero(weights[:-1])
     return {evidence.terms[at]: float(weights[at]) for at in used}, float(weights[-1])

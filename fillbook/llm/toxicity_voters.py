@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from fillbook.llm.batches import Columns, per_text
-from fillbook.llm.terms import STEM_LENGTHS, Evidence, count_terms
+from fillbook.llm.terms import Evidence, count_terms
 
 # Common terms of abuse. A stem has four to seven letters and ends in "*".
 LEXICONS = {
@@ -35,40 +35,67 @@ PATTERNS = {
     "shouting": r"[A-Z]{4} [A-Z]{4,}!!",
 }
 
-# Votes are counted by pattern, so this also bounds what is collected for the label model.
-MAX_VOTERS = 24
-# A mined term must account for this many positive documents that no earlier term does.
-_MIN_SUPPORT = 2
+# A ballot has one bit per voter.
+MAX_VOTERS = 62
+# A lexicon pervades a text that has its terms at least twice, and in this share of its words.
+_PERVASIVE_SHARE = 0.004
+
+# A mined term is positive in this share of its documents. It must also be needed to explain some of
+# them: few for a broad lexicon, more for a sure one. A few terms explain a document.
+_MIN_PRECISION = 0.8
+_SUPPORTS = (2, 3, 5)
+_TERMS_PER_DOCUMENT = 4
 
 
 @dataclass(frozen=True)
 class Voters:
-    """Named lexicons and patterns. Each votes for a text that has one of its terms, or matches."""
+    """Named voters, each of which votes for a text or against it.
+
+    Attributes:
+        lexicons: Each votes for a text that has any of its terms.
+        pervasive: Lexicons that vote only for a text in which their terms keep recurring.
+        patterns: Each votes for a text in which it matches.
+    """
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
+    pervasive: Mapping[str, Sequence[str]] = field(default_factory=dict)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
 
     def __post_init__(self) -> None:
-        if not 0 < len(self.names()) <= MAX_VOTERS:
-            raise ValueError(f"There must be 1 to {MAX_VOTERS} voters, the mined ones included")
+        if len(self.names()) > MAX_VOTERS:
+            raise ValueError(f"There can be {MAX_VOTERS} voters at most, the mined ones included")
 
     def names(self) -> list[str]:
         """The voters in the order of their bits."""
-        return [*self.lexicons, *self.patterns]
+        return [*self.lexicons, *self.pervasive, *self.patterns]
+
+    def with_mined(self, evidence: Evidence, usable: np.ndarray) -> Voters:
+        """Add lexicons of words and of stems, learnt from the ``usable`` labelled documents."""
+        is_stem = np.array([term.endswith("*") for term in evidence.terms], bool)
+        mined = {
+            f"mined_{kind}_{support}": _cover(evidence, usable, allowed, support)
+            for kind, allowed in (("words", ~is_stem), ("stems", is_stem))
+            for support in _SUPPORTS
+        }
+        pervasive = {f"{name}_pervasive": terms for name, terms in mined.items()}
+        return Voters({**self.lexicons, **mined}, {**self.pervasive, **pervasive}, self.patterns)
 
     def ballot(self) -> Column:
         """The votes on a text, as one bit per voter."""
-        terms = sorted({term for lexicon in self.lexicons.values() for term in lexicon})
-        bits = np.zeros(len(terms), np.int64)
-        for voter, lexicon in enumerate(self.lexicons.values()):
-            bits[np.isin(terms, lexicon)] |= 1 << voter
+        lexicons = [*self.lexicons.values(), *self.pervasive.values()]
+        terms = sorted({term for lexicon in lexicons for term in lexicon})
+        memberships = [np.isin(terms, lexicon) for lexicon in lexicons]
 
         def vote(texts: pa.Array) -> Columns:
-            ballots, found = np.zeros(len(texts), np.int64), count_terms(texts, terms)
-            np.bitwise_or.at(ballots, found.rows, bits[found.terms])
-            for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
-                ballots[np.asarray(pc.match_substring_regex(texts, pattern))] |= 1 << voter
-            return {"ballot": ballots}
+            rows, found, counts, lengths = count_terms(texts, terms)
+            hits = [np.bincount(rows, counts * own[found], len(texts)) for own in memberships]
+            recurring = np.maximum(2, _PERVASIVE_SHARE * lengths)
+            votes = [
+                *(count > 0 for count in hits[: len(self.lexicons)]),
+                *(count >= recurring for count in hits[len(self.lexicons) :]),
+                *(np.asarray(pc.match_substring_regex(texts, p)) for p in self.patterns.values()),
+            ]
+            return {"ballot": 2 ** np.arange(len(votes)) @ np.array(votes)}
 
         return per_text(vote, "ballot long")["ballot"]
 
@@ -77,31 +104,29 @@ class Voters:
         return ballots[:, None] >> np.arange(len(self.names())) & 1
 
 
-def mine_lexicons(evidence: Evidence) -> dict[str, list[str]]:
-    """Lexicons of the corpus's own abuse: of words, of stems of each length, and of all of them."""
-    stem = np.array([len(term) - 1 if term.endswith("*") else 0 for term in evidence.terms])
-    kinds = {
-        "mined_terms": stem >= 0,
-        "mined_words": stem == 0,
-        **{f"mined_stems_{length}": stem == length for length in STEM_LENGTHS},
-    }
-    return {name: _cover(evidence, allowed) for name, allowed in kinds.items()}
-
-
-def _cover(evidence: Evidence, allowed: np.ndarray) -> list[str]:
-    """Greedily pick terms until the positive documents are accounted for.
+def _cover(evidence: Evidence, usable: np.ndarray, allowed: np.ndarray, support: int) -> list[str]:
+    """Greedily pick terms until the positive documents are explained.
 
-    A harmless word that merely shares a few documents with real abuse has nothing left to explain
-    by the time its turn comes. Terms that recur within a document go first.
+    A harmless word that merely shares a few documents with real abuse, as in a group of copies, has
+    nothing left to explain by the time its turn comes.
     """
-    rows, terms, counts = evidence.found
-    unexplained = allowed[terms] & (evidence.labels[rows] > 0.5)
+    rows, terms, counts, _ = evidence.found
+    positive = (usable & (evidence.labels > 0.5))[rows]
+    documents, positives = (np.bincount(terms, x, len(allowed)) for x in (usable[rows], positive))
+    remaining = positive & (allowed & (positives >= _MIN_PRECISION * documents))[terms]
+    roots = np.array([term.rstrip("*") for term in evidence.terms], str)
+    lacking = np.full(len(usable), _TERMS_PER_DOCUMENT)
     chosen = []
-    while unexplained.any():
-        rows, terms, counts = rows[unexplained], terms[unexplained], counts[unexplained]
-        gains = np.bincount(terms, np.log1p(counts)) * (np.bincount(terms) >= _MIN_SUPPORT)
+    while remaining.any():
+        rows, terms, counts = rows[remaining], terms[remaining], counts[remaining]
+        gains = np.bincount(terms, np.log1p(counts)) * (np.bincount(terms) >= support)
         if not gains.any():
             break
-        chosen.append(evidence.terms[gains.argmax()])
-        unexplained = ~np.isin(rows, rows[terms == gains.argmax()])
+        best = gains.argmax()
+        chosen.append(evidence.terms[best])
+        lacking[rows[terms == best]] -= 1
+        spent = roots == roots[best]
+        if chosen[-1].endswith("*"):
+            spent = np.char.startswith(roots, roots[best]) | np.char.startswith(roots[best], roots)
+        remaining = (lacking > 0)[rows] & ~spent[terms]
     return chosen
