@@ -69,16 +69,12 @@ def encode(documents: DataFrame, ranks: Ranks, table_bytes: int = TABLE_BYTES) -
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
-    """The bytes that an array of ids stands for. Null if the array is, or has an unknown id."""
+    """The bytes that an array of ids stands for. An unknown id gives U+FFFD; null stays null."""
     by_id = {rank: b64encode(token).decode() for token, rank in ranks.items()}
     tokens = literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
     # Casting between binary and string leaves the bytes alone, and strings are joined in one pass.
     pieces = F.transform(ids, lambda token_id: F.get(tokens.cast("array<string>"), token_id))
-
-    def joined(found: Column) -> Column:
-        return F.when(F.forall(found, F.isnotnull), F.concat_ws("", found).cast("binary"))
-
-    return let(pieces, joined)
+    return F.array_join(pieces, "", "\ufffd").cast("binary")
 
 
 def _fold_merges(word: Column, rank_map: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fillbook.storage.scratch import materialize
 
-_ENTRIES_PER_BUCKET = 4
+_ENTRIES_PER_BUCKET = 2
 
 
 def whole_text() -> Column:

@@ -6,6 +6,7 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -21,23 +22,34 @@ _MAY_START_SPACE = ASCII_SPACE + b"\xc2\xe1\xe2\xe3"
 def split_pretokens(texts: pa.Array) -> Words:
     """The matches of :data:`SPLIT_PATTERN` in each text.
 
-    A space that is followed by anything but white space always starts a match. The texts are cut
-    there first, so the pattern only runs once over each distinct chunk.
+    Most starts of matches can be told from two bytes: a space before anything but white space, and
+    an ASCII character other than a letter after an ASCII letter. The texts are cut there first, and
+    the pattern only runs over each distinct chunk that is more than a plain word.
     """
     data, bounds = text_bytes(texts)
+    is_letter = (data | 0x20) - ord("a") < 26
     begins = np.zeros(len(data) + 1, bool)
-    begins[:-2] = (data[:-1] == ord(" ")) & ~is_among(data[1:], _MAY_START_SPACE)
+    begins[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    follows_space = np.append(False, data == ord(" "))
+    follows_space[bounds] = False
+    followers = np.flatnonzero(follows_space)
+    begins[followers[~is_among(data[followers], _MAY_START_SPACE)] - 1] = True
     begins[bounds] = True
     starts = np.flatnonzero(begins[:-1])
     chunks = cut_words(data, starts, np.searchsorted(starts, bounds))
 
-    offsets, matches = _match_all(chunks.vocabulary.to_pylist())
-    encoded = pa.array(matches, pa.string()).dictionary_encode()
-    codes = chunks.expand(list_array(np.array(offsets), encoded.indices))
+    is_plain = np.asarray(pc.match_substring_regex(chunks.vocabulary, r"^ ?\pL+$"))
+    plain = list_array(np.arange(is_plain.sum() + 1), chunks.vocabulary.filter(is_plain))
+    others = _match_all(chunks.vocabulary.filter(~is_plain).to_pylist())
+    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    matches = pa.concat_arrays([plain, others]).take(places)
+
+    encoded = matches.values.dictionary_encode()
+    codes = chunks.expand(list_array(matches.offsets, encoded.indices))
     return Words(codes.offsets.to_numpy(), codes.values.to_numpy(), encoded.dictionary)
 
 
-def _match_all(chunks: list[str]) -> tuple[list[int], list[str]]:
+def _match_all(chunks: list[str]) -> pa.ListArray:
     find_all = regex.compile(SPLIT_PATTERN).findall
     # Regex engines differ on which of the newest characters are letters. The tokenizers' engine is
     # slower, but it has the last word on those.
@@ -49,4 +61,4 @@ def _match_all(chunks: list[str]) -> tuple[list[int], list[str]]:
         else:
             matches += [match for match, _ in arbiter.pre_tokenize_str(chunk)]
         offsets.append(len(matches))
-    return offsets, matches
+    return list_array(np.array(offsets), pa.array(matches, pa.string()))
