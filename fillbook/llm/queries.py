@@ -36,6 +36,11 @@ SHARDS = 24
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 
+# What two of the queries return, and the measures of a third, stated in plain DuckDB SQL.
+NEAR_DUPLICATES_SQL = Path(__file__).with_name("near_duplicates.sql")
+BENCHMARK_OVERLAP_SQL = Path(__file__).with_name("benchmark_overlap.sql")
+TEXT_MEASURES_SQL = Path(__file__).with_name("text_measures.sql")
+
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 512 tokens."""
