@@ -43,7 +43,7 @@ def money_weighted_returns(numbered: DataFrame, max_packed: int = MAX_PACKED_FLO
     """``paid_usd``, ``received_usd`` and ``daily_rate`` of each closed trade that has one rate.
 
     ``numbered`` are fills with their trade and cash. ``max_packed`` only chooses how a trade is
-    solved, not whether.
+    solved, not whether. A search that runs out of steps fails the job.
     """
     at = F.unix_micros("created_at").alias("at")
     fills = materialize(numbered.select(*TRADE, at, "cash_usd", "closes_trade"), "flows")
@@ -53,8 +53,10 @@ def money_weighted_returns(numbered: DataFrame, max_packed: int = MAX_PACKED_FLO
     is_short = F.col("fill_count") <= max_packed
     solved = [_solve_packed(trades.where(is_short), flows)]
     solved += _solve_spread(trades.where(~is_short), flows)
+    failure = F.raise_error(F.format_string("No rate was found for trade %s %s %s", *TRADE))
+    rate = F.when(_is_solved(F.col("search")), F.col("search.rate")).otherwise(failure)
     return reduce(DataFrame.unionByName, solved).select(
-        *TRADE, "paid_usd", "received_usd", F.col("search.rate").alias("daily_rate")
+        *TRADE, "paid_usd", "received_usd", rate.alias("daily_rate")
     )
 
 

@@ -24,9 +24,8 @@ from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.storage.scratch import materialize
 from fillbook.storage.table import Table
 
-# With fewer trades than this, the track record alone is a better forecast than a fit to noise.
-MIN_TRAINING_TRADES = 50
-
+# The penalty on the coefficients is fixed, so the more trades there are, the less it matters.
+_PENALTY = 2.0
 _FOLDS = 5
 _RECORD = ["past_trades", "past_total"]
 _RECORD_SCHEMA = "account_id BIGINT, past_trades BIGINT, past_total DOUBLE"
@@ -103,7 +102,10 @@ class TradeModel:
 
     @classmethod
     def fit(cls, training: DataFrame, target: Target) -> TradeModel:
-        """Learn from stored rows of :func:`trades_with_openings` that have the target's label."""
+        """Learn from stored rows of :func:`trades_with_openings` that have the target's label.
+
+        Without trades, or with only one value of the label, there is nothing to fit.
+        """
         training = training.withColumns(
             {
                 "label": F.col(target.label).cast("double"),
@@ -118,7 +120,7 @@ class TradeModel:
         if not count:
             mean = 0.5 if target.is_chance else 0.0
         weights = Weights(target.is_chance, target.prior_trades, mean)
-        if count < MIN_TRAINING_TRADES or not varies:
+        if not varies:
             return cls(weights, records)
 
         # A trade is shown its account's record without its own fold, or it would see its label.
@@ -132,9 +134,9 @@ class TradeModel:
             "label", F.array(*weights.features()).alias("features")
         )
         estimator = (
-            LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5)
+            LogisticRegression(regParam=_PENALTY / count, maxIter=30, tol=1e-5)
             if target.is_chance
-            else LinearRegression(loss="huber", maxIter=50, tol=1e-5)
+            else LinearRegression(loss="huber", regParam=_PENALTY / count, maxIter=50, tol=1e-5)
         )
         examples = materialize(examples, "examples")
         fitted = estimator.fit(examples.withColumn("features", array_to_vector("features")))

@@ -62,8 +62,9 @@ class Segments:
             k_means = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=50, tol=0.005)
             model = k_means.fit(points)
             if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-                break
-        return cls(means, factors, sorted(centre.tolist() for centre in model.clusterCenters()))
+                centres = sorted(centre.tolist() for centre in model.clusterCenters())
+                return cls(means, factors, centres)
+        raise RuntimeError(f"{_MAX_STARTS} starts of k-means each left a segment without accounts")
 
     def assign(self, styles: DataFrame) -> DataFrame:
         """Add the ``segment`` with the nearest centre. Segments rise with trading frequency."""

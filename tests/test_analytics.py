@@ -104,3 +104,11 @@ def test_active_account_counts_are_close_to_exact(spark, data_dir):
         month = set().union(*(accounts[coin, day - timedelta(back)] for back in range(30)))
         assert on_day == pytest.approx(len(accounts[coin, day]), rel=0.03)
         assert trailing == pytest.approx(len(month), rel=0.03)
+
+
+def test_a_rate_that_was_not_found_fails_the_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fillbook.analytics.internal_rate._MAX_STEPS", 0)
+    fills = [fill(day * DAY, "ADA-USDT", "buy", 2, 5) for day in (0, 1)]
+    data = write_inputs(tmp_path, fills=[*fills, fill(2 * DAY, "ADA-USDT", "sell", 3, 10)])
+    with pytest.raises(Exception, match="No rate was found for trade 1 ADA 1"):
+        performance.money_weighted_returns(spark, data).collect()

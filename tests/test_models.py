@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fillbook.models.forecast import HOLDING_TIME, OUTCOME, TradeModel
 from fillbook.models.segments import FEATURES, Segments
 from fillbook.models.stored import load_fields
 from fillbook.plans.models import jobs
@@ -85,6 +86,28 @@ def test_forecasts_without_any_training_trade(spark, tmp_path):
     assert_rows(holding_time_model(spark, data).select("predicted_log_hold"), [(0.0,)])
 
 
+@pytest.mark.parametrize("target", [OUTCOME, HOLDING_TIME])
+@pytest.mark.parametrize("count", [2, 10, 10_000])
+def test_the_same_fit_runs_on_few_trades_as_on_many(spark, target, count):
+    training = spark.range(count, numPartitions=1).selectExpr(
+        "id AS account_id",
+        "id AS open_fill_id",
+        "id % 2 = 0 AS opens_long",
+        "false AS opens_with_dust",
+        "id % 2 = 0 AS won",
+        "5D - 3 * (id % 2) + id % 3 AS log_hold",
+    )
+    _, opens_long, _, _ = TradeModel.fit(training, target).weights.coefficients
+    assert opens_long > 0
+
+
+def test_segments_fail_rather_than_leave_one_empty(spark, monkeypatch):
+    monkeypatch.setattr("fillbook.models.segments._MAX_STARTS", 0)
+    styles = spark.range(9).selectExpr(*(f"double(id) AS {name}" for name in FEATURES))
+    with pytest.raises(RuntimeError, match="without accounts"):
+        Segments.fit(styles)
+
+
 def test_segments_are_tight_and_can_be_assigned_again(spark, medium_dir, trades, tmp_path):
     result = jobs.trader_segments(spark, medium_dir, str(tmp_path))
     usable = trades.dropna(subset="close_time").query("unpriced_fills == 0 and investment >= 1")
