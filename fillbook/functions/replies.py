@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,18 +11,24 @@ from fillbook.functions.columns import let
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_END = "end_of_reply"
+
 
 def parse_object(text: Column, data_type: str) -> Column:
     """Read text that is exactly one JSON object as a struct or map; anything else gives null.
 
-    ``from_json`` stops at the end of the first value and overlooks what follows. Reading the text
-    as the first of two array elements makes it go through to the end.
+    ``from_json`` stops at the end of the first value and overlooks what follows. So the text is
+    read as the first of two array elements, and the second is a secret that no text can supply.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(wrapped, f"array<{data_type}>", STRICT_JSON)
+    secret = token_hex(16)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{secret}"}}]'))
+    is_struct = data_type.startswith("struct<")
+    element_type = f"{data_type[:-1]}, {_END}: string>" if is_struct else data_type
+    elements = F.from_json(wrapped, f"array<{element_type}>", STRICT_JSON)
 
     def only_element(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+        value = F.get(parsed, 0).dropFields(_END) if is_struct else F.get(parsed, 0)
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[_END] == secret), value)
 
     return let(elements, only_element)
 

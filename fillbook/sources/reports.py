@@ -7,7 +7,11 @@ it. With None, the column shows the trade field of that heading, or stays null i
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +35,9 @@ DEFAULT_TEMPLATE: Template = {
     "Notes": None,
 }
 
+_REQUIRED = ("account_id", *HEADINGS.values())
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 # Standard CSV quoting, with spaces kept. An empty cell is written as "" and a null cell as nothing.
 _CSV = {
     "header": "true",
@@ -95,17 +102,49 @@ def write_report(report: DataFrame, path: str) -> WriteStats:
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The text cells of the CSV report in ``folder``, with empty and null cells kept apart.
 
-    Columns are taken from the header. A template or totals row has no ``account_id`` and is
-    skipped by that, since a row's position means nothing once files are read in parallel.
+    Each file is read by its own header, so files may order their columns differently.
+
+    Raises:
+        ValueError: If there is no header, or one lacks ``account_id`` or a trade heading.
     """
     # With any other null marker than the empty string, "" is no longer read as null.
-    cells = spark.read.options(**_CSV, multiLine=True, nullValue="\0").csv(folder)
-    return cells.where(F.col("account_id") != "")
+    reader = spark.read.options(**_CSV, multiLine=True, nullValue="\0", enforceSchema=False)
+    parts = []
+    for files in _files_by_header(spark, folder):
+        parts.append(reader.csv(files))
+        if missing := [heading for heading in _REQUIRED if heading not in parts[-1].columns]:
+            raise ValueError(f"The header of {files[0]} lacks {', '.join(missing)}")
+    if not parts:
+        raise ValueError(f"{folder} holds no report")
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
 
 def parse_report(cells: DataFrame) -> DataFrame:
-    """The typed trades that the cells of :func:`read_report` spell."""
-    return cells.select(
-        F.col("account_id").try_cast("long").alias("account_id"),
+    """The typed trades that the cells of :func:`read_report` spell: the rows with an account."""
+    return cells.where(_account().isNotNull()).select(
+        _account().alias("account_id"),
         *(read_cell(field, quoted(heading)).alias(field) for field, heading in HEADINGS.items()),
     )
+
+
+def rejected_rows(cells: DataFrame) -> DataFrame:
+    """The rows that :func:`parse_report` leaves out, such as totals, with the ``reason``."""
+    is_blank = F.coalesce(F.trim("account_id"), F.lit("")) == ""
+    reason = F.when(is_blank, "no account_id").otherwise("account_id is not an integer")
+    return cells.where(_account().isNull()).select(*map(quoted, _REQUIRED), reason.alias("reason"))
+
+
+def _account() -> Column:
+    return F.col("account_id").try_cast("long")
+
+
+def _files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The folder's files, grouped by their first line. Only names are collected."""
+    lines = spark.read.text(folder).where("_metadata.file_block_start = 0 AND value != ''")
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = lines.select("_metadata.file_path", "value", number)
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "number"))
+    groups = defaultdict(list)
+    for file, header in sorted(headers.collect()):
+        groups[header].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)))
+    return list(groups.values())

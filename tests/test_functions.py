@@ -66,7 +66,7 @@ def test_calendar_is_utc(spark):
 def test_only_one_whole_json_object_is_readable(spark):
     good = ["{}", ' {"a": 1}\n', '{"a": "1", "a": [2]}']
     bad = [None, "", "null", "5", "[{}]", "{}{}", "{},{}", "{} x", "{}]", '{"a": 1', "{'a': 1}"]
-    bad += ['{"a": NaN}', '{"a": 1,}']
+    bad += ['{"a": NaN}', '{"a": 1,}', '{"a": "9"},null] junk', '{"a": "9"},{}]']
     readable = results(
         spark, lambda x: parse_object(x, "map<string,string>").isNotNull(), good + bad
     )
