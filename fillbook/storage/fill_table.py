@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fillbook.functions.times import instant, utc_date
+from fillbook.functions.times import instant, utc_date, utc_month
 from fillbook.storage.table import Table, as_struct
 
-_DAY, _MONTH = "fill_date", "fill_month"
+_DAY, _LANDED, _MONTH, _LIVE = "fill_date", "landed_date", "fill_month", "from_feed"
 
 
 class FillTable:
     """A versioned table of rows that have a ``fill_id`` and a ``created_at``.
 
-    It has one folder per month. Each file is sorted by day, so Parquet's indexes skip other days.
+    It has a folder per month, with downloaded fills, which have no ``landed_at``, apart from those
+    of the feed. Each file is sorted by day, so Parquet's indexes skip other days.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         fields = as_struct(schema)
         self._columns = fields.fieldNames()
-        stored = StructType(list(fields)).add(_DAY, "date").add(_MONTH, "date")
-        self.table = Table(spark, path, stored, partition_by=(_MONTH,))
+        layout = as_struct(f"{_DAY} DATE, {_LANDED} DATE, {_MONTH} DATE, {_LIVE} BOOLEAN")
+        stored = StructType([*fields, *layout])
+        self.table = Table(spark, path, stored, partition_by=(_MONTH, _LIVE), tidy=_in_order)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> FillTable:
         """The fills that a loading job has published, with the schema that their files have."""
-        return cls(spark, path, Table.open(spark, path).read().drop(_DAY, _MONTH).schema)
+        stored = Table.open(spark, path).read()
+        return cls(spark, path, stored.drop(_DAY, _LANDED, _MONTH, _LIVE).schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All fills of the newest version, or of the newest one below ``before``."""
@@ -40,6 +46,14 @@ class FillTable:
         recent = _from_day(self.table.read(before), utc_date(start))
         return recent.where(F.col("created_at") >= start).select(self._columns)
 
+    def in_months(self, months: Sequence[date], before: int | None = None) -> DataFrame:
+        """The fills of the UTC months that begin on the given days."""
+        return self.table.read(before).where(F.col(_MONTH).isin(months)).select(self._columns)
+
+    def downloaded(self) -> DataFrame:
+        """The fills that didn't come through the feed."""
+        return self.table.read().where(~F.col(_LIVE)).select(self._columns)
+
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The fills from ``start`` up to, but not including, ``end``."""
         first, limit, created = instant(start), instant(end), F.col("created_at")
@@ -48,33 +62,52 @@ class FillTable:
 
     def replace(self, fills: DataFrame) -> DataFrame:
         """Make ``fills`` the whole table and return them as stored."""
-        return self.table.replace(self._laid_out(fills)).select(self._columns)
+        return self.table.replace(_in_order(self._with_layout(fills))).select(self._columns)
 
     def add_unseen(self, fills: DataFrame, version: int | None = None) -> DataFrame:
         """Store those of ``fills`` that aren't stored yet, each once, and return them.
 
-        Copies of a fill share its time, so only the days that the batch spans are searched. That
-        recognises a copy however late it comes, which a watermark could not.
+        The feed's copies of a fill share its time and its landing time, so only the days that the
+        batch spans in both are searched. That recognises a copy however late it comes, which a
+        watermark could not. A download may disagree about the time and is searched by id alone.
+        An empty batch writes nothing.
         """
-        unseen = fills.select(self._columns).distinct()
+        batch = self._with_layout(fills)
+        bounded = ("fill_id", _MONTH, _DAY, _LANDED)
+        spans = (F.array(F.min(name), F.max(name)).alias(name) for name in bounded)
+        span = batch.agg(F.every(_LIVE).alias(_LIVE), *spans).first()
+        if span[_LIVE] is None:
+            return self.table.skip(version).select(self._columns)
+
+        unseen = batch.distinct()
         if self.table.version() is not None:
-            day = utc_date("created_at")
-            span = fills.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
-            first, last = (F.date_from_unix_date(F.lit(bound).cast("int")) for bound in span)
-            stored = _to_day(_from_day(self.table.read(before=version), first), last)
+            same_id, *same_times = (F.col(name).between(*span[name]) for name in bounded)
+            stored = self.table.read(before=version).where(same_id)
+            if span[_LIVE]:
+                # Two scans, since the bounds on the times can't be pushed down under an "or".
+                from_feed = stored.where(reduce(and_, same_times, F.col(_LIVE)))
+                stored = from_feed.union(stored.where(~F.col(_LIVE)))
+            key = [name for name in ("account_id", "fill_id") if name in self._columns]
             # Narrowing the stored side first lets a small batch be broadcast against it.
-            seen = stored.join(fills.select("fill_id").distinct(), "fill_id", "left_semi")
-            unseen = unseen.join(seen, "fill_id", "left_anti")
-        return self.table.append(self._laid_out(unseen), version).select(self._columns)
-
-    def _laid_out(self, fills: DataFrame) -> DataFrame:
-        return (
-            fills.select(*self._columns, utc_date("created_at").alias(_DAY))
-            .withColumn(_MONTH, F.trunc(_DAY, "month"))
-            .sortWithinPartitions(_MONTH, _DAY)
+            seen = stored.join(batch.select(key).distinct(), key, "left_semi")
+            unseen = unseen.join(seen, key, "left_anti")
+        return self.table.append(_in_order(unseen), version).select(self._columns)
+
+    def _with_layout(self, fills: DataFrame) -> DataFrame:
+        landed = utc_date("landed_at") if "landed_at" in fills.columns else F.lit(None).cast("date")
+        return fills.select(
+            *self._columns,
+            utc_date("created_at").alias(_DAY),
+            landed.alias(_LANDED),
+            utc_month("created_at").alias(_MONTH),
+            landed.isNotNull().alias(_LIVE),
         )
 
 
+def _in_order(stored: DataFrame) -> DataFrame:
+    return stored.sortWithinPartitions(_MONTH, _LIVE, _DAY)
+
+
 def _from_day(stored: DataFrame, day: Column) -> DataFrame:
     return stored.where((F.col(_MONTH) >= F.trunc(day, "month")) & (F.col(_DAY) >= day))
 

@@ -18,6 +18,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and under a folder."""
+    store, location = _locate(spark, folder)
+    return store.getContentSummary(location).getLength()
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that is removed on request or when the application ends."""
 

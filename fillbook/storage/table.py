@@ -1,8 +1,9 @@
 """Tables of plain files that change one whole version at a time.
 
-Every write goes to a folder of its own, ``version=<n>/write=<attempt>-<kind>-<id>``, and counts
-from the moment Spark puts its ``_SUCCESS`` marker there. Nothing is overwritten, moved or deleted,
-so a reader never sees half a write and a job that stops midway leaves the table as it was.
+Every write goes to a folder of its own and counts from the moment Spark puts its ``_SUCCESS``
+marker there. Nothing is overwritten, moved or deleted, so a reader never sees half a write and a
+job that stops midway leaves the table as it was. Small changes are folded together as they pile up,
+so a read takes a bounded number of folders however long a stream has run.
 
 A stream uses its batch number as the version and reads the state ``before`` it. A replayed batch
 then starts from the same state and takes the place of its first attempt.
@@ -12,6 +13,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -24,19 +26,24 @@ from pyspark.sql.types import StructType
 
 from fillbook.functions.columns import quoted
 from fillbook.operators.relational import first_per
-from fillbook.storage.folders import find
+from fillbook.storage.folders import find, size_of
 
-# Changes are folded into a snapshot once a reader would have to combine this many.
+# Writes are folded together once a reader would have to combine more than this many.
 COMPACT_AFTER = 16
 
 _CHANGE, _SNAPSHOT = "change", "snapshot"
 _DELETED = "_deleted"
-_MARKER = re.compile(rf"(.*/version=(\d+)/write=(\d+)-({_CHANGE}|{_SNAPSHOT})-\w+)/_SUCCESS")
+_MARKER = re.compile(rf"(.*/version=(\d+)/write=(\d+)-(\d+)-({_CHANGE}|{_SNAPSHOT})-\w+)/_SUCCESS")
+# Versions are filed in eras of this many, and a reader lists only the eras that it needs.
+_ERA = 100
 
 
 class _Write(NamedTuple):
+    """A folder that stands for the versions from ``first`` to ``version``."""
+
     version: int
     attempt: int
+    first: int
     kind: str
     folder: str
 
@@ -50,6 +57,7 @@ class Table:
         key: The columns that identify a row. Needed to write or read a table that takes upserts.
         partition_by: Columns by which each version is split into folders.
         file_format: Any file format that Spark reads and writes, with its ``options``.
+        tidy: What to do with rows that are folded together, such as sorting or summing them.
     """
 
     spark: SparkSession
@@ -59,6 +67,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    tidy: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -70,7 +79,7 @@ class Table:
 
     def version(self) -> int | None:
         """The newest complete version, or None if nothing has been written."""
-        return max((write.version for write in self._writes()), default=None)
+        return max((write.version for write in self._current_writes(None)), default=None)
 
     def next_version(self) -> int:
         """The number that a write gets unless it names one."""
@@ -88,8 +97,7 @@ class Table:
             return self._scan(writes)
         snapshot = self._scan([write for write in writes if write.kind == _SNAPSHOT])
         changes = self._scan([write for write in writes if write.kind == _CHANGE], as_changes=True)
-        newest = first_per(changes, self.key, F.desc("version"), F.asc_nulls_first(_DELETED))
-        changed = newest.where(F.col(_DELETED).isNull()).select(snapshot.columns)
+        changed = self._newest(changes).where(F.col(_DELETED).isNull()).select(snapshot.columns)
         return changed.unionByName(snapshot.join(changes, list(self.key), "left_anti"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -98,7 +106,15 @@ class Table:
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to the table and return them as stored."""
-        return self._write(rows, _CHANGE, version)
+        stored = self._write(rows, _CHANGE, version)
+        self._fold()
+        return stored
+
+    def skip(self, version: int | None) -> DataFrame:
+        """Append no rows. Nothing is written, unless an earlier attempt has to be undone."""
+        nothing = self._scan([])
+        attempted = version is not None and self._attempts(version)
+        return self.append(nothing, version) if attempted else nothing
 
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
@@ -110,42 +126,66 @@ class Table:
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._write(rows, _CHANGE, version)
-        if self.is_fragmented():
-            self.compact()
+        self.append(rows, version)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int
     ) -> None:
-        """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys."""
-        touched = rows.select(*self.key).distinct()
-        stored = self.read(before=version).join(touched, list(self.key), "left_semi")
+        """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys.
+
+        Only the partitions that ``rows`` fall into are read. They must be part of the key.
+        """
+        stored = self.read(before=version)
+        for name in self.partition_by:
+            stored = stored.where(F.col(name).isin(rows.agg(F.collect_set(name)).first()[0]))
+        stored = stored.join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
         self.upsert(combine(rows.unionByName(stored)), version=version)
 
-    def is_fragmented(self) -> bool:
-        """Whether enough changes have piled up for :meth:`compact` to pay off."""
-        return len(self.folders()) > COMPACT_AFTER
-
-    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the newest version as one snapshot, optionally with its rows combined."""
-        if (version := self.version()) is not None:
-            self.replace(combine(self.read()), version)
-
     def superseded(self) -> list[str]:
         """Folders that neither the newest version nor a replay of it reads, for a retention job."""
         needed = {*self._current_writes(None), *self._current_writes(self.version())}
-        return [write.folder for write in self._writes() if write not in needed]
+        return [write.folder for write in self._writes("*") if write not in needed]
 
-    def _writes(self, version: str = "*") -> list[_Write]:
-        markers = find(self.spark, f"{self.path}/version={version}/write=*/_SUCCESS")
+    def _fold(self) -> None:
+        """Rewrite the newest writes as one, leaving alone any that outweighs all after it."""
+        writes = self._current_writes(None)
+        if len(writes) <= COMPACT_AFTER:
+            return
+        sizes = [size_of(self.spark, write.folder) for write in writes]
+        while len(writes) > 2 and sizes[0] > sum(sizes[1:]):
+            del writes[0], sizes[0]
+        first, version = writes[0].first, writes[-1].version
+        if first == 0:
+            rows = self.read()
+        elif self.key:
+            rows = self._newest(self._scan(writes, as_changes=True))
+        else:
+            rows = self._scan(writes)
+        rows = rows.hint("rebalance", *self.partition_by)
+        kind = _CHANGE if first else _SNAPSHOT
+        self._write(self.tidy(rows) if self.tidy else rows, kind, version, first)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per(changes, self.key, F.desc("version"), F.asc_nulls_first(_DELETED))
+
+    def _writes(self, era: int | str, version: int | str = "*") -> list[_Write]:
+        markers = find(self.spark, f"{self.path}/era={era}/version={version}/write=*/_SUCCESS")
         matches = filter(None, map(_MARKER.fullmatch, markers))
-        return sorted(_Write(int(m[2]), int(m[3]), kind=m[4], folder=m[1]) for m in matches)
+        return sorted(_Write(*map(int, m.group(2, 3, 4)), kind=m[5], folder=m[1]) for m in matches)
+
+    def _attempts(self, version: int) -> int:
+        return max((write.attempt for write in self._writes(version // _ERA, version)), default=0)
 
     def _current_writes(self, before: int | None) -> list[_Write]:
-        """The last snapshot and the changes after it, taking the last write of each version."""
-        by_version = {w.version: w for w in self._writes() if before is None or w.version < before}
-        start = max((w.version for w in by_version.values() if w.kind == _SNAPSHOT), default=0)
-        return [write for write in by_version.values() if write.version >= start]
+        """Oldest first, the writes that make up a version. Each is the last attempt at its own."""
+        limit, writes = math.inf if before is None else before, []
+        eras = (int(path.rpartition("=")[2]) for path in find(self.spark, f"{self.path}/era=*"))
+        for era in sorted(eras, reverse=True):
+            for write in reversed(self._writes(era) if era * _ERA < limit else []):
+                if write.version < limit:
+                    writes.append(write)
+                    limit = write.first
+        return writes[::-1]
 
     def _scan(self, writes: list[_Write], as_changes: bool = False) -> DataFrame:
         schema = StructType(list(as_struct(self.schema)))
@@ -160,10 +200,14 @@ class Table:
             return reader.option("basePath", self.path).load(paths).select(schema.fieldNames())
         return reader.load(paths)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kind: str, version: int | None, first: int | None = None
+    ) -> DataFrame:
         version = self.next_version() if version is None else version
-        attempt = 1 + max((w.attempt for w in self._writes(str(version))), default=0)
-        folder = f"{self.path}/version={version}/write={attempt}-{kind}-{uuid4().hex[:12]}"
+        first = 0 if kind == _SNAPSHOT else first or version
+        attempt = self._attempts(version) + 1
+        name = f"write={attempt}-{first}-{kind}-{uuid4().hex[:12]}"
+        folder = f"{self.path}/era={version // _ERA}/version={version}/{name}"
         columns = [*as_struct(self.schema).fieldNames(), *{_DELETED}.intersection(rows.columns)]
         (
             rows.select(*map(quoted, columns))
@@ -172,7 +216,7 @@ class Table:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .save(folder, partitionBy=list(self.partition_by) or None)
         )
-        return self._scan([_Write(version, attempt, kind, folder)])
+        return self._scan([_Write(version, attempt, first, kind, folder)])
 
 
 def as_struct(schema: StructType | str) -> StructType:

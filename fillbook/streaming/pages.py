@@ -18,16 +18,19 @@ from fillbook.storage.scratch import materialize
 from fillbook.storage.table import Table
 from fillbook.streaming.batches import run_batches
 
-_KEY = ("account_id", "fill_id")
+ACCOUNT_BUCKETS = 32
+
+_KEY = ("account_bucket", "account_id", "fill_id")
 _SCHEMA = (
     "account_id BIGINT, fill_id BIGINT, created_at TIMESTAMP, symbol STRING, side STRING,"
-    " price DOUBLE, size DOUBLE, funds DOUBLE, fetch_id BIGINT, fetched_at TIMESTAMP, item_no INT"
+    " price DOUBLE, size DOUBLE, funds DOUBLE, fetch_id BIGINT, fetched_at TIMESTAMP, item_no INT,"
+    " account_bucket INT"
 )
 
 
 def page_fills_table(spark: SparkSession, folder: str) -> Table:
     """One row per account and execution, with the fetch and item it was last read from."""
-    return Table(spark, f"{folder}/page_fills", _SCHEMA, _KEY)
+    return Table(spark, f"{folder}/page_fills", _SCHEMA, _KEY, partition_by=("account_bucket",))
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
@@ -39,17 +42,20 @@ def ingest_pages(pages: DataFrame, folder: str, interval: str | None = None) ->
     """Upsert the items of history replies. The newest fetch wins, in whatever order they land."""
 
     def newest(items: DataFrame) -> DataFrame:
-        return first_per(items, _KEY, F.desc("fetched_at"), F.desc("fetch_id"), "item_no")
+        rows = first_per(items, _KEY, F.desc("fetched_at"), F.desc("fetch_id"), "item_no")
+        return rows.hint("rebalance", "account_bucket")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         replies = materialize(read_replies(batch), "replies")
         items = materialize(page_items(replies), "items")
         faults = quarantine_table(spark, folder)
-        known = faults.read(before=batch_id)
+        fetches = replies.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        known = faults.read(before=batch_id).where(F.col("fetch_id").between(*fetches))
         faults.append(quarantine(replies, items).join(known, "fetch_id", "left_anti"), batch_id)
+        bucket = F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS)).alias("account_bucket")
         accepted = items.where(F.col("reason").isNull()).select(
-            *_KEY, *ITEM_VALUES, "fetch_id", "fetched_at", "item_no"
+            bucket, "account_id", "fill_id", *ITEM_VALUES, "fetch_id", "fetched_at", "item_no"
         )
         page_fills_table(spark, folder).merge(accepted, newest, batch_id)
 

@@ -57,7 +57,8 @@ def track_positions(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         cash = F.when(rules.is_stable(), -F.col("quantity") * F.col("price"))
-        fills = describe_fills(batch).select(*POSITION, *FILL_ORDER, "quantity", cash.alias("cash"))
+        columns = [*POSITION, *FILL_ORDER, "landed_at", "quantity", cash.alias("cash")]
+        fills = describe_fills(batch).select(columns)
         parts = first_deliveries(fills, folder, batch_id).select(
             *POSITION,
             F.lit(1).alias("fill_count"),
@@ -76,7 +77,7 @@ def track_candles(feed: DataFrame, folder: str, interval: str | None = None) ->
 
     def update(batch: DataFrame, batch_id: int) -> None:
         usable = F.col("quote").isNotNull() & (F.col("price") > 0) & (F.col("size") > 0)
-        columns = ["coin", "quote", *FILL_ORDER, "price", "size"]
+        columns = ["coin", "quote", *FILL_ORDER, "landed_at", "price", "size"]
         fills = describe_fills(batch).where(usable).select(columns)
         prices = ("open_price", "high_price", "low_price", "close_price", "mean_price")
         parts = first_deliveries(fills, folder, batch_id).select(

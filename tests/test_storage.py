@@ -9,12 +9,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from fillbook.operators.relational import first_per
 from fillbook.plans.ingest.jobs import load_fills
+from fillbook.plans.inputs import Inputs
 from fillbook.storage import table as tables
 from fillbook.storage.fill_table import FillTable
 from fillbook.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from fillbook.storage.table import Table
-from tests.builders import DAY, at, fill, write_inputs
+from tests.builders import DAY, at, fill, unreadable, write_inputs
 from tests.comparison import assert_rows, plan_of
 
 
@@ -57,10 +59,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     assert_rows(table.read(), [(2, "next")])
 
 
-def test_a_version_written_again_replaces_its_first_attempt(table, rows):
+def test_a_version_written_again_replaces_its_first_attempt(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 1)
     table.append(rows("a", 1), version=0)
     table.append(rows("first try", 2), version=1)
-    table.compact()
+    assert len(table.folders()) == 1
     table.append(rows("second try", 3), version=1)
     assert_rows(table.read(), [(1, "a"), (3, "second try")])
 
@@ -74,6 +77,46 @@ def test_upserts_are_compacted(table, rows, monkeypatch):
     assert len(table.superseded()) == 3
 
 
+def test_small_appends_are_folded_without_rewriting_a_large_one(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), "id BIGINT, name STRING")
+    table.append(spark.range(-20_000, 0).withColumn("name", F.md5(F.col("id").cast("string"))))
+    (large,) = table.folders()
+    for version in range(80, 120):
+        table.append(rows("small", version).coalesce(1), version)
+        assert len(table.folders()) <= tables.COMPACT_AFTER
+    assert table.folders()[0] == large
+    assert_rows(table.read().where("id >= 0").select("id"), zip(range(80, 120)))
+    assert table.read(before=100).count() == 20_020
+
+
+def test_a_folded_deletion_still_hides_the_row(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    table.replace(spark.range(20_000).withColumn("name", F.md5(F.col("id").cast("string"))))
+    (large,) = table.folders()
+    table.upsert(rows("once", 1, 2), deleted=rows("", 0))
+    table.upsert(rows("twice", 2))
+    assert len(table.folders()) == 2 and table.folders()[0] == large
+    assert_rows(table.read().where("id < 3"), [(1, "once"), (2, "twice")])
+
+
+def test_a_merge_reads_only_the_partitions_it_touches(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), "id BIGINT, name STRING", ("id",), partition_by=("id",))
+    table.replace(rows("a", 1, 2))
+    with unreadable(tmp_path.glob("**/id=1/*.parquet")):
+        table.merge(rows("b", 2), lambda both: first_per(both, ["id"], F.desc("name")), version=1)
+    assert_rows(table.read(), [(1, "a"), (2, "b")])
+
+
+def test_an_empty_batch_adds_no_folder_but_undoes_an_earlier_attempt(spark, tmp_path):
+    feed = Inputs(spark, write_inputs(tmp_path, fills=[fill(0, "ADA-USDT", "buy", 1, 1)])).feed
+    fills = FillTable(spark, str(tmp_path / "stored"), feed.schema)
+    assert fills.add_unseen(feed.limit(0), version=0).isEmpty()
+    assert not (tmp_path / "stored").exists()
+    assert fills.add_unseen(feed, version=1).count() == 1
+    fills.add_unseen(feed.limit(0), version=1)
+    assert fills.read().isEmpty()
+
+
 def test_a_time_range_of_fills_skips_other_months(spark, tmp_path):
     fills = [fill(day * DAY, "ADA-USDT", "buy", 1, 1) for day in (0, 40, 41, 42, 100)]
     load_fills(spark, write_inputs(tmp_path, fills=fills), str(tmp_path))
