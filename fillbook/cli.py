@@ -27,6 +27,8 @@ _OPTION_TYPES = {
     "as_of": datetime.fromisoformat,
     "reported_at": datetime.fromisoformat,
     "train_until": datetime.fromisoformat,
+    "since": datetime.fromisoformat,
+    "until": datetime.fromisoformat,
     "start": date.fromisoformat,
     "end": date.fromisoformat,
     "template": json.loads,
@@ -56,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
             if name in _OPTION_TYPES:
                 required = parameter.default is parameter.empty and name not in _now()
                 sub.add_argument(option, type=_OPTION_TYPES[name], required=required)
+            elif parameter.default is False:
+                sub.add_argument(option, action="store_true")
     for job in streams.STREAMS:
         command(job, _run_stream)
     return parser

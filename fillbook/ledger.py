@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.operators import refresh as steps
 from fillbook.operators.currencies import quote_currencies
-from fillbook.operators.trades import cut_trades, is_open, mark_to_market, price_and_anchor
+from fillbook.operators.timeline import Timeline
+from fillbook.operators.trades import (
+    MONTH_FIGURES,
+    TRADE_COLUMNS,
+    cut_months,
+    cut_trades,
+    is_open,
+    join_months,
+    mark_to_market,
+    price_and_anchor,
+)
 from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.sources.fills import TRADING_SCHEMA, describe_fills, fill_timeline
 from fillbook.storage.fill_table import FillTable
 from fillbook.storage.scratch import materialize, scratch_scope
 from fillbook.storage.table import Table
 
-# ``net_cash`` and ``balance`` let a refresh value an open trade anew and notice transfers.
+log = logging.getLogger(__name__)
+
+# ``net_cash`` and ``balance`` let a refresh value an open trade anew and notice transfers, and
+# ``months`` lets it carry a trade on without its old fills.
 LEDGER_SCHEMA = (
     "account_id BIGINT, coin STRING, trade_no BIGINT, open_fill_id BIGINT, open_time TIMESTAMP,"
     " close_time TIMESTAMP, investment DOUBLE, pnl DOUBLE, unpriced_fills BIGINT,"
-    " net_cash DOUBLE, balance DOUBLE"
+    f" net_cash DOUBLE, balance DOUBLE, months ARRAY<STRUCT<{MONTH_FIGURES}>>"
 )
 LEDGER_KEY = ("account_id", "open_fill_id")
 
@@ -29,47 +46,79 @@ def build_trades(fills: DataFrame, balances: DataFrame, rules: Rules = DEFAULT_R
     ``fills`` is read more than once, so it should be a scan rather than a costly plan.
     Pass the result to :func:`fillbook.operators.trades.mark_to_market` to value the open ones.
     """
-    timeline = fill_timeline(fills, measure_on=fills)
-    return cut_trades(price_and_anchor(timeline, balances, quote_currencies(fills), rules), rules)
+    return cut_trades(_anchored(fills, balances, rules), rules)
 
 
 class Ledger:
     """The ledger kept in ``folder``, as the tables ``trades``, ``fills`` and ``activity``.
 
-    A refresh writes the same version of all three, the trades last. Until those are published the
-    refresh has not happened, and the next one takes its number and starts over.
+    A run writes the same version of all three, the trades last. Until those are published the run
+    has not happened, and the next one takes its number and starts over. A fill is known by its
+    account and id, and once stored it stays as it is, so repeating a run changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.trades = Table(spark, f"{folder}/trades", LEDGER_SCHEMA, LEDGER_KEY)
         self.fills = FillTable(spark, f"{folder}/fills", TRADING_SCHEMA)
-        self.activity = Table(spark, f"{folder}/activity", steps.ACTIVITY_SCHEMA)
+        self.activity = Table(
+            spark, f"{folder}/activity", steps.ACTIVITY_SCHEMA, tidy=steps.combine_activity
+        )
         self.rules = rules
 
-    def refresh(
-        self, feed: DataFrame, balances: DataFrame, marks: DataFrame, version: int | None = None
-    ) -> None:
-        """Take in the executions of ``feed`` that are new, and the current balances and marks."""
-        version = self.trades.next_version() if version is None else version
+    def refresh(self, batch: DataFrame, balances: DataFrame, marks: DataFrame) -> int:
+        """Take in delivered or downloaded fills, and the current balances and marks.
+
+        Only the trades that these affect are cut again. Returns how many fills were new.
+        """
+        version = self.trades.next_version()
+        if version == 0:
+            return self.rebuild(batch, balances, marks)
         with scratch_scope():
-            landed = self.fills.add_unseen(describe_fills(feed), version)
-            self.activity.append(steps.pair_activity(landed, self.rules), version)
-            if self.activity.is_fragmented():
-                self.activity.compact(steps.combine_activity)
-            if version == 0:
-                trades = mark_to_market(build_trades(landed, balances, self.rules), marks)
-                self.trades.replace(trades, version)
-            else:
-                self._upsert(landed, balances, marks, version)
+            landed, added = self._store(batch, version)
+            self._upsert(landed, balances, marks, version)
+        return added
+
+    def rebuild(self, batch: DataFrame, balances: DataFrame, marks: DataFrame) -> int:
+        """Like :meth:`refresh`, but cut all stored fills afresh."""
+        version = self.trades.next_version()
+        with scratch_scope():
+            _, added = self._store(batch, version)
+            anchored = _anchored(self.fills.read(before=version + 1), balances, self.rules)
+            trades = join_months(cut_months(anchored, self.rules))
+            self.trades.replace(mark_to_market(trades, marks), version)
+        return added
+
+    def read(self) -> DataFrame:
+        """The current trades, without the figures that only a refresh needs."""
+        return self.trades.read().select(*TRADE_COLUMNS)
 
     def since_last_refresh(self) -> DataFrame:
         """The trades with their ``prior_state`` one version back: 'open', 'closed' or 'absent'."""
         state = F.when(is_open(), "open").otherwise("closed").alias("prior_state")
         prior = self.trades.read(before=self.trades.version()).select(*LEDGER_KEY, state)
-        trades = self.trades.read().drop("trade_no", "net_cash", "balance")
-        return trades.join(prior, list(LEDGER_KEY), "left").select(
-            *trades.columns, F.coalesce("prior_state", F.lit("absent")).alias("prior_state")
+        return self._with(prior, F.coalesce("prior_state", F.lit("absent")).alias("prior_state"))
+
+    def with_first_run(self, versions: Sequence[int]) -> DataFrame:
+        """The trades with ``first_run``: which of the given versions, from 1, had each first."""
+        runs = (
+            self.trades.read(before=version + 1).select(*LEDGER_KEY, F.lit(run).alias("run"))
+            for run, version in enumerate(versions, 1)
         )
+        first = reduce(DataFrame.union, runs).groupBy(*LEDGER_KEY).agg(F.min("run").alias("run"))
+        return self._with(first, F.col("run").alias("first_run"))
+
+    def _with(self, by_trade: DataFrame, added: Column) -> DataFrame:
+        trades = self.read().drop("trade_no")
+        return trades.join(by_trade, list(LEDGER_KEY), "left").select(*trades.columns, added)
+
+    def _store(self, batch: DataFrame, version: int) -> tuple[DataFrame, int]:
+        landed = self.fills.add_unseen(describe_fills(batch), version)
+        if added := landed.count():
+            self.activity.append(steps.pair_activity(landed, self.rules), version)
+        else:
+            self.activity.skip(version)
+        log.info("Ledger version %d adds %d fills", version, added)
+        return landed, added
 
     def _upsert(
         self, landed: DataFrame, balances: DataFrame, marks: DataFrame, version: int
@@ -78,13 +127,20 @@ class Ledger:
         before, after = (self.activity.read(before=number) for number in (version, version + 1))
         disturbed = steps.disturbed_coins(stored, before, landed, balances, rules)
         disturbed = materialize(disturbed, "disturbed")
-        resume = materialize(steps.resume_points(stored, disturbed), "resume")
+        revalued = steps.revalued_trades(stored, disturbed, marks).select(stored.columns)
+        if disturbed.isEmpty():
+            self.trades.upsert(revalued, version=version)
+            return
+
+        unsettled = materialize(steps.unsettled_trades(stored, disturbed), "unsettled")
+        resume = steps.resume_points(unsettled, disturbed)
         stretches = materialize(steps.stretches_to_read(resume, after, rules), "stretches")
+        months = stretches.select(F.explode("fill_months")).distinct().collect()
+        fills = self.fills.in_months([month for (month,) in months], before=version + 1)
+        recut = mark_to_market(steps.recut_trades(fills, stretches, balances, rules), marks)
+        self.trades.upsert(revalued.union(recut.select(stored.columns)), unsettled, version)
 
-        current = steps.revalued_trades(stored, resume, marks).select(stored.columns)
-        earliest = stretches.agg(F.min(F.unix_micros("resume_from.created_at"))).first()[0]
-        if earliest is not None:
-            fills = self.fills.since(F.timestamp_micros(F.lit(earliest)), before=version + 1)
-            recut = mark_to_market(steps.recut_trades(fills, stretches, balances, rules), marks)
-            current = current.union(recut.select(stored.columns))
-        self.trades.upsert(current, steps.unsettled_trades(stored, resume), version)
+
+def _anchored(fills: DataFrame, balances: DataFrame, rules: Rules) -> Timeline:
+    timeline = fill_timeline(fills, measure_on=fills)
+    return price_and_anchor(timeline, balances, quote_currencies(fills), rules)

@@ -8,11 +8,12 @@ rate. So new input can reach back into closed trades in four ways:
 * The balance moved by more than the new fills explain, which shifts every holding of the coin.
 * The coin is used as a quote for the first time, which hides it.
 
-Each account resumes every coin at the first trade that one of these may touch. The trades before
-it are settled and stay as stored; the rest are cut again. The result equals a full rebuild.
+The trades of a coin before the first one that may be touched are settled and stay as stored. That
+one resumes from its stored figures at the start of the month of the change, so a trade that never
+closes is not read from its beginning again. The result equals a full rebuild.
 
-The resume points follow from the ledger and from a summary of when each account traded each pair.
-Stored fills are only read afterwards, from those points on.
+Where to resume follows from the ledger and from a monthly summary of each account's pairs, which
+also holds each month's last rate. Stored fills are read afterwards, and only in the months needed.
 """
 
 from __future__ import annotations
@@ -21,23 +22,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.numbers import total
-from fillbook.functions.times import utc_month
+from fillbook.functions.times import utc_midnight, utc_month
 from fillbook.operators.currencies import quote_currencies
 from fillbook.operators.positions import POSITION, anchor_positions
 from fillbook.operators.pricing import price_fills
-from fillbook.operators.relational import lookup
-from fillbook.operators.trades import cut_trades, highest, mark_to_market, open_trades
+from fillbook.operators.relational import broadcast_if_small, first_per, lookup
+from fillbook.operators.trades import cut_months, highest, join_months, mark_to_market, open_trades
 from fillbook.rules import Rules
-from fillbook.sources.fills import fill_timeline
+from fillbook.sources.fills import FILL_ORDER, fill_timeline
 
 ACTIVITY_SCHEMA = (
     "account_id BIGINT, coin STRING, quote STRING, month DATE, first_at TIMESTAMP,"
-    " last_buy_at TIMESTAMP, last_sell_at TIMESTAMP, last_rate_at TIMESTAMP"
+    " last_buy_at TIMESTAMP, last_sell_at TIMESTAMP,"
+    " last_rate STRUCT<created_at: TIMESTAMP, fill_id: BIGINT, price: DOUBLE>"
 )
 
 _QUOTE = ["account_id", "quote"]
 
-# A balance within this share of what the fills predict has moved by rounding only.
+# A balance that misses the fills' prediction by this share of all amounts involved is only rounded.
 _ROUNDING = 1e-14
 
 
@@ -47,14 +49,14 @@ def pair_activity(fills: DataFrame, rules: Rules) -> DataFrame:
     The summaries of several batches of fills can be used side by side, without being combined.
     """
     created, is_buy = F.col("created_at"), F.col("is_buy")
-    per_fill = fills.where(F.col("quote").isNotNull()).select(
+    per_fill = fills.select(
         *POSITION,
         "quote",
         utc_month(created).alias("month"),
         created.alias("first_at"),
         F.when(is_buy, created).alias("last_buy_at"),
         F.when(~is_buy, created).alias("last_sell_at"),
-        F.when(rules.gives_rate(), created).alias("last_rate_at"),
+        F.when(rules.gives_rate(), F.struct(*FILL_ORDER, "price")).alias("last_rate"),
     )
     return combine_activity(per_fill)
 
@@ -62,7 +64,7 @@ def pair_activity(fills: DataFrame, rules: Rules) -> DataFrame:
 def combine_activity(activity: DataFrame) -> DataFrame:
     """Fold summaries into one row per account, pair and month."""
     first = F.min("first_at").alias("first_at")
-    latest = (F.max(name).alias(name) for name in ("last_buy_at", "last_sell_at", "last_rate_at"))
+    latest = (F.max(name).alias(name) for name in ("last_buy_at", "last_sell_at", "last_rate"))
     return activity.groupBy(*POSITION, "quote", "month").agg(first, *latest)
 
 
@@ -84,74 +86,101 @@ def disturbed_coins(
         evidence = evidence.unionByName(more, allowMissingColumns=True)
     # A coin's last trade is rewritten whenever its balance moves, so it holds the latest one.
     stored, now = F.max_by("stored_balance", "trade_no"), total("balance")
-    shifted = F.abs(stored + total("quantity") - now) > _ROUNDING * (F.abs(stored) + F.abs(now))
+    scale = F.abs(stored) + total(F.abs("quantity")) + F.abs(now)
+    shifted = F.abs(stored + total("quantity") - now) > _ROUNDING * scale
     start_over = stored.isNotNull() & (shifted | (F.count("is_quote") > 0))
     return (
         evidence.groupBy(*POSITION)
-        .agg(F.min("place").alias("first_change"), start_over.alias("start_over"))
+        .agg(
+            F.min("place").alias("first_change"),
+            start_over.alias("start_over"),
+            F.count("trade_no").alias("stored_trades"),
+        )
         .where(F.col("first_change").isNotNull() | F.col("start_over"))
     )
 
 
-def resume_points(ledger: DataFrame, disturbed: DataFrame) -> DataFrame:
-    """For each disturbed coin, its number of ``settled_trades`` and the fill to ``resume_from``."""
+def unsettled_trades(ledger: DataFrame, disturbed: DataFrame) -> DataFrame:
+    """The stored trades that may have changed, which have to make way."""
     closed_in_time = F.col("close_time") < F.col("first_change.created_at")
     settled = F.coalesce(closed_in_time & ~F.col("start_over"), F.lit(False))
-    reopen = F.min(F.when(~settled, _place("open_time", "open_fill_id")))
-    stored = (
-        lookup(ledger, disturbed, POSITION, "inner")
-        .groupBy(*POSITION)
-        .agg(F.count_if(settled).alias("settled"), reopen.alias("reopen"))
-    )
-    return disturbed.join(stored, list(POSITION), "left").select(
+    touched = lookup(ledger, disturbed, POSITION, "inner").where(~settled)
+    return touched.select(*POSITION, "trade_no", "open_fill_id", "open_time", "months")
+
+
+def resume_points(unsettled: DataFrame, disturbed: DataFrame) -> DataFrame:
+    """For each disturbed coin, its number of ``settled_trades`` and the place to ``resume_from``.
+
+    If a trade is running at that place, ``carried`` has the figures of its earlier months.
+    """
+    first = first_per(unsettled, POSITION, "trade_no")
+    reopen = F.when(F.col("trade_no").isNotNull(), _place("open_time", "open_fill_id"))
+    month_start = F.when(~F.col("start_over"), _month_start("first_change.created_at"))
+    resume_from = F.greatest(F.least(reopen, "first_change"), month_start)
+    resume_month = utc_month(resume_from["created_at"])
+    return disturbed.join(first, list(POSITION), "left").select(
         *POSITION,
-        F.coalesce("settled", F.lit(0)).alias("settled_trades"),
-        F.least("reopen", "first_change").alias("resume_from"),
+        F.coalesce(F.col("trade_no") - 1, "stored_trades").alias("settled_trades"),
+        resume_from.alias("resume_from"),
+        F.filter("months", lambda past: past["month"] < resume_month).alias("carried"),
     )
 
 
 def stretches_to_read(resume: DataFrame, activity: DataFrame, rules: Rules) -> DataFrame:
-    """The resume points of reported coins, and how far back each mediary's rates are needed.
+    """The resume points of reported coins and of the mediaries whose rates they need.
 
-    ``activity`` covers all fills. The rows of mediaries have no ``settled_trades``.
+    Each names the ``fill_months`` that hold its fills. A mediary has no ``settled_trades``, and
+    brings its last ``earlier_rate``. ``activity`` covers all fills.
     """
     reported = resume.join(quote_currencies(activity), list(POSITION), "left_anti")
     resume_at = F.col("resume_from.created_at")
-    needed = (
+    is_needed = F.greatest("last_buy_at", "last_sell_at") >= resume_at
+    mediaries = (
         activity.where(~rules.is_stable())
         .join(reported, list(POSITION))
-        .where(F.greatest("last_buy_at", "last_sell_at") >= resume_at)
-        .groupBy(*_QUOTE)
-        .agg(F.min(resume_at).alias("since"))
+        .where(is_needed)
+        .groupBy("account_id", F.col("quote").alias("coin"))
+        .agg(_month_start(F.min(resume_at)).alias("resume_from"))
+    )
+    earlier_rate = F.when(F.col("settled_trades").isNull() & ~is_needed, F.col("last_rate"))
+    return (
+        reported.unionByName(mediaries, allowMissingColumns=True)
+        .join(activity, list(POSITION))
+        .groupBy(*POSITION, "settled_trades", "resume_from")
+        .agg(
+            F.first("carried").alias("carried"),
+            F.collect_set(F.when(is_needed, F.col("month"))).alias("fill_months"),
+            F.max(earlier_rate).alias("earlier_rate"),
+        )
     )
-    rates = _with_earlier_rate(needed, activity).where(F.col("first_rate_at").isNotNull())
-    rates_from = _place(F.coalesce("earlier_rate_at", "first_rate_at")).alias("resume_from")
-    mediaries = rates.select("account_id", F.col("quote").alias("coin"), rates_from)
-    return reported.unionByName(mediaries, allowMissingColumns=True)
 
 
 def recut_trades(
     fills: DataFrame, stretches: DataFrame, balances: DataFrame, rules: Rules
 ) -> DataFrame:
-    """The trades from each resume point on, numbered after the settled ones."""
+    """The trades from each resume point on, numbered after the settled ones.
+
+    ``stretches`` must be stored, and ``fills`` must cover all their ``fill_months``.
+    """
     settled = F.col("settled_trades")
-    wanted = _place("created_at", "fill_id") >= F.col("resume_from")
-    needed = lookup(fills, stretches, POSITION, "inner").where(wanted)
-    priced = price_fills(fill_timeline(needed, "settled_trades"), rules)
+    bounds = broadcast_if_small(stretches.select(*POSITION, settled, "resume_from"))
+    needed = lookup(fills, bounds, POSITION, "inner")
+    needed = needed.where(_place(*FILL_ORDER) >= F.col("resume_from"))
+    earlier_rates = stretches.where(F.col("earlier_rate").isNotNull()).select(
+        *POSITION, "earlier_rate.*", F.lit(rules.rate_quote).alias("quote")
+    )
+    rows = needed.unionByName(earlier_rates, allowMissingColumns=True)
+    priced = price_fills(fill_timeline(rows, "settled_trades", measure_on=fills), rules)
     anchored = anchor_positions(priced.where(settled.isNotNull()), balances)
-    trades = cut_trades(anchored, rules, settled_trades=highest(settled))
-    return trades.withColumn("trade_no", F.col("trade_no") + settled)
-
+    recent = cut_months(anchored, rules, settled_trades=highest(settled))
+    carried = stretches.select(*POSITION, settled, F.lit(1).alias("trade_no"), F.inline("carried"))
+    months = recent.unionByName(carried, allowMissingColumns=True)
+    return join_months(months.withColumn("trade_no", F.col("trade_no") + settled))
 
-def unsettled_trades(ledger: DataFrame, resume: DataFrame) -> DataFrame:
-    """The stored trades from each resume point on, which have to make way."""
-    resumed = lookup(ledger, resume, POSITION, "inner")
-    return resumed.where(F.col("trade_no") > F.col("settled_trades"))
 
-
-def revalued_trades(ledger: DataFrame, resume: DataFrame, marks: DataFrame) -> DataFrame:
+def revalued_trades(ledger: DataFrame, disturbed: DataFrame, marks: DataFrame) -> DataFrame:
     """The undisturbed open trades whose profit a new mark changes. Their fills aren't read."""
-    undisturbed = open_trades(ledger).join(resume, list(POSITION), "left_anti")
+    undisturbed = open_trades(ledger).join(disturbed, list(POSITION), "left_anti")
     valued = mark_to_market(undisturbed.withColumnRenamed("pnl", "stored_pnl"), marks)
     return valued.where(~F.col("pnl").eqNullSafe(F.col("stored_pnl")))
 
@@ -180,22 +209,23 @@ def _repriced(activity: DataFrame, landed: DataFrame, rules: Rules) -> DataFrame
 
 
 def _with_earlier_rate(quotes: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add when each quote's rates begin, and the last one before ``since`` that is on record.
+    """Add the time of each quote's last rate before ``since`` that is on record.
 
     That may be older than the nearest rate. It then costs some work, but never a result.
     """
-    rate_at = F.col("last_rate_at")
+    rate_at = F.col("last_rate.created_at")
     rates = activity.where(rate_at.isNotNull()).withColumn("quote", F.col("coin"))
     return (
         quotes.join(rates, _QUOTE, "left")
         .groupBy(*_QUOTE, "since")
-        .agg(
-            F.max(F.when(rate_at < F.col("since"), rate_at)).alias("earlier_rate_at"),
-            F.min("first_at").alias("first_rate_at"),
-        )
+        .agg(F.max(F.when(rate_at < F.col("since"), rate_at)).alias("earlier_rate_at"))
     )
 
 
+def _month_start(time: Column | str) -> Column:
+    return _place(utc_midnight(utc_month(time)))
+
+
 def _place(time: Column | str, fill_id: str | None = None) -> Column:
     """A point in fill order. Without an id, it lies before all fills of its time."""
     place = F.struct(time, fill_id or F.lit(None))

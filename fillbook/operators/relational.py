@@ -49,3 +49,8 @@ def fits_broadcast(stored: DataFrame) -> bool:
     Rows are counted, because a table that repeats itself is deceptively small on disk.
     """
     return stored.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if its rows have been counted as few."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.columns import column
 from fillbook.functions.numbers import total
-from fillbook.functions.times import seconds_between
+from fillbook.functions.times import seconds_between, utc_month
 from fillbook.operators.currencies import drop_quote_coins
 from fillbook.operators.positions import POSITION, anchor_positions, where_known
 from fillbook.operators.pricing import price_fills
@@ -39,6 +39,13 @@ TRADE_COLUMNS = (
 # Every level of investment lasts at least this long, so that instant trades still have a mean.
 MIN_HELD_SECONDS = 0.001
 
+# All that has to be known of one month of a trade in order to carry on after it.
+MONTH_FIGURES = (
+    "month DATE, open_fill_id BIGINT, open_time TIMESTAMP, net_cash DOUBLE, unpriced_fills BIGINT,"
+    " seconds DOUBLE, priced_seconds DOUBLE, dollar_seconds DOUBLE, ends_at TIMESTAMP,"
+    " ends_priced BOOLEAN"
+)
+
 
 def leaves_dust(dust_usd: float) -> Column:
     """Whether a fill leaves a holding worth strictly less than ``dust_usd``; false if unknown."""
@@ -59,16 +66,18 @@ def number_trades(fills: Timeline, rules: Rules = DEFAULT_RULES) -> Timeline:
     )
 
 
-def with_trade_progress(fills: Timeline) -> Timeline:
+def with_trade_progress(fills: Timeline, *part: str) -> Timeline:
     """Add the state of its trade after each fill.
 
     ``trade_cash`` and ``trade_quantity`` are running sums that are null where the fill's own value
-    is. ``held_seconds`` is how long that state lasted.
+    is. ``held_seconds`` is how long that state lasted. Columns named as ``part`` divide a trade into
+    parts that are each treated as if they were all of it.
     """
     until_next = seconds_between("created_at", "next_fill_at")
     return fills.scan(
         "coin",
         "trade_no",
+        *part,
         trade_cash=running_sum("cash_usd"),
         trade_quantity=running_sum("quantity"),
         next_fill_at=following("created_at"),
@@ -132,69 +141,100 @@ def cut_trades(anchored: Timeline, rules: Rules = DEFAULT_RULES, **extra: Figure
     time to that mean but no cash. ``net_cash`` is the profit of a closed trade; an open one also
     needs its ``balance`` valued, see :func:`mark_to_market`.
     """
+    return _finished(_cut(anchored, rules, {**_figures(), **extra}))
+
+
+def cut_months(anchored: Timeline, rules: Rules = DEFAULT_RULES, **extra: Figure) -> DataFrame:
+    """One row per trade and UTC ``month`` in which it has fills, for :func:`join_months`."""
+    dated = anchored.with_columns(month=utc_month("created_at"))
+    return _cut(dated, rules, {**_figures(), **extra}, "month")
+
+
+def join_months(months: DataFrame) -> DataFrame:
+    """The trades of :func:`cut_trades`, put together from their months.
+
+    Each lists as ``months`` the :data:`MONTH_FIGURES` of those months that it outlasted. They can
+    later stand in for the fills of these months.
+    """
+    fields = F.struct(*(field.split()[0] for field in MONTH_FIGURES.split(",")))
+    listed = Figure(F.when(is_open(), fields), lambda name: F.sort_array(F.collect_list(name)))
+    parts = months.withColumns({SLICE: F.col("month"), "months": listed.of_fills})
+    return _finished(_join_parts(parts, {**_figures(), "months": listed}, TRADE))
+
+
+def _figures() -> dict[str, Figure]:
     held, is_priced = F.col("held_seconds"), F.col("cash_usd").isNotNull()
-    figures = {
+    last_is_priced = F.bool_or(is_priced & F.col("next_fill_at").isNull())
+    return {
         "open_fill_id": at_open("fill_id"),
         "open_time": lowest("created_at"),
         "close_time": highest(F.when(F.col("closes_trade"), F.col("created_at"))),
         "seconds": summed(held),
+        "priced_seconds": summed(F.when(is_priced, held)),
         "dollar_seconds": summed(-F.col("trade_cash") * held),
+        "ends_at": highest("created_at"),
+        "ends_priced": Figure(last_is_priced, lambda name: F.max_by(name, SLICE)),
         "net_cash": summed("cash_usd"),
         "unpriced_fills": counted(~is_priced),
         "balance": highest("balance"),
-        **extra,
     }
 
-    def summarize(fills: Timeline, *more: Column) -> DataFrame:
-        measured = with_trade_progress(number_trades(fills, rules))
-        by_trade = measured.rows.groupBy(*fills.group, "coin", "trade_no")
-        return by_trade.agg(*(f.of_fills.alias(name) for name, f in figures.items()), *more)
+
+def _cut(anchored: Timeline, rules: Rules, figures: dict[str, Figure], *part: str) -> DataFrame:
+    def summarize(fills: Timeline) -> DataFrame:
+        measured = with_trade_progress(number_trades(fills, rules), *part)
+        by_trade = measured.rows.groupBy(*fills.group, "coin", "trade_no", *part)
+        return by_trade.agg(*(figure.of_fills.alias(name) for name, figure in figures.items()))
 
     accounts, slices = anchored.split()
-    trades = summarize(accounts)
-    if slices is not None:
-        parts = summarize(
-            slices,
-            total(held, is_priced).alias("_priced_seconds"),
-            F.max("created_at").alias("_ends_at"),
-            F.bool_or(is_priced & F.col("next_fill_at").isNull()).alias("_ends_priced"),
-        )
-        trades = trades.unionByName(_join_parts(materialize(parts, "trade-parts"), figures))
-    investment = F.col("dollar_seconds") / F.col("seconds")
-    return trades.withColumn("investment", investment).drop("dollar_seconds", "seconds")
+    if slices is None:
+        return summarize(accounts)
+    parts = _renumbered(materialize(summarize(slices), "trade-parts"))
+    return summarize(accounts).unionByName(_join_parts(parts, figures, (*TRADE, *part)))
 
 
-def _join_parts(parts: DataFrame, figures: dict[str, Figure]) -> DataFrame:
-    """Put together the trades of accounts whose slices were cut as if each were a whole history.
+def _finished(trades: DataFrame) -> DataFrame:
+    invested = trades.withColumn("investment", F.col("dollar_seconds") / F.col("seconds"))
+    return invested.drop("seconds", "priced_seconds", "dollar_seconds", "ends_at", "ends_priced")
 
-    Trade numbers continue from the closes in earlier slices. Where a trade runs on into another
-    slice, its last fill before the cut is held until the next one, and the cash from before the cut
-    stays tied up after it.
-    """
-    per_slice = [*POSITION, SLICE]
 
-    def earlier(name: str, keys: Sequence[str]) -> Column:
-        slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(slices), F.lit(0))
+def _earlier(name: str, keys: Sequence[str]) -> Column:
+    slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(name).over(slices), F.lit(0))
 
+
+def _renumbered(parts: DataFrame) -> DataFrame:
+    """Let the trade numbers of each slice continue from the closes in the slices before it."""
+    per_slice = [*POSITION, SLICE]
     offsets = (
         parts.groupBy(*per_slice)
         .agg(F.count("close_time").alias("closes"))
-        .select(*per_slice, earlier("closes", POSITION).alias("_closed_before"))
-    )
-    continues_at = F.lead("open_time").over(Window.partitionBy(*TRADE).orderBy(SLICE))
-    gap = F.greatest(seconds_between("_ends_at", continues_at) - MIN_HELD_SECONDS, F.lit(0.0))
-    priced_gap = F.when(F.col("_ends_priced"), F.col("_gap")).otherwise(0.0)
-    missed = F.col("net_cash") * priced_gap + F.col("_cash_before") * (
-        F.col("_priced_seconds") + priced_gap
+        .select(*per_slice, _earlier("closes", POSITION).alias("_closed_before"))
     )
+    numbered = lookup(parts, offsets, per_slice, "inner")
+    return numbered.withColumn("trade_no", F.col("trade_no") + F.col("_closed_before"))
+
+
+def _join_parts(parts: DataFrame, figures: dict[str, Figure], keys: Sequence[str]) -> DataFrame:
+    """Put together consecutive parts of a trade that were measured as if each were all of it.
+
+    The last fill before a cut is held until the first one after it, and the cash from before the
+    cut stays tied up.
+    """
+    continues_at = F.lead("open_time").over(Window.partitionBy(*keys).orderBy(SLICE))
+    gap = F.greatest(seconds_between("ends_at", continues_at) - MIN_HELD_SECONDS, F.lit(0.0))
+    priced_gap = F.when(F.col("ends_priced"), F.col("_gap")).otherwise(0.0)
+    priced_seconds = F.col("priced_seconds") + priced_gap
+    missed = F.col("net_cash") * priced_gap + F.col("_cash_before") * priced_seconds
+    corrected = {
+        "seconds": F.col("seconds") + F.col("_gap"),
+        "priced_seconds": priced_seconds,
+        "dollar_seconds": F.col("dollar_seconds") - missed,
+    }
     return (
-        lookup(parts, offsets, per_slice, "inner")
-        .withColumn("trade_no", F.col("trade_no") + F.col("_closed_before"))
-        .withColumns({"_gap": gap, "_cash_before": earlier("net_cash", TRADE)})
-        .withColumn("seconds", F.col("seconds") + F.col("_gap"))
-        .withColumn("dollar_seconds", F.col("dollar_seconds") - missed)
-        .groupBy(*TRADE)
+        parts.withColumns({"_gap": gap, "_cash_before": _earlier("net_cash", keys)})
+        .withColumns(corrected)
+        .groupBy(*keys)
         .agg(*(figure.of_parts(name).alias(name) for name, figure in figures.items()))
     )
 

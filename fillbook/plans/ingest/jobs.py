@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,16 +44,18 @@ def merge_pages_into_fills(
 ) -> DataFrame:
     """Backfill the feed with downloaded history, without counting an execution twice.
 
-    Writes ``merged_fills`` and logs how many fills that adds to its last version, or to the feed.
+    Adds to ``merged_fills`` and logs how many downloaded fills were new. The next rebuild or
+    refresh of the ledger in the same ``out_dir`` takes them in.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     downloaded = materialize(pages.downloaded_fills(inputs.table("fill_pages")), "downloaded")
+    table, times = outputs.merged_fills, ["account_id", *fills.FILL_ORDER]
+    earlier, parts = table.read(), (inputs.feed, downloaded, table.downloaded())
     merged = fills.number_fills(
-        fills.merge_fill_batches(inputs.feed, downloaded),
-        measure_on=inputs.feed.unionByName(downloaded, allowMissingColumns=True),
+        fills.merge_fill_batches(earlier, inputs.feed, downloaded),
+        measure_on=reduce(DataFrame.union, (part.select(times) for part in parts)),
     )
-    table = FillTable(spark, outputs.path("merged_fills"), merged.schema)
-    earlier, stored = table.read(), table.replace(merged)
+    stored = table.replace(merged)
     backfilled = stored.where(F.col("origin") == "pages")
     added = backfilled.join(earlier, ["account_id", "fill_id"], "left_anti")
     log.info("Backfill added %d fills", added.count())

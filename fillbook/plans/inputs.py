@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fillbook.ledger import Ledger
 from fillbook.operators.currencies import quote_currencies
 from fillbook.operators.history import history_start
 from fillbook.operators.marks import MarkIndex
@@ -15,10 +16,11 @@ from fillbook.operators.pricing import price_fills
 from fillbook.operators.timeline import Timeline
 from fillbook.operators.trades import cut_trades, mark_to_market, number_trades, price_and_anchor
 from fillbook.rules import DEFAULT_RULES, Rules
-from fillbook.sources.fills import clean_fills, describe_fills, fill_timeline
+from fillbook.sources.fills import FILL_SCHEMA, clean_fills, describe_fills, fill_timeline
 from fillbook.sources.prices import current_marks, mark_history
 from fillbook.sources.tables import read_input, stream_input
 from fillbook.sources.wallets import coin_balances
+from fillbook.storage.fill_table import FillTable
 from fillbook.storage.scratch import scratch_folder
 from fillbook.storage.table import Table
 
@@ -115,6 +117,17 @@ class Outputs:
         """Where the table called ``name`` lives."""
         return f"{self.folder}/{name}"
 
+    @property
+    def ledger(self) -> Ledger:
+        """The one ledger that first runs, rebuilds, refreshes, backfills and the watch continue."""
+        return Ledger(self.spark, self.path("ledger"))
+
+    @property
+    def merged_fills(self) -> FillTable:
+        """The feed together with all downloaded history that has been merged into it."""
+        schema = f"{FILL_SCHEMA}, origin STRING, seq BIGINT"
+        return FillTable(self.spark, self.path("merged_fills"), schema)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the new version of a table and return them as stored."""
         return Table(self.spark, self.path(name), rows.schema).replace(rows)

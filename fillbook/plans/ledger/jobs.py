@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fillbook.ledger import Ledger
+from fillbook.functions.times import instant
 from fillbook.operators import currencies, history, positions, pricing
 from fillbook.operators.timeline import Timeline
 from fillbook.operators.trades import (
@@ -24,22 +25,56 @@ from fillbook.operators.trades import (
 )
 from fillbook.plans.ingest.screening import screened_page_fills
 from fillbook.plans.inputs import Inputs, Outputs
-from fillbook.sources.fills import TRADING_COLUMNS, describe_fills, fill_timeline
+from fillbook.sources.fills import TRADING_COLUMNS, as_delivered, describe_fills, fill_timeline
 from fillbook.sources.wallets import polled_balances
 from fillbook.storage.scratch import materialize
 
 
 def rebuild_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reconstruct every account's trades with their profit and capital. Writes ``trades``."""
-    trades = Inputs(spark, data_dir).valued_trades().select(*TRADE_COLUMNS)
-    return Outputs(spark, out_dir).publish("trades", trades)
+    """Reconstruct every account's trades with their profit and capital.
+
+    Writes ``trades``. Given an ``out_dir``, it also starts or rebuilds the ``ledger`` there, and
+    covers the fills that this already holds.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    if out_dir is None:
+        return outputs.publish("trades", inputs.valued_trades().select(*TRADE_COLUMNS))
+    outputs.ledger.rebuild(_with_backfills(inputs.feed, outputs), inputs.balances, inputs.marks)
+    return outputs.publish("trades", outputs.ledger.read())
 
 
 def refresh_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored ledger up to date, cutting only what has changed. Keeps ``ledger``."""
-    inputs, ledger = Inputs(spark, data_dir), Ledger(spark, Outputs(spark, out_dir).path("ledger"))
-    ledger.refresh(inputs.feed, inputs.balances, inputs.marks)
-    return ledger.since_last_refresh()
+    """Bring the stored ledger up to date, cutting only what has changed.
+
+    Continues ``ledger``. The feed need only hold what has landed since the last run; any fills that
+    are stored already are recognised.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    outputs.ledger.refresh(_with_backfills(inputs.feed, outputs), inputs.balances, inputs.marks)
+    return outputs.ledger.since_last_refresh()
+
+
+def backfill_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """Add downloaded history to the stored ledger, and correct the trades that it affects.
+
+    Takes the fills from ``since`` up to, but not including, ``until``; by default all. Continues
+    ``ledger`` and writes ``page_quarantine``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    downloaded = screened_page_fills(inputs, outputs)
+    if since:
+        downloaded = downloaded.where(F.col("created_at") >= instant(since))
+    if until:
+        downloaded = downloaded.where(F.col("created_at") < instant(until))
+    outputs.ledger.refresh(materialize(downloaded, "downloaded"), inputs.balances, inputs.marks)
+    return outputs.ledger.since_last_refresh()
 
 
 def first_ledger_run(
@@ -48,12 +83,15 @@ def first_ledger_run(
     """Build the first ledger of newly linked accounts from their downloaded history.
 
     Uses each account's unbroken history up to ``as_of``. Writes ``first_ledger``, with the trades
-    numbered from oldest to newest, and ``page_quarantine``.
+    numbered from oldest to newest, and ``page_quarantine``. Given an ``out_dir``, it also starts
+    the ``ledger`` there, which orders fills of one instant by id, as it will the feed's.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     downloaded = materialize(screened_page_fills(inputs, outputs), "downloaded")
     starts = history.history_start(downloaded, as_of)
     fills = describe_fills(history.fills_in_range(downloaded, starts, as_of))
+    if out_dir is not None:
+        outputs.ledger.refresh(fills, inputs.balances, inputs.marks)
     timeline = Timeline.of(
         fills.select(*TRADING_COLUMNS, "seq"), ["account_id"], ["seq"], measure_on=downloaded
     )
@@ -143,3 +181,11 @@ def trades_with_polled_balances(spark: SparkSession, data_dir: str) -> DataFrame
     anchored = positions.anchor_at_polls(reported, inputs.balances)
     trades = cut_trades(anchored, anchored_fills=counted("is_anchored"))
     return mark_to_market(trades, inputs.marks).select(*TRADE_COLUMNS, "anchored_fills")
+
+
+def _with_backfills(feed: DataFrame, outputs: Outputs) -> DataFrame:
+    """The feed, and the downloaded fills in ``merged_fills`` that it lacks."""
+    if outputs.merged_fills.table.version() is None:
+        return feed
+    missing = outputs.merged_fills.downloaded().join(feed, ["account_id", "fill_id"], "left_anti")
+    return feed.unionByName(as_delivered(missing).select(feed.columns))

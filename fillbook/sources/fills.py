@@ -10,10 +10,12 @@ from fillbook.operators.timeline import Timeline, position
 
 FILL_ORDER = ("created_at", "fill_id")
 
-FILL_COLUMNS = (
-    "fill_id", "account_id", "created_at", "symbol", "coin", "quote", "is_buy", "quantity", "price",
-    "size", "funds", "fee", "order_id", "liquidity", "landed_at",
+FILL_SCHEMA = (
+    "fill_id BIGINT, account_id BIGINT, created_at TIMESTAMP, symbol STRING, coin STRING,"
+    " quote STRING, is_buy BOOLEAN, quantity DOUBLE, price DOUBLE, size DOUBLE, funds DOUBLE,"
+    " fee DOUBLE, order_id BIGINT, liquidity STRING, landed_at TIMESTAMP"
 )
+FILL_COLUMNS = tuple(field.split()[0] for field in FILL_SCHEMA.split(","))
 
 # What pricing and cutting trades need to know about a fill.
 TRADING_SCHEMA = (
@@ -53,6 +55,11 @@ def describe_fills(rows: DataFrame) -> DataFrame:
     return named.transform(split_pair).transform(signed_quantity)
 
 
+def as_delivered(fills: DataFrame) -> DataFrame:
+    """Stored fills with their ``side`` again, so that they can be taken in like delivered rows."""
+    return fills.withColumn("side", F.when(F.col("is_buy"), "buy").otherwise("sell"))
+
+
 def clean_fills(feed: DataFrame) -> DataFrame:
     """One described row per execution in the feed.
 
@@ -83,21 +90,22 @@ def number_fills(fills: DataFrame, measure_on: DataFrame | None = None) -> DataF
     return fill_timeline(fills, *fills.columns, measure_on=measure_on).scan(seq=position()).rows
 
 
-def merge_fill_batches(feed: DataFrame, downloaded: DataFrame) -> DataFrame:
-    """Each described execution of the feed or of downloaded history once, with its ``origin``.
+def merge_fill_batches(merged: DataFrame, feed: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """The fills ``merged`` before, and each further execution of the feed or the download once.
 
-    That is 'feed', 'pages' or 'both'. Columns are matched by name, and an execution that both have
-    stays as the feed delivered it. Rows without a symbol are left out on either side.
+    ``origin`` is 'feed', 'pages' or 'both'. Columns are matched by name. An execution stays as it
+    was merged, or else as the feed delivered it. Rows without a symbol are left out.
     """
-    key, in_feed = ["account_id", "fill_id"], F.col("in_feed")
-    both = feed.withColumn("in_feed", F.lit(True)).unionByName(
-        downloaded.withColumn("in_feed", F.lit(False)), allowMissingColumns=True
-    )
+    rows = as_delivered(merged).withColumn("priority", F.lit(0))
+    for priority, (name, batch) in enumerate({"feed": feed, "pages": downloaded}.items(), 1):
+        tagged = batch.withColumns({"origin": F.lit(name), "priority": F.lit(priority)})
+        rows = rows.unionByName(tagged, allowMissingColumns=True)
+    key = ["account_id", "fill_id"]
     values = F.struct(*(name for name in feed.columns if name not in key))
-    origin = F.when(F.every(in_feed), "feed").when(F.bool_or(in_feed), "both").otherwise("pages")
-    merged = (
-        both.where(F.col("symbol").isNotNull())
+    origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("both")
+    once = (
+        rows.where(F.col("symbol").isNotNull())
         .groupBy(*key)
-        .agg(F.max_by(values, in_feed).alias("values"), origin.alias("origin"))
+        .agg(F.min_by(values, "priority").alias("values"), origin.alias("origin"))
     )
-    return describe_fills(merged.select(*key, "values.*", "origin")).select(*FILL_COLUMNS, "origin")
+    return describe_fills(once.select(*key, "values.*", "origin")).select(*FILL_COLUMNS, "origin")

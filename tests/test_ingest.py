@@ -60,6 +60,16 @@ def test_a_backfill_never_alters_a_stored_fill(spark, tmp_path, caplog):
     assert caplog.messages == ["Backfill added 1 fills", "Backfill added 0 fills"]
 
 
+def test_a_second_backfill_keeps_the_first(spark, tmp_path):
+    first = write_inputs(tmp_path / "first", fill_pages=[fetch([item(-1, 0), item(-2, 1)])])
+    late = fill(1, "ADA-USDT", "sell", 9, 9, fill_id=-2)
+    second = write_inputs(tmp_path / "second", fills=[late], fill_pages=[fetch([item(-3, 2)])])
+    for data in (first, second):
+        merged = jobs.merge_pages_into_fills(spark, data, str(tmp_path))
+    expected = [(-1, True, 2.0, "pages"), (-2, True, 2.0, "both"), (-3, True, 2.0, "pages")]
+    assert_rows(merged.select("fill_id", "is_buy", "price", "origin"), expected)
+
+
 def test_unreadable_price_polls_are_quarantined(spark, tmp_path):
     polls = [poll(0, {"ADA": "1", "XRP": "2"}), poll(1, {"ADA": "0"}), poll(2, "{"), poll(3, None)]
     data = write_inputs(tmp_path, price_polls=polls * 2)

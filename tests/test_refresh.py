@@ -11,7 +11,7 @@ from fillbook.operators.trades import TRADE_COLUMNS
 from fillbook.plans.inputs import Inputs
 from fillbook.plans.ledger.jobs import refresh_ledger
 from fillbook.plans.sql import statement
-from tests.builders import DAY, at, fill, poll, wallets, write_inputs
+from tests.builders import DAY, at, fill, poll, unreadable, wallets, write_inputs
 from tests.comparison import assert_matches_sql, assert_rows, tuples
 
 ADA_TRADE = [(180, "ADA-USDT", "buy", 2, 10), (240, "ADA-USDT", "sell", 3, 10)]
@@ -57,6 +57,18 @@ CASES = {
         ([], {"ADA": 5}),
         [("ADA", 20.0)],
     ),
+    "rounding is not a transfer": (
+        (ADA_TRADE, {}),
+        (
+            [
+                (300, "ADA-USDT", "buy", 100, 0.1),
+                (301, "ADA-USDT", "buy", 100, 0.2),
+                (302, "ADA-USDT", "sell", 110, 0.3),
+            ],
+            {},
+        ),
+        [("ADA", 3.0)],
+    ),
     "nothing new, nothing written": ((XRP_BOUGHT, {"XRP": 1000}), ([], {"XRP": 1000}), []),
 }
 
@@ -100,6 +112,38 @@ def test_prior_states(refreshed):
     assert_rows(states.select("account_id", "prior_state"), expected)
 
 
+def test_a_trade_that_never_closes_resumes_without_its_old_months(spark, tmp_path):
+    fills = [
+        fill(0, "BTC-USDT", "buy", 40_000, 1),
+        *(fill(day * DAY, "XRP-BTC", "buy", 0.00001, 100) for day in (1, 20, 40, 70)),
+        fill(80 * DAY, "XRP-USDT", "buy", None, 100),
+        fill(125 * DAY, "XRP-USDT", "sell", 0.5, 100),
+    ]
+
+    def inputs(name: str, fills: list[dict], held: int) -> str:
+        tables = {"wallets": wallets(XRP=held), "price_polls": [poll(0, {"XRP": "1"})]}
+        return write_inputs(tmp_path / name, fills=fills, **tables)
+
+    refresh_ledger(spark, inputs("old", fills, 400), str(tmp_path))
+    new = fill(130 * DAY, "XRP-BTC", "buy", 0.00002, 100)
+    with unreadable(tmp_path.glob("ledger/fills/**/fill_month=2024-0[1-4]-01/**/*.parquet")):
+        refresh_ledger(spark, inputs("new", [new], 500), str(tmp_path))
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    assert_equals_rebuild(ledger, inputs("all", [*fills, new], 500))
+
+    folders = ledger.fills.table.folders()
+    with unreadable(tmp_path.glob("ledger/fills/**/*.parquet")):
+        refresh_ledger(spark, inputs("idle", [], 500), str(tmp_path))
+    assert ledger.fills.table.folders() == folders
+
+
+def test_refreshes_of_oversized_accounts(spark, odd_dir, tmp_path, tiny_slices):
+    inputs, ledger = Inputs(spark, odd_dir), Ledger(spark, str(tmp_path))
+    ledger.refresh(*as_known_at(inputs.feed, inputs.balances, at(140 * DAY)), inputs.marks)
+    ledger.refresh(inputs.feed, inputs.balances, inputs.marks)
+    assert_equals_rebuild(ledger, odd_dir)
+
+
 def test_repeated_and_interrupted_refreshes_on_odd_rows(spark, odd_dir, tmp_path):
     inputs, ledger = Inputs(spark, odd_dir), Ledger(spark, str(tmp_path))
     for day in (70, 160):
