@@ -4,29 +4,32 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.cells import HEADINGS
-from fillbook.functions.times import instant
-from fillbook.operators.currencies import drop_quote_coins
-from fillbook.operators.positions import anchor_positions
-from fillbook.operators.pricing import price_fills
-from fillbook.operators.relational import lookup
+from fillbook.operators.currencies import quote_currencies
+from fillbook.operators.history import history_start
+from fillbook.operators.positions import POSITION
+from fillbook.operators.relational import broadcast_if_small, lookup
 from fillbook.operators.timeline import Timeline, position
-from fillbook.operators.trades import cut_trades, highest, is_open
+from fillbook.operators.trades import cut_trades, is_open, price_and_anchor
 from fillbook.rules import DEFAULT_RULES, Rules
 from fillbook.sources import sheets
+from fillbook.sources.fills import TRADING_COLUMNS, fill_timeline
+from fillbook.storage.scratch import materialize
 
 
-def sheets_to_update(written: DataFrame, given: DataFrame) -> DataFrame:
-    """The valid sheets that the last update has ``written``, and all others as ``given``.
+def sheet_fingerprints(sheet_rows: DataFrame) -> DataFrame:
+    """Per account, a ``fingerprint`` that changes with any cell of its sheet."""
+    row_hash = F.xxhash64("row_no", F.to_json("cells"))
+    return sheet_rows.groupBy("account_id").agg(F.bit_xor(row_hash).alias("fingerprint"))
 
-    That lets in the sheets of new owners, and those whose broken header has been put right.
-    """
-    updated = sheets.sheet_layouts(written).select("account_id")
-    carried_on = lookup(written, updated, ["account_id"], "left_semi")
-    return carried_on.unionByName(lookup(given, updated, ["account_id"], "left_anti"))
+
+def sheets_to_update(written: DataFrame, given: DataFrame, changed: DataFrame) -> DataFrame:
+    """The sheets of the ``changed`` accounts as ``given``, and all others as last ``written``."""
+    carried_on = lookup(written, changed, ["account_id"], "left_anti")
+    return carried_on.unionByName(lookup(given, changed, ["account_id"], "left_semi"))
 
 
 def resume_points(sheet_rows: DataFrame) -> DataFrame:
@@ -54,34 +57,47 @@ def resume_points(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def start_points(resume: DataFrame, history_starts: DataFrame) -> DataFrame:
-    """``account_id, start_at, last_close``. A sheet without trades starts where history does."""
-    return resume.join(history_starts, "account_id", "left").select(
+def start_points(sheet_rows: DataFrame, executions: DataFrame, as_of: datetime) -> DataFrame:
+    """A stored table of ``account_id, start_at, last_close`` for each valid sheet.
+
+    A sheet without trades starts where its account's history does. Only for those accounts are the
+    ``executions`` searched, and copies among them make no difference.
+    """
+    resume = materialize(resume_points(sheet_rows), "resume")
+    blank = broadcast_if_small(resume.where(F.col("resume_at").isNull()).select("account_id"))
+    history = history_start(lookup(executions, blank, ["account_id"], "left_semi"), as_of)
+    starts = resume.join(history, "account_id", "left").select(
         "account_id", F.coalesce("resume_at", "start_at").alias("start_at"), "last_close"
     )
+    return materialize(starts, "starts")
+
+
+def earliest_start(starts: DataFrame) -> Column:
+    """The earliest ``start_at`` as a constant, by which a scan can skip older fills."""
+    earliest = starts.agg(F.min(F.unix_micros("start_at"))).first()[0]
+    return F.timestamp_micros(F.lit(earliest).cast("long"))
 
 
 def fresh_trades(
-    fills: Timeline,
+    recent: DataFrame,
+    fills: DataFrame,
     starts: DataFrame,
     balances: DataFrame,
-    quotes: DataFrame,
-    as_of: datetime,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The trades that a sheet lacks: those still open or closed after its last close.
+    """The trades of the ``recent`` fills that are still open or closed after the sheet's last one.
 
-    Fills are priced over the whole history before it is cut at the start point, or a purchase just
-    after that point would lose the rate from just before it.
+    Of all other ``fills`` only the rates of each account's mediaries are sorted with them. Without
+    those, a purchase just after the start point would lose the rate from just before it.
     """
-    created = F.col("created_at")
-    recent = price_fills(fills.join(starts, how="inner"), rules).where(
-        (created >= F.col("start_at")) & (created < instant(as_of))
-    )
-    anchored = anchor_positions(drop_quote_coins(recent, quotes), balances)
+    quotes = materialize(quote_currencies(fills), "quotes")
+    mediaries = broadcast_if_small(quotes.where(~rules.is_stable("coin")))
+    rates = lookup(fills.where(rules.gives_rate()), mediaries, POSITION, "left_semi")
+    rows = recent.select(*TRADING_COLUMNS).union(rates.select(*TRADING_COLUMNS))
+    anchored = price_and_anchor(fill_timeline(rows, measure_on=fills), balances, quotes, rules)
     already_listed = F.coalesce(F.col("close_time") <= F.col("last_close"), F.lit(False))
-    trades = cut_trades(anchored, rules, last_close=highest("last_close"))
-    return trades.where(~already_listed).drop("last_close")
+    trades = lookup(cut_trades(anchored, rules), starts, ["account_id"], "inner")
+    return trades.where(~already_listed).drop("start_at", "last_close")
 
 
 def arrange_rows(sheet_rows: DataFrame, fresh: DataFrame) -> DataFrame:

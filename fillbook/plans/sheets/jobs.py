@@ -8,17 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.functions.cells import HEADINGS, CellCounter
+from fillbook.functions.cells import HEADINGS
 from fillbook.functions.numbers import parse_number
 from fillbook.operators import sheet_update
-from fillbook.operators.history import fills_in_range
 from fillbook.operators.template import arithmetic_columns
-from fillbook.operators.trades import TRADE_COLUMNS, mark_to_market, newest_first
+from fillbook.operators.trades import TRADE_COLUMNS, newest_first
 from fillbook.plans.inputs import Inputs, Outputs
+from fillbook.sheetbook import FillHistory, SheetBook
 from fillbook.sources import reports, sheets
-from fillbook.sources.tables import SCHEMAS
 from fillbook.storage.scratch import materialize
-from fillbook.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -42,37 +40,35 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def fills_since_resume(spark: SparkSession, data_dir: str, *, as_of: datetime) -> DataFrame:
     """Select the fills that the next update of each sheet covers."""
     inputs = Inputs(spark, data_dir)
-    starts = _start_points(inputs, inputs.table("sheet_rows"), as_of)
+    history = FillHistory.of_feed(inputs.feed)
+    starts = sheet_update.start_points(inputs.table("sheet_rows"), history.executions, as_of)
     columns = ["fill_id", "account_id", "start_at", "created_at", "symbol", "quantity", "price"]
-    return fills_in_range(inputs.delivered, starts, as_of).select(columns).distinct()
+    return history.from_starts(starts, as_of).select(columns).distinct()
 
 
 def update_sheets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime,
+    from_ledger: bool = False,
 ) -> DataFrame:
     """Update every sheet once: keep its closed trades, replace the open ones, add the new ones.
 
-    Publishes all sheets as a new version of ``sheets``, which the next update in the same
-    ``out_dir`` starts from. Sheets with a broken header stay as they are and are listed in
-    ``invalid_sheets``. Returns the trade rows of the updated sheets, typed.
+    Publishes all sheets as a new version of ``sheets``. The next update in the same ``out_dir``
+    starts from those, except where an owner has saved a sheet anew. Sheets with a broken header
+    stay as they are and are listed in ``invalid_sheets``. With ``from_ledger``, fills come from the
+    ledger in ``out_dir`` instead of the feed. Returns the trade rows of the updated sheets, typed.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    table = Table(spark, outputs.path("sheets"), SCHEMAS["sheet_rows"])
-    sheet_rows = inputs.table("sheet_rows")
-    if table.version() is not None:
-        sheet_rows = materialize(sheet_update.sheets_to_update(table.read(), sheet_rows), "sheets")
-
-    starts = _start_points(inputs, sheet_rows, as_of)
-    fresh = sheet_update.fresh_trades(
-        inputs.timeline(), starts, inputs.balances, inputs.quotes, as_of
-    )
-    arranged = sheet_update.arrange_rows(sheet_rows, mark_to_market(fresh, inputs.marks))
-
-    outputs.publish("invalid_sheets", sheets.invalid_sheets(sheet_rows))
-    counter = CellCounter()
-    table.replace(counter.watch(sheet_update.render_sheets(sheet_rows, arranged), F.col("cells")))
-    log.info("Sheets written: %d rows, up to %d columns, %d cells", *counter.stats())
-    return arranged.select("account_id", "row_no", *HEADINGS, "is_fresh")
+    if from_ledger:
+        history = FillHistory.of_ledger(outputs.ledger)
+    else:
+        history = FillHistory.of_feed(inputs.feed)
+    book = SheetBook(spark, outputs.folder)
+    book.update(inputs.table("sheet_rows"), history, inputs.balances, inputs.marks, as_of)
+    return book.trade_rows()
 
 
 def template_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +108,11 @@ def publish_report(
     )
 
 
-def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the CSV files of a report, published here or edited by hand, back into typed trades."""
-    return reports.parse_report(reports.read_report(spark, data_dir))
+def import_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the CSV files of a report, published here or edited by hand, back into typed trades.
 
-
-def _start_points(inputs: Inputs, sheet_rows: DataFrame, as_of: datetime) -> DataFrame:
-    resume = sheet_update.resume_points(sheet_rows)
-    return materialize(sheet_update.start_points(resume, inputs.history_starts(as_of)), "starts")
+    Writes ``report_trades``, and ``rejected_report_rows`` for rows that belong to no account.
+    """
+    cells, outputs = reports.read_report(spark, data_dir), Outputs(spark, out_dir)
+    outputs.publish("rejected_report_rows", reports.rejected_rows(cells))
+    return outputs.publish("report_trades", reports.parse_report(cells))

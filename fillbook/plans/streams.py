@@ -1,11 +1,14 @@
 """The streaming jobs, started on a folder of inputs.
 
-Files of a streamed input land in the folder ``<data_dir>/<name>``. Each job keeps its tables and
-progress in a folder of its own under ``out_dir``. Without an ``interval`` it catches up and ends.
+Files of a streamed input land in the folder ``<data_dir>/<name>``. The two watches continue the
+ledger and the sheets in ``out_dir``; every other job has a folder of its own there. Without an
+``interval`` a job catches up and ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -22,7 +25,23 @@ def watch_ledger(
     inputs = Inputs(spark, data_dir)
     feed, polls = inputs.stream("fills"), inputs.stream("price_polls")
     snapshot = partial(inputs.table, "wallets")
-    return watch.watch_ledger(feed, polls, snapshot, f"{out_dir}/watched_ledger", interval)
+    return watch.watch_ledger(feed, polls, snapshot, f"{out_dir}/ledger", interval)
+
+
+def watch_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    interval: str | None = None,
+    clock: Callable[[], datetime] = partial(datetime.now, UTC),
+) -> StreamingQuery:
+    """Update every sheet as fills land, each time from the sheets as they then stand."""
+
+    def now() -> watch.Moment:
+        inputs = Inputs(spark, data_dir)
+        return watch.Moment(clock(), inputs.table("sheet_rows"), inputs.balances, inputs.marks)
+
+    return watch.watch_sheets(Inputs(spark, data_dir).stream("fills"), now, out_dir, interval)
 
 
 def stream_page_ingest(
@@ -84,6 +103,7 @@ def stream_revalue_open_trades(
 
 STREAMS = (
     watch_ledger,
+    watch_sheets,
     stream_page_ingest,
     stream_net_positions,
     stream_pair_candles,

@@ -1,8 +1,10 @@
-"""Keeping the ledger current as fills and prices arrive."""
+"""Keeping the ledger and the sheets current as fills and prices arrive."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fillbook.ledger import Ledger
 from fillbook.rules import DEFAULT_RULES, Rules
+from fillbook.sheetbook import FillHistory, SheetBook
 from fillbook.sources.prices import current_marks, newest_readable_poll
 from fillbook.sources.tables import SCHEMAS
 from fillbook.sources.wallets import coin_balances
+from fillbook.storage.fill_table import FillTable
 from fillbook.storage.table import Table
 from fillbook.streaming.batches import run_batches, ticks
 
@@ -45,7 +49,53 @@ def watch_ledger(
         prices = Table(spark, f"{folder}/prices", SCHEMAS["price_polls"])
         candidates = new_polls.unionByName(prices.read(before=batch_id))
         marks = current_marks(prices.replace(newest_readable_poll(candidates), batch_id))
-        ledger = Ledger(spark, folder, rules)
-        ledger.refresh(fills, coin_balances(read_wallets()), marks, batch_id)
+        # The ledger counts its own versions, as other jobs continue it too. A replayed batch adds
+        # a version with the same trades.
+        Ledger(spark, folder, rules).refresh(fills, coin_balances(read_wallets()), marks)
 
     return run_batches(arrivals, refresh, folder, interval)
+
+
+class Moment(NamedTuple):
+    """What an update of the sheets needs to know of its time, besides the fills."""
+
+    as_of: datetime
+    sheet_rows: DataFrame
+    balances: DataFrame
+    marks: DataFrame
+
+
+def watch_sheets(
+    feed: DataFrame,
+    now: Callable[[], Moment],
+    folder: str,
+    interval: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> StreamingQuery:
+    """Update the :class:`fillbook.sheetbook.SheetBook` in ``folder`` now and every ``interval``.
+
+    ``now`` is called for each update, which runs whether or not a fill has landed. The landed fills
+    and the stream's progress are kept in the subfolder ``sheet_watch``.
+    """
+    own = f"{folder}/sheet_watch"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        book = SheetBook(spark, folder, rules)
+        version = _claim(Table(spark, f"{own}/claims", "claimed BIGINT"), batch_id, book.sheets)
+        stored = FillTable(spark, f"{own}/fills", feed.schema)
+        stored.add_unseen(batch.where(F.col("tick").isNull()), batch_id)
+        as_of, sheet_rows, balances, marks = now()
+        book.update(sheet_rows, FillHistory.of_stored_feed(stored), balances, marks, as_of, version)
+
+    arrivals = feed.unionByName(ticks(feed.sparkSession), allowMissingColumns=True)
+    return run_batches(arrivals, update, own, interval)
+
+
+def _claim(claims: Table, batch_id: int, table: Table) -> int:
+    """The version of ``table`` that a batch writes. A replayed batch gets the same one again."""
+    if claims.version() == batch_id:
+        return claims.read().first()["claimed"]
+    version = table.next_version()
+    claims.replace(claims.spark.range(version, version + 1, 1, 1).toDF("claimed"), batch_id)
+    return version

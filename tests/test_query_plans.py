@@ -7,10 +7,14 @@ from contextlib import ExitStack
 
 from pyspark.sql import functions as F
 
+from fillbook.operators import sheet_update
 from fillbook.operators.relational import first_per, lookup
 from fillbook.plans.inputs import Inputs
+from fillbook.sheetbook import FillHistory
+from fillbook.storage.scratch import materialize
 from tests.builders import setting
 from tests.comparison import plan_of
+from tests.dates import DATES
 
 
 def steps(plan: str, kind: str) -> list[str]:
@@ -32,6 +36,23 @@ def test_trades_read_only_the_columns_they_need(spark, small_dir):
         assert f"{unused}#" not in scans
 
 
+def test_sheet_starts_neither_deduplicate_nor_shuffle_the_feed(spark, small_dir, monkeypatch):
+    plans = []
+
+    def recording(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(sheet_update, "materialize", recording)
+    inputs, as_of = Inputs(spark, small_dir), DATES["as_of"]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        starts = sheet_update.start_points(inputs.table("sheet_rows"), inputs.feed, as_of)
+        recent = plan_of(FillHistory.of_feed(inputs.feed).from_starts(starts, as_of))
+    assert any("LeftSemi" in step for step in steps(plans[-1], "BroadcastHashJoin"))
+    assert not any("fill_id#" in step for step in steps(plans[-1] + recent, "Exchange"))
+    assert "GreaterThanOrEqual(created_at" in recent
+
+
 def test_first_row_per_key_is_also_taken_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     limits = steps(plan_of(first_per(rows, ["key"], "id")), "WindowGroupLimit")

@@ -7,6 +7,7 @@ import logging
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from fillbook.functions.cells import HEADINGS
@@ -58,6 +59,20 @@ def test_updates_build_on_each_other(spark, tmp_path, caplog):
     assert_rows(newest_version(spark, out / "invalid_sheets"), [(2, ["PNL", "Close Time"])])
 
 
+def test_an_owners_edits_survive_the_next_update(spark, tmp_path):
+    def update(name: str, rows: list, fills: list[dict], held: float) -> list[list[str]]:
+        tables = dict(fills=fills, wallets=wallets(ADA=held), sheet_rows=sheet(*rows))
+        data = write_inputs(tmp_path / name, price_polls=MARKS, **tables)
+        jobs.update_sheets(spark, data, str(tmp_path), as_of=at(DAY))
+        return stored_sheet(spark, tmp_path, 1)
+
+    header, template, opened, closed = update("first", [HEADER, TEMPLATE, OLD_CLOSED], [BOUGHT], 10)
+    closed[2] = "a better note"
+    edited = [[*header, "Tax"], [*template, "=A2/4"], opened, closed]
+    sold = ["10.0", "ADA", None, "5.0", *["01/01/2024 00:01:00.000000"] * 2, "=A3/D3", "=A3/4"]
+    assert update("second", edited, [BOUGHT, SOLD], 0) == [*edited[:2], sold, closed]
+
+
 def report_files(spark, out_dir: Path) -> list[Path]:
     (folder,) = reports.report_table(spark, str(out_dir / "report")).folders()
     return sorted(Path(urlparse(folder).path).glob("*.csv"))
@@ -97,11 +112,24 @@ def test_a_report_is_in_order_and_reads_back_exactly(spark, small_dir, tmp_path)
     assert set(tuples(reports.parse_report(cells).fillna({"coin": ""}))) == set(tuples(trades))
 
 
-def test_a_totals_row_is_not_read_as_a_trade(spark, tmp_path):
-    (tmp_path / "edited.csv").write_text(
+def test_each_report_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "edited [1].csv").write_text(
         "PNL,Coin,account_id,Investment,Open Time,Close Time,Notes\n"
         "=SUM(A3:A),Total,,,,,\n"
         '-$5.25,ADA,7,"$1,234.5",1/1/2024 0:01:00,,"two\nlines"\n'
     )
-    trades = reports.parse_report(reports.read_report(spark, str(tmp_path)))
-    assert_rows(trades, [(7, "ADA", None, -5.25, at(60), None)])
+    (tmp_path / "plain.csv").write_text(
+        "account_id,Coin,Investment,PNL,Open Time,Close Time\n8,XRP,200,7,,\nTotal,,100,5,,\n"
+    )
+    trades = jobs.import_report(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(trades, [(7, "ADA", None, -5.25, at(60), None), (8, "XRP", 200.0, 7.0, None, None)])
+    assert_rows(
+        newest_version(spark, tmp_path / "out" / "rejected_report_rows").select("PNL", "reason"),
+        [("=SUM(A3:A)", "no account_id"), ("5", "account_id is not an integer")],
+    )
+
+
+def test_a_report_without_a_required_heading_is_refused(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("Coin,Investment,PNL,Open Time\nADA,1,2,\n")
+    with pytest.raises(ValueError, match="short.csv lacks account_id, Close Time"):
+        jobs.import_report(spark, str(tmp_path))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import shutil
 import time
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ import pytest
 from fillbook.ledger import Ledger
 from fillbook.plans import streams
 from fillbook.plans.inputs import Inputs
+from fillbook.sheetbook import SheetBook
 from fillbook.streaming import late, notices, pages, revalue, totals
 from fillbook.streaming import wallets as wallet_stream
 from fillbook.streaming.batches import run_batches, stop_after_batch, ticks
@@ -99,6 +101,28 @@ def test_the_ledger_is_refreshed_every_interval_even_if_nothing_lands(spark, tmp
     assert_rows(ledger.read().select("pnl"), [(40.0,)])
 
 
+def test_the_sheets_get_each_trade_once(spark, tmp_path, play):
+    header = ["Coin", "Investment", "PNL", "Open Time", "Close Time"]
+    tables = {"wallets": wallets(DOT=5), "price_polls": [poll(0, {"DOT": "3"})]}
+    write_inputs(tmp_path, sheet_rows=sheet(header), **tables)
+    trips = [
+        [fill(start, pair, "buy", 2, 10), fill(start + 60, pair, "sell", 3 + start // DAY, 10)]
+        for start, pair in ((0, "ADA-USDT"), (DAY, "XRP-USDT"), (2 * DAY, "ADA-USDT"))
+    ]
+    play(
+        partial(streams.watch_sheets, clock=lambda: at(3 * DAY)),
+        {"fills": [*trips[0], fill(30, "DOT-USDT", "buy", 2, 5)]},
+        {"fills": trips[0] + trips[1]},
+        {"fills": trips[2]},
+    )
+    book = SheetBook(spark, str(tmp_path / "after"))
+    assert book.sheets.version() == 2
+    assert_rows(
+        book.trade_rows().select("row_no", "coin", "pnl", "is_fresh"),
+        [(3, "DOT", 5, True), (4, "ADA", 30, True), (5, "XRP", 20, False), (6, "ADA", 10, False)],
+    )
+
+
 def test_a_later_fetch_corrects_an_earlier_one_in_any_order(spark, play):
     newest = fetch([item(1, 0, price=None), item(1, 0, price="8"), {"tradeId": 7}], seconds=9)
     between = fetch([item(1, 0, price="3"), item(2, 0, price="4"), {}], seconds=5)
