@@ -13,7 +13,7 @@ from fillbook.llm import queries
 from fillbook.llm.columns import keep_where
 from fillbook.llm.decontamination import find_benchmark_passages
 from fillbook.llm.jaccard_join import drop_near_duplicates
-from fillbook.storage.scratch import materialize
+from fillbook.storage.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = f"{scratch_folder(spark, name)}/docs"
+        # The stage's own working tables are removed as soon as its result is written.
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
