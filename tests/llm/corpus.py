@@ -45,7 +45,7 @@ def scrambled(seed: int, count: int) -> list[str]:
     return ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(count)]
 
 
-def table(texts: Sequence[str | None], ids: Iterable[int | None] | None = None, **more) -> pa.Table:
+def table(texts: Sequence[str | None], ids: Iterable | None = None, /, **more) -> pa.Table:
     doc_ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
     return pa.table({"doc_id": doc_ids, "text": pa.array(texts, pa.string()), **more})
 

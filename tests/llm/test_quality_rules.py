@@ -36,7 +36,7 @@ def test_measures_match_their_sql(spark, small_dir, tmp_path):
 
 
 def test_lines_are_counted_per_host_and_per_distinct_text(spark):
-    menus = ["Home | About us 1", "home, about us (2)", "HOME  ABOUT US"]
+    menus = ["Home | About us", "home, about us (2)", "HOME  ABOUT US"]
     shared = [f"{menu}\n{line(menu, 12)}\n---\n{menu}" for menu in menus]
     rows = [
         *((text, None) for text in shared),
