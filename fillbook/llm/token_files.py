@@ -8,7 +8,8 @@ thousand rows. A filter on ``doc_id`` therefore skips files, stripes and row gro
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,13 +21,14 @@ from tokenizers import Tokenizer
 from fillbook.llm.batches import once_per_worker, slices
 from fillbook.llm.columns import whole_text
 from fillbook.llm.ordering import part_offsets
-from fillbook.llm.words import ASCII_SPACE, WordCache, list_array, offsets_of, split_words
+from fillbook.llm.words import ASCII_SPACE, WordCache, list_array, split_words
 
 STRIPE_BYTES = 16 * 2**20
 ROW_INDEX_STRIDE = 1000
 
 _ENCODED = "doc_id long, start_in_part long, n_tokens long, ids array<int>"
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 256
+_MARKER = "\0"
 
 # Settings under which a tokenizer drops white space and looks at no more than a word at a time.
 _WORDWISE_NORMALIZERS = [
@@ -112,12 +114,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """From texts to ids. Where that gives the same ids, each distinct word is encoded once."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if not _is_wordwise(json.loads(definition)):
         return lambda texts: _encode_each(tokenizer, texts.to_pylist())
-    cache = WordCache(lambda words: _encode_each(tokenizer, words))
+    cache = WordCache(lambda words: _encode_words(tokenizer, words))
 
     def by_words(texts: pa.Array) -> pa.ListArray:
         words = split_words(texts, ASCII_SPACE)
@@ -126,19 +130,32 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     return by_words
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    ids, owners = [], [np.empty(0, np.int64)]
-    for first in range(0, len(texts), _WORDS_PER_CALL):
-        group = texts[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        owners.append(first + np.array(encoding.word_ids, np.int64))
-    return list_array(offsets_of(np.concatenate(owners), len(texts)), pa.array(ids, pa.int32()))
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
+    ids = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+    return pa.array(ids, pa.list_(pa.int32()))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Encode many words per call, with a marker after each by which the ids are cut apart."""
+    marker = _encode_each(tokenizer, [_MARKER]).values.to_numpy()
+    parts = [_encode_each(tokenizer, [])]
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        group = words[first : first + _WORDS_PER_CALL]
+        ids = _encode_each(tokenizer, [f" {_MARKER} ".join([*group, ""])]).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) == 1 and len(ends) == len(group):
+            offsets = np.append(0, ends - np.arange(len(ends)))
+            parts.append(list_array(offsets, np.delete(ids, ends)))
+        else:
+            # A word contains the marker, or the vocabulary has no single id for it.
+            parts.append(_encode_each(tokenizer, group))
+    return pa.concat_arrays(parts)
 
 
 def _is_wordwise(definition: dict) -> bool:
     def steps(kind: str) -> list[dict]:
-        return definition[kind].get(f"{kind}s", [definition[kind]]) if definition[kind] else []
+        step = definition[kind]
+        return step.get(f"{kind.replace('_', '')}s", [step]) if step else []
 
     first, *others = steps("pre_tokenizer") or [None]
     specials = [token["content"] for token in definition["added_tokens"]]

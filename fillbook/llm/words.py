@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 ASCII_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-_CACHE_BYTES = 32_000_000
+_CACHE_BYTES = 64_000_000
 _BYTES_PER_ENTRY = 16
 
 
@@ -91,7 +91,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Remembers what ``compute`` gave for the words seen most recently, up to a fixed size."""
+    """Remembers what ``compute`` gave for each word. When full, it keeps only the latest words."""
 
     def __init__(self, compute: Callable[[list[str]], pa.Array]) -> None:
         self._compute = compute
@@ -101,14 +101,11 @@ class WordCache:
         """The value of each of some distinct words."""
         positions = positions_in(words, self._words)
         new = positions < 0
-        unused = np.delete(np.arange(len(self._words)), positions[~new])
         positions[new] = len(self._words) + np.arange(new.sum())
         added = words.filter(new)
-        all_words = pa.concat_arrays([self._words, added])
-        all_values = pa.concat_arrays([self._values, self._compute(added.to_pylist())])
-
-        recent_first = np.concatenate([positions, unused])
-        sizes = pc.binary_length(all_words).to_numpy()[recent_first] + _BYTES_PER_ENTRY
-        kept = recent_first[np.cumsum(sizes) <= _CACHE_BYTES]
-        self._words, self._values = all_words.take(kept), all_values.take(kept)
-        return all_values.take(positions)
+        self._values = pa.concat_arrays([self._values, self._compute(added.to_pylist())])
+        self._words = pa.concat_arrays([self._words, added])
+        found = self._values.take(positions)
+        if self._words.nbytes + self._values.nbytes > _CACHE_BYTES:
+            self._words, self._values = words, found
+        return found
