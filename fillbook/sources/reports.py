@@ -7,6 +7,7 @@ it. With None, the column shows the trade field of that heading, or stays null i
 
 from __future__ import annotations
 
+import csv
 import re
 from collections import defaultdict
 from collections.abc import Mapping
@@ -107,13 +108,15 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
     Raises:
         ValueError: If there is no header, or one lacks ``account_id`` or a trade heading.
     """
-    # With any other null marker than the empty string, "" is no longer read as null.
-    reader = spark.read.options(**_CSV, multiLine=True, nullValue="\0", enforceSchema=False)
     parts = []
-    for files in _files_by_header(spark, folder):
-        parts.append(reader.csv(files))
-        if missing := [heading for heading in _REQUIRED if heading not in parts[-1].columns]:
+    for headings, files in _files_by_header(spark, folder).items():
+        if missing := [heading for heading in _REQUIRED if heading not in headings]:
             raise ValueError(f"The header of {files[0]} lacks {', '.join(missing)}")
+        schema = ", ".join(f"cell_{at} STRING" for at in range(len(headings)))
+        # With any other null marker than the empty string, "" is no longer read as null.
+        rows = spark.read.options(**_CSV, multiLine=True, nullValue="\0").csv(files, schema)
+        cells = {name: F.col(f"cell_{headings.index(name)}") for name in headings if name}
+        parts.append(rows.select(*(cell.alias(name) for name, cell in cells.items())))
     if not parts:
         raise ValueError(f"{folder} holds no report")
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
@@ -138,13 +141,14 @@ def _account() -> Column:
     return F.col("account_id").try_cast("long")
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
-    """The folder's files, grouped by their first line. Only names are collected."""
+def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The folder's files by the headings in their first line. Only names are collected."""
     lines = spark.read.text(folder).where("_metadata.file_block_start = 0 AND value != ''")
     number = F.monotonically_increasing_id().alias("number")
     numbered = lines.select("_metadata.file_path", "value", number)
     headers = numbered.groupBy("file_path").agg(F.min_by("value", "number"))
     groups = defaultdict(list)
     for file, header in sorted(headers.collect()):
-        groups[header].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)))
-    return list(groups.values())
+        headings = tuple(next(csv.reader([header])))
+        groups[headings].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)))
+    return groups

@@ -21,7 +21,7 @@ from fillbook.streaming import wallets as wallet_stream
 from fillbook.streaming.batches import run_batches, stop_after_batch, ticks
 from fillbook.streaming.watch import watch_ledger
 from tests import plain_loops
-from tests.builders import DAY, at, fetch, fill, item, land, poll, wallets, write_inputs
+from tests.builders import DAY, at, fetch, fill, item, land, poll, sheet, wallets, write_inputs
 from tests.comparison import assert_rows, plan_of, tuples
 from tests.odd_rows import odd_inputs
 
@@ -116,10 +116,11 @@ def test_the_sheets_get_each_trade_once(spark, tmp_path, play):
         {"fills": trips[2]},
     )
     book = SheetBook(spark, str(tmp_path / "after"))
-    assert book.sheets.version() == 2
+    # The replay rewrites the third version, and the restart then makes its own update.
+    assert book.sheets.version() == 3
     assert_rows(
         book.trade_rows().select("row_no", "coin", "pnl", "is_fresh"),
-        [(3, "DOT", 5, True), (4, "ADA", 30, True), (5, "XRP", 20, False), (6, "ADA", 10, False)],
+        [(3, "DOT", 5, True), (4, "ADA", 30, False), (5, "XRP", 20, False), (6, "ADA", 10, False)],
     )
 
 
