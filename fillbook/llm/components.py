@@ -34,7 +34,8 @@ def _is_settled(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to the smallest node that it knows."""
     lowest = edges.groupBy("node").agg(_lowest()).withColumnRenamed("node", "root")
-    return lookup(edges, lowest, ["root"]).select("node", F.coalesce("lowest", "root").alias("root"))
+    known = lookup(edges, lowest, ["root"])
+    return known.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

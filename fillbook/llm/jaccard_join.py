@@ -26,7 +26,7 @@ from fillbook.llm.components import connected_components
 from fillbook.llm.ordering import with_weight_before
 from fillbook.llm.shingles import private_shingles, set_identity, shingles_of_text
 from fillbook.llm.signature_tree import similar_pairs
-from fillbook.operators.relational import fits_broadcast, lookup
+from fillbook.operators.relational import broadcast_if_small, lookup
 from fillbook.storage.scratch import materialize
 
 # A smaller set takes up this much of a tile, which bounds the sets in a tile.
@@ -147,8 +147,7 @@ def _row_keys() -> dict[str, Column]:
 
 
 def _join_documents(documents: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    side = F.broadcast(stored) if fits_broadcast(stored) else stored
-    return attach(documents, side, how, **_row_keys())
+    return attach(documents, broadcast_if_small(stored), how, **_row_keys())
 
 
 def _members(documents: DataFrame, similarity: Similarity) -> DataFrame:

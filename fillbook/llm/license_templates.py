@@ -95,7 +95,7 @@ NOTICES = {
     ),
 }
 
-# Made-up sentences that use the same words and grant nothing, or grant a licence of no known family.
+# Made-up sentences that use the same words but grant no licence of a known family.
 LOOK_ALIKES = (
     *(f"{lead_in} Example Community License, version 2.0" for lead_in in LEAD_INS),
     *(f"{lead_in} Example Public License 3.0" for lead_in in LEAD_INS),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.columns import let, quoted
-from fillbook.llm.columns import attach, shifted, total, whole_text, with_fields, words_of
+from fillbook.llm.columns import attach, total, whole_text, with_fields, words_of
 from fillbook.operators.relational import lookup
 from fillbook.storage.scratch import materialize
 

@@ -13,7 +13,6 @@ ASCII_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _CACHE_BYTES = 64_000_000
-_BYTES_PER_ENTRY = 16
 
 
 class Words(NamedTuple):

@@ -11,7 +11,7 @@ from fillbook.llm import queries
 from fillbook.llm.decontamination import BLOCK_BYTES, find_benchmark_passages
 from fillbook.llm.wu_manber import PatternSearch
 from tests.comparison import assert_rows, tuples
-from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, table, write_corpus
+from tests.llm.corpus import ODD_TEXTS, prose, run_sql, table, write_corpus
 
 TWELVE = "one two three four five six seven eight nine ten eleven twelve"
 ITEMS = [
