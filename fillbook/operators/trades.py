@@ -70,8 +70,8 @@ def with_trade_progress(fills: Timeline, *part: str) -> Timeline:
     """Add the state of its trade after each fill.
 
     ``trade_cash`` and ``trade_quantity`` are running sums that are null where the fill's own value
-    is. ``held_seconds`` is how long that state lasted. Columns named as ``part`` divide a trade into
-    parts that are each treated as if they were all of it.
+    is. ``held_seconds`` is how long that state lasted. Columns named as ``part`` divide a trade
+    into parts that are each treated as if they were all of it.
     """
     until_next = seconds_between("created_at", "next_fill_at")
     return fills.scan(
