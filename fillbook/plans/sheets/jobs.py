@@ -1,4 +1,4 @@
-"""Reading, updating and recalculating the owners' sheets, and publishing the report."""
+"""Reading and updating the owners' sheets, and publishing the report."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Made-up formulas, some of them broken, against values worked out by hand or by a plain loop."""
+"""Made-up formulas, some of them broken, against a plain loop."""
 
 from __future__ import annotations
 
