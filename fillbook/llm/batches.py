@@ -18,15 +18,34 @@ from fillbook.llm.columns import whole_text
 # Working arrays take about twenty times as much. A longer text is never cut.
 SLICE_BYTES = 6_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 State = TypeVar("State")
 Columns = Mapping[str, pa.Array | np.ndarray]
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Consecutive stretches of rows with about :data:`SLICE_BYTES` of text each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist()
-    return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive stretches of rows with about :data:`SLICE_BYTES` of text each.
+
+    Once they are all done, the memory that working on them has freed is given back.
+    """
+    sizes = pc.binary_length(texts).to_numpy()
+    before = np.cumsum(sizes, dtype=np.int64) - sizes
+    starts = np.flatnonzero(np.diff(before // SLICE_BYTES, prepend=-1)).tolist()
+    yield from (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Allocators would keep it, even in an idle worker."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one slice at a time, unless the session sets a size of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
 
 
 def per_text(compute: Callable[[pa.Array], Columns], fields: str) -> Column:
@@ -37,6 +56,7 @@ def per_text(compute: Callable[[pa.Array], Columns], fields: str) -> Column:
             for rows in slices(texts):
                 yield pa.record_batch(dict(compute(texts[rows]))).to_struct_array()
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(over_texts, f"struct<{fields}>")(whole_text())
 
 
@@ -50,6 +70,7 @@ def per_slice(
             for rows in slices(batch["text"]):
                 yield pa.record_batch(dict(summarize(batch["text"][rows])))
 
+    limit_batches(documents.sparkSession)
     return documents.select(whole_text().alias("text")).mapInArrow(over_slices, schema)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fillbook.llm.batches import once_per_worker, slices
+from fillbook.llm.batches import limit_batches, once_per_worker, slices
 from fillbook.llm.columns import whole_text
 from fillbook.llm.ordering import part_offsets
 from fillbook.llm.words import ASCII_SPACE, WordCache, list_array, split_words
@@ -83,6 +83,7 @@ def write_token_files(
                 )
                 written += len(ids)
 
+    limit_batches(documents.sparkSession)
     order = ("doc_id", "text_hash")
     (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

@@ -77,12 +77,12 @@ def train_toxicity_model(
         ballots = ballots.union(unseen.select(blind.ballot(), "label"))
     label_model = _fit_to_ballots(ballots, voters)
 
-    @F.arrow_udf("double")
-    def posterior(ballot: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(voters.unpack(ballot.to_numpy())))
+    def posterior(texts: pa.Array) -> Columns:
+        return {"toxic": label_model.posterior(voters.vote(texts))}
 
+    estimate = per_text(posterior, "toxic double")["toxic"]
     sample = sample_texts(documents, max_documents).join(labels, "doc_id", "left")
-    sample = sample.withColumn("label", F.coalesce("label", posterior(voters.ballot())))
+    sample = sample.withColumn("label", F.coalesce("label", estimate))
     evidence = gather_evidence(materialize(sample, "posteriors"), max_terms)
     return ToxicityModel(*_fit_classifier(evidence), voters, label_model)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from fillbook.llm.batches import Columns, per_text
+from fillbook.llm.batches import per_text
 from fillbook.llm.terms import Evidence, count_terms
 
 # Common terms of abuse. A stem has four to seven letters and ends in "*".
@@ -80,27 +80,28 @@ class Voters:
         pervasive = {f"{name}_pervasive": terms for name, terms in mined.items()}
         return Voters({**self.lexicons, **mined}, {**self.pervasive, **pervasive}, self.patterns)
 
-    def ballot(self) -> Column:
-        """The votes on a text, as one bit per voter."""
+    def vote(self, texts: pa.Array) -> np.ndarray:
+        """A matrix of zeros and ones, with a row per text and a column per voter."""
         lexicons = [*self.lexicons.values(), *self.pervasive.values()]
         terms = sorted({term for lexicon in lexicons for term in lexicon})
-        memberships = [np.isin(terms, lexicon) for lexicon in lexicons]
-
-        def vote(texts: pa.Array) -> Columns:
-            rows, found, counts, lengths = count_terms(texts, terms)
-            hits = [np.bincount(rows, counts * own[found], len(texts)) for own in memberships]
-            recurring = np.maximum(2, _PERVASIVE_SHARE * lengths)
-            votes = [
-                *(count > 0 for count in hits[: len(self.lexicons)]),
-                *(count >= recurring for count in hits[len(self.lexicons) :]),
-                *(np.asarray(pc.match_substring_regex(texts, p)) for p in self.patterns.values()),
-            ]
-            return {"ballot": 2 ** np.arange(len(votes)) @ np.array(votes)}
+        rows, found, counts, lengths = count_terms(texts, terms)
+        memberships = (np.isin(terms, lexicon) for lexicon in lexicons)
+        hits = [np.bincount(rows, counts * own[found], len(texts)) for own in memberships]
+        recurring = np.maximum(2, _PERVASIVE_SHARE * lengths)
+        votes = [
+            *(count > 0 for count in hits[: len(self.lexicons)]),
+            *(count >= recurring for count in hits[len(self.lexicons) :]),
+            *(np.asarray(pc.match_substring_regex(texts, p)) for p in self.patterns.values()),
+        ]
+        return np.column_stack(votes).astype(np.int64)
 
-        return per_text(vote, "ballot long")["ballot"]
+    def ballot(self) -> Column:
+        """The votes on a text, as one bit per voter."""
+        bits = 2 ** np.arange(len(self.names()))
+        return per_text(lambda texts: {"ballot": self.vote(texts) @ bits}, "ballot long")["ballot"]
 
     def unpack(self, ballots: np.ndarray) -> np.ndarray:
-        """Ballots as a matrix of zeros and ones, with one column per voter."""
+        """The matrix of votes that some ballots stand for."""
         return ballots[:, None] >> np.arange(len(self.names())) & 1
 
 
