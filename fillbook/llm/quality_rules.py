@@ -52,7 +52,7 @@ def apply_quality_rules(
 
     Lines are compared by their letters, in lower case; a line without letters always stays. Copies
     of one text count as one document, so copying a page doesn't turn it into boilerplate, and
-    repeated rows get the same verdict. Null hosts form one host. A null or empty text has no words
+    repeated rows are judged alike. Null hosts form one host. A null or empty text has no words
     and fails. Other columns pass through. Texts are shuffled only if the caller selects them.
     """
     site, fingerprint = quoted(host).cast("string"), F.unhex(F.md5(whole_text()))

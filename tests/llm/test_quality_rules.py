@@ -1,4 +1,4 @@
-"""Text measures, boilerplate lines and verdicts."""
+"""Text measures, boilerplate lines and rejections."""
 
 from __future__ import annotations
 
