@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.columns import let
-from fillbook.llm.batches import Columns, per_slice, per_text
+from fillbook.llm.batches import Columns, per_slice, per_text, release_memory
 from fillbook.llm.columns import literal, literal_map, look_up, matches, shifted
 from fillbook.llm.pretokens import split_pretokens
 from fillbook.llm.words import list_array, offsets_of, owners_of, positions_in
@@ -30,6 +30,7 @@ Ranks = Mapping[bytes, int]
 # The table of frequent words holds at most this many bytes of words, and so at most as many ids.
 TABLE_BYTES = 12_000_000
 
+_LONG_WORD_PIECES = 64
 _PREPARED = "runs array<array<int>>, gaps array<int>, rare_words array<string>"
 
 
@@ -52,12 +53,13 @@ def encode(documents: DataFrame, ranks: Ranks, table_bytes: int = TABLE_BYTES) -
     ids = let(rank_map, lambda known: _fold_merges(F.col("word"), known))
     frequent = _frequent_words(documents, table_bytes).select("word", ids.alias("ids"))
     table = documents.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    release_memory()
 
     def fill_gaps(text: Column) -> Column:
         def spliced(rare_ids: Column) -> Column:
             fillings = F.transform(text["gaps"], lambda gap: F.get(rare_ids, gap))
             pairs = F.zip_with(text["runs"], fillings, lambda run, filling: F.array(run, filling))
-            return F.flatten(F.array_compact(F.flatten(pairs)))
+            return F.array_compact(F.flatten(pairs))
 
         def fold_rare(known: Column) -> Column:
             return F.transform(text["rare_words"], lambda word: _fold_merges(word, known))
@@ -65,7 +67,7 @@ def encode(documents: DataFrame, ranks: Ranks, table_bytes: int = TABLE_BYTES) -
         return let(let(rank_map, fold_rare), spliced)
 
     prepared = per_text(lambda texts: _known_runs(texts, table.value), _PREPARED)
-    return documents.withColumn("ids", let(prepared, fill_gaps))
+    return documents.withColumn("ids", F.flatten(let(prepared, fill_gaps)))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -78,38 +80,59 @@ def decode(ids: Column, ranks: Ranks) -> Column:
 
 
 def _fold_merges(word: Column, rank_map: Column) -> Column:
-    """The ids of one word. Each step merges every occurrence of the pair with the lowest rank.
+    """The ids of one word.
 
-    That equals merging them one at a time, as a trained merge only ever enables later merges.
+    The state of the fold is the array of places where the word's bytes are cut. It starts with a
+    cut after every byte, and each step removes the cut inside the pair with the lowest rank.
     """
 
-    def ranked(tokens: Column) -> Column:
-        return F.transform(tokens, lambda token: look_up(rank_map, token))
+    def ids(digits: Column) -> Column:
+        def ranks(cuts: Column, pieces: int) -> Column:
+            starts, ends = F.slice(cuts, 1, F.size(cuts) - pieces), shifted(cuts, pieces)
+            spans = F.zip_with(starts, ends, lambda at, end: F.substring(digits, at, end - at))
+            return F.transform(spans, lambda span: look_up(rank_map, span))
 
-    def state(pieces: Column) -> Column:
-        pairs = F.zip_with(pieces, shifted(pieces), lambda left, right: F.concat(left, right))
-        best = let(ranked(pairs), lambda ranks: F.array_position(ranks, F.array_min(ranks)))
-        return F.struct(pieces.alias("pieces"), best.cast("int").alias("right"))
+        def step(now: Column, _: Column) -> Column:
+            cuts = now["next"]
+            fewer = let(ranks(cuts, pieces=2), lambda pairs: _merge_lowest(cuts, pairs))
+            return F.when(cuts.isNull(), now).otherwise(_state(cuts, fewer))
 
-    def merge(now: Column, _: Column) -> Column:
-        left, right = F.get(now["pieces"], now["right"] - 1), F.get(now["pieces"], now["right"])
-        spelt = F.replace(
-            _bracketed(now["pieces"]), _bracketed(left, right), _bracketed(F.concat(left, right))
-        )
-        pieces = F.split(F.btrim(spelt, F.lit("<>")), "><")
-        return F.when(now["right"].isNull(), now).otherwise(let(pieces, state))
+        every_byte = F.sequence(F.lit(1), F.length(digits) + 1, F.lit(2))
+        folded = let(every_byte, lambda cuts: F.aggregate(cuts, _state(cuts, cuts), step)["cuts"])
+        whole = look_up(rank_map, digits)
+        merged = let(folded, lambda cuts: ranks(cuts, pieces=1))
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged)
 
-    def ids(digits: Column) -> Column:
-        single_bytes = matches(digits, "..")
-        folded = let(single_bytes, lambda start: F.aggregate(start, state(start), merge))
-        is_token = look_up(rank_map, digits).isNotNull()
-        return ranked(F.when(is_token, F.array(digits)).otherwise(folded["pieces"]))
+    return let(F.hex(word).cast("binary"), ids)
+
+
+def _state(cuts: Column, after_next_merge: Column) -> Column:
+    return F.struct(cuts.alias("cuts"), after_next_merge.alias("next"))
+
+
+def _merge_lowest(cuts: Column, pair_ranks: Column) -> Column:
+    """The cuts after merging the leftmost pair of the lowest rank, or null if none can merge.
+
+    A long word merges all pairs of that rank at once. The result is the same, as a trained merge
+    only ever enables later ones, and it takes one step per rank instead of one per byte.
+    """
+
+    def without_first(lowest: Column) -> Column:
+        return F.array_remove(cuts, F.get(cuts, F.array_position(pair_ranks, lowest).cast("int")))
 
-    return let(F.hex(word), ids)
+    def without_all(lowest: Column) -> Column:
+        marks = F.transform(pair_ranks, lambda rank: F.when(rank == lowest, "m").otherwise("-"))
+        # Of two pairs that overlap, the left one merges.
+        by_cut = F.concat_ws("", F.lit("-"), marks, F.lit("-"))
+        chosen = matches(F.replace(by_cut, F.lit("mm"), F.lit("m-")), ".")
+        staying = F.zip_with(cuts, chosen, lambda cut, mark: F.when(mark == "-", cut))
+        return F.when(lowest.isNotNull(), F.array_compact(staying))
 
+    def merged(lowest: Column) -> Column:
+        is_long = F.size(cuts) > _LONG_WORD_PIECES
+        return F.when(is_long, without_all(lowest)).otherwise(without_first(lowest))
 
-def _bracketed(*pieces: Column) -> Column:
-    return F.concat(F.lit("<"), F.concat_ws("><", *pieces), F.lit(">"))
+    return let(F.array_min(pair_ranks), merged)
 
 
 def _frequent_words(documents: DataFrame, table_bytes: int) -> DataFrame:

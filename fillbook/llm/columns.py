@@ -56,9 +56,9 @@ def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
 
 
 def look_up(buckets: Column, key: Column) -> Column:
-    """The value of ``key`` in a :func:`literal_map`, or null."""
+    """The value of a string or binary ``key`` in a :func:`literal_map`, or null."""
     bucket = F.crc32(key.cast("binary")) % F.size(buckets)
-    return F.try_element_at(F.get(buckets, bucket.cast("int")), key)
+    return F.try_element_at(F.get(buckets, bucket.cast("int")), key.cast("string"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -75,7 +75,7 @@ def byte_pair_digests(
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text measures, its boilerplate lines and the verdict. Sources are hosts."""
+    """Each document's text measures, boilerplate lines and whether it stays. Sources are hosts."""
     return apply_quality_rules(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -171,7 +171,7 @@ def encoded_and_decoded(documents: DataFrame, tokenizer_dir: str | None = None)
     return byte_pairs.encode(documents, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
         "ids",
     )
