@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fillbook.llm.columns import whole_text
 
@@ -74,6 +75,30 @@ def per_slice(
     return documents.select(whole_text().alias("text")).mapInArrow(over_slices, schema)
 
 
+def shared_table(bounded: DataFrame) -> Callable[[], pa.Table]:
+    """Give every worker a table of bounded size, which stays compressed until it gets there."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"part": [sink.getvalue().to_pybytes()]})
+
+    parts = [bytes(part) for (part,) in bounded.mapInArrow(pack, "part binary").collect()]
+    shared = bounded.sparkSession.sparkContext.broadcast({"parts": parts})
+    empty = to_arrow_schema(bounded.schema).empty_table()
+
+    def table() -> pa.Table:
+        if "table" not in shared.value:
+            tables = [pa.ipc.open_stream(part).read_all() for part in shared.value["parts"]]
+            shared.value["table"] = pa.concat_tables(tables or [empty]).combine_chunks()
+        return shared.value["table"]
+
+    return table
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[], State]) -> Callable[[], State]:
     """Let the tasks that one Python worker runs share what ``build`` returns.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.columns import let
-from fillbook.llm.batches import Columns, per_slice, per_text, release_memory
+from fillbook.llm.batches import Columns, per_slice, per_text, release_memory, shared_table
 from fillbook.llm.columns import literal, literal_map, look_up, matches, shifted
 from fillbook.llm.pretokens import split_pretokens
 from fillbook.llm.words import list_array, offsets_of, owners_of, positions_in
@@ -31,6 +31,7 @@ Ranks = Mapping[bytes, int]
 TABLE_BYTES = 12_000_000
 
 _LONG_WORD_PIECES = 64
+_PLAN_TEXT_SETTING = "spark.sql.maxPlanStringLength"
 _PREPARED = "runs array<array<int>>, gaps array<int>, rare_words array<string>"
 
 
@@ -49,10 +50,13 @@ def encode(documents: DataFrame, ranks: Ranks, table_bytes: int = TABLE_BYTES) -
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("Every single byte needs a rank")
+    # Spark keeps the text of recent plans in memory, and would spell out the whole map in each.
+    if documents.sparkSession.conf.get(_PLAN_TEXT_SETTING, None) is None:
+        documents.sparkSession.conf.set(_PLAN_TEXT_SETTING, "256k")
     rank_map = literal_map({token.hex().upper(): rank for token, rank in ranks.items()}, "int")
     ids = let(rank_map, lambda known: _fold_merges(F.col("word"), known))
     frequent = _frequent_words(documents, table_bytes).select("word", ids.alias("ids"))
-    table = documents.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    table = shared_table(frequent)
     release_memory()
 
     def fill_gaps(text: Column) -> Column:
@@ -66,7 +70,7 @@ def encode(documents: DataFrame, ranks: Ranks, table_bytes: int = TABLE_BYTES) -
 
         return let(let(rank_map, fold_rare), spliced)
 
-    prepared = per_text(lambda texts: _known_runs(texts, table.value), _PREPARED)
+    prepared = per_text(lambda texts: _known_runs(texts, table()), _PREPARED)
     return documents.withColumn("ids", F.flatten(let(prepared, fill_gaps)))
 
 

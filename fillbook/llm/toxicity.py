@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.llm.batches import Columns, per_text
+from fillbook.llm.batches import Columns, per_text, release_memory
 from fillbook.llm.columns import with_fields
 from fillbook.llm.label_model import LabelModel, fit_label_model
 from fillbook.llm.terms import Evidence, TermCounts, count_terms, gather_evidence
@@ -84,7 +84,9 @@ def train_toxicity_model(
     sample = sample_texts(documents, max_documents).join(labels, "doc_id", "left")
     sample = sample.withColumn("label", F.coalesce("label", estimate))
     evidence = gather_evidence(materialize(sample, "posteriors"), max_terms)
-    return ToxicityModel(*_fit_classifier(evidence), voters, label_model)
+    weights, bias = _fit_classifier(evidence)
+    release_memory()
+    return ToxicityModel(weights, bias, voters, label_model)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
