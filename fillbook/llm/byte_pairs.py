@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.columns import let
 from fillbook.llm.batches import Columns, per_slice, per_text, release_memory, shared_table
-from fillbook.llm.columns import literal, literal_map, look_up, matches, shifted
+from fillbook.llm.columns import literal, literal_map, look_up, matches, shifted, with_constant
 from fillbook.llm.pretokens import split_pretokens
 from fillbook.llm.words import list_array, offsets_of, owners_of, positions_in
 from fillbook.storage.scratch import materialize
@@ -31,7 +31,6 @@ Ranks = Mapping[bytes, int]
 TABLE_BYTES = 12_000_000
 
 _LONG_WORD_PIECES = 64
-_PLAN_TEXT_SETTING = "spark.sql.maxPlanStringLength"
 _PREPARED = "runs array<array<int>>, gaps array<int>, rare_words array<string>"
 
 
@@ -50,11 +49,8 @@ def encode(documents: DataFrame, ranks: Ranks, table_bytes: int = TABLE_BYTES) -
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("Every single byte needs a rank")
-    # Spark keeps the text of recent plans in memory, and would spell out the whole map in each.
-    if documents.sparkSession.conf.get(_PLAN_TEXT_SETTING, None) is None:
-        documents.sparkSession.conf.set(_PLAN_TEXT_SETTING, "256k")
     rank_map = literal_map({token.hex().upper(): rank for token, rank in ranks.items()}, "int")
-    ids = let(rank_map, lambda known: _fold_merges(F.col("word"), known))
+    ids = with_constant(F.col("word"), rank_map, _fold_merges)
     frequent = _frequent_words(documents, table_bytes).select("word", ids.alias("ids"))
     table = shared_table(frequent)
     release_memory()
@@ -65,10 +61,10 @@ def encode(documents: DataFrame, ranks: Ranks, table_bytes: int = TABLE_BYTES) -
             pairs = F.zip_with(text["runs"], fillings, lambda run, filling: F.array(run, filling))
             return F.array_compact(F.flatten(pairs))
 
-        def fold_rare(known: Column) -> Column:
-            return F.transform(text["rare_words"], lambda word: _fold_merges(word, known))
+        def fold_each(words: Column, known: Column) -> Column:
+            return F.transform(words, lambda word: _fold_merges(word, known))
 
-        return let(let(rank_map, fold_rare), spliced)
+        return let(with_constant(text["rare_words"], rank_map, fold_each), spliced)
 
     prepared = per_text(lambda texts: _known_runs(texts, table()), _PREPARED)
     return documents.withColumn("ids", F.flatten(let(prepared, fill_gaps)))
@@ -78,9 +74,12 @@ def decode(ids: Column, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for. An unknown id gives U+FFFD; null stays null."""
     by_id = {rank: b64encode(token).decode() for token, rank in ranks.items()}
     tokens = literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
+
+    def joined(numbers: Column, pieces: Column) -> Column:
+        return F.array_join(F.transform(numbers, lambda at: F.get(pieces, at)), "", "\ufffd")
+
     # Casting between binary and string leaves the bytes alone, and strings are joined in one pass.
-    pieces = F.transform(ids, lambda token_id: F.get(tokens.cast("array<string>"), token_id))
-    return F.array_join(pieces, "", "\ufffd").cast("binary")
+    return with_constant(ids, tokens.cast("array<string>"), joined).cast("binary")
 
 
 def _fold_merges(word: Column, rank_map: Column) -> Column:

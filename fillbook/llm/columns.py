@@ -9,9 +9,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillbook.functions.columns import let
 from fillbook.storage.scratch import materialize
 
 _ENTRIES_PER_BUCKET = 2
+# A plan's text shows 25 arguments of a function by default, and a struct has two for each field.
+_PRINTED_FIELDS = 12
 
 
 def whole_text() -> Column:
@@ -61,6 +64,19 @@ def look_up(buckets: Column, key: Column) -> Column:
     return F.try_element_at(F.get(buckets, bucket.cast("int")), key.cast("string"))
 
 
+def with_constant(
+    value: Column, constant: Column, use: Callable[[Column, Column], Column]
+) -> Column:
+    """``use(value, constant)``, with a large literal ``constant`` left out of the plan's text.
+
+    Spark spells a literal out whenever it describes a plan, and keeps the descriptions of recent
+    plans in memory. So the literal travels in a struct, behind as many fields as are printed.
+    """
+    blanks = (F.lit(0).alias(f"blank_{at}") for at in range(_PRINTED_FIELDS))
+    bundle = F.struct(value.alias("value"), *blanks, constant.alias("constant"))
+    return let(bundle, lambda both: let(both["constant"], lambda known: use(both["value"], known)))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {column.lower() for column in rows.columns}
