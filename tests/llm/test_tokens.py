@@ -105,6 +105,12 @@ def test_ids_agree_with_the_library_and_decode_to_the_text(spark, ranks, encodin
     assert [raw for _, _, raw in rows] == [(text or "").encode() for text in TEXTS]
 
 
+def test_the_plan_does_not_spell_out_the_vocabulary(spark, ranks):
+    encoded = byte_pairs.encode(documents(spark, ["some words"]), ranks)
+    decoded = encoded.select(byte_pairs.decode(F.col("ids"), ranks).alias("raw"))
+    assert len(plan_of(decoded)) < 50_000
+
+
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
     ids = spark.sql("VALUES (array(1, 0)), (array(0, 7, -1)), (array()), (NULL) AS t(ids)")
     decoded = ids.select(byte_pairs.decode(F.col("ids"), {b"a": 0, b"\xc3": 1}))
