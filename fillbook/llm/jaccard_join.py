@@ -8,7 +8,9 @@
    Only the sets concerned travel to the meeting.
 5. At each meeting, and within each tile, a dual traversal of signature trees finds the links.
 
-No step samples or caps anything. Shingles are compared by 64-bit hashes.
+Where only the classes are wanted, neighbouring tiles meet first, and distant ones only for sets
+that are not in one class by then. No step samples or loses anything. Shingles are compared by
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from fillbook.llm import tiles
 from fillbook.llm.columns import attach, whole_text, with_fields
 from fillbook.llm.components import connected_components
-from fillbook.llm.ordering import with_weight_before
 from fillbook.llm.shingles import private_shingles, set_identity, shingles_of_text
 from fillbook.llm.signature_tree import similar_pairs
 from fillbook.operators.relational import broadcast_if_small, lookup
@@ -42,15 +44,19 @@ class Similarity:
         threshold: The least size of the intersection, as a share of the union.
         shingle_words: The words in a shingle.
         tile_shingles: The shingles in a tile, give or take one set. Affects only speed and memory.
+        reach: How many tiles on either side count as neighbours. Affects only speed.
     """
 
     threshold: Fraction = Fraction(3, 4)
     shingle_words: int = 5
     tile_shingles: int = 2**17
+    reach: int = 8
 
     def __post_init__(self) -> None:
         if not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be a Fraction above 0 and no more than 1")
+        if min(self.shingle_words, self.tile_shingles, self.reach) < 1:
+            raise ValueError("The sizes of shingles and tiles, and the reach, must be at least 1")
 
     def least_overlap(self, size: Column) -> Column:
         """How many of its shingles a set of this size has in common with any similar set."""
@@ -69,16 +75,33 @@ def near_duplicate_classes(
     other, and sharing an id is no link. A null id names a component only if it has no other.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    return _classified(documents, similarity).drop("text_hash")
+    members = _members(documents, similarity)
+    sets = _distinct_sets(members)
+    linked = _forests(_all_meetings(documents, sets, similarity), similarity.threshold)
+    degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
+    classes = _with_smallest_id(sets, connected_components(linked)).join(degrees, "node", "left")
+    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    classes = classes.select("fingerprint", "smallest_id", n_links)
+    return lookup(members, classes, ["fingerprint"]).select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("smallest_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every class, with all its columns.
 
-    Rows of a class that tie for that id all stay, and so does every text without words.
+    Rows of a class that tie for that id all stay, and so does every text without words. The classes
+    are those of :func:`near_duplicate_classes`, but links are not counted. So a group in which most
+    texts are similar to each other takes time in proportion to its size.
     """
-    classes = _classified(documents, similarity)
-    others = classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    members = _members(documents, similarity)
+    sets = _distinct_sets(members)
+    classes = _with_smallest_id(sets, _roots(documents, sets, similarity))
+    named = lookup(members, classes.select("fingerprint", "smallest_id"), ["fingerprint"], "inner")
+    others = named.where(~F.col("doc_id").eqNullSafe(F.col("smallest_id")))
     dropped = materialize(others.select("doc_id", "text_hash"), "dropped")
     return _join_documents(documents, dropped, "left_anti")
 
@@ -96,7 +119,7 @@ def near_duplicate_pairs(documents: DataFrame, similarity: Similarity = Similari
         ids = {"one": sets["doc_id"].take(i), "other": sets["doc_id"].take(j)}
         return pa.table({**ids, "similarity": overlap / (sizes[i] + sizes[j] - overlap)})
 
-    meetings = _meetings(documents, _distinct_sets(_members(documents, similarity)), similarity)
+    meetings = _all_meetings(documents, _distinct_sets(_members(documents, similarity)), similarity)
     found = meetings.applyInArrow(pairs, "one long, other long, similarity double")
     ends = ("one", "other")
     return found.select(
@@ -104,41 +127,42 @@ def near_duplicate_pairs(documents: DataFrame, similarity: Similarity = Similari
     )
 
 
-def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    members = _members(documents, similarity)
-    sets = _distinct_sets(members)
-    threshold = similarity.threshold
+def _roots(documents: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The connected components of the sets, found without looking for every link within one."""
+    ranked = _rarest_first(_candidates(documents, sets, similarity), similarity)
+    prefixes = tiles.tiled_prefixes(ranked, similarity.tile_shingles)
+
+    def edges(invitations: DataFrame) -> DataFrame:
+        return _forests(tiles.meetings(ranked, invitations), similarity.threshold).drop("links")
+
+    roots = connected_components(edges(tiles.invite_nearest(prefixes, similarity.reach)))
+    widespread = materialize(tiles.beyond_reach(prefixes, similarity.reach), "widespread")
+    if widespread.isEmpty():
+        return roots
+    more = edges(tiles.invite_across(lookup(prefixes, widespread, ["shingle"], "left_semi"), roots))
+    return roots if more.isEmpty() else connected_components(roots.unionByName(more))
+
+
+def _forests(meetings: GroupedData, threshold: Fraction) -> DataFrame:
+    """Each meeting's links, reduced to a row per linked set: ``node``, ``root`` and ``links``."""
 
     def forest(meeting: pa.Table) -> pa.Table:
-        """A meeting's links, reduced to one row per linked set."""
         found, i, j, _ = _links(meeting, threshold)
         nodes, copies = found["node"].to_numpy(), found["copies"].to_numpy()
         links = np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))
         rows = {"node": nodes, "root": _smallest_linked(nodes, i, j), "links": links.astype(int)}
         return pa.table(rows).filter(links > 0)
 
-    meetings = _meetings(documents, sets, similarity)
-    linked = materialize(meetings.applyInArrow(forest, "node long, root long, links long"), "links")
-    degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = (
-        sets.join(degrees, "node")
-        .join(connected_components(linked), "node", "left")
-        .select("node", "doc_id", "links", F.coalesce("root", "node").alias("root"))
-    )
-    rooted = materialize(rooted, "roots")
+    return materialize(meetings.applyInArrow(forest, "node long, root long, links long"), "links")
+
+
+def _with_smallest_id(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add to each set the ``smallest_id`` in its component."""
+    whole = roots.unionByName(roots.withColumn("node", F.col("root")).distinct())
+    rooted = materialize(sets.join(whole, "node").select("node", "doc_id", "root"), "roots")
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("smallest_id"))
-    classes = sets.join(lookup(rooted.drop("doc_id"), names, ["root"]), "node", "left").select(
-        "fingerprint",
-        F.coalesce("smallest_id", "doc_id").alias("smallest_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
-    return lookup(members, classes, ["fingerprint"]).select(
-        "doc_id",
-        "text_hash",
-        "n_shingles",
-        F.coalesce("smallest_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    named = sets.join(lookup(rooted.drop("doc_id"), names, ["root"]), "node", "left")
+    return named.withColumn("smallest_id", F.coalesce("smallest_id", "doc_id"))
 
 
 def _row_keys() -> dict[str, Column]:
@@ -168,30 +192,11 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
 
-def _meetings(documents: DataFrame, sets: DataFrame, similarity: Similarity) -> GroupedData:
+def _all_meetings(documents: DataFrame, sets: DataFrame, similarity: Similarity) -> GroupedData:
     """The sets grouped by pairs of tiles, such that two similar sets share exactly one meeting."""
     ranked = _rarest_first(_candidates(documents, sets, similarity), similarity)
-    placed = with_weight_before(
-        ranked.select("node", "locality", "weight", "prefix"),
-        ["locality", "node"],
-        F.col("weight"),
-        "before",
-    )
-    tile = F.call_function("div", F.col("before"), F.lit(similarity.tile_shingles))
-    prefixes = placed.select("node", tile.alias("tile"), F.explode("prefix").alias("shingle"))
-    tiles = prefixes.groupBy("shingle").agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
-    partners = (
-        lookup(prefixes, tiles, ["shingle"], "inner")
-        .groupBy("node", "tile")
-        .agg(F.array_distinct(F.flatten(F.collect_set("tiles"))).alias("partners"))
-    )
-    return (
-        ranked.join(partners, "node")
-        .withColumn("partner", F.explode("partners"))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .drop("prefix", "weight", "partners", "partner")
-        .groupBy("low", "high")
-    )
+    prefixes = tiles.tiled_prefixes(ranked, similarity.tile_shingles)
+    return tiles.meetings(ranked, tiles.invite_all(prefixes))
 
 
 def _candidates(documents: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

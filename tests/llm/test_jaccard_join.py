@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fillbook.llm import queries, signature_tree
+from fillbook.llm import queries, signature_tree, tiles
 from fillbook.llm.components import connected_components
 from fillbook.llm.jaccard_join import (
     Similarity,
@@ -20,7 +20,7 @@ from fillbook.llm.jaccard_join import (
     near_duplicate_classes,
     near_duplicate_pairs,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, VOCABULARY, documents, prose, run_sql
 
 
@@ -97,13 +97,34 @@ def test_the_threshold_is_inclusive_and_ids_may_be_null_or_repeated(spark):
     )
 
 
-def test_the_smallest_id_of_each_class_stays(spark):
+@pytest.mark.parametrize(
+    "similarity", [Similarity(tile_shingles=600), Similarity(tile_shingles=1, reach=1)]
+)
+def test_the_smallest_id_of_each_class_stays(spark, similarity):
     rows = documents(spark, TEXTS, text_hash=range(len(TEXTS)))
-    kept = drop_near_duplicates(rows, Similarity(tile_shingles=600))
+    kept = drop_near_duplicates(rows, similarity)
     firsts = {name for _, _, name, _ in classes_by_all_pairs(TEXTS, Similarity())}
     assert_rows(kept, [(number, TEXTS[number], number) for number in firsts])
 
 
+def one_shingle_in_many_tiles(spark):
+    return spark.range(200).selectExpr("id AS node", "id DIV 2 AS tile", "7L AS shingle")
+
+
+def test_a_set_first_meets_only_its_neighbours(spark):
+    prefixes = one_shingle_in_many_tiles(spark)
+    invited = dict(tuples(tiles.invite_nearest(prefixes, 2).select("node", "tiles")))
+    assert invited[0] == [0, 1, 2] and invited[100] == [48, 49, 50, 51, 52]
+    assert [tiles.beyond_reach(prefixes, reach).count() for reach in (98, 99)] == [1, 0]
+
+
+def test_distant_tiles_meet_only_on_account_of_outsiders(spark):
+    roots = spark.range(1, 200).where("id != 120").selectExpr("id AS node", "0L AS root")
+    invitations = tiles.invite_across(one_shingle_in_many_tiles(spark), roots)
+    expected = {node: [60] for node in range(200)} | {120: list(range(100))}
+    assert dict(tuples(invitations.select("node", "tiles"))) == expected
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2, max_size=40),
