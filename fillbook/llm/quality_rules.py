@@ -26,14 +26,13 @@ class QualityLimits:
 
     Attributes:
         line_documents: A line is removed if more documents of its host have it than this number,
-        line_share: and more than this share of the host's documents.
+            however large the host is.
         min_words: A document needs this many words, both before and after the removal.
         max_removed_percent: The most of its words that it may lose.
         max_repeat_percent: The most of its words that may lie in repeated five-word windows.
     """
 
     line_documents: int = 5
-    line_share: float = 0.002
     min_words: int = 10
     max_removed_percent: int = 60
     max_repeat_percent: int = 20
@@ -104,16 +103,12 @@ def text_measures(text: Column) -> Column:
 
 def _removals(pages: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each page that has boilerplate, the numbers of those lines and their words."""
-    host_sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    line_counts = (
+    boilerplate = (
         pages.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("line_pages"))
         .where(F.col("line_pages") > limits.line_documents)
     )
-    boilerplate = lookup(line_counts, host_sizes, ["host"], "inner").where(
-        F.col("line_pages") > limits.line_share * F.col("host_pages")
-    )
     lines = pages.select("host", "page", F.inline("lines"))
     return (
         lookup(lines, boilerplate, ["host", "line"], "left_semi")

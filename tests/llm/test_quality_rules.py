@@ -54,11 +54,22 @@ def test_lines_are_counted_per_host_and_per_distinct_text(spark):
     assert not any(result["base_failed"])
 
 
-def test_a_line_must_also_exceed_its_share_of_the_host(spark):
+def test_a_line_must_exceed_the_limit_of_documents(spark):
     notice = line("notice", 30)
     texts = [f"{notice}\n{line(number, 19 + number)}" for number in range(3)]
     texts += [line(number, 20) for number in range(3, 6)]
     rows = documents(spark, texts, source=["a"] * 6)
-    lenient, strict = (apply_quality_rules(rows, limits=QualityLimits(1, s)) for s in (0.5, 0.49))
+    lenient, strict = (apply_quality_rules(rows, limits=QualityLimits(n)) for n in (3, 2))
     assert by_id(lenient, "kept") == [True] * 6
     assert by_id(strict, "kept") == [False] + [True] * 5
+
+
+def test_pages_get_the_same_verdict_on_a_small_and_on_a_large_host(spark):
+    planted = [f"{line('six times', 30)}\n{line(number, 12)}" for number in range(6)]
+    planted += [f"{line('five times', 30)}\n{line(number, 12)}" for number in range(6, 11)]
+    others = [line(number, 12) for number in range(11, 4000)]
+    hosts = ["small"] * 11 + ["large"] * 4000
+    judged = apply_quality_rules(documents(spark, planted * 2 + others, source=hosts))
+    result = judged.toArrow().sort_by("doc_id").to_pydict()
+    assert result["removed_lines"] == ([[0]] * 6 + [[]] * 5) * 2 + [[]] * len(others)
+    assert result["kept"] == ([False] * 6 + [True] * 5) * 2 + [True] * len(others)
