@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.llm.batches import Columns, per_text, slices
@@ -58,23 +58,35 @@ def count_terms(texts: pa.Array, terms: Sequence[str]) -> TermCounts:
     return TermCounts(keys >> 32, keys % 2**32, counts, np.diff(words.offsets))
 
 
-def gather_evidence(sample: DataFrame, max_terms: int) -> Evidence:
-    """Pick the terms that go with high labels in a stored sample of bounded size.
+def gather_evidence(sample: DataFrame, max_terms: int, required: Sequence[str] = ()) -> Evidence:
+    """Pick the terms that go with high labels in a stored, bounded sample of distinct texts.
 
     ``sample`` has ``doc_id``, ``text`` and a ``label`` from 0 to 1. A term qualifies if it is in
-    two documents or more and their mean label is at least a half. The ``max_terms`` with the most
-    positive documents are returned, with their counts in every sampled document.
+    two documents or more and their mean label is at least a half. It belongs to the longest
+    positive text that has it, and the texts take turns to fill ``max_terms`` places, each starting
+    with its term with the most positive documents. So a long text and its near copies get further
+    places only as all other texts do.
+
+    These terms and all ``required`` ones are returned, with their counts in every sampled document.
     """
     sample = sample.select("doc_id", "text", F.col("label").cast("double").alias("label"))
+    tallies = "term string, documents long, positives double, claim long, owner long"
+    best_first = (F.round("positives", 6).desc(), "term")
     telling = (
-        sample.mapInArrow(_tally, "term string, documents long, positives double")
+        sample.mapInArrow(_tally, tallies)
         .groupBy("term")
-        .agg(F.sum("documents").alias("documents"), F.sum("positives").alias("positives"))
+        .agg(
+            F.sum("documents").alias("documents"),
+            F.sum("positives").alias("positives"),
+            F.max(F.struct("claim", "owner"))["owner"].alias("owner"),
+        )
         .where("documents > 1 AND 2 * positives >= documents")
-        .orderBy(F.round("positives", 6).desc(), "term")
+        .withColumn("turn", F.row_number().over(Window.partitionBy("owner").orderBy(*best_first)))
+        .orderBy("turn", *best_first)
         .limit(max_terms)
     )
-    terms = [row.term for row in telling.collect()]
+    picked = sorted(telling.collect(), key=lambda row: (-round(row.positives, 6), row.term))
+    terms = list(dict.fromkeys([*(row.term for row in picked), *required]))
 
     def count(texts: pa.Array) -> Columns:
         found = count_terms(texts, terms)
@@ -91,18 +103,30 @@ def gather_evidence(sample: DataFrame, max_terms: int) -> Evidence:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of each slice of texts, its documents and the sum of their labels."""
+    """For each term of each slice of texts, its documents, the sum of their labels and its owner.
+
+    The owner is the text with the highest claim: its length, if it is positive.
+    """
     for batch in batches:
         for rows in slices(batch["text"]):
-            words, labels = _words(batch["text"][rows]), batch["label"][rows].to_numpy()
+            texts = batch["text"][rows]
+            ids, labels = (batch[name][rows].to_numpy() for name in ("doc_id", "label"))
+            claims = pc.binary_length(texts).to_numpy().astype(np.int64) * (labels >= 0.5)
+            order = np.lexsort((ids, claims))
+            words = _words(texts.take(order))
             for form in _forms(words):
                 encoded = form.dictionary_encode()
                 keys, _ = np.unique(_occurrences(words, encoded.indices), return_counts=True)
+                places, terms = keys >> 32, keys % 2**32
+                last = np.zeros(len(encoded.dictionary), np.int64)
+                np.maximum.at(last, terms, places)
                 yield pa.record_batch(
                     {
                         "term": encoded.dictionary,
-                        "documents": np.bincount(keys % 2**32),
-                        "positives": np.bincount(keys % 2**32, labels[keys >> 32]).astype(float),
+                        "documents": np.bincount(terms),
+                        "positives": np.bincount(terms, labels[order][places]).astype(float),
+                        "claim": claims[order][last],
+                        "owner": ids[order][last].astype(np.int64),
                     }
                 )
 

@@ -23,7 +23,7 @@ from fillbook.llm.columns import with_fields
 from fillbook.llm.label_model import LabelModel, fit_label_model
 from fillbook.llm.terms import Evidence, TermCounts, count_terms, gather_evidence
 from fillbook.llm.toxicity_voters import Voters
-from fillbook.llm.training import sample_texts, sigmoid
+from fillbook.llm.training import distinct_texts, sample_texts, sigmoid
 from fillbook.storage.scratch import materialize
 
 MAX_TRAINING_DOCUMENTS = 20_000
@@ -59,9 +59,12 @@ def train_toxicity_model(
     """Fit on ``documents`` and on ``labels``: at most one ``label``, 0 or 1, per ``doc_id``.
 
     Votes are counted over all documents. Lexicons are mined from at most ``max_documents`` labelled
-    ones, and the classifier is fitted on at most as many of any kind, with ``max_terms`` features.
+    texts, and the classifier is fitted on at most as many of any kind; copies of a text count once.
+    Its features are all terms of the voters' lexicons and up to ``max_terms`` others.
     ``labels`` may be empty. If ``documents`` is, the model finds nothing toxic.
     """
+    originals = materialize(distinct_texts(documents, labels), "originals")
+    labels = originals.dropna()
     labelled = sample_texts(documents, max_documents, among=labels).join(labels, "doc_id")
     labelled = materialize(labelled, "labelled")
     evidence = gather_evidence(labelled, max_terms)
@@ -81,9 +84,9 @@ def train_toxicity_model(
         return {"toxic": label_model.posterior(voters.vote(texts))}
 
     estimate = per_text(posterior, "toxic double")["toxic"]
-    sample = sample_texts(documents, max_documents).join(labels, "doc_id", "left")
+    sample = sample_texts(documents, max_documents, among=originals).join(labels, "doc_id", "left")
     sample = sample.withColumn("label", F.coalesce("label", estimate))
-    evidence = gather_evidence(materialize(sample, "posteriors"), max_terms)
+    evidence = gather_evidence(materialize(sample, "posteriors"), max_terms, voters.terms())
     weights, bias = _fit_classifier(evidence)
     release_memory()
     return ToxicityModel(weights, bias, voters, label_model)

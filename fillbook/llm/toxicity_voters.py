@@ -69,6 +69,11 @@ class Voters:
         """The voters in the order of their bits."""
         return [*self.lexicons, *self.pervasive, *self.patterns]
 
+    def terms(self) -> list[str]:
+        """The distinct terms of all lexicons."""
+        lexicons = [*self.lexicons.values(), *self.pervasive.values()]
+        return sorted({term for lexicon in lexicons for term in lexicon})
+
     def with_mined(self, evidence: Evidence, usable: np.ndarray) -> Voters:
         """Add lexicons of words and of stems, learnt from the ``usable`` labelled documents."""
         is_stem = np.array([term.endswith("*") for term in evidence.terms], bool)
@@ -83,7 +88,7 @@ class Voters:
     def vote(self, texts: pa.Array) -> np.ndarray:
         """A matrix of zeros and ones, with a row per text and a column per voter."""
         lexicons = [*self.lexicons.values(), *self.pervasive.values()]
-        terms = sorted({term for lexicon in lexicons for term in lexicon})
+        terms = self.terms()
         rows, found, counts, lengths = count_terms(texts, terms)
         memberships = (np.isin(terms, lexicon) for lexicon in lexicons)
         hits = [np.bincount(rows, counts * own[found], len(texts)) for own in memberships]

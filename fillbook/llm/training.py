@@ -23,6 +23,25 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label"))
 
 
+def distinct_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """One ``doc_id`` for each distinct text, a labelled one if there is any, and its ``label``.
+
+    That is the label which most of the text's labelled copies have, 1 in a tie, or else null.
+    """
+    copies = documents.select("doc_id", F.unhex(F.md5(whole_text())).alias("fingerprint")).dropna()
+    first_labelled = F.min(F.when(F.col("label").isNotNull(), F.col("doc_id")))
+    return (
+        copies.join(labels, "doc_id", "left")
+        .groupBy("fingerprint")
+        .agg(
+            F.coalesce(first_labelled, F.min("doc_id")).alias("doc_id"),
+            F.round(F.avg("label")).cast("int").alias("label"),
+        )
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )
+
+
 def sample_texts(documents: DataFrame, limit: int, among: DataFrame | None = None) -> DataFrame:
     """``doc_id`` and ``text`` of at most ``limit`` documents, or of those that ``among`` lists.
 
