@@ -49,13 +49,38 @@ class Evidence(NamedTuple):
     labels: np.ndarray
 
 
+class TermPlaces(NamedTuple):
+    """Text ``rows[i]`` has the term number ``terms[i]`` as word ``places[i]`` of all the texts.
+
+    ``lengths`` has the number of words of every text.
+    """
+
+    rows: np.ndarray
+    terms: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
+
+    def counted(self) -> TermCounts:
+        """How often each text has each term, ordered by text."""
+        keys, counts = np.unique(self.rows << 32 | self.terms, return_counts=True)
+        return TermCounts(keys >> 32, keys % 2**32, counts, self.lengths)
+
+
+def locate_terms(texts: pa.Array, terms: Sequence[str]) -> TermPlaces:
+    """Every occurrence of one of the given distinct terms."""
+    words, wanted = _words(texts), pa.array(terms, pa.string())
+    places, numbers = [], []
+    for form in _forms(words):
+        of_word = pc.index_in(form, value_set=wanted).fill_null(-1).to_numpy()[words.codes]
+        places.append(np.flatnonzero(of_word >= 0))
+        numbers.append(of_word[places[-1]])
+    places, numbers = np.concatenate(places), np.concatenate(numbers)
+    return TermPlaces(owners_of(words.offsets, places), numbers, places, np.diff(words.offsets))
+
+
 def count_terms(texts: pa.Array, terms: Sequence[str]) -> TermCounts:
     """How often each text has each of the given distinct terms, ordered by text."""
-    words, wanted = _words(texts), pa.array(terms, pa.string())
-    numbers = (pc.index_in(form, value_set=wanted) for form in _forms(words))
-    keys = np.concatenate([_occurrences(words, number) for number in numbers])
-    keys, counts = np.unique(keys, return_counts=True)
-    return TermCounts(keys >> 32, keys % 2**32, counts, np.diff(words.offsets))
+    return locate_terms(texts, terms).counted()
 
 
 def gather_evidence(sample: DataFrame, max_terms: int, required: Sequence[str] = ()) -> Evidence:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fillbook.llm.batches import Columns, per_text, release_memory
 from fillbook.llm.columns import with_fields
 from fillbook.llm.label_model import LabelModel, fit_label_model
-from fillbook.llm.terms import Evidence, TermCounts, count_terms, gather_evidence
+from fillbook.llm.terms import Evidence, TermCounts, TermPlaces, gather_evidence, locate_terms
 from fillbook.llm.toxicity_voters import Voters
 from fillbook.llm.training import distinct_texts, sample_texts, sigmoid
 from fillbook.storage.scratch import materialize
@@ -35,8 +35,10 @@ _STEPS = 600
 _LOWEST_BIAS = -4.5
 # What a weight and half its square cost, in the units of the loss summed over the documents.
 _LINEAR_PENALTY, _SQUARE_PENALTY = 0.7, 0.02
-# In a longer text a stray term is likelier to turn up by chance, and counts for less.
+# The length of a passage. Over a whole longer text, a term counts by its rate in so many words.
 _SHORT_TEXT_WORDS = 100
+# Running sums are kept in whole units of this size, so that no text's rounding reaches the next.
+_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -95,15 +97,17 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the whole text and on nothing else.
 
-    Terms count wherever they stand. A null or empty text gets the lowest score there is. Repeated
-    rows all stay, and other columns pass through.
+    The text is scored as a whole and by every run of 100 words, and the highest score counts, so
+    padding can't dilute an abusive passage. A null or empty text gets the lowest score there is.
+    Repeated rows all stay, and other columns pass through.
     """
     terms, weights, bias = list(model.weights), np.array([*model.weights.values()]), model.bias
 
     def score(texts: pa.Array) -> Columns:
-        found = count_terms(texts, terms)
-        logits = bias + np.bincount(found.rows, weights[found.terms] * _strength(found), len(texts))
-        return {"score": sigmoid(logits)}
+        placed = locate_terms(texts, terms)
+        found = placed.counted()
+        whole = np.bincount(found.rows, weights[found.terms] * _strength(found), len(texts))
+        return {"score": sigmoid(bias + np.maximum(whole, _worst_passage(placed, weights)))}
 
     return with_fields(documents, per_text(score, "score double"))
 
@@ -121,6 +125,27 @@ def _strength(found: TermCounts) -> np.ndarray:
     return np.sqrt(found.counts / np.maximum(1, found.lengths[found.rows] / _SHORT_TEXT_WORDS))
 
 
+def _worst_passage(placed: TermPlaces, weights: np.ndarray) -> np.ndarray:
+    """For each text, the highest sum of weighted features in a window of a short text's length.
+
+    As the window slides, the sum changes only where an occurrence leaves it or enters it.
+    """
+    # The gaps keep a window from spanning two texts.
+    entries = placed.places + placed.rows * _SHORT_TEXT_WORDS
+    order = np.argsort(np.append(entries + _SHORT_TEXT_WORDS, entries), kind="stable")
+    steps = np.repeat([-1, 1], len(entries))[order]
+    rows, terms = np.tile(placed.rows, 2)[order], np.tile(placed.terms, 2)[order]
+
+    # Each term's count is back at zero before the next term's steps begin.
+    by_term = np.argsort(terms, kind="stable")
+    values = np.rint(weights[terms[by_term]] * np.sqrt(np.cumsum(steps[by_term])) / _UNIT)
+    changes = np.empty(len(steps), np.int64)
+    changes[by_term] = np.diff(values, prepend=0)
+    highest = np.zeros(len(placed.lengths), np.int64)
+    np.maximum.at(highest, rows, np.cumsum(changes))
+    return highest * _UNIT
+
+
 def _fit_classifier(evidence: Evidence) -> tuple[dict[str, float], float]:
     """Logistic regression on soft labels, with sparse and non-negative weights.
 
@@ -131,7 +156,8 @@ def _fit_classifier(evidence: Evidence) -> tuple[dict[str, float], float]:
     # The last feature is the bias. The last document is an imaginary one, empty and clean.
     rows = np.append(evidence.found.rows, np.arange(documents))
     terms = np.append(evidence.found.terms, np.full(documents, features - 1))
-    values = np.append(_strength(evidence.found), np.ones(documents))
+    # A term counts in full in the passage that has it, so a long clean text must speak against it.
+    values = np.append(np.maximum(1, _strength(evidence.found)), np.ones(documents))
     labels = np.append(evidence.labels, 0)
     is_term = np.arange(features) < features - 1
     curvature = np.bincount(terms, values * np.bincount(rows, values)[rows]) / 4 + _SQUARE_PENALTY
