@@ -40,6 +40,8 @@ MAX_BACKGROUND_PARAGRAPHS = 2000
 _SEPARATOR = "[^ a-z0-9À-ɏ]"
 # A corpus paragraph with such a word may be a notice, so it can't serve as an example of none.
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permission|redistribut|commons|domain|gpl|\bcc\b"
+# Only the line break before a blank line is matched, so every line stays in some paragraph.
+_BEFORE_BLANK_LINE = r"\n(?=[^\S\n]*\n)"
 _EXAMPLES_PER_FAMILY = 300
 _DROPPED_WORD_PERCENT = 4
 
@@ -95,7 +97,7 @@ def scan_licenses(
     model: LicenseModel,
     min_probability: float = 0.5,
     min_similarity: float = 0.8,
-    paragraph_break: str = "\n",
+    paragraph_break: str | None = None,
 ) -> DataFrame:
     """Classify every paragraph of every document, and add ``notices`` and ``license``.
 
@@ -105,11 +107,16 @@ def scan_licenses(
 
     ``license`` is the family of the likeliest confirmed notice, the earliest among equals. Without
     one it is "unknown", as for a null or empty text. Repeated rows all stay, and other columns pass
-    through. For hard-wrapped text, let the pattern ``paragraph_break`` match blank lines.
+    through.
+
+    By default each line is a paragraph. To find hard-wrapped notices, the lines between two blank
+    ones are also read together, except for those that are confirmed by themselves. Such a notice
+    has the number of the first line there, and once confirmed it replaces its family's unconfirmed
+    fragments. With a pattern as ``paragraph_break``, only what lies between its matches is read.
     """
     templates = [[_plain_grams(text) for text in _templates(family)] for family in FAMILIES]
 
-    def notice(grams: Column, number: Column) -> Column:
+    def notice(grams: Column) -> Column:
         def described(best: Column) -> Column:
             chance = probability(model.slope * best["lead"] + model.offset)
             own = F.get(literal(templates, "array<array<array<string>>>"), best["label"])
@@ -117,7 +124,7 @@ def scan_licenses(
 
             def with_similarity(similarity: Column) -> Column:
                 return F.struct(
-                    number.alias("paragraph"),
+                    F.lit(0).alias("paragraph"),
                     F.get(F.lit(list(FAMILIES)), best["label"]).alias("family"),
                     chance.alias("probability"),
                     similarity.alias("similarity"),
@@ -128,9 +135,24 @@ def scan_licenses(
 
         return let(let(_logits(grams, model), _best_family), described)
 
-    def classify(paragraph: Column, number: Column) -> Column:
+    def classify(paragraph: Column) -> Column:
         known = F.filter(let(_words(paragraph), _grams), lambda gram: gram.isin(*model.weights))
-        return let(F.array_distinct(known), lambda grams: notice(grams, number))
+        return let(F.array_distinct(known), notice)
+
+    def by_line(block: Column) -> Column:
+        def merged(lines: Column, found: Column) -> Column:
+            open_lines = F.zip_with(lines, found, lambda line, own: F.when(~_confirmed(own), line))
+            first = F.when(F.get(lines, 0).rlike(r"\S"), 0).otherwise(1)
+            wrapped = F.when(F.size(lines) > first + 1, classify(F.concat_ws(" ", open_lines)))
+            return let(wrapped, lambda whole: _merge_notices(found, whole, first))
+
+        def scanned(lines: Column) -> Column:
+            return let(F.transform(lines, classify), lambda found: merged(lines, found))
+
+        return let(F.split(block, "\n"), scanned)
+
+    def numbered(notices: Column, number: Column) -> Column:
+        return F.transform(notices, lambda found: found.withField("paragraph", number))
 
     def summary(notices: Column) -> Column:
         confirmed = F.filter(notices, lambda found: found["confirmed"])
@@ -139,10 +161,33 @@ def scan_licenses(
         family = F.coalesce(F.get(confirmed["family"], likeliest), F.lit(UNKNOWN))
         return F.struct(notices.alias("notices"), family.alias("license"))
 
-    notices = F.array_compact(F.transform(F.split(whole_text(), paragraph_break), classify))
+    if paragraph_break is None:
+        placed = F.flatten(F.transform(F.split(whole_text(), _BEFORE_BLANK_LINE), by_line))
+    else:
+        paragraphs = F.split(whole_text(), paragraph_break)
+        placed = F.transform(paragraphs, lambda paragraph: F.array(classify(paragraph)))
+    notices = F.array_compact(F.flatten(F.transform(placed, numbered)))
     return with_fields(documents, let(notices, summary))
 
 
+def _confirmed(notice: Column) -> Column:
+    return notice["confirmed"].eqNullSafe(True)
+
+
+def _merge_notices(of_lines: Column, whole: Column, first: Column) -> Column:
+    """An array of notices and nulls for each line. That of the ``whole`` goes to line ``first``."""
+
+    def same_family(own: Column) -> Column:
+        return own["family"].eqNullSafe(whole["family"])
+
+    def with_whole(own: Column, at: Column) -> Column:
+        is_fragment = _confirmed(whole) & same_family(own) & ~_confirmed(own)
+        is_new = _confirmed(whole) | ~F.exists(of_lines, same_family)
+        return F.array(F.when(at == first, F.when(is_new, whole)), F.when(~is_fragment, own))
+
+    return F.transform(of_lines, with_whole)
+
+
 def _logits(grams: Column, model: LicenseModel) -> Column:
     weights = literal_map(model.weights, "array<double>")
     return F.aggregate(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from fillbook.llm import queries
 from fillbook.llm.licenses import UNKNOWN, scan_licenses, train_license_model
-from tests.comparison import plan_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.comparison import assert_rows, plan_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, write_corpus
 
 HELD_OUT = {
     "The code in this repository is provided under the MIT licence.": "MIT",
@@ -28,6 +29,11 @@ HELD_OUT = {
     "Licensed under the Purple Giraffe License.": UNKNOWN,
     "We reserved a table for all of them.": UNKNOWN,
 }
+WRAPPED_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any\n"
+    "purpose with or without fee is hereby granted, provided that the above\n"
+    "copyright notice and this permission notice appear in all copies."
+)
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +72,17 @@ def test_hard_wrapped_paragraphs(spark, model):
     text = "intro\n\n# Redistributions of source code\n# must retain the above\n# copyright notice"
     scanned = scan_licenses(documents(spark, [text]), model, paragraph_break=r"\n\s*\n")
     assert by_id(scanned, "license") == ["BSD"]
+
+
+def test_the_query_finds_wrapped_notices_and_counts_each_once(spark, tmp_path):
+    texts = [f"intro\n\n{WRAPPED_GRANT}\n\nend", "intro\nReleased under the MIT License.\nend"]
+    scanned = queries.license_scan(spark, write_corpus(tmp_path, table(texts)))
+    assert_rows(scanned.select("doc_id", "license", "n_confirmed"), [(0, "ISC", 1), (1, "MIT", 1)])
+
+
+def test_a_one_line_notice_does_not_hide_a_wrapped_one(spark, model):
+    text = f"intro\n\n \n{WRAPPED_GRANT}\nAll rights reserved.\n\nReleased under the MIT License."
+    scanned = scan_licenses(documents(spark, [text, text.replace("\n", "\r\n")]), model)
+    for notices in by_id(scanned, "notices"):
+        found = [(each["paragraph"], each["family"]) for each in notices if each["confirmed"]]
+        assert found == [(3, "ISC"), (6, "Proprietary"), (8, "MIT")]
