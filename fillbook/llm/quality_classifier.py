@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fillbook.functions.columns import let
 from fillbook.llm.columns import matches, shifted, whole_text, words_of
 from fillbook.llm.training import probability, sample_texts, sigmoid
+from fillbook.storage.scratch import materialize
 
 MAX_TRAINING_DOCUMENTS = 20_000
 
@@ -39,6 +40,8 @@ FEATURES = (
 # Added to the denominators, so that one capital or one repeat doesn't mark a tiny text.
 _EXTRA_CHARACTERS, _EXTRA_ITEMS = 20, 4
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 1e-4
+# Beyond these decimals, a sum depends on the order in which it was added up.
+_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -55,23 +58,29 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on the documents whose ``doc_id`` is in ``trusted``, against ``documents`` as a whole.
 
-    At most ``max_documents`` of each kind are sampled, and only their features are collected. Rows
-    without an id are not sampled. Without a trusted document nothing can be learnt, and the model
-    scores every text 0.5.
+    The features' means and spreads and the corpus's side of the prior are taken over all rows. The
+    weights are fitted on at most ``max_documents`` of each kind, and only their features are
+    collected. Rows without an id are not sampled. Without a trusted document nothing can be learnt,
+    and the model scores every text 0.5.
     """
     positive = _feature_matrix(sample_texts(documents, max_documents, among=trusted))
     if not len(positive):
         return QualityModel((0.0,) * len(FEATURES), bias=0.0, prior=0.5)
     unlabelled = _feature_matrix(sample_texts(documents, max_documents))
+    corpus = documents.select(text_features(whole_text()).alias("features"))
+    corpus = materialize(corpus, "quality-features")
 
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
+    centre, deviation = _moments(corpus)
+    spread = deviation + 0.01
     positive, unlabelled = (
         np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
         for rows in (positive, unlabelled)
     )
     # Half is an underestimate for most corpora, but any prior ranks the documents well enough.
     rough = minimize_risk(positive, unlabelled, prior=0.5)
-    prior = estimate_prior(positive @ rough, unlabelled @ rough)
+    slopes, trusted_scores = rough[:-1] / spread, positive @ rough
+    rough_score = _logit(F.col("features"), slopes.tolist(), float(rough[-1] - slopes @ centre))
+    prior = estimate_prior(trusted_scores, *_histogram(corpus, rough_score, _cuts(trusted_scores)))
     *weights, bias = minimize_risk(positive, unlabelled, prior)
     unscaled = np.array(weights) / spread
     return QualityModel(tuple(unscaled.tolist()), float(bias - unscaled @ centre), prior)
@@ -83,8 +92,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     The features measure defects. A null or empty text has none and so scores high; length is left
     to the quality rules. Repeated rows all stay, and other columns pass through.
     """
-    terms = F.zip_with(text_features(whole_text()), F.lit(list(model.weights)), lambda x, w: x * w)
-    logit = F.aggregate(terms, F.lit(model.bias), lambda so_far, term: so_far + term)
+    logit = _logit(text_features(whole_text()), list(model.weights), model.bias)
     return documents.withColumn("score", probability(logit))
 
 
@@ -115,8 +123,10 @@ def text_features(text: Column) -> Column:
     return let(words_of(text), features)
 
 
-def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows.
+def estimate_prior(
+    positive_scores: np.ndarray, unlabelled_scores: np.ndarray, counts: np.ndarray | None = None
+) -> float:
+    """The share of positives among the unlabelled rows, of which each score has one or ``counts``.
 
     Above a score that no negative reaches, the unlabelled rows' share divided by the positives' is
     the prior; above other scores the ratio is larger. So the cut with the lowest upper confidence
@@ -124,14 +134,14 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     standard error is then deducted: a prior that is too high lets bad documents pass as the
     missing positives, while one slightly too low only blurs the scores.
     """
-    cuts = np.quantile(positive_scores, np.linspace(0, 0.9, 91), method="lower")
-    good, mixed = (
-        (scores >= cuts[:, None]).mean(axis=1) for scores in (positive_scores, unlabelled_scores)
-    )
-    slack = 1 / np.sqrt(len(positive_scores)) + 1 / np.sqrt(len(unlabelled_scores))
+    counts = np.ones(len(unlabelled_scores)) if counts is None else counts
+    cuts, rows = _cuts(positive_scores)[:, None], counts.sum()
+    good = (positive_scores >= cuts).mean(axis=1)
+    mixed = (unlabelled_scores >= cuts) @ counts / rows
+    slack = 1 / np.sqrt(len(positive_scores)) + 1 / np.sqrt(rows)
     best = np.argmin((mixed + slack) / good)
     variance = good * (1 - good) / len(positive_scores)
-    variance += mixed * (1 - mixed) / len(unlabelled_scores)
+    variance += mixed * (1 - mixed) / rows
     return float(np.clip((mixed[best] - np.sqrt(variance[best])) / good[best], 0.01, 0.99))
 
 
@@ -158,6 +168,30 @@ def minimize_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     return weights
 
 
+def _logit(features: Column, weights: list[float], bias: float) -> Column:
+    terms = F.zip_with(features, F.lit(weights), lambda x, w: x * w)
+    return F.aggregate(terms, F.lit(bias), lambda so_far, term: so_far + term)
+
+
+def _cuts(positive_scores: np.ndarray) -> np.ndarray:
+    return np.quantile(positive_scores, np.linspace(0, 0.9, 91), method="lower")
+
+
+def _moments(corpus: DataFrame) -> np.ndarray:
+    """The means of the ``features`` over all rows, and their standard deviations."""
+    values = [F.col("features")[at] for at in range(len(FEATURES))]
+    moments = corpus.agg(*(F.array(*map(moment, values)) for moment in (F.avg, F.stddev_pop)))
+    return np.round(list(moments.first()), _DECIMALS)
+
+
+def _histogram(corpus: DataFrame, score: Column, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The scores of all rows, rounded down to the ascending ``cuts``, and how many have each."""
+    edges = F.lit((cuts - 10.0**-_DECIMALS).tolist())
+    reached = let(score, lambda value: F.size(F.filter(edges, lambda edge: value >= edge)))
+    tally = corpus.select(reached.alias("reached")).groupBy("reached").count().toArrow()
+    return np.append(-np.inf, cuts)[tally["reached"].to_numpy()], tally["count"].to_numpy()
+
+
 def _feature_matrix(sample: DataFrame) -> np.ndarray:
     rows = sample.select("doc_id", text_features(F.col("text")).alias("features")).toArrow()
     values = rows.sort_by("doc_id")["features"].combine_chunks().flatten()

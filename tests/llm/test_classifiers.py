@@ -63,6 +63,16 @@ def test_the_good_share_is_estimated_from_trusted_documents_alone(spark):
     assert bad < 0.1 and good > 0.9 and null == empty
 
 
+def test_the_good_share_counts_documents_outside_the_sample(spark):
+    rows = documents(spark, TEXTS)
+    trusted = [i for i, good, _ in LABELS[::3] if good]
+    seen = {*trusted, *(row.doc_id for row in sample_texts(rows, 300).collect())}
+    # Made-up junk in place of every text that the weights are not fitted on.
+    texts = [text if i in seen else "### ".join(text.split()) for i, text in enumerate(TEXTS)]
+    model = train_quality_model(documents(spark, texts), rows.where(rows.doc_id.isin(trusted)), 300)
+    assert model.prior == pytest.approx(sum(LABELS[i][1] for i in seen) / 900, abs=0.06)
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
 def test_risk_minimisation_separates_a_known_mixture(prior):
     chance = np.random.default_rng(0)
