@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fillbook.functions.numbers import total
 from fillbook.functions.times import SECONDS_PER_DAY, utc_midnight
 from fillbook.operators.marks import MarkIndex
-from fillbook.operators.relational import lookup, top_per
+from fillbook.operators.relational import spread, spread_lookup, top_per
 from fillbook.operators.trades import open_trades
 from fillbook.storage.scratch import materialize
 
@@ -58,7 +58,8 @@ def value_at_risk(valued: DataFrame, current_marks: DataFrame, past_marks: MarkI
     """What each account's open trades would lose if the worst past days repeated themselves.
 
     Every day of the mark history is one scenario. The holdings are spread by account before they
-    are multiplied by the days, so that with broadcast moves the scenarios are never shuffled.
+    are multiplied by the days, so that with broadcast moves the scenarios are never shuffled. The
+    number of tasks follows the number of scenarios.
     """
     first, last = (
         micros // (SECONDS_PER_DAY * 1_000_000)
@@ -67,8 +68,11 @@ def value_at_risk(valued: DataFrame, current_marks: DataFrame, past_marks: MarkI
     days = range(first, last + 1)
     moves = materialize(daily_moves(current_marks, past_marks, days), "moves")
     holdings = valued.select("account_id", "coin", "value_usd").dropna(subset="value_usd")
+    holdings = materialize(holdings, "holdings")
+    load = holdings.agg(F.approx_count_distinct("account_id")).first()[0] * len(days)
+    holdings = spread(holdings, ["account_id"], load)
     scenarios = (
-        lookup(holdings.repartition("account_id"), moves, ["coin"], "inner")
+        spread_lookup(holdings, moves, ["coin"], "inner", ["account_id"], load)
         .groupBy("account_id", "day")
         .agg(
             F.count("*").alias("valued_trades"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,23 @@ from pyspark.sql import functions as F
 # Some tens of megabytes, for rows of a few keys and numbers.
 MAX_BROADCAST_ROWS = 500_000
 
+TASK_ROWS_SETTING = "spark.fillbook.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+
+def spread(rows: DataFrame, keys: Sequence[str], load: int) -> DataFrame:
+    """Shuffle by ``keys`` into enough tasks for later steps that hold ``load`` rows in all.
+
+    Spark sizes tasks by the compressed bytes that they read. That is far too few tasks for rows
+    that are then multiplied, or held by several sorts at once.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(load / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys)
+
 
 def top_per(
     rows: DataFrame, keys: Sequence[str], limit: int, *order: Column | str, number: str = "place"
@@ -54,3 +72,12 @@ def fits_broadcast(stored: DataFrame) -> bool:
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """A stored table of narrow rows, marked for broadcast if its rows have been counted as few."""
     return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def spread_lookup(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str, by: Sequence[str], load: int
+) -> DataFrame:
+    """A :func:`lookup` in a stored table that leaves ``rows`` as :func:`spread` has dealt them."""
+    if fits_broadcast(stored):
+        return lookup(rows, F.broadcast(stored), keys, how)
+    return spread(lookup(rows, stored, keys, how), by, load)
