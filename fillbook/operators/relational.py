@@ -61,6 +61,22 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "le
     return rows.withColumn("_key", packed).join(side, "_key", how).drop("_key")
 
 
+def join_within(
+    rows: DataFrame, side: DataFrame, group: Sequence[str], keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join on ``group`` and ``keys`` without moving ``rows`` that are spread by ``group``.
+
+    ``side`` has a few rows per group. Only the group is a join key, and the other ``keys`` pick
+    among its rows; as plain equalities they would have all rows shuffled again.
+    """
+    theirs = {name: f"_side_{name}" for name in (*group, *keys)}
+    matches = [
+        *(F.col(name) == F.col(theirs[name]) for name in group),
+        *(F.col(name).between(F.col(theirs[name]), F.col(theirs[name])) for name in keys),
+    ]
+    return rows.join(side.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table of narrow rows is small enough to send to every executor.
 

@@ -45,7 +45,7 @@ class Slices:
     """Where the oversized groups are cut: one row per such group, with its sorted ``_cuts``.
 
     ``has_long_tie`` says that two cuts fell on the same value: more than a slice of equal rows,
-    which no cut can separate.
+    which no cut can separate. ``cut_rows`` estimates the rows of all oversized groups.
     """
 
     group: tuple[str, ...]
@@ -53,11 +53,19 @@ class Slices:
     cuts: DataFrame
     most_cuts: int
     has_long_tie: bool
+    cut_rows: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slices | None:
+    def measure(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ) -> Slices | None:
         """Choose cuts for ``rows``, or return None if no group needs any."""
-        spark, row_count = rows.sparkSession, rows.count()
+        spark = rows.sparkSession
+        row_count = rows.count() if row_count is None else row_count
         if row_count <= longest_uncut(spark):
             return None
         target = max(_slice_rows(spark), math.ceil(row_count / MAX_SLICES))
@@ -74,11 +82,12 @@ class Slices:
             .where(F.col("_slices") >= threshold),
             "cuts",
         )
-        count = F.size("_cuts")
-        most, tied = cuts.agg(F.max(count), F.some(count < F.col("_slices"))).first()
+        count, pieces = F.size("_cuts"), F.col("_slices")
+        most, tied, in_all = cuts.agg(F.max(count), F.some(count < pieces), F.sum(pieces)).first()
         if most is None:
             return None
-        return cls(tuple(group), tuple(order), F.broadcast(cuts.drop("_slices")), most, tied)
+        cuts = F.broadcast(cuts.drop("_slices"))
+        return cls(tuple(group), tuple(order), cuts, most, tied, in_all * target)
 
     def uncut(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that stay in one piece."""

@@ -11,6 +11,7 @@ same answers in bounded pieces:
 
 Groups of ordinary length take plain windows in a branch of their own, where they are shuffled once
 and successive calculations only re-sort them. Without an oversized group that is the whole plan.
+A task holds its rows once for each of those sorts, so the number of tasks follows the row count.
 """
 
 from __future__ import annotations
@@ -22,10 +23,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.functions.columns import column
-from fillbook.operators.relational import fits_broadcast, lookup
+from fillbook.operators.relational import fits_broadcast, join_within, lookup, spread
 from fillbook.operators.slices import SLICE, Slices, longest_uncut
 from fillbook.storage.scratch import materialize
 
+# Slices are stored anew after this many calculations. Every pass for inherited values repeats the
+# pending ones, and a task holds a sort and a table of such values for each.
+_MAX_PENDING_SCANS = 2
+
+# Slices are dealt by hash, so they get this much spare room to keep them from sharing a task.
+_SLICE_HEADROOM = 8
+
 
 @dataclass(frozen=True)
 class _Running:
@@ -124,6 +132,9 @@ class Timeline:
     _slices: Slices | None = None
     _is_shuffled: bool = False
     _copy_id: str | None = None
+    _row_count: int = 0
+    _is_cut_shuffled: bool = False
+    _pending_scans: int = 0
 
     @classmethod
     def of(
@@ -147,21 +158,23 @@ class Timeline:
             copy_id: A column whose value only exact copies of a row share. They are dropped in
                 the first sort, where they lie next to each other, which saves a shuffle.
         """
-        group, order, slices = tuple(group), tuple(order), None
+        group, order, slices, row_count = tuple(group), tuple(order), None, 0
         if longest is None or longest > longest_uncut(rows.sparkSession):
             if measure_on is None:
                 rows = measure_on = materialize(rows, "timeline")
-            slices = Slices.measure(measure_on, group, order)
+            row_count = measure_on.count()
+            slices = Slices.measure(measure_on, group, order, row_count)
+        whole = cls(group, order, rows, _copy_id=copy_id, _row_count=row_count)
         if slices is None:
-            return cls(group, order, rows, _copy_id=copy_id)
+            return whole
         cut = slices.assign(rows)
         if copy_id and slices.has_long_tie:
             # So many copies of one row have to be thinned out before they are shuffled.
             cut = cut.distinct()
         elif copy_id:
-            cut = _without_copies(cut, [*group, SLICE], order, copy_id)
+            cut = _without_copies(_spread_slices(cut, slices), [*group, SLICE], order, copy_id)
         stored = materialize(cut, "cut")
-        return cls(group, order, slices.uncut(rows), stored, slices, _copy_id=copy_id)
+        return replace(whole, _uncut=slices.uncut(rows), _cut=stored, _slices=slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -177,7 +190,7 @@ class Timeline:
         """
         if self._cut is None:
             return self, None
-        slices = Timeline((*self.group, SLICE), self.order, self._cut, _is_shuffled=True)
+        slices = Timeline((*self.group, SLICE), self.order, self._by_slice(), _is_shuffled=True)
         return replace(self, _cut=None, _slices=None), slices
 
     def with_columns(self, **columns: Column) -> Timeline:
@@ -195,22 +208,28 @@ class Timeline:
     def join(self, side: DataFrame, *keys: str, how: str = "left") -> Timeline:
         """Join a table with a few rows per group on the group and ``keys``."""
         on = [*self.group, *keys]
-        joined = replace(self, _uncut=self._uncut.join(side, on, how))
+        uncut = join_within(self._by_group(), side, self.group, keys, how)
+        joined = replace(self, _uncut=uncut, _is_shuffled=True)
         if self._cut is None:
             return joined
         # Only a few groups can be oversized, so their part of the table is nearly always small.
         side = materialize(self._slices.oversized(side), "side")
         if fits_broadcast(side):
             return replace(joined, _cut=self._cut.join(F.broadcast(side), on, how))
-        return replace(joined, _cut=lookup(self._cut, side.hint("merge"), on, how))
+        cut = lookup(self._cut, side.hint("merge"), on, how)
+        return replace(joined, _cut=cut, _is_cut_shuffled=False)
 
     def scan(self, *keys: str, **measures: Measure) -> Timeline:
         """Add one column per measure, calculated separately for each value of ``keys`` in a group.
 
         Rows with a null key inherit nothing from other slices.
         """
+        if self._cut is not None and self._pending_scans >= _MAX_PENDING_SCANS:
+            cut = materialize(self._cut, "cut")
+            stored = replace(self, _cut=cut, _is_cut_shuffled=False, _pending_scans=0)
+            return stored.scan(*keys, **measures)
         series = [*self.group, *keys]
-        uncut = self._uncut if self._is_shuffled else self._uncut.repartition(*self.group)
+        uncut = self._by_group()
         if self._copy_id:
             uncut = _without_copies(uncut, series, self.order, self._copy_id)
         uncut = _windows(uncut, series, self.order, measures, lambda name: F.lit(None))
@@ -218,9 +237,18 @@ class Timeline:
         if self._cut is None:
             return scanned
         piece = [*self.group, SLICE, *keys]
-        heirs = self._cut.join(self._carries(series, measures), piece, "left")
+        heirs = self._by_slice().join(self._carries(series, measures), piece, "left")
         cut = _windows(heirs, piece, self.order, measures, lambda name: F.col(_carry(name)))
-        return replace(scanned, _cut=cut.drop(*map(_carry, measures)))
+        cut, pending = cut.drop(*map(_carry, measures)), self._pending_scans + 1
+        return replace(scanned, _cut=cut, _is_cut_shuffled=True, _pending_scans=pending)
+
+    def _by_group(self) -> DataFrame:
+        if self._is_shuffled:
+            return self._uncut
+        return spread(self._uncut, self.group, self._row_count)
+
+    def _by_slice(self) -> DataFrame:
+        return self._cut if self._is_cut_shuffled else _spread_slices(self._cut, self._slices)
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
         cut = None if self._cut is None else change(self._cut)
@@ -243,6 +271,10 @@ class Timeline:
         return carries.dropDuplicates([*series, SLICE]).hint("merge")
 
 
+def _spread_slices(cut: DataFrame, slices: Slices) -> DataFrame:
+    return spread(cut, [*slices.group, SLICE], slices.cut_rows * _SLICE_HEADROOM)
+
+
 def _windows(
     rows: DataFrame,
     keys: Sequence[str],

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.operators import relational
+from fillbook.plans.ledger import jobs as ledger
 from fillbook.plans.portfolio import jobs as portfolio
 from fillbook.plans.sql import statement
 from tests.builders import DAY, fill, poll, setting, wallets, write_inputs
@@ -57,3 +58,13 @@ def test_risk_scenarios_are_shared_among_tasks(spark, traders_dir, either_join):
     result = portfolio.value_at_risk(spark, traders_dir)
     assert share_of_largest_task(result) < 0.3
     assert assert_matches_sql(result, statement("value_at_risk"), traders_dir) == len(ACCOUNTS)
+
+
+def test_fills_stay_shared_among_tasks_through_all_sorts(spark, traders_dir, either_join):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "true")
+    for name in ("spark.fillbook.taskRows", "spark.sql.autoBroadcastJoinThreshold"):
+        plain.conf.set(name, spark.conf.get(name))
+    result = ledger.trade_fills(plain, traders_dir)
+    assert share_of_largest_task(result) < 0.3
+    assert assert_matches_sql(result, statement("trade_fills"), traders_dir) == 3 * len(ACCOUNTS)
