@@ -11,9 +11,11 @@ from fillbook.functions.numbers import total
 from fillbook.functions.times import utc_date, utc_midnight, utc_month
 from fillbook.operators.marks import MarkIndex
 from fillbook.operators.positions import POSITION
+from fillbook.operators.relational import spread, spread_lookup
 from fillbook.operators.timeline import Timeline, earlier_sum, following, running_sum
 from fillbook.operators.trades import TRADE, open_trades, with_current_mark
 from fillbook.rules import DEFAULT_RULES, NEGLIGIBLE, Rules
+from fillbook.storage.scratch import materialize
 
 
 def holdings_breakdown(
@@ -59,26 +61,30 @@ def daily_portfolio_value(
     """The value of each account's reported coins at the close of every day from ``start`` on.
 
     ``end`` is the first day not covered. Fills are first summed per day, with those outside the
-    period on its edges, so a coin has at most one row per day of the period from there on.
+    period on its edges, so a coin has at most one row per day of the period from there on. These
+    are spread by account before the days between them are filled in, so a task sums whole accounts.
     """
     day = F.least(F.greatest(utc_date("created_at"), F.lit(start)), F.lit(end))
     backwards = Window.partitionBy(*POSITION).orderBy(F.desc("day"))
     traded_later = F.sum("traded").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     holding = F.coalesce("balance", F.lit(0.0)) - F.coalesce(traded_later, F.lit(0.0))
     next_change = F.coalesce(F.lag("day").over(backwards), F.lit(end))
-    days = (
+    spells = materialize(
         fills.groupBy(*POSITION, day.alias("day"))
         .agg(total("quantity").alias("traded"))
         .join(quotes, list(POSITION), "left_anti")
         .join(balances, list(POSITION), "left")
         .withColumns({"holding": holding, "days_held": F.date_diff(next_change, "day")})
         .where(F.col("days_held") > 0)
-        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("days_held") - 1)))
-        .withColumn("value_date", F.date_add("day", F.col("days_on")))
+        .select(*POSITION, "day", "days_held", "holding"),
+        "spells",
     )
+    closing_marks = materialize(_closing_marks(spells, marks, end), "closing-marks")
+    load = spells.agg(F.approx_count_distinct("account_id")).first()[0] * (end - start).days
+    days = _each_day(spread(spells, ["account_id"], load))
     is_held = F.abs("holding") > NEGLIGIBLE
     return (
-        marks.as_of(days, "coin", utc_midnight(F.date_add("value_date", 1)), mark_usd="mark_usd")
+        spread_lookup(days, closing_marks, ["coin", "value_date"], "left", ["account_id"], load)
         .groupBy("account_id", "value_date")
         .agg(
             F.count_if(is_held).alias("coins_held"),
@@ -88,6 +94,21 @@ def daily_portfolio_value(
     )
 
 
+def _each_day(spells: DataFrame) -> DataFrame:
+    """A row for each ``value_date`` of the ``days_held`` that begin with ``day``."""
+    days = spells.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("days_held") - 1)))
+    return days.withColumn("value_date", F.date_add("day", F.col("days_on")))
+
+
+def _closing_marks(spells: DataFrame, marks: MarkIndex, end: date) -> DataFrame:
+    """Each coin's mark, where it has one, at the close of every day from its first spell on."""
+    coins = spells.groupBy("coin").agg(F.min("day").alias("day"))
+    days = _each_day(coins.withColumn("days_held", F.date_diff(F.lit(end), "day")))
+    close = utc_midnight(F.date_add("value_date", 1))
+    marked = marks.as_of(days, "coin", close, mark_usd="mark_usd")
+    return marked.where(F.col("mark_usd").isNotNull()).select("coin", "value_date", "mark_usd")
+
+
 def month_end_open_trades(
     numbered: DataFrame, marks: MarkIndex, start: date, end: date
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from fillbook.plans.portfolio import jobs as portfolio
 from fillbook.plans.sql import statement
 from tests.builders import DAY, fill, poll, setting, wallets, write_inputs
 from tests.comparison import assert_matches_sql
+from tests.dates import DATES
 
 ACCOUNTS = range(120)
 
@@ -68,3 +69,11 @@ def test_fills_stay_shared_among_tasks_through_all_sorts(spark, traders_dir, eit
     result = ledger.trade_fills(plain, traders_dir)
     assert share_of_largest_task(result) < 0.3
     assert assert_matches_sql(result, statement("trade_fills"), traders_dir) == 3 * len(ACCOUNTS)
+
+
+def test_daily_values_are_shared_among_tasks(spark, traders_dir, either_join):
+    period = {name: DATES[name] for name in ("start", "end")}
+    result = portfolio.daily_portfolio_value(spark, traders_dir, **period)
+    assert share_of_largest_task(result) < 0.3
+    rows = assert_matches_sql(result, statement("daily_portfolio_value"), traders_dir)
+    assert rows == 182 * len(ACCOUNTS)
