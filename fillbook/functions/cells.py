@@ -31,13 +31,28 @@ def is_formula(cell: Column) -> Column:
 
 def move_formula(formula: Column, rows_down: Column) -> Column:
     """The formula as it reads when copied some rows down: '=C2/B$2' becomes '=C7/B$2'."""
+    return join_formula(split_formula(formula), rows_down)
 
-    def moved(token: Column) -> Column:
+
+def split_formula(formula: Column) -> Column:
+    """A formula's pieces: each a ``text``, and the ``row`` after it if it is a relative address."""
+
+    def piece(token: Column) -> Column:
         letters, row = (F.regexp_extract(token, _RELATIVE_ROW, group) for group in (1, 2))
-        address = F.concat(letters, (row.try_cast("long") + rows_down).cast("string"))
-        return F.when(token.rlike(_RELATIVE_ROW), address).otherwise(token)
+        text = F.when(token.rlike(_RELATIVE_ROW), letters).otherwise(token)
+        return F.struct(text.alias("text"), F.when(row != "", row).try_cast("long").alias("row"))
+
+    return F.transform(F.regexp_extract_all(formula, F.lit(_TOKEN), 0), piece)
+
+
+def join_formula(pieces: Column, rows_down: Column) -> Column:
+    """The pieces of :func:`split_formula` as a formula that stands some rows further down."""
+
+    def moved(piece: Column) -> Column:
+        address = F.concat(piece["text"], (piece["row"] + rows_down).cast("string"))
+        return F.when(piece["row"].isNull(), piece["text"]).otherwise(address)
 
-    return F.array_join(F.transform(F.regexp_extract_all(formula, F.lit(_TOKEN), 0), moved), "")
+    return F.array_join(F.transform(pieces, moved), "")
 
 
 def read_cell(field: str, cell: Column) -> Column:

@@ -90,7 +90,9 @@ def fresh_trades(
     Of all other ``fills`` only the rates of each account's mediaries are sorted with them. Without
     those, a purchase just after the start point would lose the rate from just before it.
     """
-    quotes = materialize(quote_currencies(fills), "quotes")
+    owners = broadcast_if_small(starts.select("account_id"))
+    quotes = quote_currencies(fills).join(owners, "account_id", "left_semi")
+    quotes, balances = materialize(quotes, "quotes"), materialize(balances, "balances")
     mediaries = broadcast_if_small(quotes.where(~rules.is_stable("coin")))
     rates = lookup(fills.where(rules.gives_rate()), mediaries, POSITION, "left_semi")
     rows = recent.select(*TRADING_COLUMNS).union(rates.select(*TRADING_COLUMNS))

@@ -11,8 +11,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fillbook.storage.scratch import materialize
 
@@ -28,6 +29,9 @@ EARLIEST_CUT, LATEST_CUT = 3, 16
 MAX_SLICES = 1 << 17
 SAMPLES_PER_SLICE = 16
 
+# Up to this many oversized groups are named in a filter.
+MAX_NAMED_GROUPS = 256
+
 SLICE = "_slice"
 
 
@@ -46,6 +50,8 @@ class Slices:
 
     ``has_long_tie`` says that two cuts fell on the same value: more than a slice of equal rows,
     which no cut can separate. ``cut_rows`` estimates the rows of all oversized groups.
+    ``may_be_cut`` holds for all those rows. Unlike a join, Spark applies it right at the scan, so
+    the steps before the cut aren't run on the other groups as well.
     """
 
     group: tuple[str, ...]
@@ -54,6 +60,7 @@ class Slices:
     most_cuts: int
     has_long_tie: bool
     cut_rows: int
+    may_be_cut: Column
 
     @classmethod
     def measure(
@@ -86,8 +93,8 @@ class Slices:
         most, tied, in_all = cuts.agg(F.max(count), F.some(count < pieces), F.sum(pieces)).first()
         if most is None:
             return None
-        cuts = F.broadcast(cuts.drop("_slices"))
-        return cls(tuple(group), tuple(order), cuts, most, tied, in_all * target)
+        named, cuts = _named(cuts, group[0]), F.broadcast(cuts.drop("_slices"))
+        return cls(tuple(group), tuple(order), cuts, most, tied, in_all * target, named)
 
     def uncut(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that stay in one piece."""
@@ -95,14 +102,23 @@ class Slices:
 
     def oversized(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that are cut."""
-        return rows.join(self.cuts, list(self.group), "left_semi")
+        return rows.where(self.may_be_cut).join(self.cuts, list(self.group), "left_semi")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows of the oversized groups, each with its slice number."""
-        rows = rows.join(self.cuts, list(self.group)).withColumn(SLICE, F.lit(0))
+        rows = rows.where(self.may_be_cut).join(self.cuts, list(self.group))
+        rows = rows.withColumn(SLICE, F.lit(0))
         # Binary search for the number of cuts at or before the row, one bit per step.
         for bit in reversed(range(self.most_cuts.bit_length())):
             step = 1 << bit
             passed = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.struct(*self.order)
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
         return rows.drop("_cuts")
+
+
+def _named(cuts: DataFrame, key: str) -> Column:
+    """Whether ``key`` is that of an oversized group, if those are a few ids; else always true."""
+    if not isinstance(cuts.schema[key].dataType, IntegralType):
+        return F.lit(True)
+    ids = [row[key] for row in cuts.select(key).take(MAX_NAMED_GROUPS + 1)]
+    return F.col(key).isin(ids) if len(ids) <= MAX_NAMED_GROUPS else F.lit(True)

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.functions.cells import HEADINGS, is_formula, move_formula, read_cell, write_cell
+from fillbook.functions.cells import (
+    HEADINGS,
+    is_formula,
+    join_formula,
+    read_cell,
+    split_formula,
+    write_cell,
+)
 from fillbook.operators.relational import lookup
 
 HEADER_ROW, TEMPLATE_ROW, FIRST_TRADE_ROW = 1, 2, 3
@@ -46,7 +53,11 @@ def sheet_layouts(sheet_rows: DataFrame) -> DataFrame:
 
 
 def sheet_templates(sheet_rows: DataFrame) -> DataFrame:
-    """The layouts with the cells of their ``template`` row, empty where a sheet has none."""
+    """The layouts with the cells of their ``template`` row, empty where a sheet has none.
+
+    ``formulas`` has those cells that are formulas in pieces, so that no trade row parses them anew.
+    """
+    formulas = F.transform("template", lambda cell: F.when(is_formula(cell), split_formula(cell)))
     templates = sheet_rows.where(F.col("row_no") == TEMPLATE_ROW).select(
         "account_id", F.col("cells").alias("template")
     )
@@ -54,6 +65,7 @@ def sheet_templates(sheet_rows: DataFrame) -> DataFrame:
         sheet_layouts(sheet_rows)
         .join(templates, "account_id", "left")
         .withColumn("template", F.coalesce("template", F.array()))
+        .withColumn("formulas", formulas)
     )
 
 
@@ -112,5 +124,4 @@ def moved_cells() -> Column:
 
 
 def _template_formula(column_no: Column, row_no: Column) -> Column:
-    content = F.try_element_at("template", column_no)
-    return F.when(is_formula(content), move_formula(content, row_no - TEMPLATE_ROW))
+    return join_formula(F.try_element_at("formulas", column_no), row_no - TEMPLATE_ROW)

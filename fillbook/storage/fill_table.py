@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fillbook.functions.times import instant, utc_date, utc_month
+from fillbook.operators.relational import fits_broadcast
 from fillbook.storage.table import Table, as_struct
 
 _DAY, _LANDED, _MONTH, _LIVE = "fill_date", "landed_date", "fill_month", "from_feed"
@@ -73,25 +74,34 @@ class FillTable:
         An empty batch writes nothing.
         """
         batch = self._with_layout(fills)
+        if self.table.version() is None:
+            unseen = None if batch.isEmpty() else batch.distinct()
+        else:
+            unseen = self._unseen(batch, version)
+        if unseen is None:
+            return self.table.skip(version).select(self._columns)
+        return self.table.append(_in_order(unseen), version).select(self._columns)
+
+    def _unseen(self, batch: DataFrame, version: int | None) -> DataFrame | None:
+        """The distinct rows of ``batch`` that no earlier version has; None for an empty batch."""
         bounded = ("fill_id", _MONTH, _DAY, _LANDED)
         spans = (F.array(F.min(name), F.max(name)).alias(name) for name in bounded)
         span = batch.agg(F.every(_LIVE).alias(_LIVE), *spans).first()
         if span[_LIVE] is None:
-            return self.table.skip(version).select(self._columns)
-
-        unseen = batch.distinct()
-        if self.table.version() is not None:
-            same_id, *same_times = (F.col(name).between(*span[name]) for name in bounded)
-            stored = self.table.read(before=version).where(same_id)
-            if span[_LIVE]:
-                # Two scans, since the bounds on the times can't be pushed down under an "or".
-                from_feed = stored.where(reduce(and_, same_times, F.col(_LIVE)))
-                stored = from_feed.union(stored.where(~F.col(_LIVE)))
-            key = [name for name in ("account_id", "fill_id") if name in self._columns]
-            # Narrowing the stored side first lets a small batch be broadcast against it.
-            seen = stored.join(batch.select(key).distinct(), key, "left_semi")
-            unseen = unseen.join(seen, key, "left_anti")
-        return self.table.append(_in_order(unseen), version).select(self._columns)
+            return None
+
+        same_id, *same_times = (F.col(name).between(*span[name]) for name in bounded)
+        stored = self.table.read(before=version).where(same_id)
+        if span[_LIVE]:
+            # Two scans, since the bounds on the times can't be pushed down under an "or".
+            from_feed = stored.where(reduce(and_, same_times, F.col(_LIVE)))
+            stored = from_feed.union(stored.where(~F.col(_LIVE)))
+        key = [name for name in ("account_id", "fill_id") if name in self._columns]
+        if fits_broadcast(stored):
+            return batch.join(F.broadcast(stored.select(key)), key, "left_anti").distinct()
+        # Narrowing the stored side first lets a small batch be broadcast against it.
+        seen = stored.join(batch.select(key).distinct(), key, "left_semi")
+        return batch.distinct().join(seen, key, "left_anti")
 
     def _with_layout(self, fills: DataFrame) -> DataFrame:
         landed = utc_date("landed_at") if "landed_at" in fills.columns else F.lit(None).cast("date")

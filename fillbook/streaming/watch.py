@@ -20,6 +20,9 @@ from fillbook.storage.fill_table import FillTable
 from fillbook.storage.table import Table
 from fillbook.streaming.batches import run_batches, ticks
 
+# What an update of the sheets reads of a delivered row.
+_SHEET_FILL_COLUMNS = ("fill_id", "account_id", "created_at", "symbol", "side", "price", "size")
+
 
 def watch_ledger(
     feed: DataFrame,
@@ -77,13 +80,13 @@ def watch_sheets(
     ``now`` is called for each update, which runs whether or not a fill has landed. The landed fills
     and the stream's progress are kept in the subfolder ``sheet_watch``.
     """
-    own = f"{folder}/sheet_watch"
+    own, kept = f"{folder}/sheet_watch", feed.select(*_SHEET_FILL_COLUMNS).schema
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         book = SheetBook(spark, folder, rules)
         version = _claim(Table(spark, f"{own}/claims", "claimed BIGINT"), batch_id, book.sheets)
-        stored = FillTable(spark, f"{own}/fills", feed.schema)
+        stored = FillTable(spark, f"{own}/fills", kept)
         stored.add_unseen(batch.where(F.col("tick").isNull()), batch_id)
         as_of, sheet_rows, balances, marks = now()
         book.update(sheet_rows, FillHistory.of_stored_feed(stored), balances, marks, as_of, version)
