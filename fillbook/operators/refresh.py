@@ -26,7 +26,7 @@ from fillbook.functions.times import utc_midnight, utc_month
 from fillbook.operators.currencies import quote_currencies
 from fillbook.operators.positions import POSITION, anchor_positions
 from fillbook.operators.pricing import price_fills
-from fillbook.operators.relational import broadcast_if_small, first_per, lookup
+from fillbook.operators.relational import first_per, fits_broadcast, lookup
 from fillbook.operators.trades import cut_months, highest, join_months, mark_to_market, open_trades
 from fillbook.rules import Rules
 from fillbook.sources.fills import FILL_ORDER, fill_timeline
@@ -76,17 +76,22 @@ def disturbed_coins(
     ``activity`` covers the fills before ``landed``. ``first_change`` lies at or before the coin's
     first new or repriced fill. ``start_over`` says that none of its trades can be trusted.
     """
-    evidence = landed.select(*POSITION, _place("created_at", "fill_id").alias("place"), "quantity")
+    # Places can only be aggregated by sorting, so the fills are first summed up by hash.
+    evidence = landed.groupBy(*POSITION).agg(
+        _place(F.min("created_at")).alias("place"),
+        total("quantity").alias("quantity"),
+        total(F.abs("quantity")).alias("turnover"),
+    )
     for more in (
         _repriced(activity, landed, rules),
-        landed.select("account_id", F.col("quote").alias("coin"), F.lit(True).alias("is_quote")),
+        quote_currencies(landed).withColumn("is_quote", F.lit(True)),
         ledger.select(*POSITION, "trade_no", F.col("balance").alias("stored_balance")),
         balances,
     ):
         evidence = evidence.unionByName(more, allowMissingColumns=True)
     # A coin's last trade is rewritten whenever its balance moves, so it holds the latest one.
     stored, now = F.max_by("stored_balance", "trade_no"), total("balance")
-    scale = F.abs(stored) + total(F.abs("quantity")) + F.abs(now)
+    scale = F.abs(stored) + total("turnover") + F.abs(now)
     shifted = F.abs(stored + total("quantity") - now) > _ROUNDING * scale
     start_over = stored.isNotNull() & (shifted | (F.count("is_quote") > 0))
     return (
@@ -163,14 +168,22 @@ def recut_trades(
     ``stretches`` must be stored, and ``fills`` must cover all their ``fill_months``.
     """
     settled = F.col("settled_trades")
-    bounds = broadcast_if_small(stretches.select(*POSITION, settled, "resume_from"))
-    needed = lookup(fills, bounds, POSITION, "inner")
-    needed = needed.where(_place(*FILL_ORDER) >= F.col("resume_from"))
+    rate_id = F.col("earlier_rate.fill_id").alias("rate_id")
+    bounds = stretches.select(*POSITION, settled, "resume_from", rate_id)
+    is_resumed = _place(*FILL_ORDER) >= F.col("resume_from")
+    is_needed = is_resumed | (F.col("fill_id") == F.col("rate_id"))
     earlier_rates = stretches.where(F.col("earlier_rate").isNotNull()).select(
         *POSITION, "earlier_rate.*", F.lit(rules.rate_quote).alias("quote")
     )
-    rows = needed.unionByName(earlier_rates, allowMissingColumns=True)
-    priced = price_fills(fill_timeline(rows, "settled_trades", measure_on=fills), rules)
+    rows = fills.unionByName(earlier_rates, allowMissingColumns=True)
+    if fits_broadcast(bounds):
+        rows = lookup(rows, F.broadcast(bounds), POSITION, "inner").where(is_needed)
+        needed = fill_timeline(rows, "settled_trades", measure_on=fills)
+    else:
+        # The fills are then picked after the timeline's shuffle instead of in one of their own.
+        bounded = fill_timeline(rows, measure_on=fills).join(bounds, "coin", how="inner")
+        needed = bounded.where(is_needed).drop("resume_from", "rate_id")
+    priced = price_fills(needed, rules)
     anchored = anchor_positions(priced.where(settled.isNotNull()), balances)
     recent = cut_months(anchored, rules, settled_trades=highest(settled))
     carried = stretches.select(*POSITION, settled, F.lit(1).alias("trade_no"), F.inline("carried"))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import DataFrame
 
-from fillbook.operators.slices import Slices
+from fillbook.ledger import Ledger
+from fillbook.operators import relational
+from fillbook.operators.slices import SLICE, SLICE_ROWS_SETTING, Slices
+from fillbook.operators.trades import TRADE_COLUMNS
+from fillbook.plans.inputs import Inputs
 from fillbook.sources import sheets
 from fillbook.sources.tables import read_input
 from fillbook.storage.fill_table import FillTable
 from fillbook.storage.table import Table
-from tests.builders import fill, setting, sheet, write_inputs
-from tests.comparison import assert_rows, plan_of
+from tests.builders import DAY, fill, poll, setting, sheet, write_inputs
+from tests.comparison import assert_rows, plan_of, tuples
+from tests.test_query_plans import steps
 
 
 def stored_input(spark, folder, name: str, rows: list[dict]) -> DataFrame:
@@ -46,8 +52,42 @@ def test_a_batch_that_overlaps_few_stored_fills_is_read_once(spark, tmp_path, mo
 def test_rows_move_their_formulas_without_parsing_the_template(spark, tmp_path):
     header = ["Coin", "Investment", "PNL", "Open Time", "Close Time", "Return"]
     rows = stored_input(spark, tmp_path, "sheet_rows", sheet(header, [""] * 5 + ["=C2/B$2"]))
-    trade = spark.sql("SELECT 3 old_row_no, 9 row_no, array('ADA', '', '', '', '', '=C3/B$2') cells")
+    trade = spark.sql("SELECT 3 old_row_no, 9 row_no, array('', '', '', '', '', '=C3/B$2') cells")
     templates = spark.createDataFrame(sheets.sheet_templates(rows).toArrow())
     moved = trade.crossJoin(templates).select(sheets.moved_cells()[5].alias("formula"))
     assert "regexp" not in plan_of(moved)
     assert_rows(moved, [("=C9/B$2",)])
+
+
+@pytest.mark.parametrize("slice_rows", [9, 10_000])
+def test_a_refresh_too_large_to_broadcast_shuffles_fills_once(
+    spark, tmp_path, monkeypatch, slice_rows
+):
+    def round_trips(day: int, account: int, count: int) -> list[dict]:
+        sides = ("buy", "sell") * count
+        return [fill(day * DAY + n, "XRP-BTC", s, 1 + n, 5, account) for n, s in enumerate(sides)]
+
+    rates = [fill(0, "BTC-USDT", "buy", 40, 1, account) for account in (1, 2)]
+    old = rates + round_trips(1, 1, 3) + round_trips(1, 2, 2)
+    old += [fill(35 * DAY, "BTC-USDT", "sell", 50, 1, account) for account in (1, 2)]
+    new = round_trips(70, 1, 40) + round_trips(36, 2, 1)
+    tables = {"fills": old + new, "price_polls": [poll(0, {"XRP": "2"})]}
+    whole = Inputs(spark, write_inputs(tmp_path / "whole", **tables))
+    ledger, plans, upsert = Ledger(spark, str(tmp_path / "ledger")), [], Table.upsert
+
+    def recording(self, rows, *others):
+        plans.append(plan_of(rows))
+        upsert(self, rows, *others)
+
+    monkeypatch.setattr(Table, "upsert", recording)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, SLICE_ROWS_SETTING, str(slice_rows)),
+    ):
+        for name, rows in {"old": old, "new": new}.items():
+            batch = stored_input(spark, tmp_path / name, "fills", rows)
+            ledger.refresh(batch, whole.balances, whole.marks)
+    shuffles = [step for step in steps(plans[0], "Exchange") if SLICE not in step]
+    assert sum("quantity#" in step for step in shuffles) == 1
+    assert_rows(ledger.read(), tuples(whole.valued_trades().select(*TRADE_COLUMNS)))
