@@ -29,7 +29,7 @@ class LabelModel:
     Attributes:
         joint: At ``[y, i, j, a, b]``, the probability that the label is ``y``, voter ``i`` says
             ``a`` and voter ``j`` says ``b``.
-        parents: The voter that each one depends on. The root depends on none and names itself.
+        parents: The voter that each one depends on. A root depends on none and names itself.
     """
 
     joint: np.ndarray
@@ -59,11 +59,12 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of a positive label for each row of votes, which are 0 or 1."""
-        evidence = np.zeros((2, len(votes)))
+        shares = self.joint[:, 0, 0].sum(axis=(1, 2))[:, None]
+        evidence = np.log(shares) + np.zeros(len(votes))
         for voter, parent in enumerate(self.parents):
             table = self.joint[:, voter, parent]
             if voter == parent:
-                evidence += np.log(table.sum(axis=2))[:, votes[:, voter]]
+                evidence += np.log(table.sum(axis=2) / shares)[:, votes[:, voter]]
             else:
                 given_parent = table / table.sum(axis=1, keepdims=True)
                 evidence += np.log(given_parent)[:, votes[:, voter], votes[:, parent]]
@@ -78,11 +79,17 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
 
     Unlabelled rows are scaled down so that they never drown out the labelled ones. In their masses
     they would pull the classes towards whatever split the tree fits best (Nigam et al., 2000).
+
+    With no labels at all, a tree could explain away the very agreement that marks the positives.
+    A dependency then has to pay for its two parameters, by the Bayesian information criterion.
     """
     known = ~np.isnan(labels)
     allowed = _UNLABELLED_ROWS + _UNLABELLED_PER_LABEL * counts[known].sum()
     counts = np.where(known, counts, counts * allowed / max(allowed, counts[~known].sum()))
-    positive = _first_guess(votes, counts)
+    positive, price = _first_guess(votes, counts), -np.inf
+    if not known.any():
+        # A soft guess mixes the classes, within which all good voters then seem to be dependent.
+        positive, price = positive.round(), np.log1p(counts.sum()) / max(counts.sum(), 1)
     said = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1])
     for _ in range(_ITERATIONS):
         positive = np.where(known, labels, positive)
@@ -90,7 +97,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
         seen = seen.reshape(2, votes.shape[1], 2, votes.shape[1], 2).transpose(0, 1, 3, 2, 4)
         shares = (seen.sum(axis=(3, 4), keepdims=True) + 1) / (counts.sum() + 2)
         joint = (seen + _SMOOTHING * shares) / (counts.sum() + 4 * _SMOOTHING)
-        model = LabelModel(joint, _dependency_tree(joint))
+        model = LabelModel(joint, _dependency_tree(joint, price))
         positive = model.posterior(votes)
     return model
 
@@ -104,8 +111,11 @@ def _first_guess(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sigmoid(4 * (support - support @ counts / max(counts.sum(), 1) - 0.5))
 
 
-def _dependency_tree(joint: np.ndarray) -> np.ndarray:
-    """The spanning tree with the most mutual information given the label, by Prim's algorithm."""
+def _dependency_tree(joint: np.ndarray, price: float) -> np.ndarray:
+    """The spanning tree with the most mutual information given the label, by Prim's algorithm.
+
+    Links with less information than ``price`` are left out.
+    """
     apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
     apart /= joint.sum(axis=(3, 4), keepdims=True)
     information = (joint * np.log(joint / apart)).sum(axis=(0, 3, 4))
@@ -114,5 +124,6 @@ def _dependency_tree(joint: np.ndarray) -> np.ndarray:
     while not joined.all():
         outward = np.where(np.outer(joined, ~joined), information, -np.inf)
         parent, voter = np.unravel_index(outward.argmax(), outward.shape)
-        parents[voter], joined[voter] = parent, True
+        parents[voter] = voter if information[parent, voter] < price else parent
+        joined[voter] = True
     return parents
